@@ -49,7 +49,7 @@ def naive_dispatch(
     """The baseline mix: minimum outputs in priority order, and coal for all the rest.
 
     It uses no solar or wind and ignores coal's maximum, which flatters any policy compared with
-    it. ``policy_history`` also shows a fairer baseline.
+    it. ``compare_policies`` also shows a fairer baseline.
     """
     allocation = fill_minimums(F.col(demand), by_priority(catalog))
     outputs = (allocation[source].alias(f"{source.name}_mw") for source in catalog)
@@ -110,18 +110,21 @@ def dispatch_totals(
     return days.groupBy(*keys).agg(by_policy.alias("totals")).select(*keys, F.inline("totals"))
 
 
-def policy_history(
-    potentials: DataFrame, catalog: Sequence[Source] = CATALOG, objective: Objective = OBJECTIVE
+def compare_policies(
+    potentials: DataFrame,
+    keys: Sequence[str] = (SERIES,),
+    catalog: Sequence[Source] = CATALOG,
+    objective: Objective = OBJECTIVE,
 ) -> DataFrame:
-    """Yearly totals of the optimal mix, the baseline, and the baseline's order filled to capacity."""
+    """Totals on feasible days: the optimal mix, the baseline, and its order filled to capacity."""
     demand = F.col(DEMAND)
     policies = {
         "optimal": fill_in_order(demand, by_merit(catalog, objective)),
         "priority_fill": fill_in_order(demand, by_priority(catalog)),
         "naive": fill_minimums(demand, by_priority(catalog)),
     }
-    days = potentials.where(is_feasible(demand, catalog)).withColumn(YEAR, F.year(DATE))
-    return dispatch_totals(days, policies, "policy_name", [SERIES, YEAR])
+    days = potentials.where(is_feasible(demand, catalog))
+    return dispatch_totals(days, policies, "policy_name", keys)
 
 
 def weight_sweep(

@@ -53,6 +53,15 @@ def carbon_emissions(days: DataFrame, shifts_pp: Sequence[int] = SCENARIO_SHIFTS
     )
 
 
+def _mean_intensity() -> Column:
+    return F.bround(F.avg(INTENSITY), 1).alias("mean_intensity_g_per_kwh")
+
+
+def annual_intensity(daily: DataFrame) -> DataFrame:
+    """The unweighted yearly mean of the daily intensities from ``carbon_emissions``."""
+    return daily.groupBy(SERIES, F.year(DATE).alias(YEAR)).agg(_mean_intensity())
+
+
 def annual_emissions(daily: DataFrame, shifts_pp: Sequence[int] = SCENARIO_SHIFTS_PP) -> DataFrame:
     """Yearly megatonnes and mean intensity from ``carbon_emissions``; part years stay as they are."""
 
@@ -63,7 +72,7 @@ def annual_emissions(daily: DataFrame, shifts_pp: Sequence[int] = SCENARIO_SHIFT
         F.count("*").alias("n_days"),
         megatonnes(TONNES).alias("current_emissions_mt"),
         *(megatonnes(daily_scenario(shift)).alias(yearly_scenario(shift)) for shift in shifts_pp),
-        F.bround(F.avg(INTENSITY), 1).alias("mean_intensity_g_per_kwh"),
+        _mean_intensity(),
     )
 
 

@@ -29,6 +29,14 @@ def missing_from_header(names: Sequence[str]) -> Column:
     return F.array_except(F.lit(list(names)), daily_header())
 
 
+def required_columns(files: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """One row per file and required column, saying whether the header has it."""
+    headers = files.select(*FILE, daily_header().alias("header"))
+    named = headers.withColumn("column_name", F.explode(F.lit(list(required))))
+    present = F.array_contains("header", F.col("column_name"))
+    return named.select(*FILE, "column_name", present.alias("present"))
+
+
 def summarize_files(files: DataFrame) -> DataFrame:
     """One row per file, empty ones included. Null cells count only in columns the file has."""
     headers = files.select(

@@ -29,18 +29,20 @@ def _last_day(report: DataFrame, **figures: str) -> DataFrame:
 
 
 def latest_kpis(latest: DataFrame, potentials: DataFrame, emissions: DataFrame) -> DataFrame:
-    """Demand, renewable potential and carbon intensity on each series' latest date."""
+    """Demand, renewable potential, carbon intensity and coverage on each series' latest date."""
     keys = [SERIES, LATEST_DATE]
     supply = _last_day(potentials, latest_demand_mw=DEMAND, latest_renewable_mw=RENEWABLE_POTENTIAL)
     carbon = _last_day(emissions, latest_intensity_g_per_kwh=INTENSITY)
-    return latest.join(supply, keys, "left").join(carbon, keys, "left")
+    coverage = percent("latest_renewable_mw", "latest_demand_mw")
+    figures = latest.join(supply, keys, "left").join(carbon, keys, "left")
+    return figures.withColumn("latest_coverage_pct", coverage)
 
 
 def expert_kpis(
     latest: DataFrame, potentials: DataFrame, emissions: DataFrame, leaderboard_lines: DataFrame
 ) -> DataFrame:
     """The latest figures beside the best model and the mean coverage of the whole history."""
-    figures = latest_kpis(latest, potentials, emissions)
+    figures = latest_kpis(latest, potentials, emissions).drop("latest_coverage_pct")
     return (
         figures.join(best_model(leaderboard_lines, tie_break="line_no"), SERIES, "left")
         .join(renewable_coverage(potentials), SERIES, "left")
@@ -59,7 +61,7 @@ def public_kpis(latest: DataFrame, potentials: DataFrame, emissions: DataFrame)
         LATEST_DATE,
         format_quantity(demand, " MW", commas=True).alias("demand_text"),
         format_quantity(renewable, " MW", commas=True).alias("renewable_text"),
-        format_quantity(percent(renewable, demand), "%").alias("coverage_text"),
+        format_quantity(F.col("latest_coverage_pct"), "%").alias("coverage_text"),
         format_quantity(intensity, " g CO₂/kWh").alias("intensity_text"),
         F.col("mean_coverage_pct").alias("year_coverage_pct"),
         "surplus_days",

@@ -61,6 +61,11 @@ def read_leaderboards(spark: SparkSession, data_dir: str, out_dir: str | None =
     return out.publish(catalog.LEADERBOARD_LINES, lines)
 
 
+def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the model with the lowest MAPE on each delivered leaderboard, the first on a tie."""
+    return metrics.best_model(archived_leaderboards(spark, data_dir), tie_break="line_no")
+
+
 def update_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the delivered leaderboards with the forecast log's scores put on them.
 

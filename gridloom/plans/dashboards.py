@@ -35,6 +35,12 @@ def _latest_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.latest_dates(read_table(spark, data_dir, "grid_daily", SERIES_DAY))
 
 
+def latest_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the latest day's unformatted figures straight from the daily table, without reports."""
+    daily = daily_potentials(spark, data_dir), daily_carbon(spark, data_dir)
+    return kpis.latest_kpis(_latest_dates(spark, data_dir), *daily)
+
+
 def expert_dashboard_kpis(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

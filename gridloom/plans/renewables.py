@@ -50,11 +50,29 @@ def renewable_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.select(SERIES, quality.COLUMN_NAME, "n_values", *quality.STATISTICS)
 
 
+def renewable_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each series' mean daily coverage of demand and its number of fully covered days."""
+    return renewables.renewable_coverage(daily_potentials(spark, data_dir))
+
+
+def recent_renewable_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the daily curves of potential and demand for each series' last two years."""
+    return trailing_days(daily_potentials(spark, data_dir), 730)
+
+
 def weekly_renewable_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare demand and renewable potential week by week over each series' last year."""
     return renewables.weekly_renewable_gap(trailing_days(daily_potentials(spark, data_dir), 365))
 
 
+def weekly_renewable_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the last year's coverage on weekly means, in which calm and windy days even out."""
+    weeks = weekly_renewable_gap(spark, data_dir).withColumnsRenamed(
+        {"mean_demand_mw": DEMAND, "mean_renewable_mw": RENEWABLE_POTENTIAL}
+    )
+    return renewables.renewable_coverage(weeks).withColumnRenamed("surplus_days", "surplus_weeks")
+
+
 def site_capacity_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate yearly solar and wind yield with each series' registered plants and hub height."""
     days = read_days(spark, data_dir, renewables.POTENTIAL_INPUTS)

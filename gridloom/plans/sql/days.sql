@@ -1,0 +1,2 @@
+-- One row per series and day.
+SELECT DISTINCT * FROM {stored_days}
