@@ -45,14 +45,20 @@ def mean_percent(part: Column, whole: Column) -> Column:
     return F.when(undefined == 0, F.avg(F.try_divide(part, whole)) * 100.0)
 
 
-def nearest_whole(value: Column, tolerance: float = 1e-6) -> Column:
-    """The nearest whole number; within ``tolerance`` of a half, the even neighbour.
+def half_to_even(value: Column, decimals: int = 0, tolerance: float = 1e-6) -> Column:
+    """A value at so many decimals; within ``tolerance`` of half a step, the even neighbour.
 
-    The last bits of a mean depend on the order of summation. The tolerance keeps them from
-    deciding which way a half goes.
+    The last bits of a sum depend on the order of its terms. The tolerance keeps them from
+    deciding which way a half goes, so reruns agree.
     """
-    half = F.floor(value) + 0.5
-    return F.rint(F.when(F.abs(value - half) <= tolerance, half).otherwise(value))
+    steps = value * 10.0**decimals
+    half = F.floor(steps) + 0.5
+    return F.rint(F.when(F.abs(steps - half) <= tolerance, half).otherwise(steps)) / 10.0**decimals
+
+
+def rounded(columns: Iterable[str], decimals: int) -> dict[str, Column]:
+    """The columns at a report's precision."""
+    return {name: half_to_even(F.col(name), decimals) for name in columns}
 
 
 def standard_normal(*key: Column | str) -> Column:

@@ -1,7 +1,5 @@
 """Strict parsing of delivered text, and numbers formatted for people."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,7 +14,9 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 def parse_decimal(text: Column | str) -> Column:
     """A finite decimal number, with optional sign, exponent and outer spaces; otherwise null."""
     number = F.regexp_extract(text, _DECIMAL, 1).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    # The remainder leaves finite numbers as they are and turns an overflow into NaN. A condition
+    # would name the number twice, and so parse it twice.
+    return F.nanvl(number % float("inf"), F.lit(None))
 
 
 def parse_date(text: Column | str) -> Column:
@@ -40,11 +40,6 @@ def label_or_all(key: Column | str) -> Column:
     return F.coalesce((F.col(key) if isinstance(key, str) else key).cast("string"), F.lit("all"))
 
 
-def rounded(columns: Iterable[str], decimals: int) -> dict[str, Column]:
-    """The columns at a report's precision, halves to even."""
-    return {name: F.bround(name, decimals) for name in columns}
-
-
 def format_quantity(value: Column, unit: str, decimals: int = 0, commas: bool = False) -> Column:
     """A number with its unit, such as ``10,964 MW``; halves go to even and null stays null."""
     digits = F.format_number(F.bround(value, decimals), decimals)

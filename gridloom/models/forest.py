@@ -5,6 +5,7 @@ of trees for each of many series. Here Spark spreads the series and each is boos
 Trees are complete and stored level by level: node ``i`` has the children ``2i+1`` and ``2i+2``.
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -41,43 +42,56 @@ class Forest(NamedTuple):
 
 
 def _best_cells(cells: np.ndarray, weights: np.ndarray, shape: tuple[int, int, int]) -> np.ndarray:
-    """Per node, the feature and bin whose split removes the most squared error."""
-    size = shape[0] * shape[1] * shape[2]
-    left_sum = np.bincount(cells, weights, size).reshape(shape).cumsum(axis=2)
-    left_rows = np.bincount(cells, None, size).reshape(shape).cumsum(axis=2)
-    right_sum, right_rows = left_sum[..., -1:] - left_sum, left_rows[..., -1:] - left_rows
-    gain = left_sum**2 / np.maximum(left_rows, 1) + right_sum**2 / np.maximum(right_rows, 1)
+    """Per node, the feature and bin whose split removes the most squared error.
+
+    A weight is 1 plus a residual scaled so that all residuals add up to less than a half. One
+    histogram then holds both the number of rows, as the nearest integer, and their sum.
+    """
+    left = np.bincount(cells.ravel(), weights, math.prod(shape)).reshape(shape).cumsum(axis=2)
+    left_rows = np.rint(left)
+    total, n_rows = left[:, :1, -1:], left_rows[:, :1, -1:]
+    surplus = left - left_rows * (total / np.maximum(n_rows, 1))
+    gain = surplus * surplus / np.maximum(left_rows * (n_rows - left_rows), 1)
     return gain.reshape(shape[0], -1).argmax(axis=1)
 
 
+def _grow_tree(
+    cell_of: np.ndarray, sample: np.ndarray, residual: np.ndarray, settings: Boosting
+) -> tuple[np.ndarray, np.ndarray]:
+    """The cells at which one tree splits the sampled rows, and the leaf of every row."""
+    (n_features, n_rows), bins = cell_of.shape, settings.bins
+    sample_cells, rows = cell_of.take(sample, axis=1), np.arange(n_rows)
+    weights = np.tile(1 + residual / (4 * np.abs(residual).sum() or 1), n_features)
+    node, splits = np.zeros(n_rows, dtype=np.intp), []
+    for level in range(settings.depth):
+        cells = sample_cells + node[sample] * (n_features * bins) if level else sample_cells
+        best = _best_cells(cells, weights, (2**level, n_features, bins))
+        node = 2 * node + (cell_of.take((best // bins * n_rows)[node] + rows) > best[node])
+        splits.append(best)
+    return np.concatenate(splits), node
+
+
 def grow_forest(x: np.ndarray, y: np.ndarray, settings: Boosting) -> Forest:
     """Boost trees on quantile bins of the features, keeping those that help the held-out rows."""
-    random = np.random.default_rng(settings.seed)
-    (n_rows, n_features), bins = x.shape, settings.bins
-    held_out, learning = np.split(random.permutation(n_rows), [int(n_rows * settings.holdout)])
+    random, bins, n_leaves = np.random.default_rng(settings.seed), settings.bins, 2**settings.depth
+    held_out, learning = np.split(random.permutation(len(y)), [int(len(y) * settings.holdout)])
     edges = np.quantile(x[learning], np.arange(1, bins + 1) / bins, axis=0, method="lower").T
     edges[:, -1] = np.inf
-    cell_of = (x[:, :, None] > edges).sum(axis=2) + np.arange(n_features) * bins
-    row_starts = np.arange(n_rows) * n_features
+    # A cell is one bin of one feature, numbered like the flattened edges.
+    cell_of = np.stack([f * bins + edges[f].searchsorted(x[:, f]) for f in range(len(edges))])
 
     base = y[learning].mean()
     residual = y - base
     splits, leaves, best_loss, n_kept = [], [], np.inf, 0
     while len(leaves) < min(settings.max_trees, n_kept + settings.patience):
         sample = random.permutation(learning)[: max(1, int(len(learning) * settings.subsample))]
-        sample_cells, weights = cell_of[sample], residual[sample].repeat(n_features)
-        node, levels = np.zeros(n_rows, dtype=np.intp), []
-        for level in range(settings.depth):
-            cells = sample_cells + (node[sample] * n_features * bins)[:, None]
-            best = _best_cells(cells.ravel(), weights, (2**level, n_features, bins))
-            node = 2 * node + (cell_of.take(row_starts + (best // bins)[node]) > best[node])
-            levels.append(best)
-        n_leaves, reached = 2**settings.depth, node[sample]
-        leaf_rows = np.maximum(np.bincount(reached, None, n_leaves), 1)
-        leaf = settings.learning_rate * np.bincount(reached, residual[sample], n_leaves) / leaf_rows
-        residual -= leaf[node]
-        splits.append(np.concatenate(levels))
-        leaves.append(leaf)
+        sampled = residual[sample]
+        cells, leaf_of = _grow_tree(cell_of, sample, sampled, settings)
+        sums = np.bincount(leaf_of[sample], sampled, n_leaves)
+        counts = np.bincount(leaf_of[sample], minlength=n_leaves)
+        splits.append(cells)
+        leaves.append(settings.learning_rate * sums / np.maximum(counts, 1))
+        residual -= leaves[-1][leaf_of]
         loss = residual[held_out] @ residual[held_out]
         if loss < best_loss or not held_out.size:
             best_loss, n_kept = loss, len(leaves)

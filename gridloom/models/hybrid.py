@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridloom.models.boosted import BoostedModel, fit_boosted
 from gridloom.models.linear import LinearModel, fit_per_series
 from gridloom.operators.features import RESIDUAL_FEATURES, SEASONAL_FEATURES
-from gridloom.schema import PREDICTED, SERIES, TARGET
+from gridloom.schema import PREDICTED, TARGET
 from gridloom.settings import MIN_TRAIN_ROWS, RESIDUAL_BOOSTING, Boosting
 
 LINEAR = "linear_mw"
@@ -54,15 +54,3 @@ def fit_hybrid(
     linear = fit_per_series(rows, linear_features, min_rows=min_rows)
     trees = fit_boosted(with_residual(rows, linear), tree_features, RESIDUAL, settings, min_rows)
     return HybridModel(linear, trees)
-
-
-def coefficient_table(rows: DataFrame, features: Sequence[str] = SEASONAL_FEATURES) -> DataFrame:
-    """The first stage with one ``coef_<feature>`` column per input, and its error on ``rows``."""
-    linear = fit_per_series(rows, features)
-    error = F.col(TARGET) - linear.formula()
-    slopes = (F.expr(f"slopes[{i}] AS coef_{name}") for i, name in enumerate(features))
-    return (
-        rows.join(linear.coefficients, SERIES)
-        .groupBy(SERIES, "n_train", "intercept", *slopes)
-        .agg(F.sqrt(F.avg(error * error)).alias("train_rmse"))
-    )

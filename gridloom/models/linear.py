@@ -7,25 +7,27 @@ constant column exactly 0.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.functions.windows import so_far
-from gridloom.schema import PREDICTED, SERIES, TARGET, TARGET_DATE, require_columns
+from gridloom.operators.partitioning import lookup
+from gridloom.schema import DATE, PREDICTED, SERIES, TARGET, TARGET_DATE, require_columns
+from gridloom.session import cached
 from gridloom.settings import MIN_TRAIN_ROWS
+from gridloom.sources.filesystem import materialize
 
-# Directions with less than this share of the strongest one's variance count as collinear.
-_RANK_TOLERANCE = 1e-12
+# A variance below this share of the one it is compared with is noise from the arithmetic.
+_NEGLIGIBLE = 1e-12
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """``coefficients`` has one row per key with ``n_train``, ``intercept`` and ``slopes``."""
+    """``coefficients`` has per key ``n_train``, ``intercept``, ``slopes`` and ``train_rmse``."""
 
     features: Sequence[str]
     coefficients: DataFrame
@@ -43,13 +45,21 @@ class LinearModel:
     def predict(self, rows: DataFrame, output: str = PREDICTED, how: str = "inner") -> DataFrame:
         """Add the fitted value. Rows of keys without a fit are dropped unless ``how`` is left."""
         require_columns(rows, self.features)
-        fits = self.coefficients.select(*self.keys, "intercept", "slopes")
-        fitted = rows.join(fits, list(self.keys), how).withColumn(output, self.formula())
-        return fitted.drop("intercept", "slopes")
+        keys = list(self.keys)
+        fits = self.coefficients.select(*keys, "intercept", "slopes")
+        fitted = rows.join(fits, keys, how) if SERIES in keys else lookup(rows, fits, keys, how)
+        return fitted.withColumn(output, self.formula()).drop("intercept", "slopes")
+
+    def coefficient_table(self) -> DataFrame:
+        """The fits for people to read, with one ``coef_<feature>`` column per input."""
+        slopes = (f"slopes[{i}] AS coef_{name}" for i, name in enumerate(self.features))
+        return self.coefficients.selectExpr(
+            *self.keys, "n_train", "intercept", *slopes, "train_rmse"
+        )
 
 
 def solve_moments(sums: np.ndarray, origin: np.ndarray) -> np.ndarray:
-    """Intercept and slopes per row of sums; where slopes are not unique, those of least norm.
+    """RMSE, intercept and slopes per row of sums; of equally good slopes, those of least norm.
 
     A row of ``sums`` is the upper triangle of the Gram matrix of 1, the features and the label,
     the latter two as offsets from the same row of ``origin``.
@@ -60,20 +70,23 @@ def solve_moments(sums: np.ndarray, origin: np.ndarray) -> np.ndarray:
     gram[:, upper[0], upper[1]] = gram[:, upper[1], upper[0]] = sums / sums[:, :1]
     mean = gram[:, 1:, :1]
     covariance = gram[:, 1:, 1:] - mean * mean.mT
+    with_label, label_variance = covariance[:, :-1, -1:], covariance[:, -1, -1]
 
     # Rank is judged on correlations, so that the units of a feature do not matter.
     variance = np.diagonal(covariance, axis1=1, axis2=2)[:, :-1, None]
     spread = np.sqrt(np.where(variance > 0, variance, 1.0))
     strength, directions = np.linalg.eigh(covariance[:, :-1, :-1] / (spread * spread.mT))
-    is_free = (strength <= strength[:, -1:] * _RANK_TOLERANCE)[:, None, :]
+    is_free = (strength <= strength[:, -1:] * _NEGLIGIBLE)[:, None, :]
     inverse = directions / np.where(is_free, np.inf, strength[:, None, :]) @ directions.mT
-    slopes = inverse @ (covariance[:, :-1, -1:] / spread) / spread
+    slopes = inverse @ (with_label / spread) / spread
     free = directions * is_free / spread
-    slopes = (slopes - free @ np.linalg.pinv(free) @ slopes)[:, :, 0]
+    slopes -= free @ np.linalg.pinv(free) @ slopes
 
+    unexplained = label_variance - (slopes * with_label).sum(axis=(1, 2))
+    rmse = np.sqrt(np.where(unexplained > np.abs(label_variance) * _NEGLIGIBLE, unexplained, 0.0))
     centre = mean[:, :, 0] + origin
-    intercept = centre[:, -1] - (slopes * centre[:, :-1]).sum(axis=1)
-    return np.column_stack([intercept, slopes])
+    intercept = centre[:, -1] - (slopes[:, :, 0] * centre[:, :-1]).sum(axis=1)
+    return np.column_stack([rmse, intercept, slopes[:, :, 0]])
 
 
 def _solve_batch(sums: pa.Array, origin: pa.Array) -> pa.Array:
@@ -81,48 +94,72 @@ def _solve_batch(sums: pa.Array, origin: pa.Array) -> pa.Array:
     return pa.array(list(fits), pa.list_(pa.float64()))
 
 
-def _sum_products(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per key the ``origin`` array that its rows carry, and one column ``sum_<n>`` per product."""
-    offsets = [f"`{name}` - origin[{i}] AS x{i}" for i, name in enumerate(columns)]
-    pairs = combinations_with_replacement(["1D", *(f"x{i}" for i in range(len(columns)))], 2)
-    sums = (F.expr(f"sum({a} * {b}) AS sum_{n}") for n, (a, b) in enumerate(pairs))
-    return rows.selectExpr(*keys, "origin", *offsets).groupBy(*keys, "origin").agg(*sums)
-
+class _Moments:
+    """The columns that hold a fit's sums, where term 0 is the constant 1 and the label is last."""
 
-def _sum_columns(moments: DataFrame) -> list[str]:
-    return [name for name in moments.columns if name.startswith("sum_")]
+    def __init__(self, features: Sequence[str], label: str):
+        self.features = tuple(features)
+        self.terms = dict(enumerate([*features, label], 1))
+        self.pairs = list(combinations_with_replacement([0, *self.terms], 2))
+        self.origins = [f"origin_{i}" for i in self.terms]
+        self.sums = [f"sum_{i}_{j}" for i, j in self.pairs]
 
-
-def _solved(
-    moments: DataFrame, keys: Sequence[str], features: Sequence[str], min_rows: int
-) -> LinearModel:
-    sums = F.expr(f"array({', '.join(_sum_columns(moments))})")
-    fit = F.arrow_udf(_solve_batch, "array<double>")(sums, "origin")
-    coefficients = (
-        moments.where(F.col("sum_0") >= min_rows)
-        .withColumn("fit", fit)
-        .selectExpr(
-            *keys,
-            "bigint(sum_0) AS n_train",
-            "fit[0] AS intercept",
-            f"slice(fit, 2, {len(features)}) AS slopes",
+    def of_series(self, rows: DataFrame, *also_by: str) -> DataFrame:
+        """The sums per series and further keys, as offsets from the series' first row."""
+        keys = [SERIES, *also_by]
+        history = f"OVER (PARTITION BY {SERIES} ORDER BY {DATE} ROWS UNBOUNDED PRECEDING)"
+        anchored = rows.selectExpr(
+            "*", *(f"double(first(`{c}`) {history}) AS origin_{i}" for i, c in self.terms.items())
+        )
+        offsets = (f"`{column}` - origin_{i} AS x{i}" for i, column in self.terms.items())
+        return (
+            anchored.selectExpr(*keys, *self.origins, "1D AS x0", *offsets)
+            .groupBy(*keys)
+            .agg(
+                *(F.expr(f"max({origin}) AS {origin}") for origin in self.origins),
+                *(F.expr(f"sum(x{i} * x{j}) AS sum_{i}_{j}") for i, j in self.pairs),
+            )
         )
-    )
-    return LinearModel(tuple(features), coefficients, tuple(keys))
 
+    def pooled(self, parts: DataFrame, key: str) -> DataFrame:
+        """The sums of all series with the same key, moved to a common origin and added up."""
+        lowest = (F.expr(f"min(origin_{i}) AS common_{i}") for i in self.terms)
+        common = materialize(parts.groupBy(key).agg(*lowest))
+        shifts = (f"origin_{i} - common_{i} AS d{i}" for i in self.terms)
+        moved = "sum_{i}_{j} + d{i} * sum_0_{j} + d{j} * sum_0_{i} + d{i} * d{j} * sum_0_0"
+        return (
+            lookup(parts, common, [key], salt_by=[SERIES])
+            .selectExpr("*", "0D AS d0", *shifts)
+            .groupBy(key)
+            .agg(
+                *(F.expr(f"max(common_{i}) AS origin_{i}") for i in self.terms),
+                *(F.expr(f"sum({moved.format(i=i, j=j)}) AS sum_{i}_{j}") for i, j in self.pairs),
+            )
+        )
 
-def _from_first_row(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    values = F.array(*columns).cast("array<double>")
-    return rows.withColumn("origin", F.first(values).over(so_far()))
+    def solved(self, moments: DataFrame, keys: Sequence[str], min_rows: int) -> LinearModel:
+        """The model for the keys with at least ``min_rows`` rows."""
+        arrays = (F.expr(f"array({', '.join(names)})") for names in (self.sums, self.origins))
+        coefficients = (
+            moments.where(F.col("sum_0_0") >= min_rows)
+            .withColumn("fit", F.arrow_udf(_solve_batch, "array<double>")(*arrays))
+            .selectExpr(
+                *keys,
+                "bigint(sum_0_0) AS n_train",
+                "fit[1] AS intercept",
+                f"slice(fit, 3, {len(self.features)}) AS slopes",
+                "fit[0] AS train_rmse",
+            )
+        )
+        return LinearModel(self.features, coefficients, tuple(keys))
 
 
 def fit_per_series(
     rows: DataFrame, features: Sequence[str], label: str = TARGET, min_rows: int = MIN_TRAIN_ROWS
 ) -> LinearModel:
     """One fit, with intercept, for each series with ``min_rows`` rows. Rows must hold no nulls."""
-    columns = [*features, label]
-    moments = _sum_products(_from_first_row(rows, columns), [SERIES], columns)
-    return _solved(moments, [SERIES], features, min_rows)
+    moments = _Moments(features, label)
+    return moments.solved(moments.of_series(rows), [SERIES], min_rows)
 
 
 def fit_pooled(
@@ -132,11 +169,11 @@ def fit_pooled(
     label: str = TARGET,
     min_rows: int = MIN_TRAIN_ROWS,
 ) -> LinearModel:
-    """One fit for each value of ``key``, such as an area, however many rows share it."""
-    columns = [*features, label]
-    lowest = F.array(*map(F.min, columns)).cast("array<double>")
-    anchored = rows.join(rows.groupBy(key).agg(lowest.alias("origin")), key)
-    return _solved(_sum_products(anchored, [key], columns), [key], features, min_rows)
+    """One fit for each value of ``key``, such as an area, however many series share it."""
+    moments = _Moments(features, label)
+    with cached(moments.of_series(rows, key)) as parts:
+        model = moments.solved(moments.pooled(parts, key), [key], min_rows)
+        return replace(model, coefficients=materialize(model.coefficients))
 
 
 def fit_before_each_year(
@@ -147,15 +184,14 @@ def fit_before_each_year(
     Rows are summed once, by the year of their target, and every refit is a running total of
     those sums.
     """
-    columns = [*features, TARGET]
-    dated = _from_first_row(rows, columns).withColumn("known_in", F.year(TARGET_DATE))
-    yearly = _sum_products(dated, [SERIES, "known_in"], columns)
-    running = {
-        name: F.expr(f"sum({name}) OVER (PARTITION BY {SERIES} ORDER BY known_in)")
-        for name in _sum_columns(yearly)
-    }
-    in_use_until = F.lead("known_in").over(Window.partitionBy(SERIES).orderBy("known_in"))
-    cumulative = yearly.withColumns({**running, "in_use_until": in_use_until}).withColumn(
-        year, F.explode(F.sequence(F.col("known_in") + 1, "in_use_until"))
+    moments = _Moments(features, TARGET)
+    yearly = moments.of_series(rows.withColumn("known_in", F.year(TARGET_DATE)), "known_in")
+    years = f"OVER (PARTITION BY {SERIES} ORDER BY known_in)"
+    running = yearly.selectExpr(
+        SERIES,
+        *moments.origins,
+        *(f"sum({name}) {years} AS {name}" for name in moments.sums),
+        f"sequence(known_in + 1, lead(known_in) {years}) AS years_in_use",
     )
-    return _solved(cumulative, [SERIES, year], features, min_rows)
+    refits = running.withColumn(year, F.explode("years_in_use"))
+    return moments.solved(refits, [SERIES, year], min_rows)

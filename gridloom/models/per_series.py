@@ -16,16 +16,6 @@ from gridloom.schema import DATE, SERIES
 Columns = dict[str, Sequence | np.ndarray | pa.ChunkedArray]
 
 
-def spread_series(rows: DataFrame) -> DataFrame:
-    """Partition by series over all cores, ahead of steps that cost much time per byte.
-
-    Adaptive execution sizes partitions by bytes and would pack such work into a few tasks.
-    """
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), SERIES)
-
-
 def matrix(rows: pa.Table, columns: Sequence[str]) -> np.ndarray:
     """The columns side by side as floats, with NaN for null."""
     return np.column_stack([rows[name].to_numpy() for name in columns]).astype(float, copy=False)

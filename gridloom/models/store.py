@@ -23,7 +23,7 @@ BOOSTED_MODEL = Table("boosted_model", rows_per_file=512)
 HYBRID_MODEL = Table("hybrid_model", rows_per_file=512)
 SEQUENCE_MODEL = Table("sequence_model", rows_per_file=512)
 
-_LINEAR_COLUMNS = ("n_train", "intercept", "slopes")
+_LINEAR_COLUMNS = ("n_train", "intercept", "slopes", "train_rmse")
 
 
 class IncompleteModelError(ValueError):

@@ -22,7 +22,7 @@ from gridloom.functions.merit_order import (
     is_feasible,
 )
 from gridloom.functions.numeric import add_up, percent
-from gridloom.schema import DATE, DEMAND, ENERGY_SOURCES, SERIES, SERIES_DAY, YEAR
+from gridloom.schema import DEMAND, ENERGY_SOURCES, SERIES, SERIES_DAY
 from gridloom.settings import CATALOG, HOURS_AT_PEAK, OBJECTIVE, Objective, Source
 
 MIX = tuple(f"{source}_mw" for source in ENERGY_SOURCES)

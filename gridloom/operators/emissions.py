@@ -11,7 +11,7 @@ from gridloom.functions.carbon import (
     scenario_emissions,
     scenario_terms,
 )
-from gridloom.functions.numeric import percent, sum_or_zero
+from gridloom.functions.numeric import half_to_even, percent, sum_or_zero
 from gridloom.functions.text import label_or_all
 from gridloom.operators.merging import TONNES_PER_MT
 from gridloom.operators.revisions import MESSAGE_ORDER, latest_messages
@@ -54,7 +54,7 @@ def carbon_emissions(days: DataFrame, shifts_pp: Sequence[int] = SCENARIO_SHIFTS
 
 
 def _mean_intensity() -> Column:
-    return F.bround(F.avg(INTENSITY), 1).alias("mean_intensity_g_per_kwh")
+    return half_to_even(F.avg(INTENSITY), 1).alias("mean_intensity_g_per_kwh")
 
 
 def annual_intensity(daily: DataFrame) -> DataFrame:
@@ -63,10 +63,10 @@ def annual_intensity(daily: DataFrame) -> DataFrame:
 
 
 def annual_emissions(daily: DataFrame, shifts_pp: Sequence[int] = SCENARIO_SHIFTS_PP) -> DataFrame:
-    """Yearly megatonnes and mean intensity from ``carbon_emissions``; part years stay as they are."""
+    """Yearly megatonnes and mean intensity from ``carbon_emissions``, part years unscaled."""
 
     def megatonnes(column: str) -> Column:
-        return F.bround(sum_or_zero(column) / TONNES_PER_MT, 3)
+        return half_to_even(sum_or_zero(column) / TONNES_PER_MT, 3)
 
     return daily.groupBy(SERIES, F.year(DATE).alias(YEAR)).agg(
         F.count("*").alias("n_days"),

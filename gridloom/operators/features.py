@@ -36,6 +36,7 @@ WEATHER_INPUTS = {
 }
 SEQUENCE_INPUTS = {"peak_demand": DEMAND, **WEATHER_INPUTS}
 MODEL_COLUMNS = tuple(SEQUENCE_INPUTS.values())
+REGRESSION_COLUMNS = (DEMAND, TEMPERATURE, HUMIDITY)
 Z_SCORES = tuple(f"{name}_z" for name in SEQUENCE_INPUTS)
 SCALING = tuple(f"{name}_{part}" for name in SEQUENCE_INPUTS for part in ("mean", "std"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridloom.operators.splits import split_continuity
 from gridloom.schema import DATE, DEMAND, GENERATION, MEASURES, SERIES, WEATHER
-from gridloom.sources.csv_text import DATE_HEADER, daily_header, parse_daily_lines
+from gridloom.sources.csv_text import DATE_HEADER, daily_header, parse_all_lines
 
 FILE = ("file_id", SERIES, "file_role")
 
@@ -38,41 +38,26 @@ def required_columns(files: DataFrame, required: Sequence[str] = REQUIRED_COLUMN
 
 
 def summarize_files(files: DataFrame) -> DataFrame:
-    """One row per file, empty ones included. Null cells count only in columns the file has."""
-    headers = files.select(
-        *FILE,
-        F.size(daily_header()).alias("n_columns"),
-        F.size(missing_from_header(MEASURES)).alias("n_absent"),
+    """Counts and dates in place of each file's text. Null cells count only in columns it has."""
+    described = [name for name in files.columns if name != "csv_text"]
+    measured = files.withColumns(
+        {"n_columns": F.size(daily_header()), "n_absent": F.size(missing_from_header(MEASURES))}
     )
-    accepted = F.col("reason").isNull()
-    null_measures = F.expr(" + ".join(f"int(isnull({name}))" for name in MEASURES))
-    counts = (
-        parse_daily_lines(files.select("file_id", "csv_text"))
-        .groupBy("file_id")
-        .agg(
-            F.count_if(accepted).alias("n_rows"),
-            F.count("reason").alias("n_rejected"),
-            F.sum(F.when(accepted, null_measures)).alias("n_nulls"),
-            F.min(F.when(accepted, F.col(DATE))).alias("first_date"),
-            F.max(F.when(accepted, F.col(DATE))).alias("last_date"),
-        )
-    )
-    summary = headers.join(counts, "file_id", "left").fillna(0, ["n_rows", "n_rejected", "n_nulls"])
-    return summary.selectExpr(
-        *FILE,
-        "n_columns",
-        "n_rows",
-        "n_rejected",
-        "n_nulls - n_rows * n_absent AS null_cells",
-        "first_date",
-        "last_date",
+    null_cells = " + ".join(f"int(isnull({name}))" for name in MEASURES) + " - n_absent"
+    lines = parse_all_lines(measured).withColumn("accepted", F.expr("is_data AND reason IS NULL"))
+    accepted = F.col("accepted")
+    return lines.groupBy(*described, "n_columns").agg(
+        F.count_if(accepted).alias("n_rows"),
+        F.count_if(F.col("is_data") & ~accepted).alias("n_rejected"),
+        F.sum(F.when(accepted, F.expr(null_cells)).otherwise(0)).alias("null_cells"),
+        F.min(F.when(accepted, F.col(DATE))).alias("first_date"),
+        F.max(F.when(accepted, F.col(DATE))).alias("last_date"),
     )
 
 
 def check_split_files(files: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """Per series, how its split files fit together and what its train file's header lacks."""
-    continuity = split_continuity(summarize_files(files), part="file_role", whole="merged")
-    headers = files.where("file_role = 'train'").select(
-        SERIES, missing_from_header(required).alias("missing_columns")
-    )
-    return continuity.join(headers, SERIES, "left")
+    missing = F.when(F.col("file_role") == "train", missing_from_header(required))
+    summary = summarize_files(files.select(*FILE, missing.alias("missing_columns"), "csv_text"))
+    of_train_file = F.max("missing_columns").alias("missing_columns")
+    return split_continuity(summary, part="file_role", whole="merged", also=[of_train_file])

@@ -13,16 +13,9 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.carbon import KG_PER_TONNE
 from gridloom.functions.numeric import excess
+from gridloom.operators.partitioning import lookup, spread
 from gridloom.operators.renewables import is_measured
-from gridloom.schema import (
-    AREA,
-    DATE,
-    DEMAND,
-    SERIES,
-    SERIES_DAY,
-    SOLAR_POTENTIAL,
-    WIND_POTENTIAL,
-)
+from gridloom.schema import AREA, DATE, DEMAND, SERIES, SERIES_DAY, SOLAR_POTENTIAL, WIND_POTENTIAL
 from gridloom.settings import HOURS_AT_PEAK, OBJECTIVE, STANDARD_SITE, Objective
 from gridloom.sources.filesystem import materialize
 
@@ -34,6 +27,7 @@ MARGINAL_MW = 0.001
 # Summed limits are off in their last bits, which must not decide whether a day is feasible.
 _SUM_TOLERANCE = 1e-13
 
+_POOL = [AREA, DATE]
 _RATES = ("cost_per_mwh", "g_per_kwh")
 
 
@@ -113,16 +107,21 @@ def fleet_dispatch(
         F.when(is_measured(), F.col(DEMAND)).alias("demand_mw"),
     )
     banded = _merit_bands(units, objective, units_per_band, within=[SERIES])
-    offers = _with_room(days.join(banded, SERIES))
-    band = [*SERIES_DAY, "band"]
-    totals = offers.groupBy(*band).agg(
-        F.max("demand_mw").alias("demand_mw"),
-        F.sum("min_mw").alias("min_mw"),
-        F.sum("room_mw").alias("room_mw"),
+    fleet_band = [SERIES, "band"]
+
+    def with_units(day_bands: DataFrame) -> DataFrame:
+        # In this partitioning the many unit rows are summed and sorted without being shuffled.
+        return _with_room(spread(day_bands, fleet_band).join(banded, fleet_band))
+
+    day_bands = days.join(banded.select(*fleet_band).distinct(), SERIES)
+    totals = (
+        with_units(day_bands)
+        .groupBy(*day_bands.columns)
+        .agg(F.sum("min_mw").alias("min_mw"), F.sum("room_mw").alias("room_mw"))
     )
-    requests = _with_requests(totals, SERIES_DAY).select(*band, "feasible", "wanted_mw")
-    output = F.when(F.col("feasible"), F.col("min_mw") + _extra_output(band))
-    return offers.join(requests, band).select(
+    requests = _with_requests(totals, SERIES_DAY).drop("min_mw", "room_mw")
+    output = F.when(F.col("feasible"), F.col("min_mw") + _extra_output([*fleet_band, DATE]))
+    return with_units(requests).select(
         "unit_id", DATE, SERIES, "feasible", output.alias("output_mw")
     )
 
@@ -134,7 +133,40 @@ def _bill(mw: Column, prefix: str) -> list[Column]:
 
 def _last_called(mw: Column) -> Column:
     """Aggregate: the last unit of a band with more than a trace of ``mw``."""
-    return F.max_by("unit_id", F.when(mw > MARGINAL_MW, F.col("place")))
+    return F.max_by("unit_id", F.when(mw > MARGINAL_MW, F.col("place"))).alias("last_unit")
+
+
+def _pooled_band_totals(days: DataFrame, banded: DataFrame) -> DataFrame:
+    """Per area, day and band: limits, and the bill at minimum and for the rest; and area demand."""
+    supplied = days.join(banded.select(SERIES).distinct(), SERIES)
+    demand = supplied.groupBy(*_POOL).agg(F.sum(DEMAND).alias("demand_mw"))
+    minimum, room = F.col("min_mw"), F.col("room_mw")
+    totals = (
+        _with_room(lookup(days, banded, [SERIES]))
+        .groupBy(*_POOL, "band")
+        .agg(
+            F.count("*").alias("n_units"),
+            F.sum(minimum).alias("min_mw"),
+            F.sum(room).alias("room_mw"),
+            *_bill(minimum, "min"),
+            *_bill(room, "extra"),
+            _last_called(room),
+        )
+    )
+    return totals.join(demand, _POOL)
+
+
+def _part_loaded_bands(days: DataFrame, banded: DataFrame, requests: DataFrame) -> DataFrame:
+    """The bill above minimum and the last unit called, for the bands that run in part."""
+    in_part = requests.where("feasible AND wanted_mw > 0 AND wanted_mw < room_mw")
+    asked = days.join(in_part.select(*_POOL, "band", "wanted_mw"), _POOL)
+    extra = F.col("extra_mw")
+    return (
+        _with_room(lookup(asked, banded, [SERIES, "band"]))
+        .withColumn("extra_mw", _extra_output(_POOL))
+        .groupBy(*_POOL, "band")
+        .agg(*_bill(extra, "extra"), _last_called(extra))
+    )
 
 
 def area_pooled_dispatch(
@@ -149,43 +181,15 @@ def area_pooled_dispatch(
     Bands that run in full or not at all are settled from their totals. Only the one band per
     area and day that runs in part is dispatched unit by unit.
     """
-    pool = [AREA, DATE]
-    band = [*pool, "band"]
     banded = _merit_bands(units, objective, units_per_band)
     days = potentials.where(is_measured()).select(
-        *pool, SERIES, DEMAND, SOLAR_POTENTIAL, WIND_POTENTIAL
-    )
-    demand = (
-        days.join(banded, SERIES, "left_semi").groupBy(*pool).agg(F.sum(DEMAND).alias("demand_mw"))
-    )
-    minimum, room, wanted = F.col("min_mw"), F.col("room_mw"), F.col("wanted_mw")
-    totals = (
-        _with_room(days.join(banded, SERIES))
-        .groupBy(*band)
-        .agg(
-            F.count("*").alias("n_units"),
-            F.sum(minimum).alias("min_mw"),
-            F.sum(room).alias("room_mw"),
-            *_bill(minimum, "min"),
-            *_bill(room, "extra"),
-            _last_called(room).alias("last_unit"),
-        )
-    )
-    requests = materialize(_with_requests(totals.join(demand, pool), pool))
-
-    runs_in_part = F.col("feasible") & (wanted > 0) & (wanted < room)
-    in_part = (
-        _with_room(
-            days.join(requests.where(runs_in_part).select(*band, wanted), pool).join(
-                banded, [SERIES, "band"]
-            )
-        )
-        .withColumn("extra_mw", _extra_output(pool))
-        .groupBy(*band)
-        .agg(*_bill(F.col("extra_mw"), "extra"), _last_called(F.col("extra_mw")).alias("last_unit"))
+        *_POOL, SERIES, DEMAND, SOLAR_POTENTIAL, WIND_POTENTIAL
     )
-    extras = [name for name in in_part.columns if name not in band]
-    settled = requests.withColumns({name: F.when(wanted >= room, F.col(name)) for name in extras})
+    requests = materialize(_with_requests(_pooled_band_totals(days, banded), _POOL))
+    in_part = _part_loaded_bands(days, banded, requests)
+    in_full = F.col("wanted_mw") >= F.col("room_mw")
+    extras = [name for name in in_part.columns if name not in (*_POOL, "band")]
+    settled = requests.withColumns({name: F.when(in_full, F.col(name)) for name in extras})
 
     def total(rate: str) -> Column:
         return (F.sum(f"min_{rate}") + F.zeroifnull(F.sum(f"extra_{rate}"))) * hours
@@ -194,7 +198,7 @@ def area_pooled_dispatch(
     marginal = F.max_by("last_unit", F.when(F.col("last_unit").isNotNull(), F.col("band")))
     return (
         settled.unionByName(in_part, allowMissingColumns=True)
-        .groupBy(*pool)
+        .groupBy(*_POOL)
         .agg(
             F.sum("n_units").alias("n_units"),
             F.max("demand_mw").alias("demand_mw"),

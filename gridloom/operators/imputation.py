@@ -52,7 +52,8 @@ def interpolate_linear(days: DataFrame, columns: Sequence[str]) -> DataFrame:
 def forward_fill(days: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill nulls with the series' latest earlier value; leading nulls stay."""
     history = so_far()
-    return days.withColumns({name: F.last(name, ignorenulls=True).over(history) for name in columns})
+    latest = {name: F.last(name, ignorenulls=True).over(history) for name in columns}
+    return days.withColumns(latest)
 
 
 def fill_constant(days: DataFrame, columns: Sequence[str], value: float = 0.0) -> DataFrame:

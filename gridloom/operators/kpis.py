@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.numeric import percent
 from gridloom.functions.text import format_quantity
-from gridloom.operators.metrics import best_model
 from gridloom.operators.renewables import renewable_coverage
 from gridloom.operators.selection import trailing_days
 from gridloom.schema import DATE, DEMAND, INTENSITY, RENEWABLE_POTENTIAL, SERIES
@@ -39,12 +38,12 @@ def latest_kpis(latest: DataFrame, potentials: DataFrame, emissions: DataFrame)
 
 
 def expert_kpis(
-    latest: DataFrame, potentials: DataFrame, emissions: DataFrame, leaderboard_lines: DataFrame
+    latest: DataFrame, potentials: DataFrame, emissions: DataFrame, best_models: DataFrame
 ) -> DataFrame:
     """The latest figures beside the best model and the mean coverage of the whole history."""
     figures = latest_kpis(latest, potentials, emissions).drop("latest_coverage_pct")
     return (
-        figures.join(best_model(leaderboard_lines, tie_break="line_no"), SERIES, "left")
+        figures.join(best_models, SERIES, "left")
         .join(renewable_coverage(potentials), SERIES, "left")
         .select(SERIES, "best_model", "best_mape", *figures.columns[1:], "mean_coverage_pct")
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.carbon import normalize_shares
 from gridloom.operators.imputation import fill_measures
+from gridloom.operators.partitioning import lookup
 from gridloom.operators.revisions import MESSAGE_ORDER, latest_messages
 from gridloom.operators.timeline import fill_calendar
 from gridloom.schema import (
@@ -31,11 +32,7 @@ CORRECTION_HISTORY = {
 
 
 def attach_annual(days: DataFrame, annual: DataFrame, decimals: int | None = None) -> DataFrame:
-    """Add the area's figures for the day's year, CO2 per head, and ``has_annual``.
-
-    The yearly table is broadcast while its files are under Spark's threshold; past that, adaptive
-    execution splits the partitions of a hot area.
-    """
+    """Add the area's figures for the day's year, CO2 per head, and ``has_annual``."""
     per_capita = F.try_divide(F.col("owid_co2") * TONNES_PER_MT, "population")
     figures = annual.withColumns(
         {
@@ -44,7 +41,7 @@ def attach_annual(days: DataFrame, annual: DataFrame, decimals: int | None = Non
         }
     )
     dated = days.withColumn("report_year", F.year(DATE))
-    joined = dated.join(figures, [AREA, "report_year"], "left").drop("report_year")
+    joined = lookup(dated, figures, [AREA, "report_year"], "left").drop("report_year")
     return joined.fillna(False, ["has_annual"])
 
 

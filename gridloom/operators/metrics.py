@@ -2,20 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.functions.text import rounded
-from gridloom.schema import (
-    ACTUAL,
-    DATE,
-    DEMAND,
-    FORECAST,
-    MODEL,
-    PREDICTED,
-    SERIES,
-    TARGET_DATE,
-)
+from gridloom.functions.numeric import rounded
+from gridloom.operators.selection import complete_cases
+from gridloom.schema import ACTUAL, DATE, DEMAND, FORECAST, MODEL, PREDICTED, SERIES, TARGET_DATE
 
 SCORES = ("rmse", "mae", "mape", "r2")
 SCORE_DECIMALS = 3
@@ -53,6 +45,18 @@ def forecast_metrics(pairs: DataFrame, keys: Sequence[str] = (SERIES, MODEL)) ->
     return scored.where("n_pairs > 0").select(*keys, "n_pairs", *SCORES)
 
 
+def score_columns(forecasts: DataFrame, models: Sequence[str]) -> DataFrame:
+    """Per series, the scores of models whose forecasts stand in columns named after them."""
+    return forecast_metrics(forecasts.unpivot([SERIES, ACTUAL], list(models), MODEL, PREDICTED))
+
+
+def rank_columns(forecasts: DataFrame, models: Sequence[str]) -> DataFrame:
+    """The same on the days that all the models cover, ranked by MAPE and then by name."""
+    scores = score_columns(complete_cases(forecasts, models), models)
+    ranking = Window.partitionBy(SERIES).orderBy(F.round("mape", SCORE_DECIMALS), MODEL)
+    return scores.withColumn("model_rank", F.row_number().over(ranking))
+
+
 def update_leaderboard(board: DataFrame, scores: DataFrame) -> DataFrame:
     """Put fresh scores on a board with one row per series and model, replacing old ones whole."""
     keys = [SERIES, MODEL]

@@ -24,6 +24,7 @@ from gridloom.schema import (
 from gridloom.settings import STANDARD_SITE, Site
 
 POTENTIAL_INPUTS = (IRRADIANCE, WIND_SPEED, DEMAND)
+POTENTIALS = (SOLAR_POTENTIAL, WIND_POTENTIAL, RENEWABLE_POTENTIAL)
 
 
 def with_potentials(days: DataFrame, site: Site = STANDARD_SITE, demand: str = DEMAND) -> DataFrame:

@@ -83,11 +83,13 @@ def split_summary(days: DataFrame, columns: Sequence[str] = MEASURES) -> DataFra
     return grouped.withColumn(SPLIT, label_or_all(SPLIT))
 
 
-def split_continuity(summary: DataFrame, part: str = SPLIT, whole: str = "all") -> DataFrame:
+def split_continuity(
+    summary: DataFrame, part: str = SPLIT, whole: str = "all", also: Sequence[Column] = ()
+) -> DataFrame:
     """Per series, whether the splits add up to the whole and how many days lie between them.
 
     ``summary`` has ``n_rows``, ``first_date`` and ``last_date`` per series and ``part``. A negative
-    gap is an overlap; figures that need an absent part are null.
+    gap is an overlap; figures that need an absent part are null. ``also`` adds aggregates.
     """
 
     def figure(name: str, column: str) -> Column:
@@ -103,4 +105,5 @@ def split_continuity(summary: DataFrame, part: str = SPLIT, whole: str = "all")
         gap("train", "val"),
         gap("val", "test"),
         (split_rows == figure(whole, "n_rows")).alias("rows_match"),
+        *also,
     )

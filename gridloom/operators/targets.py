@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridloom.functions.carbon import KG_PER_TONNE
 from gridloom.functions.numeric import clip, percent, sum_or_zero
 from gridloom.operators.emissions import shiftable_days
+from gridloom.operators.partitioning import lookup
 from gridloom.operators.renewables import is_measured
 from gridloom.schema import AREA, DEMAND, GENERATION, RENEWABLE_POTENTIAL, SERIES, YEAR
 from gridloom.settings import EMISSION_FACTORS
@@ -116,7 +117,7 @@ def capacity_for_coverage_target(potentials: DataFrame, target: float = 0.8) ->
     days = potentials.where(is_measured() & (F.col(DEMAND) > 0))
     saturates_at = F.try_divide(DEMAND, RENEWABLE_POTENTIAL)
     coarse = _multiple_from_histogram(days, F.floor(F.log2(saturates_at) * _BUCKETS), target)
-    bounded = days.join(materialize(coarse.select(AREA, "capacity_multiple")), AREA)
+    bounded = lookup(days, materialize(coarse.select(AREA, "capacity_multiple")), [AREA])
     beyond_bound = F.log2(saturates_at) - F.zeroifnull(F.log2("capacity_multiple"))
     fine_bucket = clip(F.floor(beyond_bound * _BUCKETS**2), -1, _BUCKETS)
     return _multiple_from_histogram(bounded, fine_bucket, target)

@@ -7,11 +7,11 @@ from gridloom.functions.numeric import percent
 from gridloom.operators import metrics
 from gridloom.operators.quality import approx_quantiles
 from gridloom.operators.revisions import keep_latest, latest_forecasts
+from gridloom.plans.inputs import archived_leaderboards
 from gridloom.schema import ACTUAL, DEMAND, MODEL, PREDICTED, SERIES, TARGET_DATE
 from gridloom.sources import catalog
-from gridloom.sources.csv_text import parse_report_lines
 from gridloom.sources.deliveries import (
-    preferred_leaderboards,
+    leaderboard_lines,
     read_leaderboard_files,
     restore_leaderboards,
 )
@@ -40,16 +40,6 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.groupBy(MODEL, "lead_days").agg(F.count("*").alias("n_pairs"), *bands)
 
 
-def _leaderboard_lines(files: DataFrame) -> DataFrame:
-    lines = parse_report_lines(preferred_leaderboards(files))
-    return lines.select(SERIES, "line_no", "folder", MODEL, *metrics.SCORES)
-
-
-def archived_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of each series' delivered leaderboard, straight from the archived texts."""
-    return _leaderboard_lines(read_table(spark, data_dir, "leaderboard_files"))
-
-
 def read_leaderboards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the lines of each series' leaderboard file, from the fallback folder if need be.
 
@@ -57,7 +47,7 @@ def read_leaderboards(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out = OutputFolder(spark, out_dir)
     parent = restore_leaderboards(read_table(spark, data_dir, "leaderboard_files"), out)
-    lines = _leaderboard_lines(read_leaderboard_files(spark, parent))
+    lines = leaderboard_lines(read_leaderboard_files(spark, parent))
     return out.publish(catalog.LEADERBOARD_LINES, lines)
 
 

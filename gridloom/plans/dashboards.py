@@ -7,28 +7,20 @@ null figures. Without it they first publish the reports in a new folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.operators import kpis
-from gridloom.plans.accuracy import archived_leaderboards
-from gridloom.plans.carbon import daily_carbon
-from gridloom.plans.renewables import daily_potentials
+from gridloom.operators.metrics import best_model
+from gridloom.plans.inputs import archived_leaderboards, daily_carbon, daily_potentials
 from gridloom.schema import SERIES_DAY
 from gridloom.sources import catalog
-from gridloom.sources.outputs import OutputFolder, Table
+from gridloom.sources.outputs import OutputFolder
 from gridloom.sources.tables import read_table
 
-_REPORTS = {
-    catalog.POTENTIALS: daily_potentials,
-    catalog.DAILY_EMISSIONS: daily_carbon,
-    catalog.LEADERBOARD_LINES: archived_leaderboards,
-}
 
-
-def _reports(
-    spark: SparkSession, data_dir: str, out_dir: str | None, *tables: Table
-) -> list[DataFrame]:
+def _report_folder(spark: SparkSession, data_dir: str, out_dir: str | None) -> OutputFolder:
     out = OutputFolder(spark, out_dir)
-    if out_dir:
-        return [out.read(table) for table in tables]
-    return [out.publish(table, _REPORTS[table](spark, data_dir)) for table in tables]
+    if not out_dir:
+        out.publish(catalog.POTENTIALS, daily_potentials(spark, data_dir))
+        out.publish(catalog.DAILY_EMISSIONS, daily_carbon(spark, data_dir))
+    return out
 
 
 def _latest_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,14 +36,26 @@ def latest_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def expert_dashboard_kpis(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Serve per series the best model, the latest day's figures and mean renewable coverage."""
-    reports = _reports(spark, data_dir, out_dir, *_REPORTS)
-    return kpis.expert_kpis(_latest_dates(spark, data_dir), *reports)
+    """Serve per series the best model, the latest day's figures and mean renewable coverage.
+
+    The best model comes from the delivered leaderboards or, in a folder without them, from the
+    leaderboard of the models trained there.
+    """
+    out = _report_folder(spark, data_dir, out_dir)
+    if not out_dir:
+        out.publish(catalog.LEADERBOARD_LINES, archived_leaderboards(spark, data_dir))
+    if out.has(catalog.LEADERBOARD_LINES):
+        best = best_model(out.read(catalog.LEADERBOARD_LINES), tie_break="line_no")
+    else:
+        best = best_model(out.read(catalog.LEADERBOARD))
+    potentials, emissions = out.read(catalog.POTENTIALS), out.read(catalog.DAILY_EMISSIONS)
+    return kpis.expert_kpis(_latest_dates(spark, data_dir), potentials, emissions, best)
 
 
 def public_dashboard_kpis(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Serve per series four formatted cards, and the last year's coverage and surplus days."""
-    reports = _reports(spark, data_dir, out_dir, catalog.POTENTIALS, catalog.DAILY_EMISSIONS)
-    return kpis.public_kpis(_latest_dates(spark, data_dir), *reports)
+    out = _report_folder(spark, data_dir, out_dir)
+    potentials, emissions = out.read(catalog.POTENTIALS), out.read(catalog.DAILY_EMISSIONS)
+    return kpis.public_kpis(_latest_dates(spark, data_dir), potentials, emissions)

@@ -7,7 +7,8 @@ from gridloom.models.hybrid import RESIDUAL, with_residual
 from gridloom.models.sequence import fit_sequence
 from gridloom.operators.features import BOOSTED_FEATURES, HYBRID_FEATURES, feature_table
 from gridloom.operators.splits import in_split
-from gridloom.plans.training import model_days, save_new_boosted, save_new_hybrid
+from gridloom.plans.inputs import model_days
+from gridloom.plans.training import save_new_boosted, save_new_hybrid
 from gridloom.schema import TARGET
 from gridloom.session import cached
 from gridloom.sources import catalog

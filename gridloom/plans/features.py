@@ -1,23 +1,14 @@
 """Feature tables for the forecasters."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.models.rollout import start_state
 from gridloom.operators import features
-from gridloom.operators.splits import chronological_split
+from gridloom.plans.inputs import split_days
 from gridloom.schema import DEMAND, SERIES_DAY, SPLIT, TEMPERATURE
 from gridloom.sources.tables import read_days
 
 
-def split_days(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] = features.MODEL_COLUMNS
-) -> DataFrame:
-    """Model inputs from the daily table, each row labelled with its split."""
-    return chronological_split(read_days(spark, data_dir, columns))
-
-
 def boosted_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the boosted model's 22 lag, rolling, calendar and weather features and its target."""
     return features.feature_table(split_days(spark, data_dir), features.BOOSTED_FEATURES)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from gridloom.operators import merging
 from gridloom.operators.revisions import undated_messages
+from gridloom.plans.inputs import delivered_files
 from gridloom.schema import AREA, INDICATORS, SERIES, SERIES_DAY
 from gridloom.sources import catalog
 from gridloom.sources.csv_text import accepted_lines, parse_daily_lines, rejected_lines
-from gridloom.sources.deliveries import read_daily_files, restore_daily_files
 from gridloom.sources.outputs import OutputFolder
 from gridloom.sources.tables import read_days, read_table
 
@@ -32,12 +32,6 @@ def build_merged_dataset(
     return out.publish(catalog.MERGED_DAILY, merging.merge_feeds(weather, load, registry, annual))
 
 
-def delivered_files(spark: SparkSession, data_dir: str, out: OutputFolder) -> DataFrame:
-    """The archived daily files, restored to a folder and read from there."""
-    folder = restore_daily_files(read_table(spark, data_dir, "dataset_files"), out)
-    return read_daily_files(spark, folder)
-
-
 def ingest_files(files: DataFrame, out: OutputFolder) -> DataFrame:
     """Publish the accepted lines of daily files by role, and quarantine the others."""
     lines = parse_daily_lines(files.drop("received_at"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridloom.operators import quality, renewables, targets
 from gridloom.operators.selection import trailing_days
+from gridloom.plans.inputs import daily_potentials
 from gridloom.schema import (
     AREA,
     DATE,
@@ -12,26 +13,13 @@ from gridloom.schema import (
     DEMAND_GAP,
     RENEWABLE_POTENTIAL,
     SERIES,
-    SERIES_DAY,
-    SOLAR_POTENTIAL,
     TEMPERATURE,
-    WIND_POTENTIAL,
     YEAR,
 )
 from gridloom.sources import catalog
 from gridloom.sources.outputs import OutputFolder
 from gridloom.sources.tables import read_days, read_table
 
-_POTENTIALS = (SOLAR_POTENTIAL, WIND_POTENTIAL, RENEWABLE_POTENTIAL)
-
-
-def daily_potentials(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
-    """Demand, potentials and gap for every day, with any further columns of the daily table."""
-    days = read_days(spark, data_dir, [*renewables.POTENTIAL_INPUTS, *also])
-    return renewables.with_potentials(days).select(
-        *SERIES_DAY, *_POTENTIALS, DEMAND, DEMAND_GAP, *also
-    )
-
 
 def renewable_potential(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -45,7 +33,7 @@ def renewable_potential(
 def renewable_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each series' potentials and demand gap over its whole history."""
     described = quality.describe_columns(
-        daily_potentials(spark, data_dir), [*_POTENTIALS, DEMAND_GAP]
+        daily_potentials(spark, data_dir), [*renewables.POTENTIALS, DEMAND_GAP]
     )
     return described.select(SERIES, quality.COLUMN_NAME, "n_values", *quality.STATISTICS)
 

@@ -1,4 +1,4 @@
--- Demand features by calendar day, split by the target's date, with a train-only temperature normal.
+-- Demand features by calendar day, split by the target's date, with train-only normals.
 WITH cutoffs AS (
     SELECT series_id, max(obs_date) FILTER (split_name = 'train') AS train_end,
            max(obs_date) FILTER (split_name = 'val') AS val_end

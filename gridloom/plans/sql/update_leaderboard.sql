@@ -5,7 +5,9 @@ WITH earlier AS (
     WHERE model_name IS NOT NULL
     QUALIFY line_no = max(line_no) OVER (PARTITION BY series_id, model_name)
 ), fresh AS (
-    SELECT series_id, model_name, round(COLUMNS('^(rmse|mae|mape|r2)$'), 3) FROM {forecast_metrics}
+    SELECT series_id, model_name,
+           round_even(round(COLUMNS('^(rmse|mae|mape|r2)$') * 1000, 6), 0) / 1000
+    FROM {forecast_metrics}
 )
 SELECT series_id, model_name, change_type, rmse, mae, mape, r2
 FROM (

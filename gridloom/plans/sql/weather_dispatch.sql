@@ -13,6 +13,7 @@ WITH extras AS (
     FROM {weather_potentials}
 )
 SELECT *, if(feasible, 2000 + coal, NULL) AS coal_mw, if(feasible, 200 + gas, NULL) AS gas_mw,
-       if(feasible, 300 + hydro, NULL) AS hydro_mw, if(feasible, 1000 + nuclear, NULL) AS nuclear_mw,
+       if(feasible, 300 + hydro, NULL) AS hydro_mw,
+       if(feasible, 1000 + nuclear, NULL) AS nuclear_mw,
        if(feasible, solar, NULL) AS solar_mw, if(feasible, wind, NULL) AS wind_mw
 FROM extras

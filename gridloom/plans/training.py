@@ -4,37 +4,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.models import store
+from gridloom.models.baselines import DISTINCT_BASELINES, on_target_day
 from gridloom.models.boosted import fit_boosted
 from gridloom.models.hybrid import fit_hybrid
-from gridloom.models.per_series import spread_series
 from gridloom.models.sequence import fit_sequence
 from gridloom.operators.features import (
     BOOSTED_FEATURES,
     HYBRID_FEATURES,
-    MODEL_COLUMNS,
+    REGRESSION_COLUMNS,
     feature_table,
 )
-from gridloom.operators.metrics import forecast_metrics, update_leaderboard
-from gridloom.operators.splits import chronological_split, in_split
-from gridloom.plans.prepare import written_splits
-from gridloom.schema import ACTUAL, MODEL, SERIES, SERIES_DAY, SPLIT, TARGET, TARGET_DATE
+from gridloom.operators.metrics import forecast_metrics, rank_columns, update_leaderboard
+from gridloom.operators.splits import in_split
+from gridloom.plans.inputs import model_days, written_splits
+from gridloom.schema import (
+    ACTUAL,
+    DATE,
+    MODEL,
+    PREDICTED,
+    SERIES,
+    SERIES_DAY,
+    SPLIT,
+    TARGET,
+    TARGET_DATE,
+)
 from gridloom.session import cached
 from gridloom.settings import DEMAND_BOOSTING
 from gridloom.sources import catalog
 from gridloom.sources.outputs import OutputFolder, Table
-from gridloom.sources.tables import read_days
 
 _LABELS = (SPLIT, TARGET_DATE, TARGET)
 
 
-def model_days(spark: SparkSession, data_dir: str, out: OutputFolder) -> DataFrame:
-    """The days that a folder's models go with: its written splits, or else the daily table's."""
-    if out.has(catalog.SPLIT_DAYS):
-        written = out.read(catalog.SPLIT_DAYS)
-        return spread_series(written.select(*SERIES_DAY, SPLIT, *MODEL_COLUMNS))
-    return chronological_split(spread_series(read_days(spark, data_dir, MODEL_COLUMNS)))
-
-
 def save_new_boosted(rows: DataFrame, out: OutputFolder) -> None:
     """Fit the boosted model to the train rows of its feature table and save it."""
     model = fit_boosted(in_split(rows, "train"), BOOSTED_FEATURES, TARGET, DEMAND_BOOSTING)
@@ -43,7 +44,9 @@ def save_new_boosted(rows: DataFrame, out: OutputFolder) -> None:
 
 def save_new_hybrid(rows: DataFrame, out: OutputFolder) -> None:
     """Fit the hybrid model to the train rows of its feature table and save it."""
-    store.save_hybrid(out, fit_hybrid(in_split(rows, "train")))
+    model = fit_hybrid(in_split(rows, "train"))
+    with cached(model.linear.coefficients):
+        store.save_hybrid(out, model)
 
 
 def _publish_scores(predictions: DataFrame, name: str, table: Table, out: OutputFolder) -> None:
@@ -58,7 +61,7 @@ def train_boosted_model(
 ) -> DataFrame:
     """Train boosted trees to forecast demand seven rows ahead; returns val and test forecasts."""
     out = OutputFolder(spark, out_dir)
-    days = spread_series(written_splits(spark, data_dir, out))
+    days = written_splits(spark, data_dir, out)
     with cached(feature_table(days, BOOSTED_FEATURES)) as rows:
         save_new_boosted(rows, out)
         scored = store.load_boosted(out).predict(in_split(rows, "val", "test"), _LABELS)
@@ -72,7 +75,7 @@ def train_boosted_model(
 def train_hybrid_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the main forecaster, a regression plus trees; returns both stages' value per row."""
     out = OutputFolder(spark, out_dir)
-    days = spread_series(written_splits(spark, data_dir, out))
+    days = written_splits(spark, data_dir, out)
     with cached(feature_table(days, HYBRID_FEATURES)) as rows:
         save_new_hybrid(rows, out)
         scored = store.load_hybrid(out).predict(rows, _LABELS)
@@ -94,3 +97,27 @@ def train_sequence_model(
         predictions = out.publish(catalog.SEQUENCE_PREDICTIONS, scored)
     _publish_scores(predictions, "sequence", catalog.SEQUENCE_METRICS, out)
     return predictions
+
+
+def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rank the three trained models and four baselines per series, all on the same test days.
+
+    The leaderboard scores each model on the days that it happens to cover; this is the like for
+    like comparison. Models whose predictions the folder lacks are trained first.
+    """
+    out = OutputFolder(spark, out_dir)
+    trained = {
+        "boosted": (catalog.BOOSTED_PREDICTIONS, train_boosted_model),
+        "hybrid": (catalog.HYBRID_PREDICTIONS, train_hybrid_model),
+        "sequence": (catalog.SEQUENCE_PREDICTIONS, train_sequence_model),
+    }
+    with cached(written_splits(spark, data_dir, out, REGRESSION_COLUMNS)) as days:
+        forecasts = on_target_day(days)
+        for name, (table, train) in trained.items():
+            predictions = out.read(table) if out.has(table) else train(spark, data_dir, out.root)
+            by_day = predictions.selectExpr(
+                SERIES, f"{TARGET_DATE} AS {DATE}", f"{PREDICTED} AS {name}"
+            )
+            forecasts = forecasts.join(by_day, SERIES_DAY)
+        ranking = rank_columns(forecasts, [*DISTINCT_BASELINES, *trained])
+        return out.publish(catalog.MODEL_COMPARISON, ranking)

@@ -1,4 +1,4 @@
-"""A Spark session that suits the jobs, though any other works, and scoped caching within it."""
+"""A Spark session that suits the jobs, though any other works, and scoped changes to it."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -29,3 +29,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    previous = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

@@ -104,8 +104,8 @@ class NetworkTraining:
     hidden_units: int = 16
     max_passes: int = 100
     patience: int = 10
-    batch_size: int = 32
-    learning_rate: float = 1e-3
+    batch_size: int = 64
+    learning_rate: float = 2e-3
     seed: int = 42
 
 

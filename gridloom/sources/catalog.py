@@ -58,6 +58,7 @@ HYBRID_PREDICTIONS = Table("hybrid_predictions")
 HYBRID_METRICS = Table("hybrid_metrics")
 SEQUENCE_PREDICTIONS = Table("sequence_predictions")
 SEQUENCE_METRICS = Table("sequence_metrics")
+MODEL_COMPARISON = Table("model_comparison")
 FEATURE_IMPORTANCE = Table("feature_importance")
 TOP_FEATURES = Table("top_features")
 RESIDUAL_IMPORTANCE = Table("residual_importance")

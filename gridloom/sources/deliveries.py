@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from gridloom.schema import SERIES
+from gridloom.schema import MODEL, SERIES
+from gridloom.sources.csv_text import SCORE_HEADERS, parse_report_lines
 from gridloom.sources.filesystem import make_folder, matching_paths
 from gridloom.sources.outputs import OutputFolder, Table
 
@@ -25,6 +26,7 @@ LEADERBOARD_FOLDERS = ("reports", "root")
 
 _DAILY_NAME = r"\A(-?\d+)_(-?\d+)_(-?\d+)_(.*)\.csv\z"
 _LEADERBOARD_NAME = r"\A(\w+)/(-?\d+)_(-?\d+)\.csv\z"
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -80,9 +82,15 @@ def restore_leaderboards(archive: DataFrame, out: OutputFolder) -> str:
 
 
 def _whole_texts(reader: DataFrameReader | DataStreamReader, folders, depth: int) -> DataFrame:
-    texts = reader.text(folders, wholetext=True, pathGlobFilter="*.csv")
-    path = F.substring_index("_metadata.file_path", "/", -depth)
-    return texts.select(path.alias("path"), F.col("value").alias("csv_text"))
+    """The last ``depth`` parts of each file's path, and its text.
+
+    The binary source opens a small file in a third of the time that the text source needs.
+    """
+    files = reader.load(folders, "binaryFile", _BINARY_FILE, pathGlobFilter="*.csv")
+    return files.select(
+        F.substring_index("path", "/", -depth).alias("path"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
+    )
 
 
 def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,13 +138,14 @@ def read_leaderboard_files(spark: SparkSession, parent: str) -> DataFrame:
     )
 
 
-def preferred_leaderboards(files: DataFrame) -> DataFrame:
-    """Each series' one leaderboard: that in the first folder even if empty, else the fallback."""
+def leaderboard_lines(files: DataFrame) -> DataFrame:
+    """The lines of each series' leaderboard: the first folder's even if empty, else the other's."""
     folder = F.col("folder")
     preference = F.struct(folder == LEADERBOARD_FOLDERS[0], "file_id")
-    return (
+    preferred = (
         files.where(folder.isin(*LEADERBOARD_FOLDERS))
         .groupBy(SERIES)
         .agg(F.max_by(F.struct(folder, "csv_text"), preference).alias("file"))
         .select(SERIES, "file.*")
     )
+    return parse_report_lines(preferred).select(SERIES, "line_no", "folder", MODEL, *SCORE_HEADERS)

@@ -69,16 +69,18 @@ class OutputFolder:
         versions = self._finished_versions(table)
         if not versions:
             raise FileNotFoundError(f"{self.root} holds no finished {table.name}")
-        return versions[-1]
+        return f"{self.root}/{table.name}/{posixpath.basename(versions[-1])}"
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows. An absent table is empty if its schema is declared."""
-        folders = self._current_folders(table) if table.schema else [self.location(table)]
+        folders = self._current_folders(table)
+        if not (folders or table.schema):
+            raise FileNotFoundError(f"{self.root} holds no finished {table.name}")
         return self._load(table, folders, table.schema)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table, or the periods that ``rows`` hold. Returns the rows as read back."""
-        taken = matching_paths(self.spark, f"{self.root}/{table.name}/{_VERSION_PATTERN}")
+        taken = self._in_versions(table)
         version = f"v{int(taken[-1][-8:]) + 1 if taken else 1:08d}"
         folder = f"{self.root}/{table.name}/{version}"
         if table.period:
@@ -126,9 +128,11 @@ class OutputFolder:
                 for folder in [version] if stale == parts else stale:
                     remove_own_folder(self.spark, folder)
 
+    def _in_versions(self, table: Table, inner: str = "") -> list[str]:
+        return matching_paths(self.spark, f"{self.root}/{table.name}/{_VERSION_PATTERN}{inner}")
+
     def _finished_versions(self, table: Table) -> list[str]:
-        marks = f"{self.root}/{table.name}/{_VERSION_PATTERN}/_SUCCESS"
-        return [posixpath.dirname(mark) for mark in matching_paths(self.spark, marks)]
+        return [posixpath.dirname(mark) for mark in self._in_versions(table, "/_SUCCESS")]
 
     def _current_folders(
         self,
@@ -139,10 +143,11 @@ class OutputFolder:
         versions = self._finished_versions(table) if versions is None else versions
         if not table.period:
             return versions[-1:]
+        finished = set(versions)
         newest = {
             folder.rpartition("=")[2]: folder
-            for version in versions
-            for folder in matching_paths(self.spark, f"{version}/period=*")
+            for folder in self._in_versions(table, "/period=*")
+            if posixpath.dirname(folder) in finished
         }
         return [folder for period, folder in newest.items() if periods is None or period in periods]
 

@@ -5,7 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.operators.revisions import drop_copies
-from gridloom.schema import AREA, INPUT_TABLES, MEASURES, SERIES_DAY, TARGET_DATE, require_columns
+from gridloom.schema import (
+    AREA,
+    DATE,
+    INPUT_TABLES,
+    MEASURES,
+    SERIES,
+    SERIES_DAY,
+    TARGET_DATE,
+    require_columns,
+)
 
 # The value that the weather provider sends for a missing reading.
 WEATHER_MISSING = -999
@@ -51,7 +60,9 @@ def read_days(
 ) -> DataFrame:
     """The daily table with one row per series and day, and only the given columns beside them."""
     stored = read_table(spark, data_dir, "grid_daily", [*SERIES_DAY, *columns])
-    return drop_copies(stored, SERIES_DAY)
+    # Joins would add these null checks to some branches of a plan only, and branches that differ
+    # cannot share the scan and its shuffle.
+    return drop_copies(stored.where(f"{SERIES} IS NOT NULL AND {DATE} IS NOT NULL"), SERIES_DAY)
 
 
 def read_forecast_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,22 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.operators.revisions import keep_latest
 from gridloom.schema import MEASURES, SERIES_DAY, double_columns
-from gridloom.session import cached
+from gridloom.session import cached, setting
 from gridloom.sources.csv_text import accepted_lines, parse_daily_lines, rejected_lines
 from gridloom.sources.deliveries import restore_daily_files, watch_daily_files
 from gridloom.sources.outputs import OutputFolder, Table
 from gridloom.sources.tables import read_table
-from gridloom.streaming.live import LiveTable, files_per_batch, set_aside
+from gridloom.streaming.live import LiveTable, files_per_batch, quarantine_of, set_aside
 
 # Later values win, compared from left to right.
 LINE_ORDER = ("received_at", "file_id", "line_no")
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 CURRENT_DAILY = Table(
     "current_daily",
     "series_id bigint, obs_date date, received_at timestamp_ntz, file_id bigint, line_no int, "
     + double_columns(MEASURES),
     period="year(obs_date)",
 )
+REJECTED_LINES = quarantine_of(CURRENT_DAILY, "file_id bigint, line_no int, line string")
 
 
 def track_daily_files(files: DataFrame, out: OutputFolder) -> LiveTable:
@@ -27,7 +30,7 @@ def track_daily_files(files: DataFrame, out: OutputFolder) -> LiveTable:
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.hint("rebalance")) as lines:
-            set_aside(out, CURRENT_DAILY, rejected_lines(lines), batch_id)
+            set_aside(out, REJECTED_LINES, rejected_lines(lines), batch_id)
             out.upsert(
                 CURRENT_DAILY,
                 accepted_lines(lines),
@@ -45,4 +48,7 @@ def stream_ingest_files(
     archive = read_table(spark, data_dir, "dataset_files")
     folder = restore_daily_files(archive, out)
     files = watch_daily_files(spark, folder, files_per_batch(archive.count()))
-    return track_daily_files(files, out).catch_up().drop("received_at")
+    # By default Spark looks a batch's files up with one task each, which takes longer than
+    # reading them.
+    with setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+        return track_daily_files(files, out).catch_up().drop("received_at")

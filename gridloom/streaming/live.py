@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,14 +48,15 @@ class LiveTable:
         return self.out.read(self.table)
 
 
-def quarantine_of(table: Table) -> Table:
-    """Where a live table's stream sets rows aside. A replayed batch replaces its own rows."""
-    return Table(f"quarantine/{table.name}", period="batch_id")
+def quarantine_of(table: Table, schema: str) -> Table:
+    """Where a live table's stream sets rows aside, each with its reason and batch."""
+    schema = f"{schema}, reason string, batch_id bigint"
+    return Table(f"quarantine/{table.name}", schema, period="batch_id")
 
 
-def set_aside(out: OutputFolder, table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Put a batch's unusable rows in the quarantine of ``table``."""
-    out.publish(quarantine_of(table), rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+def set_aside(out: OutputFolder, quarantine: Table, rows: DataFrame, batch_id: int) -> None:
+    """Put a batch's unusable rows in a quarantine. A replayed batch replaces its own rows."""
+    out.publish(quarantine, rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
 
 def state_of(table: Table, period: str | None = None) -> Table:
@@ -77,9 +78,9 @@ def files_per_batch(n_files: int, batches: int = REPLAY_BATCHES) -> int:
     return max(1, math.ceil(n_files / batches))
 
 
-def watch_feed(out: OutputFolder, folder: str, name: str, max_files: int) -> DataFrame:
+def watch_feed(spark: SparkSession, folder: str, name: str, max_files: int) -> DataFrame:
     """The Parquet files arriving in a folder, as a stream with the named feed's schema."""
-    reader = out.spark.readStream.schema(declared_schema(name))
+    reader = spark.readStream.schema(declared_schema(name))
     return missing_as_null(reader.option("maxFilesPerTrigger", max_files).parquet(folder), name)
 
 
@@ -97,4 +98,4 @@ def replay_feed(
         pieces = Table(f"replay/{name}", rows_per_file=math.ceil(archive.count() / batches))
         rows = out.read(pieces) if out.has(pieces) else out.publish(pieces, archive)
         folder, n_files = out.location(pieces), len(rows.inputFiles())
-    return watch_feed(out, folder, name, files_per_batch(n_files, batches))
+    return watch_feed(out.spark, folder, name, files_per_batch(n_files, batches))

@@ -33,11 +33,12 @@ from gridloom.schema import (
 )
 from gridloom.settings import DEMAND_LAGS, LOOKBACK
 from gridloom.sources.outputs import OutputFolder, Table
-from gridloom.sources.tables import read_table
+from gridloom.sources.tables import declared_schema, read_table
 from gridloom.streaming.live import (
     LiveTable,
     by_month,
     merge_messages,
+    quarantine_of,
     replay_feed,
     set_aside,
     state_of,
@@ -51,6 +52,7 @@ CURRENT_LOAD = Table(
     + double_columns([*LOAD, *SHARES]),
     period=by_month(),
 )
+UNDATED_LOAD = quarantine_of(CURRENT_LOAD, declared_schema("load_feed"))
 DEMAND_FEATURES = Table(
     "demand_features", f"series_id bigint, last_date date, {double_columns(RECENT_DEMAND)}"
 )
@@ -72,7 +74,7 @@ def track_current_load(load: DataFrame, out: OutputFolder) -> LiveTable:
     """The message in force for each series and day, and how many versions that day has had."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        set_aside(out, CURRENT_LOAD, undated_messages(batch), batch_id)
+        set_aside(out, UNDATED_LOAD, undated_messages(batch), batch_id)
         # Superseded messages stay in the state, or a redelivery would count as a new version.
         versions = out.upsert(
             state_of(CURRENT_LOAD, by_month()),

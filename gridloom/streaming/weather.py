@@ -7,13 +7,22 @@ from gridloom.functions.dates import week_end
 from gridloom.operators.revisions import days_late
 from gridloom.schema import DATE, SERIES, WEATHER, WEEK, double_columns
 from gridloom.sources.outputs import OutputFolder, Table
-from gridloom.streaming.live import LiveTable, by_month, merge_messages, replay_feed, set_aside
+from gridloom.sources.tables import declared_schema
+from gridloom.streaming.live import (
+    LiveTable,
+    by_month,
+    merge_messages,
+    quarantine_of,
+    replay_feed,
+    set_aside,
+)
 
 WEEKLY_WEATHER = Table(
     "weekly_weather",
     f"series_id bigint, week_end date, n_days bigint, {double_columns(WEATHER)}",
     period=by_month(WEEK),
 )
+UNUSABLE_WEATHER = quarantine_of(WEEKLY_WEATHER, declared_schema("weather_feed"))
 
 
 def track_weekly_weather(
@@ -29,7 +38,7 @@ def track_weekly_weather(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         unusable = batch.withColumn("reason", reason).where("reason IS NOT NULL")
-        set_aside(out, WEEKLY_WEATHER, unusable, batch_id)
+        set_aside(out, UNUSABLE_WEATHER, unusable, batch_id)
         days = merge_messages(out, WEEKLY_WEATHER, batch.where(reason.isNull()))
         out.publish(WEEKLY_WEATHER, days.groupBy(SERIES, week_end(DATE).alias(WEEK)).agg(*means))
 
