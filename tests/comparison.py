@@ -1,5 +1,7 @@
 """Running SQL on the input tables with DuckDB, and comparing results regardless of row order."""
 
+import contextlib
+import io
 from collections.abc import Mapping
 from pathlib import Path
 
@@ -61,3 +63,36 @@ def assert_same_rows(actual, expected, tolerances: Mapping[str, float] | None =
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         _assert_same_values(name, actual[name], expected[name], (tolerances or {}).get(name, 1e-6))
+
+
+def to_pandas(rows: DataFrame) -> pd.DataFrame:
+    """A small result as a pandas frame, with NaN for null."""
+    return rows.toArrow().to_pandas()
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def scores(forecasts: pd.DataFrame, ranked: bool = False) -> pd.DataFrame:
+    """Accuracy per series of every column beside ``actual_mw``, worked out the long way."""
+    rows = []
+    for series_id, days in forecasts.groupby("series_id"):
+        for model in days.columns.drop("actual_mw"):
+            pairs = days[["actual_mw", model]].dropna()
+            actual, error = pairs.actual_mw, pairs.actual_mw - pairs[model]
+            if len(pairs):
+                mape = 100 * (error / actual).abs().mean() if actual.all() else None
+                variation = ((actual - actual.mean()) ** 2).sum()
+                r2 = 1 - (error**2).sum() / variation if actual.nunique() > 1 else None
+                rmse, mae = np.sqrt((error**2).mean()), error.abs().mean()
+                rows.append((series_id, model, len(pairs), rmse, mae, mape, r2))
+    columns = ["series_id", "model_name", "n_pairs", "rmse", "mae", "mape", "r2"]
+    table = pd.DataFrame(rows, columns=columns)
+    if ranked:
+        ordered = table.assign(key=table.mape.round(3)).sort_values(["key", "model_name"])
+        table["model_rank"] = ordered.groupby("series_id").cumcount() + 1
+    return table
