@@ -2,13 +2,13 @@
 
 A job's statement is the file ``sql/<job>.sql`` beside its module. It documents the result exactly
 and lets anyone check the Spark code with another engine. In these files ``{name}`` stands for the
-statement in ``name.sql``, as a subquery.
+statement in ``name.sql``, as a subquery; those that serve only as such are in ``sql/parts``.
 """
 
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/**/*.sql")}
 
 
 def has_definition(name: str) -> bool:

@@ -7,7 +7,7 @@ constant column exactly 0.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from gridloom.operators.partitioning import lookup
 from gridloom.schema import DATE, PREDICTED, SERIES, TARGET, TARGET_DATE, require_columns
-from gridloom.session import cached
+from gridloom.scratch import materialize
 from gridloom.settings import MIN_TRAIN_ROWS
-from gridloom.sources.filesystem import materialize
 
 # A variance below this share of the one it is compared with is noise from the arithmetic.
 _NEGLIGIBLE = 1e-12
@@ -124,7 +123,7 @@ class _Moments:
     def pooled(self, parts: DataFrame, key: str) -> DataFrame:
         """The sums of all series with the same key, moved to a common origin and added up."""
         lowest = (F.expr(f"min(origin_{i}) AS common_{i}") for i in self.terms)
-        common = materialize(parts.groupBy(key).agg(*lowest))
+        common = parts.groupBy(key).agg(*lowest)
         shifts = (f"origin_{i} - common_{i} AS d{i}" for i in self.terms)
         moved = "sum_{i}_{j} + d{i} * sum_0_{j} + d{j} * sum_0_{i} + d{i} * d{j} * sum_0_0"
         return (
@@ -171,9 +170,8 @@ def fit_pooled(
 ) -> LinearModel:
     """One fit for each value of ``key``, such as an area, however many series share it."""
     moments = _Moments(features, label)
-    with cached(moments.of_series(rows, key)) as parts:
-        model = moments.solved(moments.pooled(parts, key), [key], min_rows)
-        return replace(model, coefficients=materialize(model.coefficients))
+    parts = materialize(moments.of_series(rows, key))
+    return moments.solved(moments.pooled(parts, key), [key], min_rows)
 
 
 def fit_before_each_year(

@@ -15,7 +15,7 @@ from gridloom.functions.numeric import half_to_even, percent, sum_or_zero
 from gridloom.functions.text import label_or_all
 from gridloom.operators.merging import TONNES_PER_MT
 from gridloom.operators.revisions import MESSAGE_ORDER, latest_messages
-from gridloom.operators.selection import complete_cases
+from gridloom.operators.selection import complete_cases, within_span
 from gridloom.schema import (
     AREA,
     DATE,
@@ -160,7 +160,11 @@ def restate_yearly_tonnes(days: DataFrame, load: DataFrame) -> DataFrame:
     Totals are summed afresh from the days, so applying a feed twice cannot count it twice.
     """
     tonnes = daily_emissions()
-    stored = days.select(*SERIES_DAY, tonnes.alias("before"), F.lit(True).alias("is_stored"))
+    new_year = F.trunc(DATE, "year")
+    borders = load.select(F.explode(F.array(new_year, F.add_months(new_year, 12) - 1)).alias(DATE))
+    stored = within_span(days, DATE, borders, DATE).select(
+        *SERIES_DAY, tonnes.alias("before"), F.lit(True).alias("is_stored")
+    )
     sent = latest_messages(load.select(*SERIES_DAY, *MESSAGE_ORDER, tonnes.alias("sent")))
     is_sent, is_stored = F.col("message_id").isNotNull(), F.col("is_stored").isNotNull()
     after = F.when(is_sent, F.col("sent")).otherwise(F.col("before"))

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.operators.csv_text import DATE_HEADER, daily_header, parse_all_lines
 from gridloom.operators.splits import split_continuity
 from gridloom.schema import DATE, DEMAND, GENERATION, MEASURES, SERIES, WEATHER
-from gridloom.sources.csv_text import DATE_HEADER, daily_header, parse_all_lines
 
 FILE = ("file_id", SERIES, "file_role")
 

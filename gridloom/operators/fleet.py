@@ -16,8 +16,8 @@ from gridloom.functions.numeric import excess
 from gridloom.operators.partitioning import lookup, spread
 from gridloom.operators.renewables import is_measured
 from gridloom.schema import AREA, DATE, DEMAND, SERIES, SERIES_DAY, SOLAR_POTENTIAL, WIND_POTENTIAL
+from gridloom.scratch import materialize
 from gridloom.settings import HOURS_AT_PEAK, OBJECTIVE, STANDARD_SITE, Objective
-from gridloom.sources.filesystem import materialize
 
 UNITS_PER_BAND = 250_000
 

@@ -16,11 +16,6 @@ from gridloom.schema import DATE, DEMAND, INTENSITY, RENEWABLE_POTENTIAL, SERIES
 LATEST_DATE = "latest_date"
 
 
-def latest_dates(rows: DataFrame) -> DataFrame:
-    """Each series' last date."""
-    return rows.groupBy(SERIES).agg(F.max(DATE).alias(LATEST_DATE))
-
-
 def _last_day(report: DataFrame, **figures: str) -> DataFrame:
     """A report's figures on each series' last day, found without shuffling the other days."""
     values = (F.max_by(column, DATE).alias(name) for name, column in figures.items())

@@ -16,10 +16,13 @@ def spread(rows: DataFrame, keys: Sequence[str] = (SERIES,)) -> DataFrame:
     """Partition by key over all cores, ahead of steps that multiply rows or compute for long.
 
     Adaptive execution sizes partitions by their bytes and would pack such work into a few tasks.
+    A cluster may grow, so there the configured number of shuffle partitions is the minimum.
     """
     spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
+    n_partitions = spark.sparkContext.defaultParallelism
+    if not spark.sparkContext.master.startswith("local"):
+        n_partitions = max(n_partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(n_partitions, *keys)
 
 
 def lookup(
@@ -29,7 +32,7 @@ def lookup(
     how: str = "inner",
     salt_by: Sequence[str] = SERIES_DAY,
 ) -> DataFrame:
-    """An inner or left join with a stored table, on keys of which one may hold most rows.
+    """An inner or left join with a lookup table, on keys of which one may hold most rows.
 
     The table is broadcast only if a count shows it to be small. Otherwise every key's rows are
     divided by a hash of ``salt_by``, and each part meets its own copy of the table's rows.

@@ -16,6 +16,20 @@ def slice_series(days: DataFrame, start: datetime.date, columns: Mapping[str, st
     return days.where(F.col(DATE) >= start).select(*SERIES_DAY, *renamed)
 
 
+def within_span(rows: DataFrame, date: str, other: DataFrame, other_date: str) -> DataFrame:
+    """The rows dated from the first to the last date of another table.
+
+    The two dates are looked up first, because only literals are pushed into the scan of ``rows``.
+    """
+    first, last = other.agg(F.min(other_date), F.max(other_date)).first()
+    return rows.where(F.col(date).between(first, last))
+
+
+def last_dates(rows: DataFrame, name: str = "last_date") -> DataFrame:
+    """Each series' last date. Rows may repeat."""
+    return rows.groupBy(SERIES).agg(F.max(DATE).alias(name))
+
+
 def trailing_days(days: DataFrame, n_days: int) -> DataFrame:
     """Each series' last date and the ``n_days`` calendar days before it."""
     last_date = F.max(DATE).over(Window.partitionBy(SERIES))

@@ -11,8 +11,8 @@ from gridloom.operators.emissions import shiftable_days
 from gridloom.operators.partitioning import lookup
 from gridloom.operators.renewables import is_measured
 from gridloom.schema import AREA, DEMAND, GENERATION, RENEWABLE_POTENTIAL, SERIES, YEAR
+from gridloom.scratch import materialize
 from gridloom.settings import EMISSION_FACTORS
-from gridloom.sources.filesystem import materialize
 
 # Shifts are tried in hundredths of a percentage point.
 _STEPS_PER_POINT = 100

@@ -7,8 +7,9 @@ from gridloom.functions.numeric import percent
 from gridloom.operators import metrics
 from gridloom.operators.quality import approx_quantiles
 from gridloom.operators.revisions import keep_latest, latest_forecasts
+from gridloom.operators.selection import within_span
 from gridloom.plans.inputs import archived_leaderboards
-from gridloom.schema import ACTUAL, DEMAND, MODEL, PREDICTED, SERIES, TARGET_DATE
+from gridloom.schema import ACTUAL, DATE, DEMAND, MODEL, PREDICTED, SERIES, TARGET_DATE
 from gridloom.sources import catalog
 from gridloom.sources.deliveries import (
     leaderboard_lines,
@@ -19,18 +20,21 @@ from gridloom.sources.outputs import OutputFolder
 from gridloom.sources.tables import read_days, read_forecast_runs, read_table
 
 
+def _with_actuals(spark: SparkSession, data_dir: str, forecasts: DataFrame) -> DataFrame:
+    targets = read_table(spark, data_dir, "forecast_log", [TARGET_DATE])
+    days = within_span(read_days(spark, data_dir, [DEMAND]), DATE, targets, TARGET_DATE)
+    return metrics.align_predictions(forecasts, days)
+
+
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every series and model in the forecast log, on its newest forecast of each day."""
     forecasts = latest_forecasts(read_table(spark, data_dir, "forecast_log"))
-    pairs = metrics.align_predictions(forecasts, read_days(spark, data_dir, [DEMAND]))
-    return metrics.forecast_metrics(pairs)
+    return metrics.forecast_metrics(_with_actuals(spark, data_dir, forecasts))
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give percentage error bands per model and lead time over all runs, for sizing reserves."""
-    pairs = metrics.align_predictions(
-        read_forecast_runs(spark, data_dir), read_days(spark, data_dir, [DEMAND])
-    )
+    pairs = _with_actuals(spark, data_dir, read_forecast_runs(spark, data_dir))
     errors = pairs.select(
         MODEL,
         F.datediff(TARGET_DATE, F.col("issued_at").cast("date")).alias("lead_days"),
@@ -64,4 +68,4 @@ def update_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None =
     lines = archived_leaderboards(spark, data_dir).where(F.col(MODEL).isNotNull())
     board = keep_latest(lines, [SERIES, MODEL], ["line_no"])
     updated = metrics.update_leaderboard(board, forecast_metrics(spark, data_dir))
-    return OutputFolder(spark, out_dir).publish(catalog.LEADERBOARD, updated)
+    return OutputFolder(spark, out_dir).publish(catalog.UPDATED_LEADERBOARD, updated)

@@ -1,12 +1,11 @@
 """Normal, unusual and future weather."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridloom.operators import climate
+from gridloom.operators.selection import last_dates
 from gridloom.schema import (
     AREA,
-    DATE,
     FORECAST_DATE,
     PRECIPITATION,
     SERIES,
@@ -25,7 +24,7 @@ def climatology(spark: SparkSession, data_dir: str) -> DataFrame:
 def future_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend each series by three years of weather drawn, repeatably, from its normals."""
     dates = read_table(spark, data_dir, "grid_daily", SERIES_DAY)
-    future = climate.future_days(dates.groupBy(SERIES).agg(F.max(DATE).alias("last_date")))
+    future = climate.future_days(last_dates(dates))
     drawn = climate.future_covariates(future, climatology(spark, data_dir))
     return drawn.select(SERIES, FORECAST_DATE, climate.DAY_OF_YEAR, *WEATHER)
 

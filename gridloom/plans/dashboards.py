@@ -8,29 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.operators import kpis
 from gridloom.operators.metrics import best_model
+from gridloom.operators.selection import last_dates
 from gridloom.plans.inputs import archived_leaderboards, daily_carbon, daily_potentials
 from gridloom.schema import SERIES_DAY
 from gridloom.sources import catalog
-from gridloom.sources.outputs import OutputFolder
+from gridloom.sources.outputs import OutputFolder, Table
 from gridloom.sources.tables import read_table
 
 
-def _report_folder(spark: SparkSession, data_dir: str, out_dir: str | None) -> OutputFolder:
-    out = OutputFolder(spark, out_dir)
-    if not out_dir:
-        out.publish(catalog.POTENTIALS, daily_potentials(spark, data_dir))
-        out.publish(catalog.DAILY_EMISSIONS, daily_carbon(spark, data_dir))
-    return out
+def _daily_reports(spark: SparkSession, data_dir: str) -> dict[Table, DataFrame]:
+    return {
+        catalog.POTENTIALS: daily_potentials(spark, data_dir),
+        catalog.DAILY_EMISSIONS: daily_carbon(spark, data_dir),
+    }
 
 
 def _latest_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.latest_dates(read_table(spark, data_dir, "grid_daily", SERIES_DAY))
+    return last_dates(read_table(spark, data_dir, "grid_daily", SERIES_DAY), kpis.LATEST_DATE)
 
 
 def latest_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the latest day's unformatted figures straight from the daily table, without reports."""
-    daily = daily_potentials(spark, data_dir), daily_carbon(spark, data_dir)
-    return kpis.latest_kpis(_latest_dates(spark, data_dir), *daily)
+    potentials, emissions = _daily_reports(spark, data_dir).values()
+    return kpis.latest_kpis(_latest_dates(spark, data_dir), potentials, emissions)
 
 
 def expert_dashboard_kpis(
@@ -41,9 +41,10 @@ def expert_dashboard_kpis(
     The best model comes from the delivered leaderboards or, in a folder without them, from the
     leaderboard of the models trained there.
     """
-    out = _report_folder(spark, data_dir, out_dir)
+    out = OutputFolder(spark, out_dir)
     if not out_dir:
-        out.publish(catalog.LEADERBOARD_LINES, archived_leaderboards(spark, data_dir))
+        lines = archived_leaderboards(spark, data_dir)
+        out.publish_all({**_daily_reports(spark, data_dir), catalog.LEADERBOARD_LINES: lines})
     if out.has(catalog.LEADERBOARD_LINES):
         best = best_model(out.read(catalog.LEADERBOARD_LINES), tie_break="line_no")
     else:
@@ -56,6 +57,8 @@ def public_dashboard_kpis(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Serve per series four formatted cards, and the last year's coverage and surplus days."""
-    out = _report_folder(spark, data_dir, out_dir)
+    out = OutputFolder(spark, out_dir)
+    if not out_dir:
+        out.publish_all(_daily_reports(spark, data_dir))
     potentials, emissions = out.read(catalog.POTENTIALS), out.read(catalog.DAILY_EMISSIONS)
     return kpis.public_kpis(_latest_dates(spark, data_dir), potentials, emissions)

@@ -10,7 +10,7 @@ from gridloom.operators.splits import in_split
 from gridloom.plans.inputs import model_days
 from gridloom.plans.training import save_new_boosted, save_new_hybrid
 from gridloom.schema import TARGET
-from gridloom.session import cached
+from gridloom.scratch import cached
 from gridloom.sources import catalog
 from gridloom.sources.outputs import OutputFolder
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.operators import merging
+from gridloom.operators.csv_text import accepted_lines, parse_daily_lines, rejected_lines
 from gridloom.operators.revisions import undated_messages
 from gridloom.plans.inputs import delivered_files
 from gridloom.schema import AREA, INDICATORS, SERIES, SERIES_DAY
 from gridloom.sources import catalog
-from gridloom.sources.csv_text import accepted_lines, parse_daily_lines, rejected_lines
 from gridloom.sources.outputs import OutputFolder
 from gridloom.sources.tables import read_days, read_table
 
@@ -20,7 +20,6 @@ def build_merged_dataset(
 
     The latest message on a day wins, and messages without a date go to the quarantine.
     """
-    out = OutputFolder(spark, out_dir)
     weather = read_table(spark, data_dir, "weather_feed")
     load = read_table(spark, data_dir, "load_feed")
     registry = read_table(spark, data_dir, "series_registry", [SERIES, AREA])
@@ -28,16 +27,26 @@ def build_merged_dataset(
     both_feeds = weather.withColumn("feed_name", F.lit("weather")).unionByName(
         load.withColumn("feed_name", F.lit("load")), allowMissingColumns=True
     )
-    out.publish(catalog.UNDATED_MESSAGES, undated_messages(both_feeds))
-    return out.publish(catalog.MERGED_DAILY, merging.merge_feeds(weather, load, registry, annual))
+    merged, _ = OutputFolder(spark, out_dir).publish_all(
+        {
+            catalog.MERGED_DAILY: merging.merge_feeds(weather, load, registry, annual),
+            catalog.UNDATED_MESSAGES: undated_messages(both_feeds),
+        }
+    )
+    return merged
 
 
 def ingest_files(files: DataFrame, out: OutputFolder) -> DataFrame:
     """Publish the accepted lines of daily files by role, and quarantine the others."""
     lines = parse_daily_lines(files.drop("received_at"))
     # Deliveries are small and many; without rebalancing, the output files would be too.
-    out.publish(catalog.REJECTED_LINES, rejected_lines(lines).hint("rebalance"))
-    return out.publish(catalog.INGESTED_DAILY, accepted_lines(lines).hint("rebalance"))
+    accepted, _ = out.publish_all(
+        {
+            catalog.INGESTED_DAILY: accepted_lines(lines).hint("rebalance"),
+            catalog.REJECTED_LINES: rejected_lines(lines).hint("rebalance"),
+        }
+    )
+    return accepted
 
 
 def ingest_daily_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,10 +10,11 @@ from gridloom.operators.partitioning import spread
 from gridloom.operators.renewables import POTENTIAL_INPUTS, POTENTIALS, with_potentials
 from gridloom.operators.splits import chronological_split
 from gridloom.schema import DEMAND, DEMAND_GAP, SERIES_DAY, SPLIT
+from gridloom.settings import DISPATCH_DAYS
 from gridloom.sources import catalog
 from gridloom.sources.deliveries import leaderboard_lines, read_daily_files, restore_daily_files
 from gridloom.sources.outputs import OutputFolder
-from gridloom.sources.tables import read_days, read_table
+from gridloom.sources.tables import read_days, read_recent_days, read_table
 
 
 def delivered_files(spark: SparkSession, data_dir: str, out: OutputFolder) -> DataFrame:
@@ -27,10 +28,18 @@ def archived_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboard_lines(read_table(spark, data_dir, "leaderboard_files"))
 
 
+def _potentials(days: DataFrame, *also: str) -> DataFrame:
+    return with_potentials(days).select(*SERIES_DAY, *POTENTIALS, DEMAND, DEMAND_GAP, *also)
+
+
 def daily_potentials(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
     """Demand, potentials and gap for every day, with any further columns of the daily table."""
-    days = read_days(spark, data_dir, [*POTENTIAL_INPUTS, *also])
-    return with_potentials(days).select(*SERIES_DAY, *POTENTIALS, DEMAND, DEMAND_GAP, *also)
+    return _potentials(read_days(spark, data_dir, [*POTENTIAL_INPUTS, *also]), *also)
+
+
+def recent_potentials(spark: SparkSession, data_dir: str, n_days: int = DISPATCH_DAYS) -> DataFrame:
+    """The same for each series' last date and the ``n_days`` before it."""
+    return _potentials(read_recent_days(spark, data_dir, POTENTIAL_INPUTS, n_days))
 
 
 def daily_carbon(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.operators import quality, renewables, targets
-from gridloom.operators.selection import trailing_days
-from gridloom.plans.inputs import daily_potentials
+from gridloom.plans.inputs import daily_potentials, recent_potentials
 from gridloom.schema import (
     AREA,
     DATE,
@@ -45,12 +44,12 @@ def renewable_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_renewable_potential(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the daily curves of potential and demand for each series' last two years."""
-    return trailing_days(daily_potentials(spark, data_dir), 730)
+    return recent_potentials(spark, data_dir, 730)
 
 
 def weekly_renewable_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare demand and renewable potential week by week over each series' last year."""
-    return renewables.weekly_renewable_gap(trailing_days(daily_potentials(spark, data_dir), 365))
+    return renewables.weekly_renewable_gap(recent_potentials(spark, data_dir, 365))
 
 
 def weekly_renewable_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from gridloom.schema import (
     TARGET,
     TARGET_DATE,
 )
-from gridloom.session import cached
+from gridloom.scratch import cached
 from gridloom.settings import DEMAND_BOOSTING
 from gridloom.sources import catalog
 from gridloom.sources.outputs import OutputFolder, Table

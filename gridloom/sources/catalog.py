@@ -1,5 +1,7 @@
 """The tables that batch jobs publish in an output folder."""
 
+from dataclasses import replace
+
 from gridloom.operators.merging import CORRECTION_HISTORY
 from gridloom.operators.metrics import SCORES
 from gridloom.schema import MEASURES, double_columns
@@ -47,6 +49,7 @@ LEADERBOARD = Table(
     "csv",
     free_text=True,
 )
+UPDATED_LEADERBOARD = replace(LEADERBOARD, name="updated_leaderboard")
 LEADERBOARD_LINES = Table(
     "leaderboard_lines",
     f"series_id bigint, line_no int, folder string, model_name string, {_SCORES}",

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from gridloom.operators.csv_text import DATE_HEADER
 from gridloom.operators.selection import coerce_numeric
 from gridloom.schema import AREA, DATE, MEASURES, SERIES, require_columns
-from gridloom.sources.csv_text import DATE_HEADER
 from gridloom.sources.tables import table_path
 
 

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from gridloom.operators.csv_text import SCORE_HEADERS, parse_report_lines
 from gridloom.schema import MODEL, SERIES
-from gridloom.sources.csv_text import SCORE_HEADERS, parse_report_lines
 from gridloom.sources.filesystem import make_folder, matching_paths
 from gridloom.sources.outputs import OutputFolder, Table
 

@@ -1,9 +1,6 @@
 """The few path operations the jobs need, on any file system that Spark is set up for."""
 
-import tempfile
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -28,31 +25,3 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller itself wrote earlier in this run."""
     filesystem, location = _locate(spark, path)
     filesystem.delete(location, True)
-
-
-def new_scratch_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder that ``spark.checkpoint.dir`` names.
-
-    Only a local session without that setting falls back to a temporary folder, because on a
-    cluster the other machines could not see it.
-    """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="gridloom-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/gridloom-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared scratch folder and read them back.
-
-    The result is computed once and outlives any executor. Its size is then known from the files,
-    so Spark broadcasts it in a join only if it really is small.
-    """
-    spark = rows.sparkSession
-    folder = new_scratch_folder(spark)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)

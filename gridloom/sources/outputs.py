@@ -8,14 +8,17 @@ can read the table it is about to replace.
 
 import posixpath
 from collections import defaultdict
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridloom.sources.filesystem import matching_paths, new_scratch_folder, remove_own_folder
+from gridloom.scratch import new_scratch_folder
+from gridloom.sources.filesystem import matching_paths, remove_own_folder
 
 # Standard quoting, and no trimming, so that any name survives being written and read.
 CSV_OPTIONS = {
@@ -95,6 +98,15 @@ class OutputFolder:
         self._written[table].append(version)
         return self._load(table, [folder], table.schema or rows.schema)
 
+    def publish_all(self, tables: Mapping[Table, DataFrame]) -> list[DataFrame]:
+        """Publish tables that do not depend on each other at the same time, to keep cores busy."""
+        with ThreadPoolExecutor(len(tables)) as pool:
+            writes = [
+                pool.submit(inheritable_thread_target(self.spark)(self.publish), table, rows)
+                for table, rows in tables.items()
+            ]
+            return [write.result() for write in writes]
+
     def upsert(
         self, table: Table, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> DataFrame:
@@ -105,8 +117,7 @@ class OutputFolder:
         """
         touched = None
         if table.period:
-            periods = changes.select(F.expr(table.period).cast("string")).distinct()
-            touched = {period for (period,) in periods.collect()}
+            (touched,) = changes.agg(F.collect_set(F.expr(table.period).cast("string"))).first()
         folders = self._current_folders(table, touched)
         stored = self._load(table, folders, table.schema or changes.schema)
         return self.publish(table, merge(stored, changes))
@@ -155,6 +166,8 @@ class OutputFolder:
         if schema is None:
             return self.spark.read.load(folders, table.format)
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
         options = dict(CSV_OPTIONS) if table.format == "csv" else {}
         if table.free_text:
             # With a null marker that no name holds, a quoted empty name stays an empty string.

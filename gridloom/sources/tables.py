@@ -3,8 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridloom.operators.partitioning import lookup
 from gridloom.operators.revisions import drop_copies
+from gridloom.operators.selection import last_dates
 from gridloom.schema import (
     AREA,
     DATE,
@@ -65,6 +68,20 @@ def read_days(
     return drop_copies(stored.where(f"{SERIES} IS NOT NULL AND {DATE} IS NOT NULL"), SERIES_DAY)
 
 
+def read_recent_days(
+    spark: SparkSession, data_dir: str, columns: Sequence[str], n_days: int
+) -> DataFrame:
+    """The same for each series' last date and the ``n_days`` before it.
+
+    A first pass over ids and dates finds the last dates, so that years of older rows are dropped
+    before the copies are merged.
+    """
+    stored = read_table(spark, data_dir, "grid_daily", [*SERIES_DAY, *columns])
+    dated = lookup(stored, last_dates(stored), [SERIES])
+    recent = dated.where(F.datediff("last_date", DATE) <= n_days).drop("last_date")
+    return drop_copies(recent, SERIES_DAY)
+
+
 def read_forecast_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast log with one row per run and target day."""
     return drop_copies(read_table(spark, data_dir, "forecast_log"), ["run_id", TARGET_DATE])

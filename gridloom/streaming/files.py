@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridloom.operators.csv_text import accepted_lines, parse_daily_lines, rejected_lines
+from gridloom.operators.partitioning import spread
 from gridloom.operators.revisions import keep_latest
 from gridloom.schema import MEASURES, SERIES_DAY, double_columns
-from gridloom.session import cached, setting
-from gridloom.sources.csv_text import accepted_lines, parse_daily_lines, rejected_lines
+from gridloom.scratch import cached
+from gridloom.session import setting
 from gridloom.sources.deliveries import restore_daily_files, watch_daily_files
 from gridloom.sources.outputs import OutputFolder, Table
 from gridloom.sources.tables import read_table
@@ -29,7 +31,7 @@ def track_daily_files(files: DataFrame, out: OutputFolder) -> LiveTable:
     """One row per series and day, from the last line of the last file received that has it."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.hint("rebalance")) as lines:
+        with cached(spread(batch, ["file_id"])) as lines:
             set_aside(out, REJECTED_LINES, rejected_lines(lines), batch_id)
             out.upsert(
                 CURRENT_DAILY,

@@ -15,7 +15,7 @@ from gridloom.operators.revisions import (
     latest_messages,
     undated_messages,
 )
-from gridloom.operators.selection import last_rows
+from gridloom.operators.selection import last_rows, within_span
 from gridloom.schema import (
     AREA,
     DATE,
@@ -164,9 +164,7 @@ def track_forecast_errors(load: DataFrame, log: DataFrame, out: OutputFolder) ->
     def apply_batch(batch: DataFrame, _: int) -> None:
         messages = batch.select(*SERIES_DAY, *MESSAGE_ORDER, DEMAND)
         days = merge_messages(out, FORECAST_ERRORS, messages)
-        # Literal dates reach the log's scan, so forecasts of other times are not read.
-        first_date, last_date = days.agg(F.min(DATE), F.max(DATE)).first()
-        forecasts = latest_forecasts(log.where(F.col(TARGET_DATE).between(first_date, last_date)))
+        forecasts = latest_forecasts(within_span(log, TARGET_DATE, days, DATE))
         pairs = align_predictions(forecasts.where(F.col(FORECAST).isNotNull()), days)
         weeks = pairs.groupBy(MODEL, week_end(TARGET_DATE).alias(WEEK)).agg(*aggregates)
         out.publish(FORECAST_ERRORS, weeks.drop("r2"))

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gridloom.operators.revisions import keep_latest
-from gridloom.sources.filesystem import new_scratch_folder
+from gridloom.scratch import new_scratch_folder
 from gridloom.sources.outputs import OutputFolder, Table
 
 SCHEMA = "year int, name string, revision int"
