@@ -18,12 +18,13 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     job, spark = all_jobs()[args.job], build_session()
+    spark.sparkContext.setLogLevel("WARN")
     out = OutputFolder(spark, args.out_dir)
     if "out_dir" in inspect.signature(job).parameters:
         result = job(spark, args.data_dir, out.root)
     else:
         result = out.publish(Table(f"reports/{args.job}"), job(spark, args.data_dir))
-    result.show(args.show)
+    result.show(args.show, truncate=40)
 
 
 def _import_csv(args: argparse.Namespace) -> None:

@@ -71,7 +71,7 @@ def solve_moments(sums: np.ndarray, origin: np.ndarray) -> np.ndarray:
     covariance = gram[:, 1:, 1:] - mean * mean.mT
     with_label, label_variance = covariance[:, :-1, -1:], covariance[:, -1, -1]
 
-    # Rank is judged on correlations, so that the units of a feature do not matter.
+    # Rank is decided on correlations, so that the units of a feature do not matter.
     variance = np.diagonal(covariance, axis1=1, axis2=2)[:, :-1, None]
     spread = np.sqrt(np.where(variance > 0, variance, 1.0))
     strength, directions = np.linalg.eigh(covariance[:, :-1, :-1] / (spread * spread.mT))

@@ -56,12 +56,16 @@ def naive_dispatch(
     return days.select(*SERIES_DAY, demand, *outputs)
 
 
+def _mix_columns(sources: Sequence[Source]) -> Allocation:
+    return {source: F.col(f"{source.name}_mw") for source in sources}
+
+
 def dispatch_savings(
     mix: DataFrame, catalog: Sequence[Source] = CATALOG, hours: float = HOURS_AT_PEAK
 ) -> DataFrame:
     """Per series, cost and CO2 of a mix against the baseline's, both on the feasible days."""
     policies = {
-        "optimal": {source: F.col(f"{source.name}_mw") for source in catalog},
+        "optimal": _mix_columns(catalog),
         "naive": fill_minimums(F.col(DEMAND), by_priority(catalog)),
     }
     feasible = F.col("feasible")
@@ -95,19 +99,26 @@ def dispatch_totals(
     All three are linear in MW, so only each source's output is summed over the days, in one pass
     for all policies, and prices are applied to the sums.
     """
-
-    def totals(name: str | int, allocation: Allocation) -> Column:
-        summed = {source: F.sum(mw) for source, mw in allocation.items()}
-        return F.struct(
-            F.lit(name).alias(label),
-            F.count("*").alias("n_days"),
-            daily_cost(summed, hours).alias("total_cost"),
-            daily_tonnes(summed, hours).alias("total_tonnes"),
-            F.sum(daily_curtailment(allocation, hours)).alias("curtailed_mwh"),
-        )
-
-    by_policy = F.array(*(totals(name, allocation) for name, allocation in policies.items()))
-    return days.groupBy(*keys).agg(by_policy.alias("totals")).select(*keys, F.inline("totals"))
+    sources = list(next(iter(policies.values())))
+    weather_driven = [f"{source.name}_potential_mw" for source in sources if source.max_mw is None]
+    outputs = [
+        F.struct(F.lit(name).alias(label), *(F.sum(mix[s]).alias(f"{s.name}_mw") for s in sources))
+        for name, mix in policies.items()
+    ]
+    sums = days.groupBy(*keys).agg(
+        F.count("*").alias("n_days"),
+        *(F.sum(name).alias(name) for name in weather_driven),
+        F.array(*outputs).alias("outputs"),
+    )
+    summed = _mix_columns(sources)
+    return sums.select("*", F.inline("outputs")).select(
+        *keys,
+        label,
+        "n_days",
+        daily_cost(summed, hours).alias("total_cost"),
+        daily_tonnes(summed, hours).alias("total_tonnes"),
+        daily_curtailment(summed, hours).alias("curtailed_mwh"),
+    )
 
 
 def compare_policies(

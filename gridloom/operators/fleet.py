@@ -1,6 +1,6 @@
 """Dispatch of individual generating units, per series or pooled over an area.
 
-Merit-order dispatch is a running sum over a pool's units, and one pool may own a third of all
+Merit-order dispatch is a running sum over a pool's units, and one pool may own most of the
 units. The order is therefore cut into bands of similar size. Totals per band, which aggregate on
 the map side, tell how much each band must supply; units are only ever sorted within one band.
 """
@@ -8,7 +8,7 @@ the map side, tell how much each band must supply; units are only ever sorted wi
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridloom.functions.carbon import KG_PER_TONNE
@@ -38,26 +38,26 @@ def _merit_bands(
 
     Range partitioning samples its borders, so the result is stored to keep both fixed.
     """
-    ranked = units.withColumns(
-        {
-            "energy_source": F.lower(F.trim("energy_source")),
-            "merit": objective.score(F.col("cost_per_mwh"), F.col("g_per_kwh")),
-        }
+    source = F.lower(F.trim("energy_source"))
+    ranked = units.select(
+        "*",
+        (source == "solar").alias("is_solar"),
+        (source == "wind").alias("is_wind"),
+        objective.score(*map(F.col, _RATES)).alias("merit"),
     )
     parallelism = units.sparkSession.sparkContext.defaultParallelism
     n_bands = max(parallelism, math.ceil(units.count() / units_per_band))
     order = [*within, "merit", "unit_id"]
     cut = ranked.repartitionByRange(n_bands, *order).sortWithinPartitions(*order)
     numbered = {"band": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
-    return materialize(cut.withColumns(numbered).drop("merit"))
+    return materialize(cut.withColumns(numbered).drop("merit", "energy_source"))
 
 
 def _with_room(unit_days: DataFrame) -> DataFrame:
     """Add ``room_mw``, what a unit can add to its minimum in its own series' weather."""
-    source = F.col("energy_source")
     availability = (
-        F.when(source == "solar", F.col(SOLAR_POTENTIAL) / STANDARD_SITE.solar_installed_mw)
-        .when(source == "wind", F.col(WIND_POTENTIAL) / STANDARD_SITE.wind_installed_mw)
+        F.when(F.col("is_solar"), F.col(SOLAR_POTENTIAL) / STANDARD_SITE.solar_installed_mw)
+        .when(F.col("is_wind"), F.col(WIND_POTENTIAL) / STANDARD_SITE.wind_installed_mw)
         .otherwise(1.0)
     )
     return unit_days.withColumn("room_mw", excess(F.col("max_mw") * availability, F.col("min_mw")))
@@ -68,14 +68,14 @@ def _room_before(pool: Sequence[str], order: str) -> Column:
     return F.zeroifnull(F.sum("room_mw").over(earlier))
 
 
+def _all_bands(pool: Sequence[str]) -> WindowSpec:
+    in_order = Window.partitionBy(*pool).orderBy("band")
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def _with_requests(bands: DataFrame, pool: Sequence[str]) -> DataFrame:
     """To band totals add ``feasible`` and ``wanted_mw``, the demand that cheaper bands leave."""
-    all_bands = (
-        Window.partitionBy(*pool)
-        .orderBy("band")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    demand = F.col("demand_mw")
+    demand, all_bands = F.col("demand_mw"), _all_bands(pool)
     above_minimums = demand - F.sum("min_mw").over(all_bands)
     slack = F.abs(demand) * _SUM_TOLERANCE
     fits = above_minimums.between(-slack, F.sum("room_mw").over(all_bands) + slack)
@@ -136,16 +136,21 @@ def _last_called(mw: Column) -> Column:
     return F.max_by("unit_id", F.when(mw > MARGINAL_MW, F.col("place"))).alias("last_unit")
 
 
+def _with_first_unit_flag(units: DataFrame) -> DataFrame:
+    """Mark one unit per series, through which the series' demand is counted exactly once."""
+    firsts = units.groupBy(SERIES).agg(F.min("unit_id").alias("unit_id"))
+    return units.join(firsts.select("unit_id", F.lit(True).alias("is_first")), "unit_id", "left")
+
+
 def _pooled_band_totals(days: DataFrame, banded: DataFrame) -> DataFrame:
     """Per area, day and band: limits, and the bill at minimum and for the rest; and area demand."""
-    supplied = days.join(banded.select(SERIES).distinct(), SERIES)
-    demand = supplied.groupBy(*_POOL).agg(F.sum(DEMAND).alias("demand_mw"))
     minimum, room = F.col("min_mw"), F.col("room_mw")
     totals = (
         _with_room(lookup(days, banded, [SERIES]))
         .groupBy(*_POOL, "band")
         .agg(
             F.count("*").alias("n_units"),
+            F.sum(F.when(F.col("is_first"), F.col(DEMAND))).alias("demand_mw"),
             F.sum(minimum).alias("min_mw"),
             F.sum(room).alias("room_mw"),
             *_bill(minimum, "min"),
@@ -153,7 +158,7 @@ def _pooled_band_totals(days: DataFrame, banded: DataFrame) -> DataFrame:
             _last_called(room),
         )
     )
-    return totals.join(demand, _POOL)
+    return totals.withColumn("demand_mw", F.sum("demand_mw").over(_all_bands(_POOL)))
 
 
 def _part_loaded_bands(days: DataFrame, banded: DataFrame, requests: DataFrame) -> DataFrame:
@@ -181,10 +186,10 @@ def area_pooled_dispatch(
     Bands that run in full or not at all are settled from their totals. Only the one band per
     area and day that runs in part is dispatched unit by unit.
     """
-    banded = _merit_bands(units, objective, units_per_band)
-    days = potentials.where(is_measured()).select(
-        *_POOL, SERIES, DEMAND, SOLAR_POTENTIAL, WIND_POTENTIAL
-    )
+    banded = _merit_bands(_with_first_unit_flag(units), objective, units_per_band)
+    measured = potentials.where(is_measured())
+    # Dates divide even the largest area, and days are far fewer to move than their units' rows.
+    days = spread(measured.select(*_POOL, SERIES, DEMAND, SOLAR_POTENTIAL, WIND_POTENTIAL), _POOL)
     requests = materialize(_with_requests(_pooled_band_totals(days, banded), _POOL))
     in_part = _part_loaded_bands(days, banded, requests)
     in_full = F.col("wanted_mw") >= F.col("room_mw")

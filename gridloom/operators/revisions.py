@@ -1,7 +1,7 @@
 """One row per key out of repeated and revised deliveries.
 
 Both reductions are aggregations and not windows, so they start on the map side: a key that holds
-a third of the input sends one row per task into the shuffle.
+most of the input sends one row per task into the shuffle.
 """
 
 from collections.abc import Sequence

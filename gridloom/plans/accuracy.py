@@ -27,13 +27,21 @@ def _with_actuals(spark: SparkSession, data_dir: str, forecasts: DataFrame) -> D
 
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every series and model in the forecast log, on its newest forecast of each day."""
+    """Score every series and model in the forecast log, on its newest forecast of each day.
+
+    It shows which outside provider to trust for which grid. Days without an actual are left out,
+    outliers are not, and model names are compared exactly.
+    """
     forecasts = latest_forecasts(read_table(spark, data_dir, "forecast_log"))
     return metrics.forecast_metrics(_with_actuals(spark, data_dir, forecasts))
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give percentage error bands per model and lead time over all runs, for sizing reserves."""
+    """Give percentage error bands per model and lead time over all runs, for sizing reserves.
+
+    Superseded runs count too, since reserves are set on what was known at the time. A positive
+    error means that demand exceeded the forecast.
+    """
     pairs = _with_actuals(spark, data_dir, read_forecast_runs(spark, data_dir))
     errors = pairs.select(
         MODEL,
@@ -63,7 +71,8 @@ def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the delivered leaderboards with the forecast log's scores put on them.
 
-    Of several delivered lines for one model, the last one counts.
+    One row per series and model, marked added, replaced or kept. Of several delivered lines for one
+    model the last one counts, so reruns no longer pile up rows.
     """
     lines = archived_leaderboards(spark, data_dir).where(F.col(MODEL).isNotNull())
     board = keep_latest(lines, [SERIES, MODEL], ["line_no"])

@@ -17,12 +17,20 @@ from gridloom.sources.tables import read_days, read_table
 
 
 def climatology(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each series' normal weather: mean and spread per day of year."""
+    """Compute each series' normal weather: mean and spread per day of year.
+
+    Anomalies are measured against these normals and future weather is drawn from them. Nothing is
+    smoothed, and a day seen only once has no spread.
+    """
     return climate.climatology(read_days(spark, data_dir, WEATHER))
 
 
 def future_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extend each series by three years of weather drawn, repeatably, from its normals."""
+    """Extend each series by three years of weather drawn, repeatably, from its normals.
+
+    It stands in for a climate forecast in the long-range demand forecast. Values are held to
+    plausible ranges, and are null on a day of year that the series has never seen.
+    """
     dates = read_table(spark, data_dir, "grid_daily", SERIES_DAY)
     future = climate.future_days(last_dates(dates))
     drawn = climate.future_covariates(future, climatology(spark, data_dir))
@@ -30,6 +38,10 @@ def future_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_climate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track per area and month how far temperature and rain were from normal, and the heat."""
+    """Track per area and month how far temperature and rain were from normal, and the heat.
+
+    It tells weather-driven swings in demand from lasting ones. Heat counts the days and degrees
+    above 33 °C, where cooling load sets in.
+    """
     days = read_days(spark, data_dir, [AREA, TEMPERATURE, PRECIPITATION])
     return climate.area_climate_anomalies(days)

@@ -39,7 +39,7 @@ def expert_dashboard_kpis(
     """Serve per series the best model, the latest day's figures and mean renewable coverage.
 
     The best model comes from the delivered leaderboards or, in a folder without them, from the
-    leaderboard of the models trained there.
+    leaderboard of the models trained there. No earlier day stands in for a missing latest figure.
     """
     out = OutputFolder(spark, out_dir)
     if not out_dir:
@@ -56,7 +56,11 @@ def expert_dashboard_kpis(
 def public_dashboard_kpis(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Serve per series four formatted cards, and the last year's coverage and surplus days."""
+    """Serve per series four formatted cards, and the last year's coverage and surplus days.
+
+    The cards are ready to display, such as ``10,964 MW`` and ``57%``, and null where the figure is
+    unknown.
+    """
     out = OutputFolder(spark, out_dir)
     if not out_dir:
         out.publish_all(_daily_reports(spark, data_dir))

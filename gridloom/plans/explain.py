@@ -20,7 +20,8 @@ def permutation_importance(
 ) -> DataFrame:
     """Rank the boosted model's features by the test accuracy lost when each is shuffled.
 
-    The ten leading features are published as a list of their own.
+    Importance is the drop in R2 over all series, as mean and deviation of ten shuffles. The ten
+    leading features are published as a list of their own.
     """
     out = OutputFolder(spark, out_dir)
     with cached(feature_table(model_days(spark, data_dir, out), BOOSTED_FEATURES)) as rows:
@@ -36,7 +37,11 @@ def permutation_importance(
 def residual_importance(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Rank what weather and short lags add beyond season and trend in the hybrid model."""
+    """Rank what weather and short lags add beyond season and trend in the hybrid model.
+
+    Each input of the trees is shuffled ten times, and the drop in R2 is measured on what the
+    regression left unexplained.
+    """
     out = OutputFolder(spark, out_dir)
     with cached(feature_table(model_days(spark, data_dir, out), HYBRID_FEATURES)) as rows:
         if not out.has(store.HYBRID_MODEL):
@@ -50,7 +55,11 @@ def residual_importance(
 def sequence_attribution(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Attribute the sequence model's test forecasts to its six inputs by exact Shapley values."""
+    """Attribute the sequence model's test forecasts to its six inputs by exact Shapley values.
+
+    One ranked row per input, with the mean size of its effect on a forecast in z-scores and in MW.
+    An input's effect is that of its whole 30 days against the series' mean train window.
+    """
     out = OutputFolder(spark, out_dir)
     with cached(model_days(spark, data_dir, out)) as days:
         if not out.has(store.SEQUENCE_MODEL):

@@ -10,31 +10,54 @@ from gridloom.sources.tables import read_days
 
 
 def boosted_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the boosted model's 22 lag, rolling, calendar and weather features and its target."""
+    """Build the boosted model's 22 lag, rolling, calendar and weather features and its target.
+
+    One row per day on which all of them are known. The newest demand among the inputs is the day
+    before, and the target is the demand seven rows ahead.
+    """
     return features.feature_table(split_days(spark, data_dir), features.BOOSTED_FEATURES)
 
 
 def hybrid_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the hybrid model's 25 seasonal, trend, lag and weather features and its target."""
+    """Build the hybrid model's 25 seasonal, trend, lag and weather features and its target.
+
+    One row per day on which all of them are known. The waves, the trend and ``lag1`` feed the
+    regression, and all but the waves and the trend feed the trees.
+    """
     return features.feature_table(split_days(spark, data_dir), features.HYBRID_FEATURES)
 
 
 def leak_free_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build demand features by calendar day that take nothing from later periods."""
+    """Build demand features by calendar day that take nothing from later periods.
+
+    This is the strict form of the model features: an absent day gives a null instead of shifting
+    the lags, a row is split by its target's date, and normals cover train days only.
+    """
     return features.leak_free_features(split_days(spark, data_dir, [DEMAND, TEMPERATURE]))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn demand and weather into z-scores on the scale of each series' training period."""
+    """Turn demand and weather into z-scores on the scale of each series' training period.
+
+    Networks need inputs of similar size, and taking the scale from train rows alone keeps the later
+    periods unseen.
+    """
     scores = features.standardize(split_days(spark, data_dir))
     return scores.select(*SERIES_DAY, SPLIT, *features.Z_SCORES)
 
 
 def sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each series into 30-row windows of z-scores, labelled with demand seven rows on."""
+    """Cut each series into 30-row windows of z-scores, labelled with demand seven rows on.
+
+    This is the training set for any sequence model, for use outside this package too. A sample
+    belongs to the split of its label, and nulls stay in place.
+    """
     return features.sequence_windows(split_days(spark, data_dir))
 
 
 def forecast_start_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract what a roll-forward starts from: the last 30 known demands and the trend index."""
+    """Extract what a roll-forward starts from: the last 30 known demands and the trend index.
+
+    ``is_ready`` shows which series have enough history to be forecast at all.
+    """
     return start_state(read_days(spark, data_dir, [DEMAND]))

@@ -18,7 +18,9 @@ def build_merged_dataset(
 ) -> DataFrame:
     """Publish the gap-free, imputed daily table made from the weather and load feeds.
 
-    The latest message on a day wins, and messages without a date go to the quarantine.
+    One row per series and calendar day between its first and last message. In each feed the latest
+    message on a day wins whole, shares are scaled to add up to 1, and other missing values are
+    filled as in ``impute_daily``. Messages without a date go to the quarantine.
     """
     weather = read_table(spark, data_dir, "weather_feed")
     load = read_table(spark, data_dir, "load_feed")
@@ -52,14 +54,20 @@ def ingest_files(files: DataFrame, out: OutputFolder) -> DataFrame:
 def ingest_daily_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load delivered CSV files into one typed table, whatever the order of their columns.
 
-    A line with too many fields or no real date is quarantined with its file, number and reason.
+    One row per accepted line, traceable by file and line number. A field that is not a number
+    becomes null. A line with too many fields or no real date is quarantined with its reason, so
+    that one bad line never costs a delivery.
     """
     out = OutputFolder(spark, out_dir)
     return ingest_files(delivered_files(spark, data_dir, out), out)
 
 
 def refresh_annual_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every day the newest edition of its area's yearly CO2 and population figures."""
+    """Give every day the newest edition of its area's yearly CO2 and population figures.
+
+    Yearly figures are revised long after the days are stored. Where the new edition has nothing,
+    the figures are null and ``has_annual`` is false; old values never stand in.
+    """
     annual = read_table(spark, data_dir, "annual_indicators")
     days = merging.attach_annual(read_days(spark, data_dir, [AREA]), annual, decimals=3)
     return days.select(*SERIES_DAY, AREA, "has_annual", *INDICATORS)
@@ -70,6 +78,7 @@ def upsert_load_corrections(
 ) -> DataFrame:
     """Merge the load feed's new days and late corrections into the stored daily table.
 
+    Returns the whole table, each day marked inserted, updated or unchanged against the original.
     The first run in a folder stores the table. A merge rewrites only the years that the feed
     touches, and messages may be applied in any order or more than once.
     """

@@ -12,22 +12,37 @@ OUTLOOK_START = datetime.date(2024, 1, 1)
 
 
 def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize every forecast run per calendar year and overall."""
+    """Summarize every forecast run per calendar year and overall.
+
+    Span, days and lowest, highest and mean demand let runs be compared at a glance, and expose
+    those sent in the wrong unit.
+    """
     return forecast_runs.forecast_summary(read_forecast_runs(spark, data_dir))
 
 
 def demand_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """State the growth in mean demand that each run implies from its first to its last year."""
+    """State the growth in mean demand that each run implies from its first to its last year.
+
+    Yearly means are taken in whole MW, and an incomplete year counts as a whole one.
+    """
     return forecast_runs.demand_growth(read_forecast_runs(spark, data_dir))
 
 
 def weekly_demand_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each series' weekly demand curve: actuals since 2024, then its newest forecasts."""
+    """Give each series' weekly demand curve: actuals since 2024, then its newest forecasts.
+
+    It is the data of the past-and-future chart. Forecasts start after the series' last day,
+    whatever their model, and a week without values keeps its row so that the line shows a gap.
+    """
     days, log = read_days(spark, data_dir, [DEMAND]), read_table(spark, data_dir, "forecast_log")
     return forecast_runs.weekly_demand_outlook(days, log, OUTLOOK_START)
 
 
 def future_supply_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test each run, year by year, against normal-weather renewables and firm capacity."""
+    """Test each run, year by year, against normal-weather renewables and firm capacity.
+
+    ``short_days`` counts the days on which even all coal, gas, hydro and nuclear would not close
+    the gap, which is the sign that capacity must be built.
+    """
     days = read_days(spark, data_dir, [IRRADIANCE, WIND_SPEED])
     return forecast_runs.future_supply_gap(read_forecast_runs(spark, data_dir), days)

@@ -23,14 +23,21 @@ from gridloom.sources.tables import read_days, read_table
 def renewable_potential(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish each day's solar and wind output for the standard site, and the gap to demand."""
+    """Publish each day's solar and wind output for the standard site, and the gap to demand.
+
+    The site has 6,000 MW of solar and 10,000 MW of wind. Dispatch and the dashboards start from
+    this table. A negative gap is a surplus.
+    """
     return OutputFolder(spark, out_dir).publish(
         catalog.POTENTIALS, daily_potentials(spark, data_dir)
     )
 
 
 def renewable_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each series' potentials and demand gap over its whole history."""
+    """Describe each series' potentials and demand gap over its whole history.
+
+    Four rows per series. The spread and the minimum show how far solar and wind can be relied on.
+    """
     described = quality.describe_columns(
         daily_potentials(spark, data_dir), [*renewables.POTENTIALS, DEMAND_GAP]
     )
@@ -48,7 +55,11 @@ def recent_renewable_potential(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_renewable_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare demand and renewable potential week by week over each series' last year."""
+    """Compare demand and renewable potential week by week over each series' last year.
+
+    It is the data of the need-and-supply chart: Monday-to-Sunday means, with empty weeks kept and
+    weeks of surplus marked.
+    """
     return renewables.weekly_renewable_gap(recent_potentials(spark, data_dir, 365))
 
 
@@ -61,23 +72,39 @@ def weekly_renewable_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_capacity_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate yearly solar and wind yield with each series' registered plants and hub height."""
+    """Estimate yearly solar and wind yield with each series' registered plants and hub height.
+
+    ``wind_factor_10m`` is the yield without the wind-shear correction, and shows how much measuring
+    near the ground understates it. Unknown settings are those of the standard site.
+    """
     days = read_days(spark, data_dir, renewables.POTENTIAL_INPUTS)
     return renewables.site_capacity_factors(days, read_table(spark, data_dir, "series_registry"))
 
 
 def area_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add up each area's demand and potential per day, and the surplus it could share."""
+    """Add up each area's demand and potential per day, and the surplus it could share.
+
+    ``shareable_mw`` is the smaller of the series' summed gaps and summed surpluses: the most that
+    links between them could save.
+    """
     return renewables.area_daily_balance(daily_potentials(spark, data_dir, AREA))
 
 
 def capacity_for_coverage_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find how far each area's solar and wind must grow to serve 80% of its peak demand."""
+    """Find how far each area's solar and wind must grow to serve 80% of its peak demand.
+
+    Surplus is lost, so every added MW serves less than the one before. The factor is below 1 where
+    the target is already met, and null where no capacity would meet it.
+    """
     return targets.capacity_for_coverage_target(daily_potentials(spark, data_dir, AREA))
 
 
 def approx_area_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give planning quantiles of demand, temperature and the demand gap per area and year."""
+    """Give planning quantiles of demand, temperature and the demand gap per area and year.
+
+    Grids are sized for their hard days and not for the mean. Each quantile is an observed value
+    whose rank is off by at most a thousandth of the days.
+    """
     days = daily_potentials(spark, data_dir, AREA, TEMPERATURE).withColumn(YEAR, F.year(DATE))
     levels = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
     aggregates = [F.count("value").alias("n_values"), *quality.approx_quantiles("value", levels)]

@@ -59,7 +59,12 @@ def _publish_scores(predictions: DataFrame, name: str, table: Table, out: Output
 def train_boosted_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Train boosted trees to forecast demand seven rows ahead; returns val and test forecasts."""
+    """Train boosted trees to forecast demand seven rows ahead; returns val and test forecasts.
+
+    Every series with at least 365 train rows gets up to 400 trees, fewer once a held-out part of
+    its train rows stops improving. Trees cannot follow a trend out of the range they have seen,
+    which is what the hybrid model remedies.
+    """
     out = OutputFolder(spark, out_dir)
     days = written_splits(spark, data_dir, out)
     with cached(feature_table(days, BOOSTED_FEATURES)) as rows:
@@ -73,7 +78,12 @@ def train_boosted_model(
 
 
 def train_hybrid_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train the main forecaster, a regression plus trees; returns both stages' value per row."""
+    """Train the main forecaster, a regression plus trees; returns both stages' value per row.
+
+    For every series with at least 365 train rows, a regression takes season and trend
+    (``linear_mw``), and 300 trees learn what weather and recent demand add to it. Train rows are
+    returned too, to show how closely the trees fit.
+    """
     out = OutputFolder(spark, out_dir)
     days = written_splits(spark, data_dir, out)
     with cached(feature_table(days, HYBRID_FEATURES)) as rows:
@@ -89,7 +99,11 @@ def train_hybrid_model(spark: SparkSession, data_dir: str, out_dir: str | None =
 def train_sequence_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Train a network on 30-day windows of demand and weather; returns val and test forecasts."""
+    """Train a network on 30-day windows of demand and weather; returns val and test forecasts.
+
+    It needs no hand-made features and serves any series with one complete train window. Training
+    stops when the val samples no longer improve, and the best state is kept.
+    """
     out = OutputFolder(spark, out_dir)
     with cached(model_days(spark, data_dir, out)) as days:
         store.save_sequence(out, fit_sequence(days))

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from gridloom.operators.csv_text import SCORE_HEADERS, parse_report_lines
 from gridloom.schema import MODEL, SERIES
-from gridloom.sources.filesystem import make_folder, matching_paths
+from gridloom.sources.filesystem import file_watcher, make_folder, matching_paths
 from gridloom.sources.outputs import OutputFolder, Table
 
 # A series' leaderboard is looked for in these folders, in this order.
@@ -31,7 +31,11 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def _write_files(files: DataFrame, folder_uri: str) -> DataFrame:
-    """Write each ``csv_text`` to its ``path`` from the executors, and yield the paths."""
+    """Write each ``csv_text`` to its ``path`` from the executors, and yield the paths.
+
+    Spark's writers choose their own file names and add a line end, so PyArrow writes the files.
+    It has to be able to reach the folder too.
+    """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, folder = pyarrow.fs.FileSystem.from_uri(folder_uri.replace("s3a:", "s3:", 1))
@@ -121,8 +125,7 @@ def read_daily_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def watch_daily_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The same rows as a stream of the files that arrive in the folder."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _describe_daily(_whole_texts(reader, folder, depth=1))
+    return _describe_daily(_whole_texts(file_watcher(spark, files_per_batch), folder, depth=1))
 
 
 def read_leaderboard_files(spark: SparkSession, parent: str) -> DataFrame:

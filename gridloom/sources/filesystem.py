@@ -1,6 +1,7 @@
-"""The few path operations the jobs need, on any file system that Spark is set up for."""
+"""The few file operations the jobs need, on any file system that Spark is set up for."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def _locate(spark: SparkSession, path: str):
@@ -25,3 +26,11 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller itself wrote earlier in this run."""
     filesystem, location = _locate(spark, path)
     filesystem.delete(location, True)
+
+
+def file_watcher(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files that takes them however old they are.
+
+    By default Spark would pass over a file stamped a week before the newest one it has seen.
+    """
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

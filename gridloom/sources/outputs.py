@@ -7,7 +7,7 @@ can read the table it is about to replace.
 """
 
 import posixpath
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -29,7 +29,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_VERSION_PATTERN = "v" + "[0-9]" * 8
+_VERSION_DIGITS = 8
+_VERSION_PATTERN = "v" + "[0-9]" * _VERSION_DIGITS
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,9 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_scratch_folder(spark)
-        self._written = defaultdict(list)
+        # This object's own writes per table: the latest ones, and the last older one per period.
+        self._recent: dict[Table, deque[str]] = defaultdict(deque)
+        self._settled: dict[Table, dict[str, str]] = defaultdict(dict)
 
     def has(self, table: Table) -> bool:
         """Whether a write of the table has ever finished."""
@@ -83,9 +86,8 @@ class OutputFolder:
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table, or the periods that ``rows`` hold. Returns the rows as read back."""
-        taken = self._in_versions(table)
-        version = f"v{int(taken[-1][-8:]) + 1 if taken else 1:08d}"
-        folder = f"{self.root}/{table.name}/{version}"
+        taken = (int(folder.rpartition("v")[2]) for folder in self._in_versions(table))
+        folder = f"{self.root}/{table.name}/v{max(taken, default=0) + 1:0{_VERSION_DIGITS}}"
         if table.period:
             writer = rows.withColumn("period", F.expr(table.period)).write.partitionBy("period")
         else:
@@ -95,7 +97,7 @@ class OutputFolder:
             **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"},
             maxRecordsPerFile=table.rows_per_file,
         ).save(folder, table.format)
-        self._written[table].append(version)
+        self._recent[table].append(folder)
         return self._load(table, [folder], table.schema or rows.schema)
 
     def publish_all(self, tables: Mapping[Table, DataFrame]) -> list[DataFrame]:
@@ -128,16 +130,22 @@ class OutputFolder:
         This stops a long-running stream from filling the disk, while readers have ``keep`` writes
         of time to finish. Versions left by other runs are never removed.
         """
-        for table, own in self._written.items():
-            if len(own) <= keep:
-                continue
-            settled = self._finished_versions(table)[: -keep or None]
-            in_force = set(self._current_folders(table, versions=settled))
-            for version in (folder for folder in settled if posixpath.basename(folder) in own):
-                parts = matching_paths(self.spark, f"{version}/period=*") or [version]
-                stale = [part for part in parts if part not in in_force]
-                for folder in [version] if stale == parts else stale:
-                    remove_own_folder(self.spark, folder)
+        for table, recent in self._recent.items():
+            while len(recent) > keep:
+                self._settle(table, recent.popleft())
+
+    def _settle(self, table: Table, version: str) -> None:
+        """Delete the parts of this object's earlier writes that one of its writes replaced."""
+        settled, parts = self._settled[table], [""]
+        if table.period:
+            parts = list(map(posixpath.basename, matching_paths(self.spark, f"{version}/period=*")))
+        if not parts:
+            remove_own_folder(self.spark, version)
+        for part in parts:
+            earlier, settled[part] = settled.get(part), version
+            if earlier:
+                still_used = earlier in settled.values()
+                remove_own_folder(self.spark, f"{earlier}/{part}" if still_used else earlier)
 
     def _in_versions(self, table: Table, inner: str = "") -> list[str]:
         return matching_paths(self.spark, f"{self.root}/{table.name}/{_VERSION_PATTERN}{inner}")
@@ -145,13 +153,8 @@ class OutputFolder:
     def _finished_versions(self, table: Table) -> list[str]:
         return [posixpath.dirname(mark) for mark in self._in_versions(table, "/_SUCCESS")]
 
-    def _current_folders(
-        self,
-        table: Table,
-        periods: Collection[str] | None = None,
-        versions: list[str] | None = None,
-    ) -> list[str]:
-        versions = self._finished_versions(table) if versions is None else versions
+    def _current_folders(self, table: Table, periods: Collection[str] | None = None) -> list[str]:
+        versions = self._finished_versions(table)
         if not table.period:
             return versions[-1:]
         finished = set(versions)

@@ -61,7 +61,10 @@ def read_table(
 def read_days(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = (AREA, *MEASURES)
 ) -> DataFrame:
-    """The daily table with one row per series and day, and only the given columns beside them."""
+    """The daily table with one row per series and day, and only the given columns beside them.
+
+    Every row must have both; stored rows that agree in them must be exact copies.
+    """
     stored = read_table(spark, data_dir, "grid_daily", [*SERIES_DAY, *columns])
     # Joins would add these null checks to some branches of a plan only, and branches that differ
     # cannot share the scan and its shuffle.

@@ -183,13 +183,19 @@ def _replay_both(out: OutputFolder, data_dir: str) -> list[DataFrame]:
 def stream_daily_dispatch(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Issue each day's optimal mix once weather and load have arrived, and again on revisions."""
+    """Issue each day's optimal mix once weather and load have arrived, and again on revisions.
+
+    The mix is that of ``optimize_generation_mix``, for every day that both feeds have reported.
+    """
     out = OutputFolder(spark, out_dir)
     return track_daily_dispatch(*_replay_both(out, data_dir), out).catch_up()
 
 
 def stream_latest_kpis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the dashboard's latest demand, potential, coverage and carbon intensity current."""
+    """Keep the dashboard's latest demand, potential, coverage and carbon intensity current.
+
+    One row per series, from the latest day that both feeds have reported.
+    """
     out = OutputFolder(spark, out_dir)
     return track_latest_kpis(*_replay_both(out, data_dir), out).catch_up()
 
@@ -197,6 +203,10 @@ def stream_latest_kpis(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_feed_quality(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Monitor both feeds for gaps, repeats, late messages and missing values per series."""
+    """Monitor both feeds for gaps, repeats, late messages and missing values per series.
+
+    One row per feed and series, to hold providers to their terms. A message is late after three
+    days, and redeliveries count only in ``n_deliveries``.
+    """
     out = OutputFolder(spark, out_dir)
     return feed_quality_totals(track_feed_quality(*_replay_both(out, data_dir), out).catch_up())

@@ -45,7 +45,11 @@ def track_daily_files(files: DataFrame, out: OutputFolder) -> LiveTable:
 def stream_ingest_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Watch a folder of delivered CSV files and keep one current row per series and day."""
+    """Watch a folder of delivered CSV files and keep one current row per series and day.
+
+    Lines are read as in ``ingest_daily_files``. The file received last wins a day, however late it
+    comes, and rejected lines go to the quarantine.
+    """
     out = OutputFolder(spark, out_dir)
     archive = read_table(spark, data_dir, "dataset_files")
     folder = restore_daily_files(archive, out)

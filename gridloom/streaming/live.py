@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridloom.operators.revisions import latest_messages
 from gridloom.schema import DATE
+from gridloom.sources.filesystem import file_watcher
 from gridloom.sources.outputs import OutputFolder, Table
 from gridloom.sources.tables import declared_schema, missing_as_null, read_table, table_path
 
@@ -80,8 +81,8 @@ def files_per_batch(n_files: int, batches: int = REPLAY_BATCHES) -> int:
 
 def watch_feed(spark: SparkSession, folder: str, name: str, max_files: int) -> DataFrame:
     """The Parquet files arriving in a folder, as a stream with the named feed's schema."""
-    reader = spark.readStream.schema(declared_schema(name))
-    return missing_as_null(reader.option("maxFilesPerTrigger", max_files).parquet(folder), name)
+    reader = file_watcher(spark, max_files).schema(declared_schema(name))
+    return missing_as_null(reader.parquet(folder), name)
 
 
 def replay_feed(

@@ -175,7 +175,11 @@ def track_forecast_errors(load: DataFrame, log: DataFrame, out: OutputFolder) ->
 def stream_current_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep the current load and mix per series and day through repeats and late revisions."""
+    """Keep the current load and mix per series and day through repeats and late revisions.
+
+    The message received last wins whole, and ``n_versions`` shows how often a day was revised.
+    Messages without a date go to the quarantine.
+    """
     out = OutputFolder(spark, out_dir)
     return track_current_load(replay_feed(out, data_dir, "load_feed"), out).catch_up()
 
@@ -183,7 +187,11 @@ def stream_current_load(
 def stream_demand_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep each series' demand features for the next forecast current as messages arrive."""
+    """Keep each series' demand features for the next forecast current as messages arrive.
+
+    One row per series, counted back from its latest day, so that a forecast can be issued without
+    reading the history.
+    """
     out = OutputFolder(spark, out_dir)
     return track_demand_features(replay_feed(out, data_dir, "load_feed"), out).catch_up()
 
@@ -191,7 +199,10 @@ def stream_demand_features(
 def stream_area_emissions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep each area's daily CO2 and intensity current; unregistered series count as area -1."""
+    """Keep each area's daily CO2 and intensity current; unregistered series count as area -1.
+
+    ``n_complete`` says how many of the day's series reported enough to be counted.
+    """
     out = OutputFolder(spark, out_dir)
     registry = read_table(spark, data_dir, "series_registry", [SERIES, AREA])
     return track_area_emissions(replay_feed(out, data_dir, "load_feed"), registry, out).catch_up()
@@ -200,7 +211,11 @@ def stream_area_emissions(
 def stream_forecast_errors(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Track each logged model's weekly bias and error as the actuals come in."""
+    """Track each logged model's weekly bias and error as the actuals come in.
+
+    One row per model and week over all series, to notice early when a provider drifts. A revised
+    actual replaces the one it was scored on before.
+    """
     out = OutputFolder(spark, out_dir)
     log = read_table(spark, data_dir, "forecast_log")
     weeks = track_forecast_errors(replay_feed(out, data_dir, "load_feed"), log, out).catch_up()

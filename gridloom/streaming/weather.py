@@ -48,6 +48,9 @@ def track_weekly_weather(
 def stream_weekly_weather(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish weekly mean weather, setting aside messages undated or over two weeks late."""
+    """Publish weekly mean weather, setting aside messages undated or over two weeks late.
+
+    The limit lets readers treat a week as final once it is two weeks old.
+    """
     out = OutputFolder(spark, out_dir)
     return track_weekly_weather(replay_feed(out, data_dir, "weather_feed"), out).catch_up()

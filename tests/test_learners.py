@@ -1,5 +1,7 @@
 """The NumPy steps that run inside tasks, against slow and obvious versions of them."""
 
+import subprocess
+import sys
 from dataclasses import replace
 from itertools import permutations
 
@@ -7,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from gridloom.models.explain import shapley_values
 from gridloom.models.forest import grow_forest
@@ -102,3 +105,16 @@ def test_shapley_values_equal_the_mean_gain_over_all_orders():
 
     np.testing.assert_allclose(shapley_values(model, windows, baseline), expected, atol=1e-12)
     assert not expected[:, 3].any()
+
+
+def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
+    def task():
+        x = np.arange(4.0)[:, None]
+        return grow_forest(x, np.full(4, 7.0), Boosting(max_trees=2)).predict(x).tolist()
+
+    script = "import pickle, sys; sys.modules['gridloom'] = None\n"
+    script += "print(pickle.load(sys.stdin.buffer)())"
+    output = subprocess.check_output(
+        [sys.executable, "-c", script], input=cloudpickle.dumps(task), cwd=tmp_path
+    )
+    assert output.strip() == b"[7.0, 7.0, 7.0, 7.0]"
