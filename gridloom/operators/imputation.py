@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.numeric import percent
@@ -26,14 +26,14 @@ def interpolate_linear(days: DataFrame, columns: Sequence[str]) -> DataFrame:
     NULLS find both neighbours in one sort and in linear time, however long the hole.
     """
 
-    def neighbour(function: str, column: str):
+    def neighbour(function: str, column: str) -> Column:
         point = f"named_struct('day', unix_date({DATE}), 'value', {column})"
         return F.expr(
             f"{function}(if({column} IS NULL, null, {point})) IGNORE NULLS"
             f" OVER (PARTITION BY {SERIES} ORDER BY {DATE})"
         )
 
-    def filled(column: str):
+    def filled(column: str) -> Column:
         before, after = f"{column}_lag", f"{column}_lead"
         progress = f"(unix_date({DATE}) - {before}.day) / ({after}.day - {before}.day)"
         return F.expr(

@@ -91,6 +91,7 @@ def _multiple_from_histogram(days: DataFrame, bucket: Column, target: float) ->
         F.sum(potential).alias("potential"),
         F.sum(F.least(demand, potential)).alias("served"),
     )
+    # These windows hold an area's buckets, whose number does not grow with its days.
     area = Window.partitionBy(AREA)
     below = area.orderBy(F.asc_nulls_last("bucket")).rowsBetween(Window.unboundedPreceding, -1)
     from_here = area.orderBy(F.desc_nulls_first("bucket"))

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.operators import merging
-from gridloom.operators.csv_text import accepted_lines, parse_daily_lines, rejected_lines
+from gridloom.operators.csv_text import accepted_lines
 from gridloom.operators.revisions import undated_messages
 from gridloom.plans.inputs import delivered_files
 from gridloom.schema import AREA, INDICATORS, SERIES, SERIES_DAY
 from gridloom.sources import catalog
+from gridloom.sources.deliveries import delivered_lines, rejected_lines
 from gridloom.sources.outputs import OutputFolder
 from gridloom.sources.tables import read_days, read_table
 
@@ -39,12 +40,12 @@ def build_merged_dataset(
 
 
 def ingest_files(files: DataFrame, out: OutputFolder) -> DataFrame:
-    """Publish the accepted lines of daily files by role, and quarantine the others."""
-    lines = parse_daily_lines(files.drop("received_at"))
+    """Publish the accepted lines of a folder's files by role, and quarantine the others."""
+    lines = delivered_lines(files.drop("received_at"))
     # Deliveries are small and many; without rebalancing, the output files would be too.
     accepted, _ = out.publish_all(
         {
-            catalog.INGESTED_DAILY: accepted_lines(lines).hint("rebalance"),
+            catalog.INGESTED_DAILY: accepted_lines(lines.drop("file_name")).hint("rebalance"),
             catalog.REJECTED_LINES: rejected_lines(lines).hint("rebalance"),
         }
     )

@@ -1,6 +1,7 @@
 """Planning assumptions and model settings. Operators take them as overridable defaults."""
 
 from dataclasses import dataclass
+from fractions import Fraction
 
 from gridloom.schema import HUMIDITY, IRRADIANCE, PRECIPITATION, TEMPERATURE, WIND_SPEED
 
@@ -69,8 +70,9 @@ class Objective:
 
     def score(self, cost_per_mwh, g_per_kwh):
         """Merit of numbers or columns, lowest first. Whole-number weights keep ties exact."""
-        emission_weight = (100 - self.cost_weight_pct) * self.cost_per_g_kwh
-        return self.cost_weight_pct * cost_per_mwh + emission_weight * g_per_kwh
+        cost_parts, all_parts = Fraction(self.cost_weight_pct, 100).as_integer_ratio()
+        emission_parts = (all_parts - cost_parts) * self.cost_per_g_kwh
+        return cost_parts * cost_per_mwh + emission_parts * g_per_kwh
 
 
 @dataclass(frozen=True)

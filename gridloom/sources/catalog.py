@@ -18,7 +18,7 @@ CORRECTED_DAILY = Table(
     "corrected_daily",
     f"{_DAY}, area_id bigint, change_type string, {_MEASURES}, "
     + ", ".join(f"{name} {kind}" for name, kind in CORRECTION_HISTORY.items()),
-    period="year(obs_date)",
+    part="year(obs_date)",
 )
 INGESTED_DAILY = Table(
     "ingested_daily",
@@ -89,7 +89,7 @@ ANNUAL_EMISSIONS = Table(
     "csv",
 )
 YEARLY_TONNES = Table(
-    "yearly_tonnes", "series_id bigint, obs_year int, emissions_tonnes double", period="obs_year"
+    "yearly_tonnes", "series_id bigint, obs_year int, emissions_tonnes double", part="obs_year"
 )
 RESTATEMENTS = Table("restatements")
 OPTIMAL_MIX = Table("optimal_mix")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from gridloom.operators.csv_text import SCORE_HEADERS, parse_report_lines
+from gridloom.operators.csv_text import SCORE_HEADERS, parse_daily_lines, parse_report_lines
 from gridloom.schema import MODEL, SERIES
 from gridloom.sources.filesystem import file_watcher, make_folder, matching_paths
 from gridloom.sources.outputs import OutputFolder, Table
@@ -71,6 +71,7 @@ def restore_daily_files(archive: DataFrame, out: OutputFolder) -> str:
         SERIES,
         "file_id",
         F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, received_at)"),
+        # A percent sign would be escaped a second time in the paths that Spark reports.
         F.translate(F.url_encode("file_role"), "%", "~"),
     )
     return _restore(archive, path, out, "delivered_daily_files")
@@ -85,7 +86,9 @@ def restore_leaderboards(archive: DataFrame, out: OutputFolder) -> str:
     return _restore(known, F.format_string("%s/%d_%d.csv", "folder", SERIES, "file_id"), out, name)
 
 
-def _whole_texts(reader: DataFrameReader | DataStreamReader, folders, depth: int) -> DataFrame:
+def _whole_texts(
+    reader: DataFrameReader | DataStreamReader, folders: str | list[str], depth: int
+) -> DataFrame:
     """The last ``depth`` parts of each file's path, and its text.
 
     The binary source opens a small file in a third of the time that the text source needs.
@@ -106,14 +109,14 @@ def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _describe_daily(texts: DataFrame) -> DataFrame:
     series, file_id, micros, role = (F.regexp_extract("path", _DAILY_NAME, i) for i in (1, 2, 3, 4))
-    return texts.where(F.col("path").rlike(_DAILY_NAME)).select(
+    received_at = F.timestamp_add("MICROSECOND", micros.try_cast("bigint"), F.expr(_EPOCH))
+    return texts.select(
         file_id.try_cast("bigint").alias("file_id"),
         series.try_cast("bigint").alias(SERIES),
         F.try_url_decode(F.translate(role, "~", "%")).alias("file_role"),
-        F.timestamp_add("MICROSECOND", micros.try_cast("bigint"), F.expr(_EPOCH)).alias(
-            "received_at"
-        ),
+        received_at.alias("received_at"),
         "csv_text",
+        F.col("path").alias("file_name"),
     )
 
 
@@ -128,6 +131,18 @@ def watch_daily_files(spark: SparkSession, folder: str, files_per_batch: int) ->
     return _describe_daily(_whole_texts(file_watcher(spark, files_per_batch), folder, depth=1))
 
 
+def delivered_lines(files: DataFrame) -> DataFrame:
+    """The parsed lines of such files. A misnamed file has all its lines rejected."""
+    reason = F.when(F.col(SERIES).isNull(), "file name not understood").otherwise(F.col("reason"))
+    return parse_daily_lines(files).withColumn("reason", reason)
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """What the quarantine keeps of the delivered lines that were not accepted."""
+    rejected = lines.where("reason IS NOT NULL")
+    return rejected.select("file_name", "file_id", "line_no", "line", "reason")
+
+
 def read_leaderboard_files(spark: SparkSession, parent: str) -> DataFrame:
     """One row per leaderboard file in the two folders under ``parent``; either may be absent."""
     folders = matching_paths(spark, f"{parent}/{{{','.join(LEADERBOARD_FOLDERS)}}}")

@@ -39,7 +39,7 @@ class Table:
 
     ``schema``         DDL; needed for CSV, for divided tables and to read an absent table
     ``divided_by``     a column that gets one subfolder per value
-    ``period``         SQL for a row's period; a write then replaces only the periods it holds
+    ``part``           SQL for a row's part, such as its year; a write replaces only its own parts
     ``free_text``      whether CSV fields may be empty strings or hold line breaks
     ``rows_per_file``  an upper limit, or 0 for none
     """
@@ -48,7 +48,7 @@ class Table:
     schema: str | None = None
     format: str = "parquet"
     divided_by: str | None = None
-    period: str | None = None
+    part: str | None = None
     free_text: bool = False
     rows_per_file: int = 0
 
@@ -62,7 +62,7 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_scratch_folder(spark)
-        # This object's own writes per table: the latest ones, and the last older one per period.
+        # This object's own writes per table: the latest ones, and the last older one per part.
         self._recent: dict[Table, deque[str]] = defaultdict(deque)
         self._settled: dict[Table, dict[str, str]] = defaultdict(dict)
 
@@ -85,11 +85,11 @@ class OutputFolder:
         return self._load(table, folders, table.schema)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace the table, or the periods that ``rows`` hold. Returns the rows as read back."""
+        """Replace the table, or the parts that ``rows`` hold. Returns the rows as read back."""
         taken = (int(folder.rpartition("v")[2]) for folder in self._in_versions(table))
         folder = f"{self.root}/{table.name}/v{max(taken, default=0) + 1:0{_VERSION_DIGITS}}"
-        if table.period:
-            writer = rows.withColumn("period", F.expr(table.period)).write.partitionBy("period")
+        if table.part:
+            writer = rows.withColumn("part", F.expr(table.part)).write.partitionBy("part")
         else:
             writer = rows.write.partitionBy(table.divided_by or [])
         writer.options(
@@ -114,12 +114,12 @@ class OutputFolder:
     ) -> DataFrame:
         """Publish ``merge(stored, changes)`` and return it as read back.
 
-        Of a table with periods, only those that ``changes`` touch are read and written, so the
+        Of a table with parts, only those that ``changes`` touch are read and written, so the
         cost follows the reach of the changes and not the length of the history.
         """
         touched = None
-        if table.period:
-            (touched,) = changes.agg(F.collect_set(F.expr(table.period).cast("string"))).first()
+        if table.part:
+            (touched,) = changes.agg(F.collect_set(F.expr(table.part).cast("string"))).first()
         folders = self._current_folders(table, touched)
         stored = self._load(table, folders, table.schema or changes.schema)
         return self.publish(table, merge(stored, changes))
@@ -137,8 +137,8 @@ class OutputFolder:
     def _settle(self, table: Table, version: str) -> None:
         """Delete the parts of this object's earlier writes that one of its writes replaced."""
         settled, parts = self._settled[table], [""]
-        if table.period:
-            parts = list(map(posixpath.basename, matching_paths(self.spark, f"{version}/period=*")))
+        if table.part:
+            parts = list(map(posixpath.basename, matching_paths(self.spark, f"{version}/part=*")))
         if not parts:
             remove_own_folder(self.spark, version)
         for part in parts:
@@ -153,17 +153,17 @@ class OutputFolder:
     def _finished_versions(self, table: Table) -> list[str]:
         return [posixpath.dirname(mark) for mark in self._in_versions(table, "/_SUCCESS")]
 
-    def _current_folders(self, table: Table, periods: Collection[str] | None = None) -> list[str]:
+    def _current_folders(self, table: Table, parts: Collection[str] | None = None) -> list[str]:
         versions = self._finished_versions(table)
-        if not table.period:
+        if not table.part:
             return versions[-1:]
         finished = set(versions)
         newest = {
             folder.rpartition("=")[2]: folder
-            for folder in self._in_versions(table, "/period=*")
+            for folder in self._in_versions(table, "/part=*")
             if posixpath.dirname(folder) in finished
         }
-        return [folder for period, folder in newest.items() if periods is None or period in periods]
+        return [folder for part, folder in newest.items() if parts is None or part in parts]
 
     def _load(self, table: Table, folders: list[str], schema: StructType | str | None) -> DataFrame:
         if schema is None:

@@ -3,8 +3,8 @@
 A revision counts however late it comes, so no watermark could ever release state. The state
 therefore lives in tables of the output folder instead of the executors' state store. Each batch
 
-1. is merged into a table of the messages in force, rewriting only the periods it touches, and
-2. recomputes those periods of the result with the same operators as the batch jobs.
+1. is merged into a table of the messages in force, rewriting only the parts it touches, and
+2. recomputes those parts of the result with the same operators as the batch jobs.
 
 Both steps give the same tables when repeated, so a batch replayed after a stop doubles nothing.
 

@@ -5,6 +5,7 @@ feed side by side, so one may arrive or be revised any time after the other.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,14 @@ from gridloom.schema import (
     double_columns,
 )
 from gridloom.sources.outputs import OutputFolder, Table
-from gridloom.streaming.live import LiveTable, by_month, replay_feed, state_of
+from gridloom.streaming.live import (
+    SERIES_BUCKETS,
+    LiveTable,
+    by_month,
+    by_series,
+    replay_feed,
+    state_of,
+)
 
 _COUNTS = ("n_deliveries", "n_messages", "n_undated", "n_late", "n_incomplete")
 
@@ -37,19 +45,20 @@ LIVE_DISPATCH = Table(
     "live_dispatch",
     "series_id bigint, obs_date date, peak_demand_mw double, feasible boolean, "
     + double_columns(MIX),
-    period=by_month(),
+    part=by_month(),
 )
 LIVE_KPIS = Table(
     "live_kpis",
     "series_id bigint, latest_date date, "
     + double_columns([DEMAND, RENEWABLE_POTENTIAL, "coverage_pct", "intensity_g_per_kwh"]),
+    part=by_series(),
 )
 MONTHLY_FEED_QUALITY = Table(
     "monthly_feed_quality",
     "feed_name string, series_id bigint, month date, "
     + "".join(f"{name} bigint, " for name in _COUNTS)
     + "n_days bigint, first_date date, last_date date",
-    period="month",
+    part="month",
 )
 
 
@@ -81,7 +90,7 @@ def track_daily_dispatch(weather: DataFrame, load: DataFrame, out: OutputFolder)
     """The optimal mix of every day on which both feeds have reported."""
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        days = out.upsert(state_of(LIVE_DISPATCH, by_month()), batch, _latest_sides)
+        days = out.upsert(state_of(LIVE_DISPATCH), batch, _latest_sides)
         out.publish(LIVE_DISPATCH, optimal_dispatch(_paired_potentials(days)).select(*MIX_COLUMNS))
 
     return LiveTable(out, LIVE_DISPATCH, _side_by_side(weather, load, DEMAND), apply_batch)
@@ -93,14 +102,17 @@ def _from_latest_pair(stored: DataFrame, new: DataFrame) -> DataFrame:
     return days.where(f"paired_on IS NULL OR {DATE} >= paired_on").drop("paired_on")
 
 
-def track_latest_kpis(weather: DataFrame, load: DataFrame, out: OutputFolder) -> LiveTable:
+def track_latest_kpis(
+    weather: DataFrame, load: DataFrame, out: OutputFolder, buckets: int = SERIES_BUCKETS
+) -> LiveTable:
     """Each series' figures on the latest day that both feeds have reported.
 
     That day only ever moves forward, so earlier days leave the state and it stays small.
     """
+    table = replace(LIVE_KPIS, part=by_series(buckets))
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        days = out.upsert(state_of(LIVE_KPIS), batch, _from_latest_pair)
+        days = out.upsert(state_of(table), batch, _from_latest_pair)
         figures = _paired_potentials(days).select(
             SERIES,
             F.col(DATE).alias("latest_date"),
@@ -109,10 +121,10 @@ def track_latest_kpis(weather: DataFrame, load: DataFrame, out: OutputFolder) ->
             percent(RENEWABLE_POTENTIAL, DEMAND).alias("coverage_pct"),
             "intensity_g_per_kwh",
         )
-        out.publish(LIVE_KPIS, figures)
+        out.publish(table, figures)
 
     intensity = emissions_intensity(daily_emissions()).alias("intensity_g_per_kwh")
-    return LiveTable(out, LIVE_KPIS, _side_by_side(weather, load, DEMAND, intensity), apply_batch)
+    return LiveTable(out, table, _side_by_side(weather, load, DEMAND, intensity), apply_batch)
 
 
 def _deliveries(feed: DataFrame, name: str, measures: Sequence[str], late_after: int) -> DataFrame:
@@ -145,7 +157,7 @@ def track_feed_quality(
             F.count("*").alias("n_deliveries"), F.lit(batch_id).cast("bigint").alias("batch_id")
         )
         seen = out.upsert(
-            state_of(MONTHLY_FEED_QUALITY, "month"),
+            state_of(MONTHLY_FEED_QUALITY),
             counted,
             lambda stored, new: stored.where(F.col("batch_id") != batch_id).unionByName(new),
         )

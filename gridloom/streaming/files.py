@@ -2,13 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.operators.csv_text import accepted_lines, parse_daily_lines, rejected_lines
+from gridloom.operators.csv_text import accepted_lines
 from gridloom.operators.partitioning import spread
 from gridloom.operators.revisions import keep_latest
 from gridloom.schema import MEASURES, SERIES_DAY, double_columns
 from gridloom.scratch import cached
 from gridloom.session import setting
-from gridloom.sources.deliveries import restore_daily_files, watch_daily_files
+from gridloom.sources.deliveries import (
+    delivered_lines,
+    rejected_lines,
+    restore_daily_files,
+    watch_daily_files,
+)
 from gridloom.sources.outputs import OutputFolder, Table
 from gridloom.sources.tables import read_table
 from gridloom.streaming.live import LiveTable, files_per_batch, quarantine_of, set_aside
@@ -22,9 +27,11 @@ CURRENT_DAILY = Table(
     "current_daily",
     "series_id bigint, obs_date date, received_at timestamp_ntz, file_id bigint, line_no int, "
     + double_columns(MEASURES),
-    period="year(obs_date)",
+    part="year(obs_date)",
+)
+REJECTED_LINES = quarantine_of(
+    CURRENT_DAILY, "file_name string, file_id bigint, line_no int, line string"
 )
-REJECTED_LINES = quarantine_of(CURRENT_DAILY, "file_id bigint, line_no int, line string")
 
 
 def track_daily_files(files: DataFrame, out: OutputFolder) -> LiveTable:
@@ -35,11 +42,11 @@ def track_daily_files(files: DataFrame, out: OutputFolder) -> LiveTable:
             set_aside(out, REJECTED_LINES, rejected_lines(lines), batch_id)
             out.upsert(
                 CURRENT_DAILY,
-                accepted_lines(lines),
+                accepted_lines(lines.drop("file_name")),
                 lambda stored, new: keep_latest(stored.unionByName(new), SERIES_DAY, LINE_ORDER),
             )
 
-    return LiveTable(out, CURRENT_DAILY, parse_daily_lines(files.drop("file_role")), apply_batch)
+    return LiveTable(out, CURRENT_DAILY, delivered_lines(files.drop("file_role")), apply_batch)
 
 
 def stream_ingest_files(

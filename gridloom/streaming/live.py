@@ -9,19 +9,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridloom.operators.revisions import latest_messages
-from gridloom.schema import DATE
+from gridloom.schema import DATE, SERIES
 from gridloom.sources.filesystem import file_watcher
 from gridloom.sources.outputs import OutputFolder, Table
 from gridloom.sources.tables import declared_schema, missing_as_null, read_table, table_path
 
 REPLAY_BATCHES = 3
+SERIES_BUCKETS = 8
 
 
 def by_month(date: str = DATE) -> str:
-    """A table period: the month in which the date's week ends, so that no week is ever divided."""
+    """A row's part: the month in which the date's week ends, so that no week is ever divided."""
     return f"trunc(next_day({date} - 1, 'Sunday'), 'month')"
 
 
+def by_series(buckets: int = SERIES_BUCKETS) -> str:
+    """A row's part in tables without time: a hash bucket of the series.
+
+    More buckets make batches of few series cheaper. A folder must keep the number it began with.
+    """
+    return f"pmod(hash({SERIES}), {buckets})"
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A stream, and the step that brings ``table`` up to date with one of its batches."""
@@ -52,7 +61,7 @@ class LiveTable:
 def quarantine_of(table: Table, schema: str) -> Table:
     """Where a live table's stream sets rows aside, each with its reason and batch."""
     schema = f"{schema}, reason string, batch_id bigint"
-    return Table(f"quarantine/{table.name}", schema, period="batch_id")
+    return Table(f"quarantine/{table.name}", schema, part="batch_id")
 
 
 def set_aside(out: OutputFolder, quarantine: Table, rows: DataFrame, batch_id: int) -> None:
@@ -60,9 +69,9 @@ def set_aside(out: OutputFolder, quarantine: Table, rows: DataFrame, batch_id: i
     out.publish(quarantine, rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
 
-def state_of(table: Table, period: str | None = None) -> Table:
-    """Where the rows that a live table is computed from are kept."""
-    return Table(f"state/{table.name}", period=period)
+def state_of(table: Table, part: str | None = None) -> Table:
+    """Where the rows that a live table is computed from are kept, by default in the same parts."""
+    return Table(f"state/{table.name}", part=part or table.part)
 
 
 def merge_messages(out: OutputFolder, table: Table, batch: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """Live tables fed by the load feed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridloom.functions.carbon import daily_emissions, emissions_intensity
@@ -35,8 +38,10 @@ from gridloom.settings import DEMAND_LAGS, LOOKBACK
 from gridloom.sources.outputs import OutputFolder, Table
 from gridloom.sources.tables import declared_schema, read_table
 from gridloom.streaming.live import (
+    SERIES_BUCKETS,
     LiveTable,
     by_month,
+    by_series,
     merge_messages,
     quarantine_of,
     replay_feed,
@@ -50,23 +55,25 @@ CURRENT_LOAD = Table(
     "current_load",
     "series_id bigint, obs_date date, message_id bigint, n_versions bigint, "
     + double_columns([*LOAD, *SHARES]),
-    period=by_month(),
+    part=by_month(),
 )
 UNDATED_LOAD = quarantine_of(CURRENT_LOAD, declared_schema("load_feed"))
 DEMAND_FEATURES = Table(
-    "demand_features", f"series_id bigint, last_date date, {double_columns(RECENT_DEMAND)}"
+    "demand_features",
+    f"series_id bigint, last_date date, {double_columns(RECENT_DEMAND)}",
+    part=by_series(),
 )
 AREA_EMISSIONS = Table(
     "area_emissions",
     "area_id bigint, obs_date date, n_series bigint, n_complete bigint, emissions_tonnes double,"
     " generation_mwh double, intensity_g_per_kwh double",
-    period=by_month(),
+    part=by_month(),
 )
 FORECAST_ERRORS = Table(
     "forecast_errors",
     "model_name string, week_end date, n_pairs bigint, "
     + double_columns(["bias_mw", "rmse", "mae", "mape"]),
-    period=by_month(WEEK),
+    part=by_month(WEEK),
 )
 
 
@@ -77,7 +84,7 @@ def track_current_load(load: DataFrame, out: OutputFolder) -> LiveTable:
         set_aside(out, UNDATED_LOAD, undated_messages(batch), batch_id)
         # Superseded messages stay in the state, or a redelivery would count as a new version.
         versions = out.upsert(
-            state_of(CURRENT_LOAD, by_month()),
+            state_of(CURRENT_LOAD),
             batch.where(F.col(DATE).isNotNull()),
             lambda stored, new: drop_copies(stored.unionByName(new), ["message_id"]),
         )
@@ -95,7 +102,7 @@ def _next_day_features(recent: DataFrame) -> DataFrame:
     """The lag and rolling features of the day after each series' last one."""
     age, demand = F.col("age"), F.col(DEMAND)
 
-    def rolling(aggregate, length: int):
+    def rolling(aggregate: Callable[[Column], Column], length: int) -> Column:
         values = F.when(age <= length, demand)
         return F.when(F.count(values) == length, aggregate(values))
 
@@ -113,22 +120,25 @@ def _next_day_features(recent: DataFrame) -> DataFrame:
     )
 
 
-def track_demand_features(load: DataFrame, out: OutputFolder) -> LiveTable:
+def track_demand_features(
+    load: DataFrame, out: OutputFolder, buckets: int = SERIES_BUCKETS
+) -> LiveTable:
     """Each series' lag and rolling features for its next forecast.
 
     A day that has dropped out of a series' latest 30 can never return, so the state holds only
     those and does not grow with time.
     """
+    table = replace(DEMAND_FEATURES, part=by_series(buckets))
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         recent = out.upsert(
-            state_of(DEMAND_FEATURES),
+            state_of(table),
             batch.select(*SERIES_DAY, *MESSAGE_ORDER, DEMAND),
             lambda stored, new: last_rows(latest_messages(stored.unionByName(new)), LOOKBACK),
         )
-        out.publish(DEMAND_FEATURES, _next_day_features(recent))
+        out.publish(table, _next_day_features(recent))
 
-    return LiveTable(out, DEMAND_FEATURES, load, apply_batch)
+    return LiveTable(out, table, load, apply_batch)
 
 
 def track_area_emissions(load: DataFrame, registry: DataFrame, out: OutputFolder) -> LiveTable:

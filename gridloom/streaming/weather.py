@@ -20,7 +20,7 @@ from gridloom.streaming.live import (
 WEEKLY_WEATHER = Table(
     "weekly_weather",
     f"series_id bigint, week_end date, n_days bigint, {double_columns(WEATHER)}",
-    period=by_month(WEEK),
+    part=by_month(WEEK),
 )
 UNUSABLE_WEATHER = quarantine_of(WEEKLY_WEATHER, declared_schema("weather_feed"))
 

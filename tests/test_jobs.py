@@ -47,7 +47,7 @@ def test_missing_columns_are_named_before_anything_is_written(spark, tmp_path, o
 def test_archived_files_come_back_unchanged_from_their_folder(spark, odd_dir, out):
     archive = read_table(spark, odd_dir, "dataset_files")
     restored = read_daily_files(spark, restore_daily_files(archive, out))
-    assert_same_rows(restored, archive.fillna("", ["csv_text"]))
+    assert_same_rows(restored.drop("file_name"), archive.fillna("", ["csv_text"]))
 
 
 def test_every_line_is_ingested_or_quarantined_once_also_after_a_rerun(spark, odd_dir, out):
@@ -63,12 +63,16 @@ def test_every_line_is_ingested_or_quarantined_once_also_after_a_rerun(spark, od
     assert (Path(out.location(catalog.INGESTED_DAILY)) / "file_role=train").is_dir()
 
 
-def test_stray_and_undecodable_files_do_not_stop_ingestion(spark, tmp_path, out):
+def test_misnamed_and_undecodable_files_are_quarantined(spark, tmp_path, out):
     # Made-up files, the first with deliberately corrupted bytes.
     (tmp_path / "7_1_0_train.csv").write_bytes(b"date,population\n\xff\xfe\n2024-01-01,\xc3\n")
     (tmp_path / "notes.csv").write_text("date\n2024-01-02\n")
     rows = ingest.ingest_files(read_daily_files(spark, str(tmp_path)), out).collect()
     assert [(row.series_id, row.line_no, row.population) for row in rows] == [(7, 3, None)]
+    assert dict(out.read(catalog.REJECTED_LINES).select("file_name", "reason").collect()) == {
+        "7_1_0_train.csv": "no valid date",
+        "notes.csv": "file name not understood",
+    }
 
 
 def test_absent_leaderboard_folders_are_no_error(spark, tmp_path):
@@ -98,7 +102,7 @@ def test_corrections_may_come_in_any_batches_twice_and_with_a_stop(spark, odd_di
         merged = ingest.upsert_load_corrections(spark, data_dir, out.root)
 
     assert_same_rows(merged, run_sql(sql_definition("upsert_load_corrections"), odd_dir))
-    assert len(list(Path(out.root).glob("corrected_daily/*/period=2024"))) == 1
+    assert len(list(Path(out.root).glob("corrected_daily/*/part=2024"))) == 1
 
 
 def test_restating_twice_equals_a_full_recomputation(spark, odd_dir, out):
@@ -218,3 +222,19 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == all_jobs().keys()
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "ingest_daily_files",
+        "upsert_load_corrections",
+        "update_leaderboard",
+        "area_pooled_regression",
+        "area_pooled_dispatch",
+        "stream_forecast_errors",
+    ],
+)
+def test_empty_tables_give_empty_results(spark, tmp_path, name):
+    data_dir = write_tables(tmp_path, **dict.fromkeys(INPUT_TABLES, []))
+    assert all_jobs()[name](spark, data_dir).isEmpty()

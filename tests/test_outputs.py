@@ -13,7 +13,7 @@ from gridloom.sources.outputs import OutputFolder, Table
 
 SCHEMA = "year int, name string, revision int"
 WHOLE = Table("whole", SCHEMA)
-YEARLY = Table("yearly", SCHEMA, period="year")
+YEARLY = Table("yearly", SCHEMA, part="year")
 
 
 def put(out, table, *rows):
@@ -59,13 +59,13 @@ def test_an_unfinished_write_leaves_the_earlier_table_in_force(out, table):
     assert content(out, table) == [(2024, "a", 1), (2024, "b", 1)]
 
 
-def test_an_upsert_rewrites_only_the_periods_it_touches(out):
+def test_an_upsert_rewrites_only_the_parts_it_touches(out):
     put(out, YEARLY, (2023, "a", 1), (2024, "a", 5), (2024, "b", 1))
     rewritten = put(out, YEARLY, (2024, "a", 2), (2024, "b", 2), (2025, "a", 1))
     put(out, YEARLY)
 
     assert {row.year for row in rewritten.collect()} == {2024, 2025}
-    assert folders(out, "*/*/period=2023") == ["yearly/v00000001/period=2023"]
+    assert folders(out, "*/*/part=2023") == ["yearly/v00000001/part=2023"]
     assert content(out, YEARLY) == [(2023, "a", 1), (2024, "a", 5), (2024, "b", 2), (2025, "a", 1)]
 
 
@@ -81,8 +81,8 @@ def test_only_a_run_s_own_long_superseded_writes_are_discarded(out):
 
     assert content(out, WHOLE) == content(out, YEARLY) == [(2023, "a", 2), (2024, "a", 5)]
     assert folders(out, "whole/*") == [f"whole/v0000000{n}" for n in (1, 4, 5)]
-    assert folders(out, "yearly/*/period=*") == [
-        f"yearly/v0000000{n}/period={year}"
+    assert folders(out, "yearly/*/part=*") == [
+        f"yearly/v0000000{n}/part={year}"
         for n, year in {1: 2024, 2: 2023, 4: 2024, 5: 2024}.items()
     ]
 
