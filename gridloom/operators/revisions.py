@@ -1,7 +1,7 @@
 """One row per key out of repeated and revised deliveries.
 
-Both reductions are aggregations and not windows, so they start on the map side: a key that holds
-most of the input sends one row per task into the shuffle.
+``drop_copies`` and ``keep_latest`` are aggregations, so they start on the map side: a key that
+holds most of the input sends one row per task into the shuffle.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.functions.windows import in_date_order
 from gridloom.schema import DATE, MODEL, SERIES, SERIES_DAY, TARGET_DATE
 
 # Later values win, compared from left to right.
@@ -26,6 +27,15 @@ def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*values) if values else rows.distinct()
 
 
+def drop_copies_in_series(rows: DataFrame) -> DataFrame:
+    """The same per series and day, within the sort that windows need anyway.
+
+    Each series goes to one task with all its copies, so the caller must know that none is huge.
+    """
+    is_copy = F.lag(DATE).over(in_date_order()).eqNullSafe(F.col(DATE))
+    return rows.withColumn("is_copy", is_copy).where("NOT is_copy").drop("is_copy")
+
+
 def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key the row that comes last in ``order``, whole and with its nulls."""
     payload = [name for name in rows.columns if name not in (*keys, *order)]

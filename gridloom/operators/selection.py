@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.functions.text import parse_decimal
+from gridloom.operators.partitioning import lookup
 from gridloom.schema import DATE, SERIES, SERIES_DAY
 
 
@@ -30,11 +31,14 @@ def last_dates(rows: DataFrame, name: str = "last_date") -> DataFrame:
     return rows.groupBy(SERIES).agg(F.max(DATE).alias(name))
 
 
-def trailing_days(days: DataFrame, n_days: int) -> DataFrame:
-    """Each series' last date and the ``n_days`` calendar days before it."""
-    last_date = F.max(DATE).over(Window.partitionBy(SERIES))
-    aged = days.withColumn("age_days", F.datediff(last_date, DATE))
-    return aged.where(F.col("age_days") <= n_days).drop("age_days")
+def trailing_days(rows: DataFrame, n_days: int) -> DataFrame:
+    """The rows of each series' last date and of the ``n_days`` calendar days before it.
+
+    A first pass over ids and dates finds the last dates, so that years of older rows can be
+    dropped as they are read. Apply it to a stored table, before any step that shuffles.
+    """
+    dated = lookup(rows, last_dates(rows), [SERIES])
+    return dated.where(F.datediff("last_date", DATE) <= n_days).select(*rows.columns)
 
 
 def last_rows(rows: DataFrame, n_rows: int, time: str = DATE) -> DataFrame:

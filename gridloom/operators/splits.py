@@ -70,6 +70,15 @@ def relabel_split_lines(lines: DataFrame) -> DataFrame:
     return split_lines.join(labels, SERIES_DAY)
 
 
+def split_spans(days: DataFrame) -> DataFrame:
+    """Rows, first date and last date per series and split."""
+    return days.groupBy(SERIES, SPLIT).agg(
+        F.count("*").alias("n_rows"),
+        F.min(DATE).alias("first_date"),
+        F.max(DATE).alias("last_date"),
+    )
+
+
 def split_summary(days: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
     """Rows, columns (the date included), null cells and date span per split and for ``all``."""
     null_cells = F.expr(" + ".join(f"int(isnull({name}))" for name in columns))

@@ -13,7 +13,7 @@ from gridloom.schema import (
     TEMPERATURE,
     WEATHER,
 )
-from gridloom.sources.tables import read_days, read_table
+from gridloom.sources.tables import read_histories, read_table
 
 
 def climatology(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     Anomalies are measured against these normals and future weather is drawn from them. Nothing is
     smoothed, and a day seen only once has no spread.
     """
-    return climate.climatology(read_days(spark, data_dir, WEATHER))
+    return climate.climatology(read_histories(spark, data_dir, WEATHER))
 
 
 def future_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,5 +43,5 @@ def area_climate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     It tells weather-driven swings in demand from lasting ones. Heat counts the days and degrees
     above 33 °C, where cooling load sets in.
     """
-    days = read_days(spark, data_dir, [AREA, TEMPERATURE, PRECIPITATION])
+    days = read_histories(spark, data_dir, [AREA, TEMPERATURE, PRECIPITATION])
     return climate.area_climate_anomalies(days)

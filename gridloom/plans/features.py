@@ -6,7 +6,7 @@ from gridloom.models.rollout import start_state
 from gridloom.operators import features
 from gridloom.plans.inputs import split_days
 from gridloom.schema import DEMAND, SERIES_DAY, SPLIT, TEMPERATURE
-from gridloom.sources.tables import read_days
+from gridloom.sources.tables import read_histories
 
 
 def boosted_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,4 +60,4 @@ def forecast_start_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``is_ready`` shows which series have enough history to be forecast at all.
     """
-    return start_state(read_days(spark, data_dir, [DEMAND]))
+    return start_state(read_histories(spark, data_dir, [DEMAND]))

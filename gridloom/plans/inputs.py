@@ -9,12 +9,12 @@ from gridloom.operators.features import MODEL_COLUMNS
 from gridloom.operators.partitioning import spread
 from gridloom.operators.renewables import POTENTIAL_INPUTS, POTENTIALS, with_potentials
 from gridloom.operators.splits import chronological_split
-from gridloom.schema import DEMAND, DEMAND_GAP, SERIES_DAY, SPLIT
+from gridloom.schema import AREA, DEMAND, DEMAND_GAP, SERIES_DAY, SPLIT
 from gridloom.settings import DISPATCH_DAYS
 from gridloom.sources import catalog
 from gridloom.sources.deliveries import leaderboard_lines, read_daily_files, restore_daily_files
 from gridloom.sources.outputs import OutputFolder
-from gridloom.sources.tables import read_days, read_recent_days, read_table
+from gridloom.sources.tables import read_days, read_histories, read_recent_days, read_table
 
 
 def delivered_files(spark: SparkSession, data_dir: str, out: OutputFolder) -> DataFrame:
@@ -32,9 +32,14 @@ def _potentials(days: DataFrame, *also: str) -> DataFrame:
     return with_potentials(days).select(*SERIES_DAY, *POTENTIALS, DEMAND, DEMAND_GAP, *also)
 
 
-def daily_potentials(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
-    """Demand, potentials and gap for every day, with any further columns of the daily table."""
-    return _potentials(read_days(spark, data_dir, [*POTENTIAL_INPUTS, *also]), *also)
+def daily_potentials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand, potentials and gap for every day, series by series."""
+    return _potentials(read_histories(spark, data_dir, POTENTIAL_INPUTS))
+
+
+def area_potentials(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
+    """The same for jobs that work by area, with the area and any further daily columns."""
+    return _potentials(read_days(spark, data_dir, [*POTENTIAL_INPUTS, AREA, *also]), AREA, *also)
 
 
 def recent_potentials(spark: SparkSession, data_dir: str, n_days: int = DISPATCH_DAYS) -> DataFrame:
@@ -44,14 +49,14 @@ def recent_potentials(spark: SparkSession, data_dir: str, n_days: int = DISPATCH
 
 def daily_carbon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tonnes, intensity and scenario tonnes for every day of the daily table."""
-    return carbon_emissions(read_days(spark, data_dir, EMISSION_INPUTS))
+    return carbon_emissions(read_histories(spark, data_dir, EMISSION_INPUTS))
 
 
 def split_days(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = MODEL_COLUMNS
 ) -> DataFrame:
     """Model inputs from the daily table, each row labelled with its split."""
-    return chronological_split(read_days(spark, data_dir, columns))
+    return chronological_split(read_histories(spark, data_dir, columns))
 
 
 def written_splits(
@@ -59,7 +64,7 @@ def written_splits(
 ) -> DataFrame:
     """Model inputs from a folder's three CSV sets, which are split and written first if absent."""
     if not out.has(catalog.SPLIT_DAYS):
-        out.publish(catalog.SPLIT_DAYS, chronological_split(read_days(spark, data_dir)))
+        out.publish(catalog.SPLIT_DAYS, chronological_split(read_histories(spark, data_dir)))
     return spread(out.read(catalog.SPLIT_DAYS).select(*SERIES_DAY, SPLIT, *columns))
 
 
@@ -67,4 +72,4 @@ def model_days(spark: SparkSession, data_dir: str, out: OutputFolder) -> DataFra
     """The days that a folder's models go with: its written splits, or else the daily table's."""
     if out.has(catalog.SPLIT_DAYS):
         return written_splits(spark, data_dir, out)
-    return chronological_split(spread(read_days(spark, data_dir, MODEL_COLUMNS)))
+    return chronological_split(read_histories(spark, data_dir, MODEL_COLUMNS, on_all_cores=True))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.operators import forecast_runs
 from gridloom.schema import DEMAND, IRRADIANCE, WIND_SPEED
-from gridloom.sources.tables import read_days, read_forecast_runs, read_table
+from gridloom.sources.tables import read_days, read_forecast_runs, read_histories, read_table
 
 OUTLOOK_START = datetime.date(2024, 1, 1)
 
@@ -44,5 +44,5 @@ def future_supply_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     ``short_days`` counts the days on which even all coal, gas, hydro and nuclear would not close
     the gap, which is the sign that capacity must be built.
     """
-    days = read_days(spark, data_dir, [IRRADIANCE, WIND_SPEED])
+    days = read_histories(spark, data_dir, [IRRADIANCE, WIND_SPEED])
     return forecast_runs.future_supply_gap(read_forecast_runs(spark, data_dir), days)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.operators import quality, renewables, targets
-from gridloom.plans.inputs import daily_potentials, recent_potentials
+from gridloom.plans.inputs import area_potentials, daily_potentials, recent_potentials
 from gridloom.schema import (
     AREA,
     DATE,
@@ -17,7 +17,7 @@ from gridloom.schema import (
 )
 from gridloom.sources import catalog
 from gridloom.sources.outputs import OutputFolder
-from gridloom.sources.tables import read_days, read_table
+from gridloom.sources.tables import read_histories, read_table
 
 
 def renewable_potential(
@@ -77,7 +77,7 @@ def site_capacity_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     ``wind_factor_10m`` is the yield without the wind-shear correction, and shows how much measuring
     near the ground understates it. Unknown settings are those of the standard site.
     """
-    days = read_days(spark, data_dir, renewables.POTENTIAL_INPUTS)
+    days = read_histories(spark, data_dir, renewables.POTENTIAL_INPUTS)
     return renewables.site_capacity_factors(days, read_table(spark, data_dir, "series_registry"))
 
 
@@ -87,7 +87,7 @@ def area_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     ``shareable_mw`` is the smaller of the series' summed gaps and summed surpluses: the most that
     links between them could save.
     """
-    return renewables.area_daily_balance(daily_potentials(spark, data_dir, AREA))
+    return renewables.area_daily_balance(area_potentials(spark, data_dir))
 
 
 def capacity_for_coverage_target(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def capacity_for_coverage_target(spark: SparkSession, data_dir: str) -> DataFram
     Surplus is lost, so every added MW serves less than the one before. The factor is below 1 where
     the target is already met, and null where no capacity would meet it.
     """
-    return targets.capacity_for_coverage_target(daily_potentials(spark, data_dir, AREA))
+    return targets.capacity_for_coverage_target(area_potentials(spark, data_dir))
 
 
 def approx_area_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def approx_area_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     Grids are sized for their hard days and not for the mean. Each quantile is an observed value
     whose rank is off by at most a thousandth of the days.
     """
-    days = daily_potentials(spark, data_dir, AREA, TEMPERATURE).withColumn(YEAR, F.year(DATE))
+    days = area_potentials(spark, data_dir, TEMPERATURE).withColumn(YEAR, F.year(DATE))
     levels = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
     aggregates = [F.count("value").alias("n_values"), *quality.approx_quantiles("value", levels)]
     columns = [DEMAND, TEMPERATURE, DEMAND_GAP]

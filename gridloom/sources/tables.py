@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.operators.partitioning import lookup
-from gridloom.operators.revisions import drop_copies
-from gridloom.operators.selection import last_dates
+from gridloom.operators.partitioning import spread
+from gridloom.operators.revisions import drop_copies, drop_copies_in_series
+from gridloom.operators.selection import trailing_days
 from gridloom.schema import (
     AREA,
     DATE,
@@ -22,6 +22,9 @@ from gridloom.schema import (
 # The value that the weather provider sends for a missing reading.
 WEATHER_MISSING = -999
 
+# More stored rows than this, over a century of days, are not sent to one task as they are.
+MAX_SERIES_ROWS = 40_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies: one Parquet file, or a folder of them."""
@@ -58,6 +61,13 @@ def read_table(
     return missing_as_null(rows.selectExpr(*columns), name)
 
 
+def _stored_days(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    stored = read_table(spark, data_dir, "grid_daily", [*SERIES_DAY, *columns])
+    # Joins would add these null checks to some branches of a plan only, and branches that differ
+    # cannot share the scan and its shuffle.
+    return stored.where(f"{SERIES} IS NOT NULL AND {DATE} IS NOT NULL")
+
+
 def read_days(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = (AREA, *MEASURES)
 ) -> DataFrame:
@@ -65,24 +75,32 @@ def read_days(
 
     Every row must have both; stored rows that agree in them must be exact copies.
     """
-    stored = read_table(spark, data_dir, "grid_daily", [*SERIES_DAY, *columns])
-    # Joins would add these null checks to some branches of a plan only, and branches that differ
-    # cannot share the scan and its shuffle.
-    return drop_copies(stored.where(f"{SERIES} IS NOT NULL AND {DATE} IS NOT NULL"), SERIES_DAY)
+    return drop_copies(_stored_days(spark, data_dir, columns), SERIES_DAY)
 
 
-def read_recent_days(
-    spark: SparkSession, data_dir: str, columns: Sequence[str], n_days: int
+def read_histories(
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str] = (AREA, *MEASURES),
+    on_all_cores: bool = False,
 ) -> DataFrame:
-    """The same for each series' last date and the ``n_days`` before it.
+    """The same rows partitioned and sorted by series, for jobs that go on series by series.
 
-    A first pass over ids and dates finds the last dates, so that years of older rows are dropped
-    before the copies are merged.
+    That takes one shuffle, which the job's windows and aggregations then share. But if a count
+    finds a series swollen by copies, they are merged on the map side first, at the price of a
+    second shuffle, so that no task ever receives an oversized series.
     """
-    stored = read_table(spark, data_dir, "grid_daily", [*SERIES_DAY, *columns])
-    dated = lookup(stored, last_dates(stored), [SERIES])
-    recent = dated.where(F.datediff("last_date", DATE) <= n_days).drop("last_date")
-    return drop_copies(recent, SERIES_DAY)
+    rows = _stored_days(spark, data_dir, columns)
+    if not rows.groupBy(SERIES).count().where(F.col("count") > MAX_SERIES_ROWS).isEmpty():
+        rows = drop_copies(rows, SERIES_DAY)
+    return drop_copies_in_series(spread(rows) if on_all_cores else rows)
+
+
+def read_recent_days(
+    spark: SparkSession, data_dir: str, columns: Sequence[str], n_days: int
+) -> DataFrame:
+    """The rows of ``read_days`` for each series' last date and the ``n_days`` before it."""
+    return drop_copies(trailing_days(_stored_days(spark, data_dir, columns), n_days), SERIES_DAY)
 
 
 def read_forecast_runs(spark: SparkSession, data_dir: str) -> DataFrame:

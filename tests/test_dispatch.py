@@ -9,7 +9,7 @@ from pytest import approx
 from gridloom.definitions import sql_definition
 from gridloom.operators import dispatch, fleet, partitioning
 from gridloom.operators.selection import trailing_days
-from gridloom.plans.inputs import daily_potentials
+from gridloom.plans.inputs import area_potentials
 from gridloom.settings import CATALOG, Objective, Source
 from gridloom.sources.tables import read_table
 from tests.comparison import assert_same_rows, run_sql
@@ -88,7 +88,7 @@ def test_fleets_cut_into_many_bands_and_not_broadcast_give_the_same_result(
     spark, odd_dir, monkeypatch
 ):
     monkeypatch.setattr(partitioning, "BROADCAST_ROWS", 0)
-    days = daily_potentials(spark, odd_dir, "area_id")
+    days = area_potentials(spark, odd_dir)
     units = read_table(spark, odd_dir, "fleet_units")
     results = {
         "fleet_dispatch": fleet.fleet_dispatch(trailing_days(days, 90), units, units_per_band=2),

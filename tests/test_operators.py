@@ -2,6 +2,8 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
@@ -16,7 +18,7 @@ from gridloom.operators import (
     timeline,
 )
 from gridloom.schema import DEMAND, MEASURES, TEMPERATURE, MissingColumnsError
-from gridloom.sources.tables import read_days
+from gridloom.sources.tables import MAX_SERIES_ROWS, read_days, read_histories
 from tests.comparison import assert_same_rows, physical_plan, to_pandas
 from tests.odd_rows import as_table, day, history
 
@@ -152,7 +154,18 @@ def test_a_query_reads_only_its_columns_and_merges_copies_before_shuffling(spark
     assert [name for name in MEASURES if name in before_shuffle] == [DEMAND]
 
 
-def test_all_windows_of_a_feature_table_share_one_shuffle(spark, odd_dir):
-    days = splits.chronological_split(read_days(spark, odd_dir))
+def test_a_feature_table_takes_one_shuffle(spark, odd_dir):
+    days = splits.chronological_split(read_histories(spark, odd_dir))
     plan = physical_plan(features.feature_table(days, features.HYBRID_FEATURES))
-    assert plan.count("Exchange") == physical_plan(read_days(spark, odd_dir)).count("Exchange") + 1
+    assert plan.count("Exchange") == 1
+
+
+def test_a_series_swollen_by_copies_is_merged_before_it_is_shuffled(spark, tmp_path):
+    rows = as_table("grid_daily", history(1, 50) + history(2, 50))
+    copies = rows.take([7] * MAX_SERIES_ROWS)
+    pq.write_table(pa.concat_tables([rows, copies]), tmp_path / "grid_daily.parquet")
+
+    days = read_histories(spark, str(tmp_path))
+
+    assert "partial_max" in physical_plan(days).split("Exchange")[-1]
+    assert_same_rows(days, rows)
