@@ -6,6 +6,8 @@ import logging
 from collections.abc import Sequence
 
 from gridloom.jobs import all_jobs
+from gridloom.models.store import IncompleteModelError
+from gridloom.schema import MissingColumnsError
 from gridloom.session import build_session
 from gridloom.sources.csv_import import import_daily_csv
 from gridloom.sources.outputs import OutputFolder, Table
@@ -54,7 +56,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gridloom").setLevel(logging.INFO)
-    args.command(args)
+    try:
+        args.command(args)
+    except (MissingColumnsError, IncompleteModelError) as problem:
+        parser.exit(1, f"{parser.prog}: {problem}\n")
 
 
 if __name__ == "__main__":

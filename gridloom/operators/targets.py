@@ -1,5 +1,7 @@
 """Planning in reverse: how much change it takes to reach an emission or coverage target."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -14,8 +16,8 @@ from gridloom.schema import AREA, DEMAND, GENERATION, RENEWABLE_POTENTIAL, SERIE
 from gridloom.scratch import materialize
 from gridloom.settings import EMISSION_FACTORS
 
-# Shifts are tried in hundredths of a percentage point.
-_STEPS_PER_POINT = 100
+# Shifts are tried in this many equal steps from nothing to all of the generation.
+_STEPS = 10_000
 _MIX = (GENERATION, "coal_share", "kept_share", "kept_grams", "added_factor")
 
 # Each of the two histograms of the capacity search divides its range into this many buckets,
@@ -27,31 +29,33 @@ def _smallest_shift(year: pa.Table, remaining: float) -> pa.Table:
     """Search one series' year, at most 366 rows, for the first shift that meets the target.
 
     Emissions can rise again once coal is gone, so bisection could miss the first hit. But a day's
-    tonnes turn only where its coal runs out, which gives a lower bound for each whole point, and
-    only the points whose bound meets the target are scanned.
+    tonnes turn only where its coal runs out, which gives a lower bound for any range of shifts.
+    Ranges are cut in ten again and again, leaving out those whose bound misses the target.
     """
     generation, coal, kept_share, kept_grams, added_factor = (year[c].to_numpy() for c in _MIX)
 
-    def daily_tonnes(shift: np.ndarray) -> np.ndarray:
+    def daily_tonnes(shift: np.ndarray | float) -> np.ndarray:
         coal_left = np.maximum(coal - shift, 0.0)
         grams = kept_grams + added_factor * shift + coal_left * EMISSION_FACTORS["coal"]
         return generation * grams / (kept_share + shift + coal_left) / KG_PER_TONNE
 
-    points = np.arange(101)[:, None] / 100
-    at_points = daily_tonnes(points)
-    at_turns = daily_tonnes(np.clip(coal, points[:-1], points[1:]))
-    bounds = np.minimum(np.minimum(at_points[:-1], at_points[1:]), at_turns).sum(axis=1)
-    base = at_points[0].sum()
+    def steps_on_target(first: int, stride: int) -> Iterator[int]:
+        steps = first + stride * np.arange(11)
+        shifts = steps[:, None] / _STEPS
+        tonnes = daily_tonnes(shifts)
+        if stride == 1:
+            yield from steps[tonnes.sum(axis=1) <= target]
+            return
+        at_turns = daily_tonnes(np.clip(coal, shifts[:-1], shifts[1:]))
+        bounds = np.minimum(np.minimum(tonnes[:-1], tonnes[1:]), at_turns).sum(axis=1)
+        for start in steps[:-1][bounds <= target]:
+            yield from steps_on_target(start, stride // 10)
+
+    base = daily_tonnes(0.0).sum()
     target = base * remaining
-
     shift_pp = reached = None
-    for point in np.flatnonzero(bounds <= target):
-        steps = point * _STEPS_PER_POINT + np.arange(_STEPS_PER_POINT + 1)
-        totals = daily_tonnes(steps[:, None] / (100 * _STEPS_PER_POINT)).sum(axis=1)
-        hits = np.flatnonzero(totals <= target)
-        if hits.size:
-            shift_pp, reached = steps[hits[0]] / _STEPS_PER_POINT, totals[hits[0]]
-            break
+    if (step := next(steps_on_target(0, _STEPS // 10), None)) is not None:
+        shift_pp, reached = 100 * step / _STEPS, daily_tonnes(step / _STEPS).sum()
     return pa.table(
         {
             SERIES: year[SERIES][:1],

@@ -62,6 +62,8 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_scratch_folder(spark)
+        if set(self.root) & set("*?[]{}"):
+            raise ValueError(f"Spark would read the folder name {self.root} as a pattern")
         # This object's own writes per table: the latest ones, and the last older one per part.
         self._recent: dict[Table, deque[str]] = defaultdict(deque)
         self._settled: dict[Table, dict[str, str]] = defaultdict(dict)

@@ -218,6 +218,12 @@ def test_the_command_line_goes_from_a_csv_to_reports(spark, tmp_path, out, capsy
     assert "cost_saving_pct" in capsys.readouterr().out
 
 
+def test_the_command_line_reports_an_absent_model_in_one_line(spark, small_dir, out, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["run", "forecast_week_ahead", small_dir, out.root])
+    assert capsys.readouterr().err == f"gridloom: {out.root} holds no finished hybrid_model\n"
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

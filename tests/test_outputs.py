@@ -39,6 +39,11 @@ def test_an_absent_table_is_empty_if_declared_and_otherwise_an_error(out):
         out.read(Table("undeclared"))
 
 
+def test_a_folder_name_that_spark_would_expand_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        OutputFolder(spark, tmp_path / "results [new]")
+
+
 def test_publishing_replaces_the_table_even_from_its_own_rows(out):
     put(out, WHOLE, (2024, "a", 1), (2025, "b", 1))
     out.publish(WHOLE, out.read(WHOLE).where("year = 2025"))
