@@ -1,5 +1,6 @@
 """Solar and wind potential, and how much of demand it covers."""
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from gridloom.schema import (
     IRRADIANCE,
     RENEWABLE_POTENTIAL,
     SERIES,
+    SERIES_DAY,
     SOLAR_POTENTIAL,
     WIND_POTENTIAL,
     WIND_SPEED,
@@ -39,6 +41,13 @@ def with_potentials(days: DataFrame, site: Site = STANDARD_SITE, demand: str = D
     ).withColumns({RENEWABLE_POTENTIAL: renewable, DEMAND_GAP: F.col(demand) - renewable})
 
 
+def renewable_potential(
+    days: DataFrame, site: Site = STANDARD_SITE, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Each day's potentials, demand and gap in place of its weather, and the ``keep`` columns."""
+    return with_potentials(days, site).select(*SERIES_DAY, *POTENTIALS, DEMAND, DEMAND_GAP, *keep)
+
+
 def renewable_coverage(potentials: DataFrame) -> DataFrame:
     """Per series, the mean of daily coverage and the number of days fully covered."""
     renewable, demand = F.col(RENEWABLE_POTENTIAL), F.col(DEMAND)

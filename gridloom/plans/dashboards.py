@@ -7,19 +7,22 @@ null figures. Without it they first publish the reports in a new folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.operators import kpis
+from gridloom.operators.emissions import EMISSION_INPUTS, carbon_emissions
 from gridloom.operators.metrics import best_model
+from gridloom.operators.renewables import POTENTIAL_INPUTS, renewable_potential
 from gridloom.operators.selection import last_dates
-from gridloom.plans.inputs import archived_leaderboards, daily_carbon, daily_potentials
+from gridloom.plans.inputs import archived_leaderboards
 from gridloom.schema import SERIES_DAY
 from gridloom.sources import catalog
 from gridloom.sources.outputs import OutputFolder, Table
-from gridloom.sources.tables import read_table
+from gridloom.sources.tables import read_histories, read_table
 
 
 def _daily_reports(spark: SparkSession, data_dir: str) -> dict[Table, DataFrame]:
+    days = read_histories(spark, data_dir, [*POTENTIAL_INPUTS, *EMISSION_INPUTS])
     return {
-        catalog.POTENTIALS: daily_potentials(spark, data_dir),
-        catalog.DAILY_EMISSIONS: daily_carbon(spark, data_dir),
+        catalog.POTENTIALS: renewable_potential(days),
+        catalog.DAILY_EMISSIONS: carbon_emissions(days),
     }
 
 

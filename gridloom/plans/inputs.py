@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gridloom.operators.emissions import EMISSION_INPUTS, carbon_emissions
 from gridloom.operators.features import MODEL_COLUMNS
 from gridloom.operators.partitioning import spread
-from gridloom.operators.renewables import POTENTIAL_INPUTS, POTENTIALS, with_potentials
+from gridloom.operators.renewables import POTENTIAL_INPUTS, renewable_potential
 from gridloom.operators.splits import chronological_split
-from gridloom.schema import AREA, DEMAND, DEMAND_GAP, SERIES_DAY, SPLIT
+from gridloom.schema import AREA, SERIES_DAY, SPLIT
 from gridloom.settings import DISPATCH_DAYS
 from gridloom.sources import catalog
 from gridloom.sources.deliveries import leaderboard_lines, read_daily_files, restore_daily_files
@@ -28,23 +28,20 @@ def archived_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboard_lines(read_table(spark, data_dir, "leaderboard_files"))
 
 
-def _potentials(days: DataFrame, *also: str) -> DataFrame:
-    return with_potentials(days).select(*SERIES_DAY, *POTENTIALS, DEMAND, DEMAND_GAP, *also)
-
-
 def daily_potentials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand, potentials and gap for every day, series by series."""
-    return _potentials(read_histories(spark, data_dir, POTENTIAL_INPUTS))
+    return renewable_potential(read_histories(spark, data_dir, POTENTIAL_INPUTS))
 
 
 def area_potentials(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
     """The same for jobs that work by area, with the area and any further daily columns."""
-    return _potentials(read_days(spark, data_dir, [*POTENTIAL_INPUTS, AREA, *also]), AREA, *also)
+    days = read_days(spark, data_dir, [*POTENTIAL_INPUTS, AREA, *also])
+    return renewable_potential(days, keep=[AREA, *also])
 
 
 def recent_potentials(spark: SparkSession, data_dir: str, n_days: int = DISPATCH_DAYS) -> DataFrame:
     """The same for each series' last date and the ``n_days`` before it."""
-    return _potentials(read_recent_days(spark, data_dir, POTENTIAL_INPUTS, n_days))
+    return renewable_potential(read_recent_days(spark, data_dir, POTENTIAL_INPUTS, n_days))
 
 
 def daily_carbon(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,14 +17,19 @@ from pytest import approx
 from gridloom.models import store
 from gridloom.models.boosted import fit_boosted, stored_forest
 from gridloom.models.explain import permutation_importance
+from gridloom.models.hybrid import fit_hybrid
 from gridloom.models.rollout import recursive_forecast
 from gridloom.models.sequence import cut_samples, fit_sequence
 from gridloom.operators.features import (
     BOOSTED_FEATURES,
+    HYBRID_FEATURES,
     MODEL_COLUMNS,
     RESIDUAL_FEATURES,
     SEASONAL_FEATURES,
+    feature_table,
+    with_features,
 )
+from gridloom.operators.splits import chronological_split
 from gridloom.plans import baselines, climate, explain, forecasts, prepare, training
 from gridloom.plans.features import boosted_features
 from gridloom.plans.inputs import split_days
@@ -35,7 +40,7 @@ from gridloom.sources import catalog
 from gridloom.sources.outputs import OutputFolder
 from gridloom.sources.tables import read_days
 from tests.comparison import assert_same_rows, defined_rows, scores, to_pandas
-from tests.odd_rows import day, history, write_tables
+from tests.odd_rows import as_table, day, history, write_tables
 
 DAY = ["series_id", "obs_date"]
 LABELLED = [*DAY, "split_name", "target_date", "actual_mw"]
@@ -277,6 +282,20 @@ def test_roll_forward_equals_scoring_one_day_at_a_time(spark, folder, hybrid, tm
     assert [row.predicted_peak_demand_mw for row in days] == approx(demands[200:], abs=1e-6)
 
 
+def test_a_same_day_model_rolls_forward_as_it_scores_in_batch(spark):
+    past = spark.createDataFrame(as_table("grid_daily", history(1, 1200)))
+    model = fit_hybrid(
+        feature_table(chronological_split(past), HYBRID_FEATURES, horizon=0),
+        settings=Boosting(max_trees=50),
+    )
+    rolled = to_pandas(recursive_forecast(past, model, n_days=1, noise=0.0, ddof=1))
+
+    next_day = spark.createDataFrame(rolled.rename(columns={"forecast_date": "obs_date"}))
+    rows = with_features(past.unionByName(next_day, allowMissingColumns=True), HYBRID_FEATURES)
+    (scored,) = model.predict(rows.where(F.col("obs_date") == day(1200))).collect()
+    assert scored.predicted_mw == approx(rolled.predicted_peak_demand_mw[0], abs=1e-6)
+
+
 def test_saved_model_forecasts_like_the_trained_one(spark, small_dir):
     scored = to_pandas(forecasts.score_saved_model(spark, small_dir))
     rows = defined_rows("all_features", small_dir).dropna(subset=list(RESIDUAL_FEATURES))
