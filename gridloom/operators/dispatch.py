@@ -61,12 +61,15 @@ def _mix_columns(sources: Sequence[Source]) -> Allocation:
 
 
 def dispatch_savings(
-    mix: DataFrame, catalog: Sequence[Source] = CATALOG, hours: float = HOURS_AT_PEAK
+    mix: DataFrame,
+    demand: str = DEMAND,
+    catalog: Sequence[Source] = CATALOG,
+    hours: float = HOURS_AT_PEAK,
 ) -> DataFrame:
     """Per series, cost and CO2 of a mix against the baseline's, both on the feasible days."""
     policies = {
         "optimal": _mix_columns(catalog),
-        "naive": fill_minimums(F.col(DEMAND), by_priority(catalog)),
+        "naive": fill_minimums(F.col(demand), by_priority(catalog)),
     }
     feasible = F.col("feasible")
     totals = mix.groupBy(SERIES).agg(

@@ -88,7 +88,7 @@ def read_histories(
 
     That takes one shuffle, which the job's windows and aggregations then share. But if a count
     finds a series swollen by copies, they are merged on the map side first, at the price of a
-    second shuffle, so that no task ever receives an oversized series.
+    second shuffle, and a task receives only its distinct days.
     """
     rows = _stored_days(spark, data_dir, columns)
     if not rows.groupBy(SERIES).count().where(F.col("count") > MAX_SERIES_ROWS).isEmpty():

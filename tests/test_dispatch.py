@@ -78,6 +78,15 @@ def test_no_order_of_filling_beats_the_optimal_mix(spark, weight):
         assert (mix - lowest) @ merit == approx((extras * merit[orders]).sum(axis=1).min())
 
 
+def test_savings_can_be_totalled_on_forecast_demand(spark):
+    days = potentials(spark, [(9000, 4000, 500), (3000, 0, 0)])
+    planned = days.withColumnRenamed("peak_demand_mw", "forecast_mw")
+    assert_same_rows(
+        dispatch.dispatch_savings(dispatch.optimal_dispatch(planned, "forecast_mw"), "forecast_mw"),
+        dispatch.dispatch_savings(dispatch.optimal_dispatch(days)),
+    )
+
+
 def test_another_catalog_can_be_dispatched(spark):
     catalog = [Source("diesel", 9000.0, 700.0, 0.0, 50.0), Source("solar", 10.0, 40.0, 5.0, None)]
     mix = dispatch.optimal_dispatch(potentials(spark, [(40, 30, 0), (40, 0, 0)]), catalog=catalog)

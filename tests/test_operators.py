@@ -154,6 +154,13 @@ def test_a_query_reads_only_its_columns_and_merges_copies_before_shuffling(spark
     assert [name for name in MEASURES if name in before_shuffle] == [DEMAND]
 
 
+def test_the_span_of_another_table_reaches_the_scan(spark, odd_dir):
+    other = frame(spark, history(99, 3, first=990))
+    days = selection.within_span(read_days(spark, odd_dir, [DEMAND]), "obs_date", other, "obs_date")
+    assert sorted(row.obs_date for row in days.collect()) == [day(990), day(991), day(992)]
+    assert f"GreaterThanOrEqual(obs_date,{day(990)})" in physical_plan(days)
+
+
 def test_a_feature_table_takes_one_shuffle(spark, odd_dir):
     days = splits.chronological_split(read_histories(spark, odd_dir))
     plan = physical_plan(features.feature_table(days, features.HYBRID_FEATURES))

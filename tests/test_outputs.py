@@ -64,6 +64,14 @@ def test_an_unfinished_write_leaves_the_earlier_table_in_force(out, table):
     assert content(out, table) == [(2024, "a", 1), (2024, "b", 1)]
 
 
+def test_a_failure_among_simultaneous_writes_is_not_swallowed(spark, out):
+    good = spark.createDataFrame([(2024, "a", 1)], SCHEMA)
+    failing = good.withColumn("revision", F.raise_error("stopped").cast("int"))
+    with pytest.raises(PySparkException, match="stopped"):
+        out.publish_all({WHOLE: good, YEARLY: failing})
+    assert out.has(WHOLE) and not out.has(YEARLY)
+
+
 def test_an_upsert_rewrites_only_the_parts_it_touches(out):
     put(out, YEARLY, (2023, "a", 1), (2024, "a", 5), (2024, "b", 1))
     rewritten = put(out, YEARLY, (2024, "a", 2), (2024, "b", 2), (2025, "a", 1))
