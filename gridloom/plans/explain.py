@@ -34,6 +34,14 @@ def permutation_importance(
     return ranking
 
 
+def top_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List the ten features that the boosted model relies on most, ranking them first if absent."""
+    out = OutputFolder(spark, out_dir)
+    if not out.has(catalog.FEATURE_IMPORTANCE):
+        permutation_importance(spark, data_dir, out.root)
+    return explain.top_features(out.read(catalog.FEATURE_IMPORTANCE))
+
+
 def residual_importance(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

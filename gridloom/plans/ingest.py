@@ -86,8 +86,9 @@ def upsert_load_corrections(
     out, table = OutputFolder(spark, out_dir), catalog.CORRECTED_DAILY
     load = read_table(spark, data_dir, "load_feed")
     registry = read_table(spark, data_dir, "series_registry", [SERIES, AREA])
+    beforehand = {catalog.UNDATED_CORRECTIONS: undated_messages(load)}
     if not out.has(table):
-        out.publish(table, merging.as_correctable(read_days(spark, data_dir)))
-    out.publish(catalog.UNDATED_CORRECTIONS, undated_messages(load))
+        beforehand[table] = merging.as_correctable(read_days(spark, data_dir))
+    out.publish_all(beforehand)
     out.upsert(table, merging.load_corrections(load, registry), merging.apply_corrections)
     return out.read(table).drop(*merging.CORRECTION_HISTORY)

@@ -7,6 +7,7 @@ can read the table it is about to replace.
 """
 
 import posixpath
+import threading
 from collections import defaultdict, deque
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -56,7 +57,7 @@ class Table:
 class OutputFolder:
     """Published tables under ``root``; without one, in a new folder of the shared scratch space.
 
-    Each table expects one writer at a time.
+    Streams may share the object, but each table expects one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -67,6 +68,7 @@ class OutputFolder:
         # This object's own writes per table: the latest ones, and the last older one per part.
         self._recent: dict[Table, deque[str]] = defaultdict(deque)
         self._settled: dict[Table, dict[str, str]] = defaultdict(dict)
+        self._lock = threading.Lock()
 
     def has(self, table: Table) -> bool:
         """Whether a write of the table has ever finished."""
@@ -99,7 +101,8 @@ class OutputFolder:
             **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"},
             maxRecordsPerFile=table.rows_per_file,
         ).save(folder, table.format)
-        self._recent[table].append(folder)
+        with self._lock:
+            self._recent[table].append(folder)
         return self._load(table, [folder], table.schema or rows.schema)
 
     def publish_all(self, tables: Mapping[Table, DataFrame]) -> list[DataFrame]:
@@ -132,9 +135,10 @@ class OutputFolder:
         This stops a long-running stream from filling the disk, while readers have ``keep`` writes
         of time to finish. Versions left by other runs are never removed.
         """
-        for table, recent in self._recent.items():
-            while len(recent) > keep:
-                self._settle(table, recent.popleft())
+        with self._lock:
+            for table, recent in self._recent.items():
+                while len(recent) > keep:
+                    self._settle(table, recent.popleft())
 
     def _settle(self, table: Table, version: str) -> None:
         """Delete the parts of this object's earlier writes that one of its writes replaced."""

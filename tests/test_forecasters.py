@@ -193,6 +193,7 @@ def test_recent_demand_matters_most_to_the_boosted_model(run, folder, boosted):
     assert any(name.startswith(("lag", "roll")) for name in ranking[:3])
     assert importance.set_index("feature_name").importance_mean["precip"] == approx(0, abs=0.01)
     assert list(to_pandas(folder.read(catalog.TOP_FEATURES)).feature_name) == ranking[:10]
+    assert list(run(explain.top_features).feature_name) == ranking[:10]
 
 
 def test_the_weekday_matters_most_to_the_residual(run, hybrid):
