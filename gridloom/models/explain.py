@@ -52,6 +52,7 @@ def permutation_importance(
         error = y - forest.predict(x)
         added_error = np.empty((len(features), repeats))
         for position in range(len(features)):
+            # The first copy stays as it is; trees that ignore the feature cannot move.
             copies = np.tile(x, (repeats + 1, 1, 1))
             copies[1:, :, position] = random.permuted(copies[1:, :, position], axis=1)
             outputs = forest.using(position).predict(copies.reshape(-1, len(features)))
@@ -101,8 +102,9 @@ def shapley_values(
     n_inputs = windows.shape[2]
     values = np.zeros((len(windows), n_inputs))
     for coalition in range(2**n_inputs):
-        present = (coalition >> np.arange(n_inputs)) & 1 == 1
+        present = ((coalition >> np.arange(n_inputs)) & 1).astype(bool)
         size = int(present.sum())
+        # A coalition counts for each member that completes it and against each player it lacks.
         weights = [
             (1 if member else -1) / (n_inputs * math.comb(n_inputs - 1, size - member))
             for member in present.tolist()

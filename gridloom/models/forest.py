@@ -44,7 +44,7 @@ class Forest(NamedTuple):
 def _best_cells(cells: np.ndarray, weights: np.ndarray, shape: tuple[int, int, int]) -> np.ndarray:
     """Per node, the feature and bin whose split removes the most squared error.
 
-    A weight is 1 plus a residual scaled so that all residuals add up to less than a half. One
+    A weight is 1 plus a residual scaled so that all their sizes add up to less than a half. One
     histogram then holds both the number of rows, as the nearest integer, and their sum.
     """
     left = np.bincount(cells.ravel(), weights, math.prod(shape)).reshape(shape).cumsum(axis=2)
