@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridloom.session import setting
+from gridloom.sources.filesystem import remove_own_folder
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def new_scratch_folder(spark: SparkSession) -> str:
     """An unused path in the shared folder that ``spark.checkpoint.dir`` names.
@@ -24,12 +29,27 @@ def new_scratch_folder(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/gridloom-{uuid.uuid4().hex}"
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    spark = rows.sparkSession
+    # Once the table stands, nothing needs the shuffles that led to it.
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, write them to the shared scratch folder and read them back."""
-    spark = rows.sparkSession
+    return _written(rows, new_scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``materialize`` whose tables are removed at the end of the block."""
     folder = new_scratch_folder(spark)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    try:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        remove_own_folder(spark, folder)
 
 
 @contextmanager

@@ -1,5 +1,7 @@
 """The few file operations the jobs need, on any file system that Spark is set up for."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -22,6 +24,14 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a small file that must not exist yet, and return its full URI."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(content)
+    return filesystem.makeQualified(location).toUri().toASCIIString()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller itself wrote earlier in this run."""
     filesystem, location = _locate(spark, path)
