@@ -8,12 +8,14 @@ The search takes many queries through a block at once, in place of one cursor pe
 
 - a query skips a block if its terms' block maxima add up to less than its ``k``-th best score;
 - otherwise its short lists are read, and a document is a *pivot* if these and the block maxima of
-  the long lists can reach that score. The long lists are read only for pivots.
+  the long lists can reach that score. Only a query with a pivot goes on to the long lists, first
+  in single precision, and exactly for the few documents that are then still in the running.
 
 Each query starts with its most promising block, so that the threshold is high from early on.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 
@@ -28,6 +30,11 @@ N_CLUSTERS, CLUSTER_TERMS, CLUSTER_PASSES = 6, 256, 4
 # are read as one matrix product.
 LONG_LIST_SHARE = 1 / 1000
 MAX_LONG_LISTS = 1024
+# More than the relative error of a sum of that many positive numbers in single precision.
+ROUNDING = 2e-4
+
+# So many at a time that the working arrays stay in the processor's cache.
+QUERIES_AT_ONCE, PAIRS_AT_ONCE = 64, 4096
 
 Shard = dict[str, np.ndarray]
 
@@ -102,84 +109,115 @@ def _blocks(shard: Shard) -> list[Shard]:
     return [dict(zip(parts, block, strict=True)) for block in zip(*parts.values(), strict=True)]
 
 
+class _Asked(NamedTuple):
+    """The numbers of the lists that each query asks for, as a ragged array."""
+
+    lists: np.ndarray
+    offsets: np.ndarray
+
+    def by(self, queries: np.ndarray) -> "_Asked":
+        starts, ends = self.offsets[queries], self.offsets[queries + 1]
+        own = map(self.lists.__getitem__, map(slice, starts.tolist(), ends.tolist()))
+        return _Asked(np.concatenate(list(own)), arrays.offsets_of(ends - starts))
+
+
+def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    sums, filled = np.zeros(len(offsets) - 1), np.flatnonzero(np.diff(offsets))
+    sums[filled] = np.add.reduceat(values, offsets[filled])
+    return sums
+
+
 class Wand:
     """The search of one shard with a block of queries.
 
     ``queries`` and ``terms`` are the pairs of a query's position and a term's number in the shard,
-    in order of query. ``n_documents`` has each term's number of documents in the shard.
+    in order of query.
     """
 
     def __init__(
-        self,
-        best: BestHits,
-        queries: np.ndarray,
-        terms: np.ndarray,
-        n_documents: np.ndarray,
-        shard: Shard,
-        impact: Impact,
+        self, best: BestHits, queries: np.ndarray, terms: np.ndarray, shard: Shard, impact: Impact
     ):
         self._best, self._impact, self._blocks = best, impact, _blocks(shard)
-        self._n_terms, n_queries = len(n_documents), len(best.floors)
-        n_pairs = np.bincount(terms, minlength=self._n_terms) * n_documents
-        long = np.flatnonzero(n_pairs > LONG_LIST_SHARE * n_queries * len(shard["ids"]))
-        self._long = long[np.argsort(-n_pairs[long])[:MAX_LONG_LISTS]]
-        self._column = np.full(self._n_terms, -1, np.int32)
-        self._column[self._long] = np.arange(len(self._long))
-
-        is_long = self._column[terms] >= 0
-        self._asks_long = np.zeros((n_queries, len(self._long)))
-        self._asks_long[queries[is_long], self._column[terms[is_long]]] = 1
-        self._short_terms = terms[~is_long].astype(np.intp)
-        self._n_short = np.bincount(queries[~is_long], minlength=n_queries)
-        self._short_offsets = arrays.offsets_of(self._n_short)
+        n_queries, n_documents = len(best.floors), np.bincount(shard["terms"], shard["n_postings"])
+        n_pairs = np.bincount(terms, minlength=len(n_documents)) * n_documents
+        n_long = np.count_nonzero(n_pairs > LONG_LIST_SHARE * n_queries * len(shard["ids"]))
+        self._n_long, self._n_lists = min(n_long, MAX_LONG_LISTS), np.count_nonzero(n_pairs) + 1
+        # Lists are numbered from the busiest down; those that no query asks for share the last.
+        self._list_of = np.empty(len(n_pairs), np.intp)
+        self._list_of[np.argsort(-n_pairs)] = np.arange(len(n_pairs)).clip(max=self._n_lists - 1)
+
+        lists = self._list_of[terms]
+        is_long = lists < self._n_long
+        self._long_of, self._short_of = (
+            _Asked(lists[own], np.searchsorted(queries[own], np.arange(n_queries + 1)))
+            for own in (is_long, ~is_long)
+        )
+        self._asks_long = np.zeros((n_queries, self._n_long), np.float32)
+        self._asks_long[queries[is_long], lists[is_long]] = 1
         self.n_visits = 0
 
     def _bounds(self) -> tuple[np.ndarray, np.ndarray]:
         """By query and block, the sums of the block maxima of the short and of the long lists."""
-        short = np.zeros((len(self._n_short), len(self._blocks)))
-        long_maxima, asking = [], np.flatnonzero(self._n_short)
-        for number, block in enumerate(self._blocks):
-            maxima = np.zeros(self._n_terms)
-            maxima[block["terms"]] = self._impact(
+        short_lists, offsets = self._short_of
+        short, long_maxima = [], []
+        for block in self._blocks:
+            maxima = np.zeros(self._n_lists)
+            maxima[self._list_of[block["terms"]]] = self._impact(
                 block["terms"], block["max_frequencies"], block["lengths"].min()
             )
-            sums = np.add.reduceat(maxima.take(self._short_terms), self._short_offsets[asking])
-            short[asking, number] = sums
-            long_maxima.append(maxima[self._long])
-        return short, self._asks_long @ np.transpose(long_maxima)
+            short.append(_sums(maxima.take(short_lists), offsets))
+            long_maxima.append(maxima[: self._n_long].astype(np.float32))
+        return np.transpose(short), self._asks_long @ np.transpose(long_maxima) * (1 + ROUNDING)
 
     def _short_scores(self, block: Shard, impacts: np.ndarray, queries: np.ndarray) -> np.ndarray:
-        segment_of = np.full(self._n_terms, -1, np.int32)
-        segment_of[block["terms"]] = np.arange(len(block["terms"]))
-        asked = arrays.ranges(self._short_offsets[queries], self._n_short[queries])
-        segments = segment_of.take(self._short_terms.take(asked))
-        found = np.flatnonzero(segments >= 0)
-        segments, n_places = segments[found], len(block["ids"])
-
-        n_postings = block["n_postings"][segments]
-        postings = arrays.ranges(arrays.offsets_of(block["n_postings"])[segments], n_postings)
-        rows = np.repeat(np.arange(len(queries)) * n_places, self._n_short[queries])[found]
-        cells = np.repeat(rows, n_postings) + block["places"].take(postings)
-        scores = np.bincount(cells, impacts.take(postings), len(queries) * n_places)
-        return scores.reshape(len(queries), n_places)
+        lists, places = self._list_of.take(block["terms"]), block["places"].astype(np.intp)
+        starts, sizes = np.zeros(self._n_lists, np.int32), np.zeros(self._n_lists, np.int16)
+        starts[lists] = arrays.offsets_of(block["n_postings"])[:-1]
+        sizes[lists] = block["n_postings"]
+        scores = np.empty((len(queries), len(block["ids"])))
+        for first in range(0, len(queries), QUERIES_AT_ONCE):
+            some = slice(first, first + QUERIES_AT_ONCE)
+            asked, offsets = self._short_of.by(queries[some])
+            present = np.flatnonzero(sizes.take(asked) > 0)
+            asked = asked.take(present)
+            n_postings = sizes.take(asked).astype(np.intp)
+            postings = arrays.ranges(starts.take(asked), n_postings)
+            per_query = np.diff(arrays.offsets_of(n_postings)[np.searchsorted(present, offsets)])
+            cells = np.repeat(np.arange(len(per_query)) * scores.shape[1], per_query)
+            cells += places.take(postings)
+            scores[some].ravel()[:] = np.bincount(cells, impacts.take(postings), scores[some].size)
+        return scores
+
+    def _long_scores(
+        self, lists: np.ndarray, queries: np.ndarray, places: np.ndarray
+    ) -> np.ndarray:
+        asked, offsets = self._long_of.by(queries)
+        cells = np.repeat(places * self._n_long, np.diff(offsets)) + asked
+        return _sums(lists.take(cells), offsets)
 
     def _visit(self, block: Shard, queries: np.ndarray, long_bounds: np.ndarray) -> None:
         self.n_visits += len(queries)
         terms = np.repeat(block["terms"], block["n_postings"])
-        impacts = self._impact(terms, block["frequencies"], block["lengths"][block["places"]])
-        scores = self._short_scores(block, impacts, queries)
-
-        has_pivot = scores.max(axis=1) + long_bounds >= self._best.floors[queries]
-        queries, in_long = queries[has_pivot], np.flatnonzero(self._column[terms] >= 0)
-        long_lists = np.zeros((len(self._long), len(block["ids"])))
-        long_lists[self._column[terms[in_long]], block["places"][in_long]] = impacts[in_long]
-        scores = scores[has_pivot] + self._asks_long[queries] @ long_lists
-
-        improves = scores.max(axis=1) >= self._best.floors[queries]
-        queries, scores = queries[improves], scores[improves]
-        floors = np.maximum(self._best.floors[queries], kth_largest(scores, self._best.k))
-        rows, places = np.nonzero(scores >= floors[:, None])
-        self._best.offer(queries[rows], block["ids"][places], scores[rows, places])
+        impacts = self._impact(terms, block["frequencies"], block["lengths"].take(block["places"]))
+        short = self._short_scores(block, impacts, queries)
+        rows = np.flatnonzero(short.max(axis=1) + long_bounds >= self._best.floors[queries])
+
+        lists, long_lists = self._list_of.take(terms), np.zeros((short.shape[1], self._n_long))
+        in_long = np.flatnonzero(lists < self._n_long)
+        long_lists[block["places"][in_long], lists[in_long]] = impacts[in_long]
+        estimates = self._asks_long[queries[rows]] @ long_lists.astype(np.float32).T
+        estimates += short.astype(np.float32)[rows]
+
+        floors = self._best.floors[queries[rows]]
+        hopeful = estimates.max(axis=1) >= floors * (1 - ROUNDING)
+        rows, estimates = rows[hopeful], estimates[hopeful]
+        floors = np.maximum(floors[hopeful], kth_largest(estimates, self._best.k))
+        running = np.flatnonzero(estimates >= floors[:, None] * (1 - ROUNDING))
+        for first in range(0, len(running), PAIRS_AT_ONCE):
+            at, places = np.divmod(running[first : first + PAIRS_AT_ONCE], short.shape[1])
+            askers = queries[rows[at]]
+            scores = short[rows[at], places] + self._long_scores(long_lists, askers, places)
+            self._best.offer(askers, block["ids"][places], scores)
 
     def run(self) -> BestHits:
         """Bring the best hits up to date with this shard."""

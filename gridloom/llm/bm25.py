@@ -26,7 +26,8 @@ from gridloom.llm.skew import n_parts
 from gridloom.llm.top_k import BestHits, search_blocks
 from gridloom.scratch import materialize, temporary_tables
 
-SHARDS = "n_documents long, length long, terms array<string>, dfs array<long>, postings binary"
+# A vocabulary is one string of terms between spaces, which moves far faster than an array of them.
+SHARDS = "n_documents long, length long, terms string, dfs array<long>, postings binary"
 
 # A term's score is rounded up to a multiple of this. Sums of such numbers are exact in any order,
 # so equal documents tie exactly, in whichever shards they lie.
@@ -85,6 +86,10 @@ def _as_bags(batches: Iterable[pa.RecordBatch], max_bytes: float = np.inf) -> It
     yield from together(held)
 
 
+def _spaced(vocabulary: pa.Array) -> pa.Array:
+    return pc.binary_join(arrays.as_lists(vocabulary, np.array([0, len(vocabulary)])), " ")
+
+
 def _texts_by_id(rows: DataFrame, id_column: str) -> DataFrame:
     """One ``text`` per ``id``. Texts move only if a count finds an id repeated."""
     texts = rows.select(F.col(id_column).cast("long").alias("id"), valid_text().alias("text"))
@@ -103,12 +108,11 @@ def build_index(docs: DataFrame, settings: Bm25 = Bm25()) -> DataFrame:
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bags in _as_bags(batches, settings.shard_bytes):
-            whole = np.array([0, len(bags.vocabulary)])
             columns = {
                 "n_documents": [len(bags.ids)],
                 "length": [int(bags.frequencies.sum())],
-                "terms": arrays.as_lists(bags.vocabulary, whole),
-                "dfs": arrays.as_lists(np.bincount(bags.terms), whole),
+                "terms": _spaced(bags.vocabulary),
+                "dfs": [np.bincount(bags.terms)],
                 "postings": [arrays.pack(**build_shard(*bags[:4]))],
             }
             yield pa.record_batch(columns)
@@ -120,12 +124,12 @@ def _as_query_block(texts: pa.Table) -> pa.Table:
     rows = [
         {
             "block": texts["block"][0].as_py(),
-            "terms": bags.vocabulary.to_numpy(zero_copy_only=False),
+            "terms": _spaced(bags.vocabulary)[0].as_py(),
             "queries": arrays.pack(ids=bags.ids, offsets=bags.offsets, terms=bags.terms),
         }
         for bags in _as_bags(texts.to_batches())
     ]
-    fields = {"block": pa.int64(), "terms": pa.list_(pa.string()), "queries": pa.binary()}
+    fields = {"block": pa.int64(), "terms": pa.string(), "queries": pa.binary()}
     return pa.Table.from_pylist(rows, pa.schema(fields))
 
 
@@ -137,12 +141,13 @@ def _query_blocks(queries: DataFrame, index: DataFrame, settings: Bm25) -> DataF
         n_parts(n_queries, settings.block_queries), n_parts(n_bytes, settings.block_query_bytes)
     )
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks))).groupBy("block")
-    in_shards = index.select(F.inline(F.arrays_zip("terms", "dfs")).alias("term", "df"))
+    terms = F.split("terms", " ")
+    in_shards = index.select(F.inline(F.arrays_zip(terms, "dfs")).alias("term", "df"))
     in_corpus = in_shards.groupBy("term").agg(F.sum("df").alias("df"))
     with temporary_tables(queries.sparkSession) as store:
-        schema = "block long, terms array<string>, queries binary"
+        schema = "block long, terms string, queries binary"
         blocks = store(dealt.applyInArrow(_as_query_block, schema))
-        asked = blocks.select("block", F.posexplode("terms").alias("number", "term"))
+        asked = blocks.select("block", F.posexplode(terms).alias("number", "term"))
         known = asked.join(in_corpus, "term").groupBy("block")
         dfs = known.agg(F.collect_list(F.struct("number", "df")).alias("dfs"))
         return materialize(blocks.join(dfs.hint("merge"), "block"))
@@ -158,11 +163,11 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, settings: Bm25 = B
     n_documents, total_length = index.agg(F.sum("n_documents"), F.sum("length")).first()
 
     def search_shard(block: pa.StructScalar, shard: pa.StructScalar) -> BestHits:
-        asked, local_dfs = arrays.unpack(block["queries"]), shard["dfs"].values.to_numpy()
-        in_shard = pc.index_in(block["terms"].values, value_set=shard["terms"].values)
-        in_shard = in_shard.fill_null(-1).to_numpy()
+        asked, postings = arrays.unpack(block["queries"]), arrays.unpack(shard["postings"])
+        wanted, held = (pc.split_pattern(side["terms"], " ").values for side in (block, shard))
+        in_shard = pc.index_in(wanted, value_set=held).fill_null(-1).to_numpy()
         numbers, dfs = (column.to_numpy() for column in block["dfs"].values.flatten())
-        idfs = np.zeros(len(local_dfs) + 1)
+        idfs = np.zeros(len(held) + 1)
         idfs[in_shard[numbers]] = np.log1p((n_documents - dfs + 0.5) / (dfs + 0.5))
 
         def impact(terms: np.ndarray, frequencies: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -173,7 +178,8 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, settings: Bm25 = B
         terms = in_shard[asked["terms"]]
         pairs = arrays.owners(asked["offsets"])[terms >= 0], terms[terms >= 0]
         best = BestHits(asked["ids"], k, floor=RESOLUTION)
-        return Wand(best, *pairs, local_dfs, arrays.unpack(shard["postings"]), impact).run()
+        return Wand(best, *pairs, postings, impact).run()
 
-    hits = search_blocks(_query_blocks(queries, index, settings), index, search_shard, k)
+    shards = index.select("terms", "postings")
+    hits = search_blocks(_query_blocks(queries, index, settings), shards, search_shard, k)
     return hits.withColumnRenamed("id", "doc_id")

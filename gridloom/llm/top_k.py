@@ -1,24 +1,31 @@
 """What the searches share: pairing blocks of queries with blocks of data, and keeping the best."""
 
 import heapq
-from collections.abc import Callable, Iterator
-from itertools import groupby, islice
-from operator import itemgetter
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, islice, pairwise
+from operator import itemgetter, neg
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.llm.arrays import run_starts
+
 HITS = "query_id long, ids array<long>, scores array<double>"
 QUERIES_PER_BATCH = 4096
 
 # A score and a negated id, so that the top of a heap is the worst hit and larger ids lose ties.
-Heap = list[tuple[float, int]]
+Hit = tuple[float, int]
+Heap = list[Hit]
 
 
-def _push(heap: Heap, k: int, score: float, hit_id: int) -> None:
-    (heapq.heappush if len(heap) < k else heapq.heappushpop)(heap, (score, -hit_id))
+def _push(heap: Heap, k: int, best_first: Iterable[Hit]) -> None:
+    for hit in best_first:
+        if len(heap) < k:
+            heapq.heappush(heap, hit)
+        elif heapq.heappushpop(heap, hit) is hit:
+            break
 
 
 def _as_hits(heaps: list[tuple[int, Heap]]) -> pa.RecordBatch:
@@ -54,12 +61,13 @@ class BestHits:
         order = np.lexsort((ids, -scores, queries))
         place = np.arange(len(order)) - np.searchsorted(queries[order], queries[order])
         order = order[(place < self.k) & (scores[order] >= self.floors[queries[order]])]
-        columns = (column[order].tolist() for column in (queries, scores, ids))
-        for query, score, hit_id in zip(*columns, strict=True):
-            _, heap = self._heaps[query]
-            _push(heap, self.k, score, hit_id)
+        hits = list(zip(scores[order].tolist(), map(neg, ids[order].tolist()), strict=True))
+        starts, queries = run_starts(queries[order]), queries[order].tolist()
+        for start, end in pairwise([*starts.tolist(), len(hits)]):
+            _, heap = self._heaps[queries[start]]
+            _push(heap, self.k, hits[start:end])
             if len(heap) == self.k:
-                self.floors[query] = heap[0][0]
+                self.floors[queries[start]] = heap[0][0]
 
     def rows(self) -> pa.RecordBatch:
         """A row of ``HITS`` for each query that has any."""
@@ -71,8 +79,7 @@ def _merged(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[tuple[int, He
     for query_id, found in groupby(rows, itemgetter(0)):
         heap = []
         for _, ids, scores in found:
-            for score, hit_id in zip(scores, ids, strict=True):
-                _push(heap, k, score, hit_id)
+            _push(heap, k, zip(scores, map(neg, ids), strict=True))
         yield query_id, heap
 
 

@@ -66,7 +66,7 @@ def test_most_blocks_are_skipped_for_a_selective_query():
         return np.ceil(5000 / dfs[terms])
 
     best = BestHits(np.array([1]), 2, floor=1.0)
-    wand = Wand(best, np.array([0, 0]), np.array([0, 9]), dfs, shard, impact)
+    wand = Wand(best, np.array([0, 0]), np.array([0, 9]), shard, impact)
     assert wand.run().rows()["ids"].to_pylist() == [[17, 4000]]
     assert wand.n_visits <= 2 < 20 <= len(shard["sizes"])
 
