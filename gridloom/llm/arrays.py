@@ -149,12 +149,14 @@ def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         yield slice(start, end)
 
 
-def sliced_udf(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
+def sliced_udf(
+    compute: Callable[[pa.Array], pa.Array], returns: str, max_bytes: int = SLICE_BYTES // 4
+) -> Callable[[Column], Column]:
     """An Arrow UDF of one column that ``compute`` sees in ``slices``."""
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            for part in slices(values):
+            for part in slices(values, max_bytes):
                 yield compute(values[part])
 
     return F.arrow_udf(in_slices, returns)

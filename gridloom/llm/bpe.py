@@ -36,6 +36,11 @@ class Codec:
     tokenizer: ByteBpe
     lexicon_file: str
 
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of a slice of texts, inside a task."""
+        lexicon = Lexicon.mapped(SparkFiles.get(self.lexicon_file))
+        return encode_texts(texts, self.tokenizer, lexicon)
+
 
 def _ids_by_word(n_words: int, words: np.ndarray, ids: np.ndarray) -> pa.ListArray:
     in_order = ids[np.argsort(words, kind="stable")].astype(np.int32)
@@ -84,15 +89,21 @@ def encode(docs: DataFrame, codec: Codec) -> DataFrame:
     The string of a special token becomes that token. Null and empty texts have no ids. Every row
     stays, repeated ones too, and no rows give no rows.
     """
-
-    def compute(texts: pa.Array) -> pa.Array:
-        lexicon = Lexicon.mapped(SparkFiles.get(codec.lexicon_file))
-        return encode_texts(texts, codec.tokenizer, lexicon)
-
-    return docs.withColumn("ids", arrays.sliced_udf(compute, "array<int>")(valid_text()))
+    return docs.withColumn("ids", arrays.sliced_udf(codec.encode, "array<int>")(valid_text()))
 
 
 def decode(encoded: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     """Add the ``decoded`` text of ``ids``, special tokens included; null ids give an empty text."""
     decoded = arrays.sliced_udf(tokenizer.decode, "string")
     return encoded.withColumn("decoded", decoded(F.col("ids")))
+
+
+def encode_and_decode(docs: DataFrame, codec: Codec) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python process per task where those take two."""
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = codec.encode(texts)
+        return pa.StructArray.from_arrays([ids, codec.tokenizer.decode(ids)], ["ids", "decoded"])
+
+    both = arrays.sliced_udf(there_and_back, "ids array<int>, decoded string")(valid_text())
+    return docs.withColumns({"ids": both.ids, "decoded": both.decoded})

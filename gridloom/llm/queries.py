@@ -90,7 +90,7 @@ def token_id_digests(
     """Each document encoded to token ids and decoded again."""
     docs = read_documents(spark, data_dir)
     codec = bpe.build_codec(docs, tokenizer_file(ENCODING_TOKENIZER, tokenizer_dir))
-    return bpe.decode(bpe.encode(docs, codec), codec.tokenizer).select(
+    return bpe.encode_and_decode(docs, codec).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
