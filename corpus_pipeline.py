@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.llm import bpe
-from gridloom.llm.documents import WORD
 from gridloom.llm.language_id import drop_unidentified, fit_language_model
 from gridloom.llm.mixing import mixed_in_order
 from gridloom.llm.queries import ENCODING_TOKENIZER, MIX, read_documents
@@ -36,19 +35,18 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut every string of 200 bytes that occurs twice, and bring ``n_chars`` up to date.
 
-    A document goes if the cuts leave it without a word. One without cuts stays as it is, even if
-    its text is null or empty.
+    A document goes if all of it is cut. One without cuts stays as it is, even if its text is null
+    or empty.
     """
     others = F.struct("*").withField("text", F.lit("")).alias("row")
-    cut = remove_repeated_bytes(docs.select("doc_id", "text", others))
+    n_bytes = F.octet_length("text").alias("n_bytes")
+    cut = remove_repeated_bytes(docs.select("doc_id", "text", n_bytes, others))
+    kept = cut.where("NOT exists(removed_spans, span -> span.end - span.start = n_bytes)")
     row = F.col("row").withField("text", F.col("text"))
-    was_cut = F.size("removed_spans") > 0
     if "n_chars" in docs.columns:
-        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(was_cut, n_chars).otherwise(F.col("row.n_chars")))
-    # As a filter, the test would have the texts cut a second time.
-    kept = F.when(~was_cut | F.col("text").rlike(WORD), F.array(row))
-    return cut.select(F.inline(kept))
+        n_chars = F.when(F.size("removed_spans") > 0, F.length("text"))
+        row = row.withField("n_chars", n_chars.otherwise(F.col("row.n_chars")))
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -62,7 +60,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Give each row's token ``ids``, and check that they decode to its text; null is empty."""
     codec = bpe.build_codec(docs, tokenizer_file(ENCODING_TOKENIZER))
-    return bpe.decode(bpe.encode(docs, codec), codec.tokenizer).select(
+    return bpe.encode_and_decode(docs, codec).select(
         "doc_id",
         "source",
         "ids",
