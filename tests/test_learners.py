@@ -88,6 +88,16 @@ def test_network_keeps_its_best_pass_when_validation_only_worsens():
     np.testing.assert_array_equal(kept, one_pass)
 
 
+def test_network_keeps_learning_without_validation_samples():
+    windows = np.random.default_rng(5).normal(size=(1000, 2, 2))
+    labels, all_train = windows[:, :, 0].mean(axis=1) + 2 * windows[:, 0, 1], np.ones(1000, bool)
+    one_pass, all_passes = (
+        abs(network_output(train_network(windows, labels, all_train, training), windows) - labels)
+        for training in (NetworkTraining(max_passes=1), NetworkTraining())
+    )
+    assert all_passes.mean() < 0.3 * one_pass.mean()
+
+
 def test_shapley_values_equal_the_mean_gain_over_all_orders():
     random = np.random.default_rng(4)
     windows, baseline = random.normal(size=(5, 3, 4)), random.normal(size=(3, 4))
