@@ -6,6 +6,7 @@ Trees are complete and stored level by level: node ``i`` has the children ``2i+1
 """
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -41,6 +42,35 @@ class Forest(NamedTuple):
         return output + self.base
 
 
+class ForestStack:
+    """The forests of several series, of one depth, for scoring one row of each at a time."""
+
+    def __init__(self, forests: Sequence[Forest], n_features: int):
+        n_leaves, n_trees = len(forests[0].leaf), max(one.leaf.shape[1] for one in forests)
+
+        def flat(arrays: list[np.ndarray], first_node: int) -> np.ndarray:
+            """By series, tree and node from 1; padded with trees that add nothing."""
+            table = np.zeros((len(arrays), n_trees, 2 * n_leaves), arrays[0].dtype)
+            for own, array in zip(table, arrays, strict=True):
+                own[: array.shape[1], first_node : first_node + len(array)] = array.T
+            return table.ravel()
+
+        cells = [one.feature.astype(np.intp) + n * n_features for n, one in enumerate(forests)]
+        self._cell = flat(cells, 1)
+        self._threshold = flat([one.threshold for one in forests], 1)
+        self._leaf = flat([one.leaf for one in forests], n_leaves)
+        self._trees = np.arange(0, len(self._leaf), 2 * n_leaves).reshape(len(forests), n_trees)
+        self._base, self._depth = np.array([one.base for one in forests]), n_leaves.bit_length() - 1
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        """Each forest's output for its own row of ``x``."""
+        node = 1
+        for _ in range(self._depth):
+            at = self._trees + node
+            node = 2 * node + (x.take(self._cell.take(at)) > self._threshold.take(at))
+        return self._base + self._leaf.take(self._trees + node).sum(axis=1)
+
+
 def _best_cells(cells: np.ndarray, weights: np.ndarray, shape: tuple[int, int, int]) -> np.ndarray:
     """Per node, the feature and bin whose split removes the most squared error.
 
