@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.functions.text import parse_decimal
-from gridloom.operators.partitioning import lookup
 from gridloom.schema import DATE, SERIES, SERIES_DAY
 
 
@@ -26,19 +25,35 @@ def within_span(rows: DataFrame, date: str, other: DataFrame, other_date: str) -
     return rows.where(F.col(date).between(first, last))
 
 
+def on_dates_of(rows: DataFrame, date: str, dates: DataFrame) -> DataFrame:
+    """The rows dated on any day in a table of one column. The calendar bounds the list of days."""
+    return rows.where(F.col(date).isin([day for (day,) in dates.distinct().collect()]))
+
+
 def last_dates(rows: DataFrame, name: str = "last_date") -> DataFrame:
     """Each series' last date. Rows may repeat."""
     return rows.groupBy(SERIES).agg(F.max(DATE).alias(name))
 
 
+def _latest_days(rows: DataFrame, n_days: int, keys: Sequence[str]) -> DataFrame:
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc(DATE))
+    # A bound on a rank is the form that Spark also applies in each task, before the shuffle.
+    ranked = rows.withColumn("recency", F.dense_rank().over(newest_first))
+    is_copy = F.lag(DATE).over(newest_first).eqNullSafe(F.col(DATE))
+    is_recent = F.datediff(F.first(DATE).over(newest_first), DATE) <= n_days
+    kept = ranked.where(F.col("recency") <= n_days + 1).withColumn("stays", is_recent & ~is_copy)
+    return kept.where("stays").drop("recency", "stays")
+
+
 def trailing_days(rows: DataFrame, n_days: int) -> DataFrame:
-    """The rows of each series' last date and of the ``n_days`` calendar days before it.
+    """One row for each series' last date and each of the ``n_days`` calendar days before it.
 
-    A first pass over ids and dates finds the last dates, so that years of older rows can be
-    dropped as they are read. Apply it to a stored table, before any step that shuffles.
+    Each input partition keeps only its own latest days, so years of older rows never move. Its
+    copies of a day are merged before the partitions' days meet, so they pile up in no task.
     """
-    dated = lookup(rows, last_dates(rows), [SERIES])
-    return dated.where(F.datediff("last_date", DATE) <= n_days).select(*rows.columns)
+    placed = rows.withColumn("input_partition", F.spark_partition_id())
+    candidates = _latest_days(placed, n_days, [SERIES, "input_partition"]).drop("input_partition")
+    return _latest_days(candidates, n_days, [SERIES])
 
 
 def last_rows(rows: DataFrame, n_rows: int, time: str = DATE) -> DataFrame:

@@ -37,6 +37,11 @@ def declared_schema(name: str, columns: Sequence[str] | None = None) -> str:
     return ", ".join(f"{column} {types[column]}" for column in columns or types)
 
 
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """An input table without rows."""
+    return spark.createDataFrame([], declared_schema(name)).limit(0)
+
+
 def missing_as_null(rows: DataFrame, name: str) -> DataFrame:
     """Turn NaN, and the weather feed's placeholder, into null. Works on streams too."""
 
@@ -100,7 +105,7 @@ def read_recent_days(
     spark: SparkSession, data_dir: str, columns: Sequence[str], n_days: int
 ) -> DataFrame:
     """The rows of ``read_days`` for each series' last date and the ``n_days`` before it."""
-    return drop_copies(trailing_days(_stored_days(spark, data_dir, columns), n_days), SERIES_DAY)
+    return trailing_days(_stored_days(spark, data_dir, columns), n_days)
 
 
 def read_forecast_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Time-series operators against pandas and against answers worked out by hand."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -18,9 +20,10 @@ from gridloom.operators import (
     timeline,
 )
 from gridloom.schema import DEMAND, MEASURES, TEMPERATURE, MissingColumnsError
-from gridloom.sources.tables import MAX_SERIES_ROWS, read_days, read_histories
+from gridloom.session import setting
+from gridloom.sources.tables import MAX_SERIES_ROWS, read_days, read_histories, read_recent_days
 from tests.comparison import assert_same_rows, physical_plan, to_pandas
-from tests.odd_rows import as_table, day, history
+from tests.odd_rows import as_table, day, history, write_tables
 
 
 def frame(spark, rows):
@@ -128,6 +131,18 @@ def test_trailing_days_include_both_ends(spark):
     assert dict(kept) == {1: 91, 2: 10}
 
 
+def test_old_days_and_copies_are_dropped_before_they_can_pile_up(spark, tmp_path):
+    days = history(1, 900)
+    data_dir = write_tables(tmp_path, grid_daily=days + [days[-2]] * 20_000 + history(2, 700)[::9])
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        recent = read_recent_days(spark, data_dir, [DEMAND], 90)
+        by_series, by_partition, before_shuffles = physical_plan(recent).split("Exchange")
+        assert dict(recent.groupBy("series_id").count().collect()) == {1: 91, 2: 11}
+    assert re.search(r"WindowGroupLimit .* 91, Partial", before_shuffles)
+    assert "input_partition" in before_shuffles.splitlines()[0] and "lag(" in by_partition
+    assert "Broadcast" not in by_series + by_partition + before_shuffles
+
+
 def test_coercion_trims_names_and_drops_rows_without_a_required_number(spark):
     rows = spark.createDataFrame([("2024", "x"), ("total", "3")], [" year", "value "])
     typed = selection.coerce_numeric(rows, ["year", "value"], required=["year"])
