@@ -12,11 +12,13 @@ from gridloom.schema import (
     AREA,
     CO2_PER_CAPITA,
     DATE,
+    INDICATORS,
     LOAD,
     MEASURES,
     SERIES,
     SERIES_DAY,
     SHARES,
+    WEATHER,
     double_columns,
 )
 
@@ -30,6 +32,19 @@ CORRECTION_HISTORY = {
     "original": f"struct<{double_columns(CORRECTED)}>",
 }
 
+# In a history that both feeds update, each feed's measures are one struct that begins with the
+# stamps of their message. Stored values have null stamps, so the greatest struct is the winner.
+FEED_MEASURES = {"weather": WEATHER, "load": CORRECTED}
+HISTORY_SCHEMA = ", ".join(
+    [
+        f"{SERIES} bigint, {DATE} date, {AREA} bigint, {double_columns(INDICATORS)}",
+        *(
+            f"{feed} struct<received_at timestamp_ntz, message_id bigint, {double_columns(names)}>"
+            for feed, names in FEED_MEASURES.items()
+        ),
+    ]
+)
+
 
 def attach_annual(days: DataFrame, annual: DataFrame, decimals: int | None = None) -> DataFrame:
     """Add the area's figures for the day's year, CO2 per head, and ``has_annual``."""
@@ -78,6 +93,11 @@ def load_corrections(load: DataFrame, registry: DataFrame) -> DataFrame:
     return winners.join(registry.select(SERIES, F.col(AREA).alias("new_area")), SERIES, "left")
 
 
+def applied_messages(stored: DataFrame) -> DataFrame:
+    """The messages in force in a corrected table, as the load feed had them."""
+    return stored.where("applied IS NOT NULL").select(*SERIES_DAY, "applied.*", *CORRECTED)
+
+
 def apply_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     """Insert new days, and replace load and shares wherever a message is newer than the row's.
 
@@ -104,3 +124,37 @@ def apply_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
         }
     )
     return merged.select(*stored.columns)
+
+
+def as_history_updates(weather: DataFrame, load: DataFrame) -> DataFrame:
+    """The dated messages of both feeds in the form that ``update_history`` takes."""
+    weather, load = (
+        messages.select(*SERIES_DAY, F.struct(*MESSAGE_ORDER, *names).alias(feed))
+        for messages, (feed, names) in zip((weather, load), FEED_MEASURES.items(), strict=True)
+    )
+    return weather.unionByName(load, allowMissingColumns=True).where(F.col(DATE).isNotNull())
+
+
+def update_history(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """Add new days, and let each feed's latest message replace that feed's measures."""
+    days = history.unionByName(updates, allowMissingColumns=True).groupBy(*SERIES_DAY)
+    return days.agg(*(F.max(name).alias(name) for name in (AREA, *INDICATORS, *FEED_MEASURES)))
+
+
+def rebase_history(days: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The history of a daily table, with the messages that won in an earlier history."""
+    stamps = [F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("bigint")]
+    unsent = [stamp.alias(name) for stamp, name in zip(stamps, MESSAGE_ORDER, strict=True)]
+    stored = (F.struct(*unsent, *names).alias(feed) for feed, names in FEED_MEASURES.items())
+    sent = (
+        F.when(F.col(feed).message_id.isNotNull(), F.col(feed)).alias(feed)
+        for feed in FEED_MEASURES
+    )
+    winners = earlier.select(*SERIES_DAY, *sent).dropna(how="all", subset=list(FEED_MEASURES))
+    return update_history(days.select(*SERIES_DAY, AREA, *INDICATORS, *stored), winners)
+
+
+def history_as_days(history: DataFrame) -> DataFrame:
+    """A history in the layout of the daily table."""
+    flat = history.select("*", *(f"{feed}.*" for feed in FEED_MEASURES))
+    return flat.select(*SERIES_DAY, AREA, *MEASURES)

@@ -61,3 +61,11 @@ def days_late() -> Column:
 def undated_messages(feed: DataFrame) -> DataFrame:
     """The messages that name no day, labelled for the quarantine."""
     return feed.where(F.col(DATE).isNull()).withColumn("reason", F.lit("no date"))
+
+
+def undated_in_feeds(weather: DataFrame, load: DataFrame) -> DataFrame:
+    """The same for both feeds together, each message with its ``feed_name``."""
+    both_feeds = weather.withColumn("feed_name", F.lit("weather")).unionByName(
+        load.withColumn("feed_name", F.lit("load")), allowMissingColumns=True
+    )
+    return undated_messages(both_feeds)

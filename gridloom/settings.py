@@ -1,9 +1,17 @@
 """Planning assumptions and model settings. Operators take them as overridable defaults."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
-from gridloom.schema import HUMIDITY, IRRADIANCE, PRECIPITATION, TEMPERATURE, WIND_SPEED
+from gridloom.schema import (
+    ENERGY_SOURCES,
+    HUMIDITY,
+    IRRADIANCE,
+    PRECIPITATION,
+    TEMPERATURE,
+    WIND_SPEED,
+)
 
 # Forecasting: where the train and validation splits end, how far ahead the target lies,
 # and how much history a fit needs.
@@ -85,6 +93,43 @@ class Site:
     shear_alpha: float = 0.14
 
 
+@dataclass(frozen=True)
+class Settings:
+    """The planning assumptions that the potential, carbon and dispatch jobs take."""
+
+    site: Site = Site()
+    catalog: tuple[Source, ...] = CATALOG
+    objective: Objective = Objective()
+
+    def __post_init__(self):
+        if tuple(source.name for source in self.catalog) != ENERGY_SOURCES:
+            raise ValueError(f"the catalog must list {', '.join(ENERGY_SOURCES)}, in this order")
+        for source in self.catalog:
+            if source.max_mw is not None and source.max_mw < source.min_mw:
+                raise ValueError(f"the maximum of {source.name} is below its minimum")
+
+    @property
+    def emission_factors(self) -> dict[str, float]:
+        """Grams of CO2 per kWh by source."""
+        return {source.name: source.g_per_kwh for source in self.catalog}
+
+    def changed(
+        self,
+        site: Mapping[str, float] | None = None,
+        sources: Mapping[str, Mapping[str, float]] | None = None,
+        objective: Mapping[str, float] | None = None,
+    ) -> "Settings":
+        """These settings with some fields replaced, as in ``sources={"coal": {"max_mw": 0}}``."""
+        sources = sources or {}
+        if unknown := sources.keys() - ENERGY_SOURCES:
+            raise ValueError(f"there is no source named {', '.join(sorted(unknown))}")
+        return Settings(
+            replace(self.site, **site or {}),
+            tuple(replace(source, **sources.get(source.name, {})) for source in self.catalog),
+            replace(self.objective, **objective or {}),
+        )
+
+
 @dataclass(frozen=True)
 class Boosting:
     """Squared-error boosted trees. A positive ``holdout`` turns early stopping on."""
@@ -113,6 +158,7 @@ class NetworkTraining:
 
 OBJECTIVE = Objective()
 STANDARD_SITE = Site()
+DEFAULT_SETTINGS = Settings()
 DEMAND_BOOSTING = Boosting(max_trees=400, holdout=0.15)
 RESIDUAL_BOOSTING = Boosting(max_trees=300)
 NETWORK_TRAINING = NetworkTraining()

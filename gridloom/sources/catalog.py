@@ -2,9 +2,9 @@
 
 from dataclasses import replace
 
-from gridloom.operators.merging import CORRECTION_HISTORY
+from gridloom.operators.merging import CORRECTION_HISTORY, HISTORY_SCHEMA
 from gridloom.operators.metrics import SCORES
-from gridloom.schema import MEASURES, double_columns
+from gridloom.schema import AREA, GENERATION, MEASURES, SERIES_DAY, SHARES, SPLIT, double_columns
 from gridloom.sources.outputs import Table
 
 _DAY = "series_id bigint, obs_date date"
@@ -20,6 +20,8 @@ CORRECTED_DAILY = Table(
     + ", ".join(f"{name} {kind}" for name, kind in CORRECTION_HISTORY.items()),
     part="year(obs_date)",
 )
+CURRENT_HISTORY = Table("current_history", HISTORY_SCHEMA, part="year(obs_date)")
+CSV_FILES = Table("csv_files")
 INGESTED_DAILY = Table(
     "ingested_daily",
     f"file_id bigint, line_no int, series_id bigint, file_role string, obs_date date, {_MEASURES}",
@@ -28,11 +30,14 @@ INGESTED_DAILY = Table(
 SPLIT_DAYS = Table(
     "splits", f"{_DAY}, area_id bigint, split_name string, {_MEASURES}", "csv", "split_name"
 )
+SPLIT_COLUMNS = (*SERIES_DAY, AREA, SPLIT, *MEASURES)
 SPLIT_SPANS = Table("split_spans")
 QUALITY_REPORT = Table("quality_report")
 
 # Rows set aside, each with its reason
 REJECTED_LINES = Table("quarantine/rejected_lines")
+REJECTED_CSV_LINES = Table("quarantine/rejected_csv_lines")
+MISNAMED_LEADERBOARDS = Table("quarantine/misnamed_leaderboards")
 UNDATED_MESSAGES = Table("quarantine/undated_messages")
 UNDATED_CORRECTIONS = Table("quarantine/undated_corrections")
 
@@ -91,7 +96,20 @@ ANNUAL_EMISSIONS = Table(
 YEARLY_TONNES = Table(
     "yearly_tonnes", "series_id bigint, obs_year int, emissions_tonnes double", part="obs_year"
 )
+RESTATING_MESSAGES = Table(
+    "restating_messages",
+    f"{_DAY}, received_at timestamp_ntz, message_id bigint, "
+    + double_columns([GENERATION, *SHARES]),
+    part="year(obs_date)",
+)
 RESTATEMENTS = Table("restatements")
 OPTIMAL_MIX = Table("optimal_mix")
 NAIVE_MIX = Table("naive_mix")
 DISPATCH_SAVINGS = Table("dispatch_savings")
+
+# Plans on the hybrid model's forecasts
+PLANNED_MIX = Table("planned_mix")
+PLANNED_NAIVE_MIX = Table("planned_naive_mix")
+PLANNED_SAVINGS = Table("planned_savings")
+FUTURE_MIX = Table("future_mix")
+FUTURE_PLAN = Table("future_generation_plan")

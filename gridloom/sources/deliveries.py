@@ -3,70 +3,62 @@
 A file's name says what it is, so a folder can be read or watched without any other table:
 
     daily files    <series_id>_<file_id>_<received, microseconds since 1970>_<role>.csv
-    leaderboards   reports/<series_id>_<file_id>.csv, or the same name under root/
+    leaderboards   <series_id>_<file_id>.csv, under reports/ or root/
+
+Files may lie in any subfolders. Restored ones are spread over many, so that none grows too long.
 """
 
 import posixpath
-import uuid
-from collections.abc import Iterator
 
-import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from gridloom.operators.csv_text import SCORE_HEADERS, parse_daily_lines, parse_report_lines
+from gridloom.operators.partitioning import spread
 from gridloom.schema import MODEL, SERIES
-from gridloom.sources.filesystem import file_watcher, make_folder, matching_paths
+from gridloom.sources.filesystem import file_watcher, is_file, make_folder, matching_paths
 from gridloom.sources.outputs import OutputFolder, Table
+from gridloom.sources.text_files import list_files, read_texts, write_texts
 
 # A series' leaderboard is looked for in these folders, in this order.
 LEADERBOARD_FOLDERS = ("reports", "root")
+SERIES_FOLDERS = 256
+MISNAMED = "file name not understood"
 
-_DAILY_NAME = r"\A(-?\d+)_(-?\d+)_(-?\d+)_(.*)\.csv\z"
-_LEADERBOARD_NAME = r"\A(\w+)/(-?\d+)_(-?\d+)\.csv\z"
+_DAILY_NAME = r"(?:\A|/)(-?\d+)_(-?\d+)_(-?\d+)_([^/]*)\.csv\z"
+_PLAIN_NAME = r"(?:\A|/)(-?\d+)\.csv\z"
+_LEADERBOARD_NAME = r"/(-?\d+)_(-?\d+)\.csv\z"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def _write_files(files: DataFrame, folder_uri: str) -> DataFrame:
-    """Write each ``csv_text`` to its ``path`` from the executors, and yield the paths.
-
-    Spark's writers choose their own file names and add a line end, so PyArrow writes the files.
-    It has to be able to reach the folder too.
-    """
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, folder = pyarrow.fs.FileSystem.from_uri(folder_uri.replace("s3a:", "s3:", 1))
-        for batch in batches:
-            for path, text in zip(batch["path"].to_pylist(), batch["csv_text"].to_pylist()):
-                # Readers skip hidden names, so a lost task never leaves half a file in sight.
-                hidden = posixpath.join(folder, f".{uuid.uuid4().hex}")
-                with filesystem.open_output_stream(hidden) as sink:
-                    sink.write((text or "").encode())
-                filesystem.move(hidden, posixpath.join(folder, path))
-            yield batch.select(["path", "is_empty"])
-
-    described = files.withColumn("is_empty", F.coalesce("csv_text", F.lit("")) == "")
-    return described.mapInArrow(write, "path string, is_empty boolean")
+def _listing(name: str) -> Table:
+    return Table(f"{name}_listing", "path string, digest bigint")
 
 
-def _listing(name: str) -> Table:
-    return Table(f"{name}_listing", "path string, is_empty boolean")
+def _series_folder() -> Column:
+    return F.format_string("%03d", F.pmod(F.hash(SERIES), F.lit(SERIES_FOLDERS)))
 
 
-def _restore(archive: DataFrame, path: Column, out: OutputFolder, name: str) -> str:
+def _restore(archive: DataFrame, out: OutputFolder, name: str, *path: Column) -> str:
+    """Write the texts that are new or changed since the last run, and list all current ones."""
     folder = f"{out.root}/{name}"
-    if not out.has(_listing(name)):
-        files = archive.select(path.alias("path"), "csv_text")
-        out.publish(_listing(name), _write_files(files, make_folder(out.spark, folder)))
+    make_folder(out.spark, folder)
+    files = archive.select(
+        F.concat_ws("/", *path).alias("path"),
+        F.xxhash64("csv_text").alias("digest"),
+        F.col("csv_text").alias("text"),
+    )
+    before = out.read(_listing(name))
+    written = write_texts(spread(files.join(before, before.columns, "anti"), ["path"]), folder)
+    unchanged = before.join(files, before.columns, "semi")
+    out.publish(_listing(name), written.unionByName(unchanged))
     return folder
 
 
 def restore_daily_files(archive: DataFrame, out: OutputFolder) -> str:
-    """Lay archived daily files out in a folder, once per output folder, and return its path."""
-    path = F.format_string(
+    """Bring a folder of daily files up to date with the archive, and return its path."""
+    name = F.format_string(
         "%d_%d_%d_%s.csv",
         SERIES,
         "file_id",
@@ -74,37 +66,33 @@ def restore_daily_files(archive: DataFrame, out: OutputFolder) -> str:
         # A percent sign would be escaped a second time in the paths that Spark reports.
         F.translate(F.url_encode("file_role"), "%", "~"),
     )
-    return _restore(archive, path, out, "delivered_daily_files")
+    day = F.to_date("received_at").cast("string")
+    return _restore(archive, out, "delivered_daily_files", day, _series_folder(), name)
+
+
+def restore_plain_files(archive: DataFrame, out: OutputFolder) -> str:
+    """The same for an archive of one file per series, each named after its series."""
+    name = F.format_string("%d.csv", SERIES)
+    return _restore(archive, out, "plain_daily_files", _series_folder(), name)
 
 
 def restore_leaderboards(archive: DataFrame, out: OutputFolder) -> str:
-    """Lay archived leaderboards out in their two folders and return the parent's path."""
-    name = "delivered_leaderboards"
-    for folder in LEADERBOARD_FOLDERS:
-        make_folder(out.spark, f"{out.root}/{name}/{folder}")
+    """The same for leaderboards in their two folders; returns the parent's path."""
     known = archive.where(F.col("folder").isin(*LEADERBOARD_FOLDERS))
-    return _restore(known, F.format_string("%s/%d_%d.csv", "folder", SERIES, "file_id"), out, name)
+    name = F.format_string("%d_%d.csv", SERIES, "file_id")
+    return _restore(known, out, "delivered_leaderboards", F.col("folder"), _series_folder(), name)
 
 
-def _whole_texts(
-    reader: DataFrameReader | DataStreamReader, folders: str | list[str], depth: int
-) -> DataFrame:
-    """The last ``depth`` parts of each file's path, and its text.
+def _csv_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` and ``csv_text`` of a folder's files, empty ones included.
 
-    The binary source opens a small file in a third of the time that the text source needs.
+    Nothing is ever deleted from a restored folder, so its listing says which files are current.
     """
-    files = reader.load(folders, "binaryFile", _BINARY_FILE, pathGlobFilter="*.csv")
-    return files.select(
-        F.substring_index("path", "/", -depth).alias("path"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
-    )
-
-
-def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark's scans skip files of no length; the listing beside a restored folder names them."""
     parent, name = posixpath.split(folder.rstrip("/"))
-    listing = OutputFolder(spark, parent or ".").read(_listing(name))
-    return listing.where("is_empty").select("path", F.lit("").alias("csv_text"))
+    beside = OutputFolder(spark, parent or ".")
+    is_restored = beside.has(_listing(name))
+    paths = beside.read(_listing(name)) if is_restored else list_files(spark, folder, ".csv")
+    return read_texts(paths, folder).toDF("path", "csv_text")
 
 
 def _describe_daily(texts: DataFrame) -> DataFrame:
@@ -122,18 +110,46 @@ def _describe_daily(texts: DataFrame) -> DataFrame:
 
 def read_daily_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per daily file in a folder: what its name says, and its whole text."""
-    texts = _whole_texts(spark.read, folder, depth=1)
-    return _describe_daily(texts.unionByName(_empty_files(spark, folder)))
+    return _describe_daily(_csv_texts(spark, folder))
 
 
 def watch_daily_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The same rows as a stream of the files that arrive in the folder."""
-    return _describe_daily(_whole_texts(file_watcher(spark, files_per_batch), folder, depth=1))
+    """The same rows as a stream of arriving files. Each name is taken only once.
+
+    The binary source opens a small file in a third of the time that the text source needs.
+    """
+    files = file_watcher(spark, files_per_batch).load(
+        folder, "binaryFile", _BINARY_FILE, pathGlobFilter="*.csv", recursiveFileLookup=True
+    )
+    texts = files.select(
+        F.substring_index("path", "/", -1).alias("path"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
+    )
+    return _describe_daily(texts)
+
+
+def read_plain_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name``, ``series_id`` and ``csv_text`` of a CSV file, or of all those in a folder.
+
+    A file named like ``17.csv`` is that series. Any other is series 1 if it is given alone, and in
+    a folder gets an id from the hash of its path there.
+    """
+    if not matching_paths(spark, path):
+        raise FileNotFoundError(f"there is no file or folder {path}")
+    if is_file(spark, path):
+        parent, name = posixpath.split(path)
+        texts = read_texts(spark.range(1).select(F.lit(name).alias("path")), parent or ".")
+        unnumbered = F.lit(1)
+    else:
+        texts, unnumbered = _csv_texts(spark, path), F.shiftrightunsigned(F.xxhash64("path"), 1)
+    number = F.regexp_extract("path", _PLAIN_NAME, 1).try_cast("bigint")
+    numbered = texts.select(F.coalesce(number, unnumbered), "*")
+    return numbered.toDF(SERIES, "file_name", "csv_text")
 
 
 def delivered_lines(files: DataFrame) -> DataFrame:
     """The parsed lines of such files. A misnamed file has all its lines rejected."""
-    reason = F.when(F.col(SERIES).isNull(), "file name not understood").otherwise(F.col("reason"))
+    reason = F.when(F.col(SERIES).isNull(), MISNAMED).otherwise(F.col("reason"))
     return parse_daily_lines(files).withColumn("reason", reason)
 
 
@@ -144,16 +160,25 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_leaderboard_files(spark: SparkSession, parent: str) -> DataFrame:
-    """One row per leaderboard file in the two folders under ``parent``; either may be absent."""
-    folders = matching_paths(spark, f"{parent}/{{{','.join(LEADERBOARD_FOLDERS)}}}")
-    texts = _whole_texts(spark.read, folders, depth=2).unionByName(_empty_files(spark, parent))
-    folder, series, file_id = (F.regexp_extract("path", _LEADERBOARD_NAME, i) for i in (1, 2, 3))
-    return texts.where(F.col("path").rlike(_LEADERBOARD_NAME)).select(
+    """One row per file in the two folders under ``parent``; either may be absent.
+
+    A misnamed file has no series.
+    """
+    series, file_id = (F.regexp_extract("path", _LEADERBOARD_NAME, i) for i in (1, 2))
+    files = _csv_texts(spark, parent).select(
         file_id.try_cast("bigint").alias("file_id"),
         series.try_cast("bigint").alias(SERIES),
-        folder.alias("folder"),
+        F.substring_index("path", "/", 1).alias("folder"),
         "csv_text",
+        F.col("path").alias("file_name"),
     )
+    return files.where(F.col("folder").isin(*LEADERBOARD_FOLDERS))
+
+
+def misnamed_files(files: DataFrame) -> DataFrame:
+    """What the quarantine keeps of files whose names say nothing."""
+    misnamed = files.where(F.col(SERIES).isNull())
+    return misnamed.select("file_name", "csv_text", F.lit(MISNAMED).alias("reason"))
 
 
 def leaderboard_lines(files: DataFrame) -> DataFrame:
@@ -161,7 +186,7 @@ def leaderboard_lines(files: DataFrame) -> DataFrame:
     folder = F.col("folder")
     preference = F.struct(folder == LEADERBOARD_FOLDERS[0], "file_id")
     preferred = (
-        files.where(folder.isin(*LEADERBOARD_FOLDERS))
+        files.where(folder.isin(*LEADERBOARD_FOLDERS) & F.col(SERIES).isNotNull())
         .groupBy(SERIES)
         .agg(F.max_by(F.struct(folder, "csv_text"), preference).alias("file"))
         .select(SERIES, "file.*")

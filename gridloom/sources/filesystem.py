@@ -17,19 +17,30 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
 
 
-def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder unless it exists, and return its full URI."""
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and host, as other libraries need it."""
     filesystem, location = _locate(spark, path)
-    filesystem.mkdirs(location)
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a file, and not a folder or nothing."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.isFile(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+
+
 def write_new_file(spark: SparkSession, path: str, content: bytes) -> str:
     """Write a small file that must not exist yet, and return its full URI."""
     filesystem, location = _locate(spark, path)
     with closing(filesystem.create(location, False)) as stream:
         stream.write(content)
-    return filesystem.makeQualified(location).toUri().toASCIIString()
+    return full_uri(spark, path)
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:

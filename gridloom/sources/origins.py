@@ -1,0 +1,69 @@
+"""Telling what a published table was made from, so that no job builds on an outdated one.
+
+An origin has three parts:
+
+- the files of the daily table, by path, size and time of change;
+- the settings, for jobs that take any;
+- the folder's *edition*. A job that puts other days in place of the daily table, such as a user's
+  CSV or the history with the feeds merged in, begins a new one. That outdates all earlier results,
+  and later jobs build on that job's.
+"""
+
+import hashlib
+
+from pyspark.sql import SparkSession
+
+from gridloom.settings import DEFAULT_SETTINGS
+from gridloom.sources.filesystem import make_folder, matching_paths
+from gridloom.sources.outputs import OutputFolder
+from gridloom.sources.tables import table_path
+
+
+def files_fingerprint(spark: SparkSession, path: str) -> str | None:
+    """A digest of the files at a path that opens none of them; None if the path is absent."""
+    if not matching_paths(spark, path):
+        return None
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    digest = "hex(zeroifnull(bit_xor(xxhash64(path, length, modificationTime))))"
+    return files.coalesce(spark.sparkContext.defaultParallelism).selectExpr(digest).first()[0]
+
+
+def _edition(out: OutputFolder) -> int:
+    return len(matching_paths(out.spark, f"{out.root}/_editions/*"))
+
+
+def _digest(settings: object) -> str:
+    return hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
+
+
+def results_of(
+    spark: SparkSession,
+    data_dir: str | None,
+    out_dir: str | None,
+    settings: object = DEFAULT_SETTINGS,
+) -> OutputFolder:
+    """The output folder, as a job sees it that works on this daily table with these settings.
+
+    Where there is no daily table, the folder's results count whichever one they stem from.
+    """
+    out = OutputFolder(spark, out_dir)
+    days = data_dir and files_fingerprint(spark, table_path(data_dir, "grid_daily"))
+    return OutputFolder(spark, out.root, (days, _digest(settings), str(_edition(out))))
+
+
+def with_settings(out: OutputFolder, settings: object) -> OutputFolder:
+    """The same view for a job with other settings."""
+    days, _, edition = out.origin
+    return OutputFolder(out.spark, out.root, (days, _digest(settings), edition))
+
+
+def across_editions(out: OutputFolder) -> OutputFolder:
+    """The view for tables that depend on the daily table's files alone."""
+    return OutputFolder(out.spark, out.root, out.origin[:1])
+
+
+def begin_edition(out: OutputFolder) -> OutputFolder:
+    """Outdate the folder's results, and give the view for writing those that replace them."""
+    edition = _edition(out) + 1
+    make_folder(out.spark, f"{out.root}/_editions/{edition}")
+    return OutputFolder(out.spark, out.root, (*out.origin[:2], str(edition)))

@@ -9,9 +9,10 @@ can read the table it is about to replace.
 import posixpath
 import threading
 from collections import defaultdict, deque
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridloom.scratch import new_scratch_folder
-from gridloom.sources.filesystem import matching_paths, remove_own_folder
+from gridloom.sources.filesystem import make_folder, matching_paths, remove_own_folder
 
 # Standard quoting, and no trimming, so that any name survives being written and read.
 CSV_OPTIONS = {
@@ -30,6 +31,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_ORIGIN_PREFIX = "_origin"
 _VERSION_DIGITS = 8
 _VERSION_PATTERN = "v" + "[0-9]" * _VERSION_DIGITS
 
@@ -57,11 +59,14 @@ class Table:
 class OutputFolder:
     """Published tables under ``root``; without one, in a new folder of the shared scratch space.
 
-    Streams may share the object, but each table expects one writer at a time.
+    Streams may share the object, but each table expects one writer at a time. Every write is
+    marked with the ``origin``, which says what it was made from; a part of None is unknown.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, origin: Sequence[str | None] = ()
+    ):
+        self.spark, self.origin = spark, tuple(origin)
         self.root = str(root).rstrip("/") if root else new_scratch_folder(spark)
         if set(self.root) & set("*?[]{}"):
             raise ValueError(f"Spark would read the folder name {self.root} as a pattern")
@@ -74,6 +79,11 @@ class OutputFolder:
         """Whether a write of the table has ever finished."""
         return bool(self._finished_versions(table))
 
+    def is_current(self, table: Table) -> bool:
+        """Whether the table's newest write has this origin, as far as the origin is known."""
+        mark, newest = self._origin_mark(unknown="*"), self._finished_versions(table)[-1:]
+        return any(matching_paths(self.spark, f"{version}/{mark}") for version in newest)
+
     def location(self, table: Table) -> str:
         """The folder of the table's newest finished write."""
         versions = self._finished_versions(table)
@@ -92,6 +102,8 @@ class OutputFolder:
         """Replace the table, or the parts that ``rows`` hold. Returns the rows as read back."""
         taken = (int(folder.rpartition("v")[2]) for folder in self._in_versions(table))
         folder = f"{self.root}/{table.name}/v{max(taken, default=0) + 1:0{_VERSION_DIGITS}}"
+        if self.origin:
+            make_folder(self.spark, f"{folder}/{self._origin_mark(unknown='unknown')}")
         if table.part:
             writer = rows.withColumn("part", F.expr(table.part)).write.partitionBy("part")
         else:
@@ -100,7 +112,7 @@ class OutputFolder:
             **(CSV_OPTIONS if table.format == "csv" else {}),
             **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"},
             maxRecordsPerFile=table.rows_per_file,
-        ).save(folder, table.format)
+        ).save(folder, table.format, "append" if self.origin else "error")
         with self._lock:
             self._recent[table].append(folder)
         return self._load(table, [folder], table.schema or rows.schema)
@@ -153,6 +165,9 @@ class OutputFolder:
                 still_used = earlier in settled.values()
                 remove_own_folder(self.spark, f"{earlier}/{part}" if still_used else earlier)
 
+    def _origin_mark(self, unknown: str) -> str:
+        return "-".join([_ORIGIN_PREFIX, *(part or unknown for part in self.origin)])
+
     def _in_versions(self, table: Table, inner: str = "") -> list[str]:
         return matching_paths(self.spark, f"{self.root}/{table.name}/{_VERSION_PATTERN}{inner}")
 
@@ -163,7 +178,11 @@ class OutputFolder:
         versions = self._finished_versions(table)
         if not table.part:
             return versions[-1:]
-        finished = set(versions)
+        # A write from another origin replaces all parts, also those that it does not hold.
+        origins = dict(map(posixpath.split, self._in_versions(table, f"/{_ORIGIN_PREFIX}-*")))
+        finished = set(
+            takewhile(lambda one: origins.get(one) == origins.get(versions[-1]), versions[::-1])
+        )
         newest = {
             folder.rpartition("=")[2]: folder
             for folder in self._in_versions(table, "/part=*")
