@@ -5,11 +5,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The state of a stream grows with its history, so it is kept on disk and saved as changes.
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Wide plans are quicker to build and compile without call sites for every expression, long
     # plan descriptions and a class loader per session, and with room to reuse generated code.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

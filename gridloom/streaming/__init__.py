@@ -1,12 +1,11 @@
 """Jobs that keep tables current from live feeds.
 
-A revision counts however late it comes, so no watermark could ever release state. The state
-therefore lives in tables of the output folder instead of the executors' state store. Each batch
+The messages in force are a streaming aggregate in Spark's own state, without a watermark, because
+a revision counts however late it comes. In update mode a batch gives only the keys that it
+touched, and only their rows are written, to a ``ChangeLog``. Totals over several series are summed
+afresh for the days or weeks that a batch touched, which takes revised figures back.
 
-1. is merged into a table of the messages in force, rewriting only the parts it touches, and
-2. recomputes those parts of the result with the same operators as the batch jobs.
-
-Both steps give the same tables when repeated, so a batch replayed after a stop doubles nothing.
+A batch that is replayed after a stop replaces its own rows, so nothing is doubled.
 
 The ``track_*`` functions take any streaming DataFrames and return a ``LiveTable`` to start. The
 ``stream_*`` jobs replay the archived tables through them and return the final table.

@@ -5,7 +5,6 @@ feed side by side, so one may arrive or be revised any time after the other.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,6 @@ from gridloom.functions.numeric import percent
 from gridloom.operators.dispatch import MIX, MIX_COLUMNS, optimal_dispatch
 from gridloom.operators.renewables import with_potentials
 from gridloom.operators.revisions import MESSAGE_ORDER, days_late
-from gridloom.operators.splits import last_date_where
 from gridloom.schema import (
     DATE,
     DEMAND,
@@ -29,36 +27,30 @@ from gridloom.schema import (
     WIND_SPEED,
     double_columns,
 )
-from gridloom.sources.outputs import OutputFolder, Table
-from gridloom.streaming.live import (
-    SERIES_BUCKETS,
-    LiveTable,
-    by_month,
-    by_series,
-    replay_feed,
-    state_of,
-)
-
-_COUNTS = ("n_deliveries", "n_messages", "n_undated", "n_late", "n_incomplete")
+from gridloom.sources.outputs import OutputFolder
+from gridloom.streaming.changes import ChangeLog, by_month
+from gridloom.streaming.live import LiveTable, replay_feed
 
-LIVE_DISPATCH = Table(
+LIVE_DISPATCH = ChangeLog(
     "live_dispatch",
     "series_id bigint, obs_date date, peak_demand_mw double, feasible boolean, "
     + double_columns(MIX),
-    part=by_month(),
+    SERIES_DAY,
+    by_month(),
 )
-LIVE_KPIS = Table(
+LIVE_KPIS = ChangeLog(
     "live_kpis",
     "series_id bigint, latest_date date, "
     + double_columns([DEMAND, RENEWABLE_POTENTIAL, "coverage_pct", "intensity_g_per_kwh"]),
-    part=by_series(),
+    [SERIES],
+    order=["latest_date"],
 )
-MONTHLY_FEED_QUALITY = Table(
-    "monthly_feed_quality",
-    "feed_name string, series_id bigint, month date, "
-    + "".join(f"{name} bigint, " for name in _COUNTS)
-    + "n_days bigint, first_date date, last_date date",
-    part="month",
+FEED_MESSAGES = ChangeLog(
+    "feed_messages",
+    "feed_name string, message_id bigint, series_id bigint, received_on date, obs_date date,"
+    " is_late boolean, is_incomplete boolean, n_deliveries bigint",
+    ["feed_name", "message_id"],
+    by_month("received_on"),
 )
 
 
@@ -72,67 +64,42 @@ def _side_by_side(weather: DataFrame, load: DataFrame, *load_figures: Column | s
     return united.where(F.col(DATE).isNotNull())
 
 
-def _latest_sides(stored: DataFrame, new: DataFrame) -> DataFrame:
-    days = stored.unionByName(new).groupBy(*SERIES_DAY)
-    return days.agg(F.max("weather").alias("weather"), F.max("load").alias("load"))
-
-
-def _has_both() -> Column:
-    return F.col("weather").isNotNull() & F.col("load").isNotNull()
-
-
-def _paired_potentials(days: DataFrame) -> DataFrame:
-    paired = days.where(_has_both()).select(*SERIES_DAY, "weather.*", "load.*")
-    return with_potentials(paired.drop(*MESSAGE_ORDER))
+def _paired_potentials(messages: DataFrame) -> DataFrame:
+    """The figures in force, and the potentials, of the days on which both feeds have reported."""
+    days = messages.groupBy(*SERIES_DAY).agg(*(F.max(n).alias(n) for n in ("weather", "load")))
+    paired = days.where("weather IS NOT NULL AND load IS NOT NULL")
+    return with_potentials(paired.select(*SERIES_DAY, "weather.*", "load.*").drop(*MESSAGE_ORDER))
 
 
 def track_daily_dispatch(weather: DataFrame, load: DataFrame, out: OutputFolder) -> LiveTable:
     """The optimal mix of every day on which both feeds have reported."""
+    mix = optimal_dispatch(_paired_potentials(_side_by_side(weather, load, DEMAND)))
+    return LiveTable(out, LIVE_DISPATCH, mix.select(*MIX_COLUMNS))
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        days = out.upsert(state_of(LIVE_DISPATCH), batch, _latest_sides)
-        out.publish(LIVE_DISPATCH, optimal_dispatch(_paired_potentials(days)).select(*MIX_COLUMNS))
-
-    return LiveTable(out, LIVE_DISPATCH, _side_by_side(weather, load, DEMAND), apply_batch)
-
-
-def _from_latest_pair(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Each series' latest day with both sides and the later days that still wait for one."""
-    days = _latest_sides(stored, new).withColumn("paired_on", last_date_where(_has_both()))
-    return days.where(f"paired_on IS NULL OR {DATE} >= paired_on").drop("paired_on")
 
-
-def track_latest_kpis(
-    weather: DataFrame, load: DataFrame, out: OutputFolder, buckets: int = SERIES_BUCKETS
-) -> LiveTable:
+def track_latest_kpis(weather: DataFrame, load: DataFrame, out: OutputFolder) -> LiveTable:
     """Each series' figures on the latest day that both feeds have reported.
 
-    That day only ever moves forward, so earlier days leave the state and it stays small.
+    That day only ever moves forward, so in the table a later date wins over a later batch.
     """
-    table = replace(LIVE_KPIS, part=by_series(buckets))
-
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        days = out.upsert(state_of(table), batch, _from_latest_pair)
-        figures = _paired_potentials(days).select(
-            SERIES,
-            F.col(DATE).alias("latest_date"),
-            DEMAND,
-            RENEWABLE_POTENTIAL,
-            percent(RENEWABLE_POTENTIAL, DEMAND).alias("coverage_pct"),
-            "intensity_g_per_kwh",
-        )
-        out.publish(table, figures)
-
     intensity = emissions_intensity(daily_emissions()).alias("intensity_g_per_kwh")
-    return LiveTable(out, table, _side_by_side(weather, load, DEMAND, intensity), apply_batch)
+    figures = _paired_potentials(_side_by_side(weather, load, DEMAND, intensity)).select(
+        SERIES,
+        F.col(DATE).alias("latest_date"),
+        DEMAND,
+        RENEWABLE_POTENTIAL,
+        percent(RENEWABLE_POTENTIAL, DEMAND).alias("coverage_pct"),
+        "intensity_g_per_kwh",
+    )
+    return LiveTable(out, LIVE_KPIS, figures)
 
 
 def _deliveries(feed: DataFrame, name: str, measures: Sequence[str], late_after: int) -> DataFrame:
     return feed.select(
         F.lit(name).alias("feed_name"),
-        SERIES,
-        F.expr(by_month(f"coalesce({DATE}, date(received_at))")).alias("month"),
         "message_id",
+        SERIES,
+        F.to_date("received_at").alias("received_on"),
         DATE,
         (days_late() > late_after).alias("is_late"),
         F.expr(" OR ".join(f"{column} IS NULL" for column in measures)).alias("is_incomplete"),
@@ -142,49 +109,26 @@ def _deliveries(feed: DataFrame, name: str, measures: Sequence[str], late_after:
 def track_feed_quality(
     weather: DataFrame, load: DataFrame, out: OutputFolder, late_after_days: int = 3
 ) -> LiveTable:
-    """Monthly counts of deliveries, distinct messages and their faults per feed and series.
-
-    All copies of a message fall in one month, so the months add up in ``feed_quality_totals``.
-    """
+    """Each distinct message's faults and number of deliveries, for ``feed_quality_totals``."""
     deliveries = _deliveries(weather, "weather", WEATHER, late_after_days).unionByName(
         _deliveries(load, "load", [*LOAD, *SHARES], late_after_days)
     )
-    message = deliveries.columns
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        # Copies are counted, not merged, so they are kept by batch and a replay replaces its own.
-        counted = batch.groupBy(*message).agg(
-            F.count("*").alias("n_deliveries"), F.lit(batch_id).cast("bigint").alias("batch_id")
-        )
-        seen = out.upsert(
-            state_of(MONTHLY_FEED_QUALITY),
-            counted,
-            lambda stored, new: stored.where(F.col("batch_id") != batch_id).unionByName(new),
-        )
-        messages = seen.groupBy(*message).agg(F.sum("n_deliveries").alias("n_deliveries"))
-        months = messages.groupBy("feed_name", SERIES, "month").agg(
-            F.sum("n_deliveries").alias("n_deliveries"),
-            F.count("*").alias("n_messages"),
-            F.count_if(F.col(DATE).isNull()).alias("n_undated"),
-            F.count_if("is_late").alias("n_late"),
-            F.count_if("is_incomplete").alias("n_incomplete"),
-            F.count_distinct(DATE).alias("n_days"),
-            F.min(DATE).alias("first_date"),
-            F.max(DATE).alias("last_date"),
-        )
-        out.publish(MONTHLY_FEED_QUALITY, months)
-
-    return LiveTable(out, MONTHLY_FEED_QUALITY, deliveries, apply_batch)
-
-
-def feed_quality_totals(months: DataFrame) -> DataFrame:
-    """The monthly counts over all time, with the days in each series' span that lack a message."""
-    first_date, last_date = F.min("first_date"), F.max("last_date")
-    return months.groupBy("feed_name", SERIES).agg(
-        *(F.sum(name).alias(name) for name in _COUNTS),
+    messages = deliveries.groupBy(*deliveries.columns).agg(F.count("*").alias("n_deliveries"))
+    return LiveTable(out, FEED_MESSAGES, messages)
+
+
+def feed_quality_totals(messages: DataFrame) -> DataFrame:
+    """The counts per feed and series, with the days in its span that lack a message."""
+    first_date, last_date = F.min(DATE), F.max(DATE)
+    return messages.groupBy("feed_name", SERIES).agg(
+        F.sum("n_deliveries").alias("n_deliveries"),
+        F.count("*").alias("n_messages"),
+        F.count_if(F.col(DATE).isNull()).alias("n_undated"),
+        F.count_if("is_late").alias("n_late"),
+        F.count_if("is_incomplete").alias("n_incomplete"),
         first_date.alias("first_date"),
         last_date.alias("last_date"),
-        (F.datediff(last_date, first_date) + 1 - F.sum("n_days")).alias("missing_days"),
+        (F.datediff(last_date, first_date) + 1 - F.count_distinct(DATE)).alias("missing_days"),
     )
 
 

@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.operators.csv_text import accepted_lines
-from gridloom.operators.partitioning import spread
 from gridloom.operators.revisions import keep_latest
 from gridloom.schema import MEASURES, SERIES_DAY, double_columns
-from gridloom.scratch import cached
 from gridloom.session import setting
 from gridloom.sources.deliveries import (
     delivered_lines,
@@ -14,19 +12,21 @@ from gridloom.sources.deliveries import (
     restore_daily_files,
     watch_daily_files,
 )
-from gridloom.sources.outputs import OutputFolder, Table
+from gridloom.sources.outputs import OutputFolder
 from gridloom.sources.tables import read_table
-from gridloom.streaming.live import LiveTable, files_per_batch, quarantine_of, set_aside
+from gridloom.streaming.changes import ChangeLog
+from gridloom.streaming.live import LiveTable, files_per_batch, quarantine_of
 
 # Later values win, compared from left to right.
 LINE_ORDER = ("received_at", "file_id", "line_no")
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-CURRENT_DAILY = Table(
+CURRENT_DAILY = ChangeLog(
     "current_daily",
     "series_id bigint, obs_date date, received_at timestamp_ntz, file_id bigint, line_no int, "
     + double_columns(MEASURES),
+    SERIES_DAY,
     part="year(obs_date)",
 )
 REJECTED_LINES = quarantine_of(
@@ -36,17 +36,9 @@ REJECTED_LINES = quarantine_of(
 
 def track_daily_files(files: DataFrame, out: OutputFolder) -> LiveTable:
     """One row per series and day, from the last line of the last file received that has it."""
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(spread(batch, ["file_id"])) as lines:
-            set_aside(out, REJECTED_LINES, rejected_lines(lines), batch_id)
-            out.upsert(
-                CURRENT_DAILY,
-                accepted_lines(lines.drop("file_name")),
-                lambda stored, new: keep_latest(stored.unionByName(new), SERIES_DAY, LINE_ORDER),
-            )
-
-    return LiveTable(out, CURRENT_DAILY, delivered_lines(files.drop("file_role")), apply_batch)
+    lines = delivered_lines(files.drop("file_role"))
+    days = keep_latest(accepted_lines(lines.drop("file_name")), SERIES_DAY, LINE_ORDER)
+    return LiveTable(out, CURRENT_DAILY, days, set_aside=(REJECTED_LINES, rejected_lines(lines)))
 
 
 def stream_ingest_files(

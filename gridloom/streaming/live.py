@@ -8,79 +8,68 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridloom.operators.revisions import latest_messages
-from gridloom.schema import DATE, SERIES
-from gridloom.sources.filesystem import file_watcher
+from gridloom.scratch import cached, temporary_tables
+from gridloom.sources.filesystem import file_watcher, make_folder
 from gridloom.sources.outputs import OutputFolder, Table
-from gridloom.sources.tables import declared_schema, missing_as_null, read_table, table_path
+from gridloom.sources.tables import declared_schema, missing_as_null, read_table
+from gridloom.streaming.changes import BATCH, ChangeLog, with_batch
 
 REPLAY_BATCHES = 3
-SERIES_BUCKETS = 8
 
 
-def by_month(date: str = DATE) -> str:
-    """A row's part: the month in which the date's week ends, so that no week is ever divided."""
-    return f"trunc(next_day({date} - 1, 'Sunday'), 'month')"
-
-
-def by_series(buckets: int = SERIES_BUCKETS) -> str:
-    """A row's part in tables without time: a hash bucket of the series.
-
-    More buckets make batches of few series cheaper. A folder must keep the number it began with.
-    """
-    return f"pmod(hash({SERIES}), {buckets})"
+def quarantine_of(table: ChangeLog, schema: str) -> Table:
+    """Where a live table's stream sets rows aside, each with its reason and batch."""
+    return Table(f"quarantine/{table.name}", f"{schema}, reason string, {BATCH} bigint", part=BATCH)
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A stream, and the step that brings ``table`` up to date with one of its batches."""
+    """A stream of ``updates``, and the ``table`` that they keep current.
+
+    ``derive``     turns a batch of updates and its number into the table's changed rows
+    ``set_aside``  a quarantine, and the stream of the unusable rows that go there
+    """
 
     out: OutputFolder
-    table: Table
-    stream: DataFrame
-    apply_batch: Callable[[DataFrame, int], None]
+    table: ChangeLog
+    updates: DataFrame
+    derive: Callable[[DataFrame, int], DataFrame] | None = None
+    set_aside: tuple[Table, DataFrame] | None = None
+
+    def _write(self, updates: DataFrame, batch_id: int) -> None:
+        if self.derive:
+            # Spark saves its state when the batch is read, which must be once and in full.
+            with temporary_tables(self.out.spark) as store:
+                self.table.write(self.out, self.derive(store(updates), batch_id), batch_id)
+        else:
+            self.table.write(self.out, updates, batch_id)
+        self.out.discard_superseded()
+
+    def _sort_out_and_write(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            unusable = batch.where("unusable IS NOT NULL").select("unusable.*")
+            self.out.publish(self.set_aside[0], with_batch(unusable, batch_id))
+            self._write(batch.where("unusable IS NULL").drop("unusable"), batch_id)
 
     def start(self, **trigger) -> StreamingQuery:
         """Start, or resume from the folder's checkpoint. Takes the options of Spark's trigger."""
-
-        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
-            self.apply_batch(batch, batch_id)
-            self.out.discard_superseded()
-
-        writer = self.stream.writeStream.foreachBatch(apply_and_tidy).option(
-            "checkpointLocation", f"{self.out.root}/_checkpoints/{self.table.name}"
-        )
+        stream, apply_batch = self.updates, self._write
+        if self.set_aside:
+            unusable = self.set_aside[1].select(F.struct("*").alias("unusable"))
+            stream = stream.unionByName(unusable, allowMissingColumns=True)
+            apply_batch = self._sort_out_and_write
+        writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch)
+        writer.option("checkpointLocation", f"{self.out.root}/_checkpoints/{self.table.name}")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
+    def read(self) -> DataFrame:
+        """The table as it stands."""
+        return self.table.read(self.out)
+
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""
         self.start(availableNow=True).awaitTermination()
-        return self.out.read(self.table)
-
-
-def quarantine_of(table: Table, schema: str) -> Table:
-    """Where a live table's stream sets rows aside, each with its reason and batch."""
-    schema = f"{schema}, reason string, batch_id bigint"
-    return Table(f"quarantine/{table.name}", schema, part="batch_id")
-
-
-def set_aside(out: OutputFolder, quarantine: Table, rows: DataFrame, batch_id: int) -> None:
-    """Put a batch's unusable rows in a quarantine. A replayed batch replaces its own rows."""
-    out.publish(quarantine, rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-
-
-def state_of(table: Table, part: str | None = None) -> Table:
-    """Where the rows that a live table is computed from are kept, by default in the same parts."""
-    return Table(f"state/{table.name}", part=part or table.part)
-
-
-def merge_messages(out: OutputFolder, table: Table, batch: DataFrame) -> DataFrame:
-    """Merge a batch into the messages in force behind ``table``; returns the touched months."""
-    return out.upsert(
-        state_of(table, by_month()),
-        batch.where(F.col(DATE).isNotNull()),
-        lambda stored, new: latest_messages(stored.unionByName(new)),
-    )
+        return self.read()
 
 
 def files_per_batch(n_files: int, batches: int = REPLAY_BATCHES) -> int:
@@ -94,18 +83,33 @@ def watch_feed(spark: SparkSession, folder: str, name: str, max_files: int) -> D
     return missing_as_null(reader.parquet(folder), name)
 
 
+def _not_yet_staged(archive: DataFrame, staged: DataFrame) -> DataFrame:
+    """The archive's deliveries beyond the staged ones, however its files were cut or rewritten.
+
+    Only the days of receipt on which the two differ are compared message by message.
+    """
+    day = F.to_date("received_at").alias("day")
+    summary = F.count("*"), F.sum(F.hash("message_id"))
+    differing = archive.groupBy(day).agg(*summary).subtract(staged.groupBy(day).agg(*summary))
+    is_open = day.isin([row.day for row in differing.collect()])
+    return archive.where(is_open).exceptAll(staged.where(is_open))
+
+
 def replay_feed(
     out: OutputFolder, data_dir: str, name: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """An archived feed as a stream of several batches.
 
-    An archive of enough files is streamed where it lies. A smaller one is first cut into files
-    in the output folder, once, so that a resumed stream finds the same files.
+    The stream always watches one inbox in the output folder. Each run adds to it the deliveries
+    that it lacks, so a resumed stream finds the same files and a grown archive is taken in.
     """
-    archive = read_table(out.spark, data_dir, name)
-    folder, n_files = table_path(data_dir, name), len(archive.inputFiles())
-    if n_files < batches:
-        pieces = Table(f"replay/{name}", rows_per_file=math.ceil(archive.count() / batches))
-        rows = out.read(pieces) if out.has(pieces) else out.publish(pieces, archive)
-        folder, n_files = out.location(pieces), len(rows.inputFiles())
-    return watch_feed(out.spark, folder, name, files_per_batch(n_files, batches))
+    inbox, archive = f"{out.root}/inbox/{name}", read_table(out.spark, data_dir, name)
+    make_folder(out.spark, inbox)
+
+    def staged() -> DataFrame:
+        return out.spark.read.schema(archive.schema).parquet(inbox)
+
+    new = _not_yet_staged(archive, staged()) if staged().inputFiles() else archive
+    if n_new := new.count():
+        new.write.option("maxRecordsPerFile", math.ceil(n_new / batches)).parquet(inbox, "append")
+    return watch_feed(out.spark, inbox, name, files_per_batch(len(staged().inputFiles()), batches))

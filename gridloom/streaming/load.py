@@ -1,9 +1,8 @@
 """Live tables fed by the load feed."""
 
 from collections.abc import Callable
-from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.carbon import daily_emissions, emissions_intensity
@@ -13,13 +12,13 @@ from gridloom.operators.features import RECENT_DEMAND
 from gridloom.operators.metrics import align_predictions, error_aggregates
 from gridloom.operators.revisions import (
     MESSAGE_ORDER,
-    drop_copies,
     latest_forecasts,
     latest_messages,
     undated_messages,
 )
-from gridloom.operators.selection import last_rows, within_span
+from gridloom.operators.selection import on_dates_of
 from gridloom.schema import (
+    ACTUAL,
     AREA,
     DATE,
     DEMAND,
@@ -27,6 +26,7 @@ from gridloom.schema import (
     GENERATION,
     LOAD,
     MODEL,
+    PREDICTED,
     SERIES,
     SERIES_DAY,
     SHARES,
@@ -35,83 +35,91 @@ from gridloom.schema import (
     double_columns,
 )
 from gridloom.settings import DEMAND_LAGS, LOOKBACK
-from gridloom.sources.outputs import OutputFolder, Table
+from gridloom.sources.outputs import OutputFolder
 from gridloom.sources.tables import declared_schema, read_table
-from gridloom.streaming.live import (
-    SERIES_BUCKETS,
-    LiveTable,
-    by_month,
-    by_series,
-    merge_messages,
-    quarantine_of,
-    replay_feed,
-    set_aside,
-    state_of,
-)
+from gridloom.streaming.changes import ChangeLog, by_month
+from gridloom.streaming.live import LiveTable, quarantine_of, replay_feed
 
 UNREGISTERED_AREA = -1
 
-CURRENT_LOAD = Table(
+CURRENT_LOAD = ChangeLog(
     "current_load",
     "series_id bigint, obs_date date, message_id bigint, n_versions bigint, "
     + double_columns([*LOAD, *SHARES]),
-    part=by_month(),
+    SERIES_DAY,
+    by_month(),
 )
 UNDATED_LOAD = quarantine_of(CURRENT_LOAD, declared_schema("load_feed"))
-DEMAND_FEATURES = Table(
+
+RECENT_DAYS = ChangeLog(
+    "recent_demand",
+    "series_id bigint, days array<struct<"
+    "obs_date date, received_at timestamp_ntz, message_id bigint, peak_demand_mw double>>",
+    [SERIES],
+)
+DEMAND_FEATURES = ChangeLog(
     "demand_features",
     f"series_id bigint, last_date date, {double_columns(RECENT_DEMAND)}",
-    part=by_series(),
+    [SERIES],
 )
-AREA_EMISSIONS = Table(
+
+SERIES_EMISSIONS = ChangeLog(
+    "series_emissions",
+    "series_id bigint, obs_date date, generation_mwh double, tonnes double",
+    [DATE, SERIES],
+    by_month(),
+)
+AREA_EMISSIONS = ChangeLog(
     "area_emissions",
     "area_id bigint, obs_date date, n_series bigint, n_complete bigint, emissions_tonnes double,"
     " generation_mwh double, intensity_g_per_kwh double",
-    part=by_month(),
+    [AREA, DATE],
+    by_month(),
+)
+
+FORECAST_PAIRS = ChangeLog(
+    "forecast_pairs",
+    f"target_date date, series_id bigint, model_name string, {double_columns([ACTUAL, PREDICTED])}",
+    [TARGET_DATE, SERIES, MODEL],
+    by_month(TARGET_DATE),
 )
-FORECAST_ERRORS = Table(
+FORECAST_ERRORS = ChangeLog(
     "forecast_errors",
     "model_name string, week_end date, n_pairs bigint, "
     + double_columns(["bias_mw", "rmse", "mae", "mape"]),
-    part=by_month(WEEK),
+    [MODEL, WEEK],
+    by_month(WEEK),
 )
 
 
 def track_current_load(load: DataFrame, out: OutputFolder) -> LiveTable:
     """The message in force for each series and day, and how many versions that day has had."""
+    versions = load.where(F.col(DATE).isNotNull()).dropDuplicates(["message_id"])
+    days = versions.groupBy(*SERIES_DAY).agg(
+        F.count("*").alias("n_versions"),
+        F.max(F.struct(*MESSAGE_ORDER, *LOAD, *SHARES)).alias("latest"),
+    )
+    current = days.select(*SERIES_DAY, "n_versions", "latest.*").drop("received_at")
+    return LiveTable(out, CURRENT_LOAD, current, set_aside=(UNDATED_LOAD, undated_messages(load)))
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        set_aside(out, UNDATED_LOAD, undated_messages(batch), batch_id)
-        # Superseded messages stay in the state, or a redelivery would count as a new version.
-        versions = out.upsert(
-            state_of(CURRENT_LOAD),
-            batch.where(F.col(DATE).isNotNull()),
-            lambda stored, new: drop_copies(stored.unionByName(new), ["message_id"]),
-        )
-        days = versions.groupBy(*SERIES_DAY).agg(
-            F.count("*").alias("n_versions"),
-            F.max(F.struct(*MESSAGE_ORDER, *LOAD, *SHARES)).alias("latest"),
-        )
-        current = days.select(*SERIES_DAY, "n_versions", "latest.*").drop("received_at")
-        out.publish(CURRENT_LOAD, current)
 
-    return LiveTable(out, CURRENT_LOAD, load, apply_batch)
+def _demand_in_force(load: DataFrame) -> DataFrame:
+    return latest_messages(load.select(*SERIES_DAY, *MESSAGE_ORDER, DEMAND))
 
 
 def _next_day_features(recent: DataFrame) -> DataFrame:
-    """The lag and rolling features of the day after each series' last one."""
-    age, demand = F.col("age"), F.col(DEMAND)
+    """The lag and rolling features of the day after each series' ``days``, newest first."""
+    age, demand = F.col("pos") + 1, F.col(f"col.{DEMAND}")
 
     def rolling(aggregate: Callable[[Column], Column], length: int) -> Column:
         values = F.when(age <= length, demand)
         return F.when(F.count(values) == length, aggregate(values))
 
-    newest_first = Window.partitionBy(SERIES).orderBy(F.desc(DATE))
     return (
-        recent.withColumn("age", F.row_number().over(newest_first))
+        recent.select(SERIES, F.posexplode("days"))
         .groupBy(SERIES)
         .agg(
-            F.max(DATE).alias("last_date"),
+            F.max(f"col.{DATE}").alias("last_date"),
             *(F.max(F.when(age == lag, demand)).alias(f"lag{lag}") for lag in DEMAND_LAGS),
             rolling(F.avg, 7).alias("roll7_mean"),
             rolling(F.stddev_samp, 7).alias("roll7_std"),
@@ -120,25 +128,21 @@ def _next_day_features(recent: DataFrame) -> DataFrame:
     )
 
 
-def track_demand_features(
-    load: DataFrame, out: OutputFolder, buckets: int = SERIES_BUCKETS
-) -> LiveTable:
+def track_demand_features(load: DataFrame, out: OutputFolder) -> LiveTable:
     """Each series' lag and rolling features for its next forecast.
 
-    A day that has dropped out of a series' latest 30 can never return, so the state holds only
-    those and does not grow with time.
+    A day that has dropped out of a series' latest 30 can never return, so only those are stored
+    and read again.
     """
-    table = replace(DEMAND_FEATURES, part=by_series(buckets))
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        recent = out.upsert(
-            state_of(table),
-            batch.select(*SERIES_DAY, *MESSAGE_ORDER, DEMAND),
-            lambda stored, new: last_rows(latest_messages(stored.unionByName(new)), LOOKBACK),
-        )
-        out.publish(table, _next_day_features(recent))
+    def derive(changed: DataFrame, batch_id: int) -> DataFrame:
+        stored = RECENT_DAYS.read(out, among=changed.select(SERIES))
+        days = latest_messages(stored.select(SERIES, F.inline("days")).unionByName(changed))
+        newest_first = F.sort_array(F.collect_list(F.struct(DATE, *MESSAGE_ORDER, DEMAND)), False)
+        recent = days.groupBy(SERIES).agg(F.slice(newest_first, 1, LOOKBACK).alias("days"))
+        return _next_day_features(RECENT_DAYS.write(out, recent, batch_id))
 
-    return LiveTable(out, table, load, apply_batch)
+    return LiveTable(out, DEMAND_FEATURES, _demand_in_force(load), derive)
 
 
 def track_area_emissions(load: DataFrame, registry: DataFrame, out: OutputFolder) -> LiveTable:
@@ -154,32 +158,41 @@ def track_area_emissions(load: DataFrame, registry: DataFrame, out: OutputFolder
         emissions_intensity(tonnes, generation).alias("intensity_g_per_kwh"),
     ]
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        messages = batch.select(*SERIES_DAY, *MESSAGE_ORDER, GENERATION, emitted)
-        days = merge_messages(out, AREA_EMISSIONS, messages)
-        located = days.join(areas, SERIES, "left").fillna(UNREGISTERED_AREA, [AREA])
-        out.publish(AREA_EMISSIONS, located.groupBy(AREA, DATE).agg(*totals))
+    def located(days: DataFrame) -> DataFrame:
+        return days.join(areas, SERIES, "left").fillna(UNREGISTERED_AREA, [AREA])
+
+    def derive(changed: DataFrame, batch_id: int) -> DataFrame:
+        changed = SERIES_EMISSIONS.write(out, changed, batch_id)
+        days = located(on_dates_of(SERIES_EMISSIONS.read(out), DATE, changed.select(DATE)))
+        touched = located(changed).select(AREA, DATE).distinct()
+        return days.groupBy(AREA, DATE).agg(*totals).join(touched, [AREA, DATE], "semi")
 
-    return LiveTable(out, AREA_EMISSIONS, load, apply_batch)
+    in_force = latest_messages(load.select(*SERIES_DAY, *MESSAGE_ORDER, GENERATION, emitted))
+    return LiveTable(out, AREA_EMISSIONS, in_force.drop(*MESSAGE_ORDER), derive)
 
 
 def track_forecast_errors(load: DataFrame, log: DataFrame, out: OutputFolder) -> LiveTable:
     """Each logged model's weekly error over all series, as actual demand arrives.
 
-    A week whose actuals are all revised to null keeps a row with ``n_pairs`` 0, which replaces
-    its earlier figures.
+    An actual is paired with the forecasts that the log holds when it arrives or is revised. A week
+    whose actuals are all revised to null keeps a row with ``n_pairs`` 0, which replaces its earlier
+    figures.
     """
-    aggregates = error_aggregates()
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        messages = batch.select(*SERIES_DAY, *MESSAGE_ORDER, DEMAND)
-        days = merge_messages(out, FORECAST_ERRORS, messages)
-        forecasts = latest_forecasts(within_span(log, TARGET_DATE, days, DATE))
-        pairs = align_predictions(forecasts.where(F.col(FORECAST).isNotNull()), days)
-        weeks = pairs.groupBy(MODEL, week_end(TARGET_DATE).alias(WEEK)).agg(*aggregates)
-        out.publish(FORECAST_ERRORS, weeks.drop("r2"))
+    def derive(changed: DataFrame, batch_id: int) -> DataFrame:
+        days = changed.select(SERIES, F.col(DATE).alias(TARGET_DATE))
+        due = on_dates_of(log, TARGET_DATE, days.select(TARGET_DATE))
+        forecasts = latest_forecasts(due.join(days, days.columns, "semi"))
+        pairs = align_predictions(forecasts.where(F.col(FORECAST).isNotNull()), changed)
+        pairs = pairs.select(*FORECAST_PAIRS.keys, ACTUAL, PREDICTED)
+        sunday = week_end(TARGET_DATE)
+        whole_weeks = FORECAST_PAIRS.write(out, pairs, batch_id).select(
+            F.explode(F.sequence(F.date_sub(sunday, 6), sunday))
+        )
+        weeks = on_dates_of(FORECAST_PAIRS.read(out), TARGET_DATE, whole_weeks)
+        return weeks.groupBy(MODEL, sunday.alias(WEEK)).agg(*error_aggregates()).drop("r2")
 
-    return LiveTable(out, FORECAST_ERRORS, load, apply_batch)
+    return LiveTable(out, FORECAST_ERRORS, _demand_in_force(load), derive)
 
 
 def stream_current_load(

@@ -1,30 +1,36 @@
 """The live table fed by the weather feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.dates import week_end
-from gridloom.operators.revisions import days_late
+from gridloom.functions.numeric import add_up
+from gridloom.operators.revisions import MESSAGE_ORDER, days_late
 from gridloom.schema import DATE, SERIES, WEATHER, WEEK, double_columns
-from gridloom.sources.outputs import OutputFolder, Table
+from gridloom.sources.outputs import OutputFolder
 from gridloom.sources.tables import declared_schema
-from gridloom.streaming.live import (
-    LiveTable,
-    by_month,
-    merge_messages,
-    quarantine_of,
-    replay_feed,
-    set_aside,
-)
+from gridloom.streaming.changes import ChangeLog, by_month
+from gridloom.streaming.live import LiveTable, quarantine_of, replay_feed
 
-WEEKLY_WEATHER = Table(
+WEEKLY_WEATHER = ChangeLog(
     "weekly_weather",
     f"series_id bigint, week_end date, n_days bigint, {double_columns(WEATHER)}",
-    part=by_month(WEEK),
+    [SERIES, WEEK],
+    by_month(WEEK),
 )
 UNUSABLE_WEATHER = quarantine_of(WEEKLY_WEATHER, declared_schema("weather_feed"))
 
 
+def _n_known(columns: Sequence[str]) -> Column:
+    return add_up(F.col(name).isNotNull().cast("bigint") for name in columns)
+
+
+def _mean(columns: Sequence[str]) -> Column:
+    return F.try_divide(add_up(map(F.zeroifnull, columns)), _n_known(columns))
+
+
 def track_weekly_weather(
     weather: DataFrame, out: OutputFolder, max_days_late: int = 14
 ) -> LiveTable:
@@ -34,15 +40,15 @@ def track_weekly_weather(
     whatever else had arrived, and the result would depend on the borders of the batches.
     """
     reason = F.when(F.col(DATE).isNull(), "no date").when(days_late() > max_days_late, "too late")
-    means = [F.count("*").alias("n_days"), *(F.avg(name).alias(name) for name in WEATHER)]
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        unusable = batch.withColumn("reason", reason).where("reason IS NOT NULL")
-        set_aside(out, UNUSABLE_WEATHER, unusable, batch_id)
-        days = merge_messages(out, WEEKLY_WEATHER, batch.where(reason.isNull()))
-        out.publish(WEEKLY_WEATHER, days.groupBy(SERIES, week_end(DATE).alias(WEEK)).agg(*means))
-
-    return LiveTable(out, WEEKLY_WEATHER, weather, apply_batch)
+    unusable = weather.withColumn("reason", reason).where("reason IS NOT NULL")
+
+    # A week's state is the message in force on each of its seven days.
+    message, days = F.struct(*MESSAGE_ORDER, *WEATHER), [f"day{number}" for number in range(7)]
+    in_force = (F.max(F.when(F.weekday(DATE) == n, message)).alias(d) for n, d in enumerate(days))
+    weeks = weather.where(reason.isNull()).groupBy(SERIES, week_end(DATE).alias(WEEK))
+    means = (_mean([f"{day}.{name}" for day in days]).alias(name) for name in WEATHER)
+    figures = weeks.agg(*in_force).select(SERIES, WEEK, _n_known(days).alias("n_days"), *means)
+    return LiveTable(out, WEEKLY_WEATHER, figures, set_aside=(UNUSABLE_WEATHER, unusable))
 
 
 def stream_weekly_weather(

@@ -23,7 +23,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+                # Parquet statistics leave NaN out, and DuckDB would conclude that there is none.
+                scan = f"read_parquet('{files}', can_have_nan = true)"
+                connection.execute(f"CREATE VIEW {name} AS FROM {scan}")
         return pa.table(connection.sql(statement))
 
 

@@ -8,11 +8,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from gridloom.schema import INPUT_TABLES
-from gridloom.session import build_session
+from gridloom.session import SESSION_SETTINGS, STATE_STORE, build_session
 from gridloom.sources.outputs import OutputFolder
 from tests.odd_rows import as_table, odd_tables, write_tables
 
 
+def sample_tables(name: str) -> str:
+    """One of the folders of sample tables."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=2)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
@@ -21,6 +28,8 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # Quicker to open than the library's own choice, which one test of the streams covers.
+            STATE_STORE: SESSION_SETTINGS[STATE_STORE].replace("RocksDB", "HDFSBacked"),
         }
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -36,13 +45,13 @@ def out(spark, tmp_path):
 @pytest.fixture(scope="session")
 def small_dir():
     """The sample tables with four series."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample tables with forty series."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
