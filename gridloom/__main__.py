@@ -1,15 +1,20 @@
-"""The command line: ``python -m gridloom list | run | import-csv``."""
+"""The command line: ``python -m gridloom list | run | from-csv | import-csv``."""
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
+from pathlib import Path
 
 from gridloom.jobs import all_jobs
 from gridloom.models.store import IncompleteModelError
+from gridloom.plans.reports import reports_from_csv
 from gridloom.schema import MissingColumnsError
 from gridloom.session import build_session
+from gridloom.settings import DEFAULT_SETTINGS, Settings
 from gridloom.sources.csv_import import import_daily_csv
+from gridloom.sources.origins import results_of
 from gridloom.sources.outputs import OutputFolder, Table
 
 
@@ -18,17 +23,34 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _settings_file(path: str) -> Settings:
+    try:
+        return DEFAULT_SETTINGS.changed(**json.loads(Path(path).read_bytes()))
+    except (OSError, TypeError, ValueError) as problem:
+        raise argparse.ArgumentTypeError(str(problem)) from problem
+
+
+def _takes(job_name: str, parameter: str) -> bool:
+    return parameter in inspect.signature(all_jobs()[job_name]).parameters
+
+
 def _run(args: argparse.Namespace) -> None:
     job, spark = all_jobs()[args.job], build_session()
     spark.sparkContext.setLogLevel("WARN")
     out = OutputFolder(spark, args.out_dir)
-    if "out_dir" in inspect.signature(job).parameters:
-        result = job(spark, args.data_dir, out.root)
+    options = {"settings": args.settings} if args.settings else {}
+    if _takes(args.job, "out_dir"):
+        result = job(spark, args.data_dir, out.root, **options)
     else:
-        result = out.publish(Table(f"reports/{args.job}"), job(spark, args.data_dir))
+        result = out.publish(Table(f"reports/{args.job}"), job(spark, args.data_dir, **options))
     result.show(args.show, truncate=40)
 
 
+def _from_csv(args: argparse.Namespace) -> None:
+    out = results_of(build_session(), None, args.out_dir)
+    reports_from_csv(args.csv, out, args.settings or DEFAULT_SETTINGS).show(args.show, truncate=40)
+
+
 def _import_csv(args: argparse.Namespace) -> None:
     import_daily_csv(build_session(), args.csv, args.data_dir, args.series_id, args.area_id)
 
@@ -42,10 +64,19 @@ def main(argv: Sequence[str] | None = None) -> None:
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir", help="the folder of input tables")
-    run.add_argument("out_dir", help="the folder to publish in")
-    run.add_argument("--show", type=int, default=20, help="rows of the result to print")
     run.set_defaults(command=_run)
 
+    from_csv = commands.add_parser("from-csv", help="publish reports straight from daily CSV files")
+    from_csv.add_argument("csv", help="one grid's CSV file, or a folder with one for each grid")
+    from_csv.set_defaults(command=_from_csv)
+
+    for command in (run, from_csv):
+        command.add_argument("out_dir", help="the folder to publish in")
+        command.add_argument("--show", type=int, default=20, help="rows of the result to print")
+        command.add_argument(
+            "--settings", type=_settings_file, help="a JSON file of site, sources and objective"
+        )
+
     load = commands.add_parser("import-csv", help="store a CSV table as the daily input table")
     load.add_argument("csv", help="a CSV file, or a folder of them")
     load.add_argument("data_dir", help="the folder of input tables")
@@ -54,11 +85,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     load.set_defaults(command=_import_csv)
 
     args = parser.parse_args(argv)
+    if args.command is _run and args.settings and not _takes(args.job, "settings"):
+        parser.error(f"{args.job} takes no settings")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gridloom").setLevel(logging.INFO)
     try:
         args.command(args)
-    except (MissingColumnsError, IncompleteModelError) as problem:
+    except (MissingColumnsError, IncompleteModelError, FileNotFoundError) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")
 
 

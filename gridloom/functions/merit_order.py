@@ -53,6 +53,11 @@ def is_feasible(demand: Column, sources: Sequence[Source]) -> Column:
     return F.coalesce(fits, F.lit(False))
 
 
+def capacity_shortfall(demand: Column, sources: Sequence[Source]) -> Column:
+    """MW of demand beyond what all sources can supply together; null if a potential is unknown."""
+    return excess(_above_minimums(demand, sources), add_up(map(headroom, sources)))
+
+
 def fill_in_order(demand: Column, order: Sequence[Source]) -> Allocation:
     """Run every source at its minimum, then fill them in turn. Holds for feasible days."""
     allocation = {}

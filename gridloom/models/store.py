@@ -4,6 +4,7 @@ A model is one Parquet table with a row per series. Its ordered feature lists ar
 table, so all stages and lists are published by a single write and cannot drift apart.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from gridloom.operators.features import BOOSTED_FEATURES, RESIDUAL_FEATURES, SEA
 from gridloom.schema import SERIES
 from gridloom.sources.outputs import OutputFolder, Table
 
+log = logging.getLogger(__name__)
+
 # A row holds tens of kilobytes and Parquet is read thousands of rows at a time, so files are
 # kept short to bound a reader's memory.
 BOOSTED_MODEL = Table("boosted_model", rows_per_file=512)
@@ -36,6 +39,8 @@ def _load(
     """A checked model table and its feature lists; the given lists stand in if it has no series."""
     if not out.has(table):
         raise IncompleteModelError(f"{out.root} holds no finished {table.name}")
+    if out.origin and not out.is_current(table):
+        log.warning("%s in %s was trained on other data than this job's", table.name, out.root)
     rows, required = out.read(table), [SERIES, *parts, *feature_lists]
     if missing := [name for name in required if name not in rows.columns]:
         raise IncompleteModelError(f"{table.name} lacks {', '.join(missing)}")

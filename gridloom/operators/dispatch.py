@@ -4,7 +4,7 @@
 ``feasible`` and one ``<source>_mw`` column per source.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from gridloom.functions.merit_order import (
     Allocation,
     by_merit,
     by_priority,
+    capacity_shortfall,
     daily_cost,
     daily_curtailment,
     daily_tonnes,
@@ -60,25 +61,26 @@ def _mix_columns(sources: Sequence[Source]) -> Allocation:
     return {source: F.col(f"{source.name}_mw") for source in sources}
 
 
-def dispatch_savings(
-    mix: DataFrame,
-    demand: str = DEMAND,
-    catalog: Sequence[Source] = CATALOG,
-    hours: float = HOURS_AT_PEAK,
-) -> DataFrame:
-    """Per series, cost and CO2 of a mix against the baseline's, both on the feasible days."""
-    policies = {
-        "optimal": _mix_columns(catalog),
-        "naive": fill_minimums(F.col(demand), by_priority(catalog)),
-    }
+def with_daily_totals(mix: DataFrame, catalog: Sequence[Source] = CATALOG) -> DataFrame:
+    """Add each day's ``total_cost`` and ``total_tonnes``; null on an infeasible day."""
+    outputs = _mix_columns(catalog)
+    totals = {"total_cost": daily_cost(outputs), "total_tonnes": daily_tonnes(outputs)}
+    return mix.withColumns(totals)
+
+
+def savings_from(mix: DataFrame, daily: Callable[[str, str], Column]) -> DataFrame:
+    """Per series, the totals on feasible days of both policies' cost and tonnes, and the savings.
+
+    ``daily`` gives a day's figure from the names of the policy and of the quantity.
+    """
     feasible = F.col("feasible")
     totals = mix.groupBy(SERIES).agg(
         F.count("*").alias("n_days"),
         F.count_if(feasible).alias("feasible_days"),
         *(
-            F.sum(F.when(feasible, daily(allocation, hours))).alias(f"{policy}_{quantity}")
-            for quantity, daily in (("cost", daily_cost), ("tonnes", daily_tonnes))
-            for policy, allocation in policies.items()
+            F.sum(F.when(feasible, daily(policy, quantity))).alias(f"{policy}_{quantity}")
+            for quantity in ("cost", "tonnes")
+            for policy in ("optimal", "naive")
         ),
     )
 
@@ -90,6 +92,41 @@ def dispatch_savings(
     )
 
 
+def dispatch_savings(
+    mix: DataFrame,
+    demand: str = DEMAND,
+    catalog: Sequence[Source] = CATALOG,
+    hours: float = HOURS_AT_PEAK,
+) -> DataFrame:
+    """Per series, cost and CO2 of a mix against the baseline's, both on the feasible days."""
+    policies = {
+        "optimal": _mix_columns(catalog),
+        "naive": fill_minimums(F.col(demand), by_priority(catalog)),
+    }
+    daily = {"cost": daily_cost, "tonnes": daily_tonnes}
+    return savings_from(mix, lambda policy, quantity: daily[quantity](policies[policy], hours))
+
+
+def generation_plan(
+    mix: DataFrame, keys: Sequence[Column | str], demand: str, catalog: Sequence[Source] = CATALOG
+) -> DataFrame:
+    """Per key, how the days turn out and what feasible ones cost, from ``with_daily_totals``."""
+    shortfall, feasible = capacity_shortfall(F.col(demand), catalog), F.col("feasible")
+    clean_mw = F.sum(F.col("solar_mw") + F.col("wind_mw"))
+    return mix.groupBy(*keys).agg(
+        F.count("*").alias("n_days"),
+        F.count_if(shortfall.isNull()).alias("unknown_days"),
+        F.count_if(shortfall > 0).alias("short_days"),
+        F.count_if(feasible).alias("feasible_days"),
+        F.avg(demand).alias("mean_demand_mw"),
+        F.max(demand).alias("max_demand_mw"),
+        F.zeroifnull(F.max(shortfall)).alias("max_shortfall_mw"),
+        F.sum("total_cost").alias("total_cost"),
+        F.sum("total_tonnes").alias("total_tonnes"),
+        percent(clean_mw, F.sum(F.when(feasible, F.col(demand)))).alias("solar_wind_pct"),
+    )
+
+
 def dispatch_totals(
     days: DataFrame,
     policies: Mapping[str | int, Allocation],

@@ -1,6 +1,6 @@
 """Carbon accounts by day, year and area, for the actual mix and for renewable scenarios."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from gridloom.schema import (
     TONNES,
     YEAR,
 )
-from gridloom.settings import SCENARIO_SHIFTS_PP
+from gridloom.settings import EMISSION_FACTORS, SCENARIO_SHIFTS_PP
 
 EMISSION_INPUTS = (GENERATION, *SHARES)
 
@@ -42,14 +42,18 @@ def yearly_scenario(shift_pp: int) -> str:
     return f"scenario_plus{shift_pp}pp_mt"
 
 
-def carbon_emissions(days: DataFrame, shifts_pp: Sequence[int] = SCENARIO_SHIFTS_PP) -> DataFrame:
+def carbon_emissions(
+    days: DataFrame,
+    shifts_pp: Sequence[int] = SCENARIO_SHIFTS_PP,
+    factors: Mapping[str, Column | float] = EMISSION_FACTORS,
+) -> DataFrame:
     """Each day's tonnes and intensity, and its tonnes under every scenario."""
-    tonnes = daily_emissions()
-    return days.withColumns(scenario_terms()).select(
+    tonnes = daily_emissions(factors)
+    return days.withColumns(scenario_terms(factors)).select(
         *SERIES_DAY,
         tonnes.alias(TONNES),
         emissions_intensity(tonnes).alias(INTENSITY),
-        *(scenario_emissions(shift / 100).alias(daily_scenario(shift)) for shift in shifts_pp),
+        *(scenario_emissions(pp / 100, factors).alias(daily_scenario(pp)) for pp in shifts_pp),
     )
 
 

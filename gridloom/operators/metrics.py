@@ -75,6 +75,12 @@ def update_leaderboard(board: DataFrame, scores: DataFrame) -> DataFrame:
     return merged.select(*keys, "change_type", "scores.*")
 
 
+def replace_models(board: DataFrame, scores: DataFrame, models: Sequence[str]) -> DataFrame:
+    """``update_leaderboard`` with all scores of these models; their other old rows go."""
+    outdated = F.col(MODEL).isin(*models) & (F.col("change_type") == "kept")
+    return update_leaderboard(board, scores).where(~outdated)
+
+
 def best_model(board: DataFrame, tie_break: str = MODEL) -> DataFrame:
     """Each series' model with the lowest known MAPE; the lowest ``tie_break`` wins a tie."""
     return (

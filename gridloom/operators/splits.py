@@ -47,9 +47,18 @@ def union_splits(parts: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
-def rows_in_split(rows: DataFrame, split: DataFrame) -> DataFrame:
-    """The rows whose series and date occur in ``split``; repeats there multiply nothing."""
-    return rows.join(split, SERIES_DAY, "left_semi")
+def _split_days(lines: DataFrame) -> DataFrame:
+    """The distinct days in split files, with a flag such as ``in_train`` for each split."""
+    role = F.col("file_role")
+    flags = (F.bool_or(role == name).alias(f"in_{name}") for name in SPLITS)
+    return lines.where(role.isin(*SPLITS)).groupBy(*SERIES_DAY).agg(*flags)
+
+
+def rows_in_splits(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each row once for every split file that has its day; repeats there multiply nothing."""
+    names = F.array_compact(F.array(*(F.when(F.col(f"in_{name}"), name) for name in SPLITS)))
+    matched = rows.join(_split_days(lines), SERIES_DAY)
+    return matched.select(*rows.columns, F.explode(names).alias(SPLIT))
 
 
 def relabel_split_lines(lines: DataFrame) -> DataFrame:
@@ -58,16 +67,11 @@ def relabel_split_lines(lines: DataFrame) -> DataFrame:
     A date with both ``in_train`` and ``in_test`` was learned from and is scored on. Lines may
     repeat; the cutoffs are found on distinct days.
     """
-    role = F.col("file_role")
-    split_lines = lines.where(role.isin(*SPLITS))
-    days = split_lines.groupBy(*SERIES_DAY).agg(
-        *(F.bool_or(role == name).alias(f"in_{name}") for name in SPLITS)
-    )
     split = split_by_cutoffs(
         F.col(DATE), last_date_where(F.col("in_train")), last_date_where(F.col("in_val"))
     )
-    labels = days.select(*SERIES_DAY, split.alias(SPLIT), "in_train", "in_test")
-    return split_lines.join(labels, SERIES_DAY)
+    labels = _split_days(lines).select(*SERIES_DAY, split.alias(SPLIT), "in_train", "in_test")
+    return lines.where(F.col("file_role").isin(*SPLITS)).join(labels, SERIES_DAY)
 
 
 def split_spans(days: DataFrame) -> DataFrame:
@@ -116,3 +120,11 @@ def split_continuity(
         (split_rows == figure(whole, "n_rows")).alias("rows_match"),
         *also,
     )
+
+
+def check_splits(sets: DataFrame, days: DataFrame) -> DataFrame:
+    """``split_continuity`` of labelled sets against the days they should hold; absent counts 0."""
+    counted = split_continuity(split_spans(sets.unionByName(union_splits({"all": days}))))
+    counts = [f"{name}_rows" for name in ("all", *SPLITS)]
+    matches = F.col(counts[0]) == add_up(map(F.col, counts[1:]))
+    return counted.fillna(0, counts).withColumn("rows_match", matches)

@@ -10,9 +10,11 @@ from gridloom.operators.revisions import keep_latest, latest_forecasts
 from gridloom.operators.selection import within_span
 from gridloom.plans.inputs import archived_leaderboards
 from gridloom.schema import ACTUAL, DATE, DEMAND, MODEL, PREDICTED, SERIES, TARGET_DATE
+from gridloom.scratch import cached
 from gridloom.sources import catalog
 from gridloom.sources.deliveries import (
     leaderboard_lines,
+    misnamed_files,
     read_leaderboard_files,
     restore_leaderboards,
 )
@@ -52,6 +54,13 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.groupBy(MODEL, "lead_days").agg(F.count("*").alias("n_pairs"), *bands)
 
 
+def ingest_leaderboards(files: DataFrame, out: OutputFolder) -> DataFrame:
+    """Publish the lines of a folder's leaderboards, and quarantine misnamed files."""
+    with cached(files):
+        out.publish(catalog.MISNAMED_LEADERBOARDS, misnamed_files(files))
+        return out.publish(catalog.LEADERBOARD_LINES, leaderboard_lines(files))
+
+
 def read_leaderboards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the lines of each series' leaderboard file, from the fallback folder if need be.
 
@@ -59,8 +68,7 @@ def read_leaderboards(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out = OutputFolder(spark, out_dir)
     parent = restore_leaderboards(read_table(spark, data_dir, "leaderboard_files"), out)
-    lines = leaderboard_lines(read_leaderboard_files(spark, parent))
-    return out.publish(catalog.LEADERBOARD_LINES, lines)
+    return ingest_leaderboards(read_leaderboard_files(spark, parent), out)
 
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:

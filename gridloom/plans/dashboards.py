@@ -13,13 +13,17 @@ from gridloom.operators.renewables import POTENTIAL_INPUTS, renewable_potential
 from gridloom.operators.selection import last_dates
 from gridloom.plans.inputs import archived_leaderboards
 from gridloom.schema import SERIES_DAY
+from gridloom.scratch import cached
 from gridloom.sources import catalog
 from gridloom.sources.outputs import OutputFolder, Table
 from gridloom.sources.tables import read_histories, read_table
 
 
-def _daily_reports(spark: SparkSession, data_dir: str) -> dict[Table, DataFrame]:
-    days = read_histories(spark, data_dir, [*POTENTIAL_INPUTS, *EMISSION_INPUTS])
+def _report_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_histories(spark, data_dir, [*POTENTIAL_INPUTS, *EMISSION_INPUTS])
+
+
+def _daily_reports(days: DataFrame) -> dict[Table, DataFrame]:
     return {
         catalog.POTENTIALS: renewable_potential(days),
         catalog.DAILY_EMISSIONS: carbon_emissions(days),
@@ -32,7 +36,7 @@ def _latest_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the latest day's unformatted figures straight from the daily table, without reports."""
-    potentials, emissions = _daily_reports(spark, data_dir).values()
+    potentials, emissions = _daily_reports(_report_inputs(spark, data_dir)).values()
     return kpis.latest_kpis(_latest_dates(spark, data_dir), potentials, emissions)
 
 
@@ -41,17 +45,15 @@ def expert_dashboard_kpis(
 ) -> DataFrame:
     """Serve per series the best model, the latest day's figures and mean renewable coverage.
 
-    The best model comes from the delivered leaderboards or, in a folder without them, from the
-    leaderboard of the models trained there. No earlier day stands in for a missing latest figure.
+    The best model comes from the delivered leaderboards; ``best_trained_model`` names the best of
+    those trained here. No earlier day stands in for a missing latest figure.
     """
     out = OutputFolder(spark, out_dir)
     if not out_dir:
         lines = archived_leaderboards(spark, data_dir)
-        out.publish_all({**_daily_reports(spark, data_dir), catalog.LEADERBOARD_LINES: lines})
-    if out.has(catalog.LEADERBOARD_LINES):
-        best = best_model(out.read(catalog.LEADERBOARD_LINES), tie_break="line_no")
-    else:
-        best = best_model(out.read(catalog.LEADERBOARD))
+        with cached(_report_inputs(spark, data_dir)) as days:
+            out.publish_all({**_daily_reports(days), catalog.LEADERBOARD_LINES: lines})
+    best = best_model(out.read(catalog.LEADERBOARD_LINES), tie_break="line_no")
     potentials, emissions = out.read(catalog.POTENTIALS), out.read(catalog.DAILY_EMISSIONS)
     return kpis.expert_kpis(_latest_dates(spark, data_dir), potentials, emissions, best)
 
@@ -66,6 +68,7 @@ def public_dashboard_kpis(
     """
     out = OutputFolder(spark, out_dir)
     if not out_dir:
-        out.publish_all(_daily_reports(spark, data_dir))
+        with cached(_report_inputs(spark, data_dir)) as days:
+            out.publish_all(_daily_reports(days))
     potentials, emissions = out.read(catalog.POTENTIALS), out.read(catalog.DAILY_EMISSIONS)
     return kpis.public_kpis(_latest_dates(spark, data_dir), potentials, emissions)

@@ -12,7 +12,7 @@ from gridloom.plans.training import save_new_boosted, save_new_hybrid
 from gridloom.schema import TARGET
 from gridloom.scratch import cached
 from gridloom.sources import catalog
-from gridloom.sources.outputs import OutputFolder
+from gridloom.sources.origins import results_of
 
 
 def permutation_importance(
@@ -23,7 +23,7 @@ def permutation_importance(
     Importance is the drop in R2 over all series, as mean and deviation of ten shuffles. The ten
     leading features are published as a list of their own.
     """
-    out = OutputFolder(spark, out_dir)
+    out = results_of(spark, data_dir, out_dir)
     with cached(feature_table(model_days(spark, data_dir, out), BOOSTED_FEATURES)) as rows:
         if not out.has(store.BOOSTED_MODEL):
             save_new_boosted(rows, out)
@@ -35,9 +35,9 @@ def permutation_importance(
 
 
 def top_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List the ten features that the boosted model relies on most, ranking them first if absent."""
-    out = OutputFolder(spark, out_dir)
-    if not out.has(catalog.FEATURE_IMPORTANCE):
+    """List the ten features that the boosted model relies on most, ranked first if need be."""
+    out = results_of(spark, data_dir, out_dir)
+    if not out.is_current(catalog.FEATURE_IMPORTANCE):
         permutation_importance(spark, data_dir, out.root)
     return explain.top_features(out.read(catalog.FEATURE_IMPORTANCE))
 
@@ -50,7 +50,7 @@ def residual_importance(
     Each input of the trees is shuffled ten times, and the drop in R2 is measured on what the
     regression left unexplained.
     """
-    out = OutputFolder(spark, out_dir)
+    out = results_of(spark, data_dir, out_dir)
     with cached(feature_table(model_days(spark, data_dir, out), HYBRID_FEATURES)) as rows:
         if not out.has(store.HYBRID_MODEL):
             save_new_hybrid(rows, out)
@@ -68,7 +68,7 @@ def sequence_attribution(
     One ranked row per input, with the mean size of its effect on a forecast in z-scores and in MW.
     An input's effect is that of its whole 30 days against the series' mean train window.
     """
-    out = OutputFolder(spark, out_dir)
+    out = results_of(spark, data_dir, out_dir)
     with cached(model_days(spark, data_dir, out)) as days:
         if not out.has(store.SEQUENCE_MODEL):
             store.save_sequence(out, fit_sequence(days))

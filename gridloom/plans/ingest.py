@@ -1,15 +1,16 @@
 """From feeds and delivered files to the daily table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridloom.operators import merging
 from gridloom.operators.csv_text import accepted_lines
-from gridloom.operators.revisions import undated_messages
+from gridloom.operators.revisions import undated_in_feeds, undated_messages
 from gridloom.plans.inputs import delivered_files
 from gridloom.schema import AREA, INDICATORS, SERIES, SERIES_DAY
+from gridloom.scratch import cached
 from gridloom.sources import catalog
 from gridloom.sources.deliveries import delivered_lines, rejected_lines
+from gridloom.sources.origins import across_editions, results_of
 from gridloom.sources.outputs import OutputFolder
 from gridloom.sources.tables import read_days, read_table
 
@@ -27,13 +28,10 @@ def build_merged_dataset(
     load = read_table(spark, data_dir, "load_feed")
     registry = read_table(spark, data_dir, "series_registry", [SERIES, AREA])
     annual = read_table(spark, data_dir, "annual_indicators")
-    both_feeds = weather.withColumn("feed_name", F.lit("weather")).unionByName(
-        load.withColumn("feed_name", F.lit("load")), allowMissingColumns=True
-    )
     merged, _ = OutputFolder(spark, out_dir).publish_all(
         {
             catalog.MERGED_DAILY: merging.merge_feeds(weather, load, registry, annual),
-            catalog.UNDATED_MESSAGES: undated_messages(both_feeds),
+            catalog.UNDATED_MESSAGES: undated_in_feeds(weather, load),
         }
     )
     return merged
@@ -41,15 +39,11 @@ def build_merged_dataset(
 
 def ingest_files(files: DataFrame, out: OutputFolder) -> DataFrame:
     """Publish the accepted lines of a folder's files by role, and quarantine the others."""
-    lines = delivered_lines(files.drop("received_at"))
-    # Deliveries are small and many; without rebalancing, the output files would be too.
-    accepted, _ = out.publish_all(
-        {
-            catalog.INGESTED_DAILY: accepted_lines(lines.drop("file_name")).hint("rebalance"),
-            catalog.REJECTED_LINES: rejected_lines(lines).hint("rebalance"),
-        }
-    )
-    return accepted
+    with cached(delivered_lines(files.drop("received_at"))) as lines:
+        # Deliveries are small and many; without rebalancing, the output files would be too.
+        out.publish(catalog.REJECTED_LINES, rejected_lines(lines).hint("rebalance"))
+        accepted = accepted_lines(lines.drop("file_name"))
+        return out.publish(catalog.INGESTED_DAILY, accepted.hint("rebalance"))
 
 
 def ingest_daily_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -81,14 +75,18 @@ def upsert_load_corrections(
 
     Returns the whole table, each day marked inserted, updated or unchanged against the original.
     The first run in a folder stores the table. A merge rewrites only the years that the feed
-    touches, and messages may be applied in any order or more than once.
+    touches, and messages may be applied in any order or more than once. If the daily table itself
+    has changed, it is stored anew with the earlier corrections applied.
     """
-    out, table = OutputFolder(spark, out_dir), catalog.CORRECTED_DAILY
+    out, table = across_editions(results_of(spark, data_dir, out_dir)), catalog.CORRECTED_DAILY
     load = read_table(spark, data_dir, "load_feed")
     registry = read_table(spark, data_dir, "series_registry", [SERIES, AREA])
     beforehand = {catalog.UNDATED_CORRECTIONS: undated_messages(load)}
-    if not out.has(table):
+    if not out.is_current(table):
         beforehand[table] = merging.as_correctable(read_days(spark, data_dir))
+        if out.has(table):
+            earlier = merging.load_corrections(merging.applied_messages(out.read(table)), registry)
+            beforehand[table] = merging.apply_corrections(beforehand[table], earlier)
     out.publish_all(beforehand)
     out.upsert(table, merging.load_corrections(load, registry), merging.apply_corrections)
     return out.read(table).drop(*merging.CORRECTION_HISTORY)

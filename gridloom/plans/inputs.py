@@ -10,7 +10,7 @@ from gridloom.operators.partitioning import spread
 from gridloom.operators.renewables import POTENTIAL_INPUTS, renewable_potential
 from gridloom.operators.splits import chronological_split
 from gridloom.schema import AREA, SERIES_DAY, SPLIT
-from gridloom.settings import DISPATCH_DAYS
+from gridloom.settings import DEFAULT_SETTINGS, DISPATCH_DAYS, STANDARD_SITE, Settings, Site
 from gridloom.sources import catalog
 from gridloom.sources.deliveries import leaderboard_lines, read_daily_files, restore_daily_files
 from gridloom.sources.outputs import OutputFolder
@@ -28,9 +28,9 @@ def archived_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboard_lines(read_table(spark, data_dir, "leaderboard_files"))
 
 
-def daily_potentials(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_potentials(spark: SparkSession, data_dir: str, site: Site = STANDARD_SITE) -> DataFrame:
     """Demand, potentials and gap for every day, series by series."""
-    return renewable_potential(read_histories(spark, data_dir, POTENTIAL_INPUTS))
+    return renewable_potential(read_histories(spark, data_dir, POTENTIAL_INPUTS), site)
 
 
 def area_potentials(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
@@ -39,14 +39,19 @@ def area_potentials(spark: SparkSession, data_dir: str, *also: str) -> DataFrame
     return renewable_potential(days, keep=[AREA, *also])
 
 
-def recent_potentials(spark: SparkSession, data_dir: str, n_days: int = DISPATCH_DAYS) -> DataFrame:
+def recent_potentials(
+    spark: SparkSession, data_dir: str, n_days: int = DISPATCH_DAYS, site: Site = STANDARD_SITE
+) -> DataFrame:
     """The same for each series' last date and the ``n_days`` before it."""
-    return renewable_potential(read_recent_days(spark, data_dir, POTENTIAL_INPUTS, n_days))
+    return renewable_potential(read_recent_days(spark, data_dir, POTENTIAL_INPUTS, n_days), site)
 
 
-def daily_carbon(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_carbon(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Tonnes, intensity and scenario tonnes for every day of the daily table."""
-    return carbon_emissions(read_histories(spark, data_dir, EMISSION_INPUTS))
+    days = read_histories(spark, data_dir, EMISSION_INPUTS)
+    return carbon_emissions(days, factors=settings.emission_factors)
 
 
 def split_days(
@@ -59,14 +64,14 @@ def split_days(
 def written_splits(
     spark: SparkSession, data_dir: str, out: OutputFolder, columns: Sequence[str] = MODEL_COLUMNS
 ) -> DataFrame:
-    """Model inputs from a folder's three CSV sets, which are split and written first if absent."""
-    if not out.has(catalog.SPLIT_DAYS):
+    """Model inputs from a folder's three CSV sets, written first if absent or outdated."""
+    if not out.is_current(catalog.SPLIT_DAYS):
         out.publish(catalog.SPLIT_DAYS, chronological_split(read_histories(spark, data_dir)))
     return spread(out.read(catalog.SPLIT_DAYS).select(*SERIES_DAY, SPLIT, *columns))
 
 
 def model_days(spark: SparkSession, data_dir: str, out: OutputFolder) -> DataFrame:
-    """The days that a folder's models go with: its written splits, or else the daily table's."""
-    if out.has(catalog.SPLIT_DAYS):
+    """The days that a folder's models go with: its current splits, or else the daily table's."""
+    if out.is_current(catalog.SPLIT_DAYS):
         return written_splits(spark, data_dir, out)
     return chronological_split(read_histories(spark, data_dir, MODEL_COLUMNS, on_all_cores=True))

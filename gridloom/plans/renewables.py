@@ -15,38 +15,45 @@ from gridloom.schema import (
     TEMPERATURE,
     YEAR,
 )
+from gridloom.settings import DEFAULT_SETTINGS, Settings
 from gridloom.sources import catalog
-from gridloom.sources.outputs import OutputFolder
+from gridloom.sources.origins import results_of
 from gridloom.sources.tables import read_histories, read_table
 
 
 def renewable_potential(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Publish each day's solar and wind output for the standard site, and the gap to demand.
+    """Publish each day's solar and wind output, and the gap to demand.
 
-    The site has 6,000 MW of solar and 10,000 MW of wind. Dispatch and the dashboards start from
-    this table. A negative gap is a surplus.
+    The standard site has 6,000 MW of solar and 10,000 MW of wind. Dispatch and the dashboards start
+    from this table. A negative gap is a surplus.
     """
-    return OutputFolder(spark, out_dir).publish(
-        catalog.POTENTIALS, daily_potentials(spark, data_dir)
-    )
+    potentials = daily_potentials(spark, data_dir, settings.site)
+    return results_of(spark, data_dir, out_dir, settings).publish(catalog.POTENTIALS, potentials)
 
 
-def renewable_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def renewable_summary(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Describe each series' potentials and demand gap over its whole history.
 
     Four rows per series. The spread and the minimum show how far solar and wind can be relied on.
     """
     described = quality.describe_columns(
-        daily_potentials(spark, data_dir), [*renewables.POTENTIALS, DEMAND_GAP]
+        daily_potentials(spark, data_dir, settings.site), [*renewables.POTENTIALS, DEMAND_GAP]
     )
     return described.select(SERIES, quality.COLUMN_NAME, "n_values", *quality.STATISTICS)
 
 
-def renewable_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def renewable_coverage(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Give each series' mean daily coverage of demand and its number of fully covered days."""
-    return renewables.renewable_coverage(daily_potentials(spark, data_dir))
+    return renewables.renewable_coverage(daily_potentials(spark, data_dir, settings.site))
 
 
 def recent_renewable_potential(spark: SparkSession, data_dir: str) -> DataFrame:

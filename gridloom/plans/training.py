@@ -1,5 +1,7 @@
 """Training the forecasters. Each job publishes its model, predictions, metrics and ranking."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from gridloom.operators.features import (
     REGRESSION_COLUMNS,
     feature_table,
 )
-from gridloom.operators.metrics import forecast_metrics, rank_columns, update_leaderboard
+from gridloom.operators.metrics import best_model, forecast_metrics, rank_columns, replace_models
 from gridloom.operators.splits import in_split
 from gridloom.plans.inputs import model_days, written_splits
 from gridloom.schema import (
@@ -31,6 +33,7 @@ from gridloom.schema import (
 from gridloom.scratch import cached
 from gridloom.settings import DEMAND_BOOSTING
 from gridloom.sources import catalog
+from gridloom.sources.origins import results_of
 from gridloom.sources.outputs import OutputFolder, Table
 
 _LABELS = (SPLIT, TARGET_DATE, TARGET)
@@ -53,7 +56,7 @@ def _publish_scores(predictions: DataFrame, name: str, table: Table, out: Output
     held_out = in_split(predictions, "val", "test")
     metrics = out.publish(table, forecast_metrics(held_out, [SERIES, SPLIT]))
     test_scores = in_split(metrics, "test").withColumn(MODEL, F.lit(name))
-    out.upsert(catalog.LEADERBOARD, test_scores, update_leaderboard)
+    out.upsert(catalog.LEADERBOARD, test_scores, partial(replace_models, models=[name]))
 
 
 def train_boosted_model(
@@ -65,7 +68,7 @@ def train_boosted_model(
     its train rows stops improving. Trees cannot follow a trend out of the range they have seen,
     which is what the hybrid model remedies.
     """
-    out = OutputFolder(spark, out_dir)
+    out = results_of(spark, data_dir, out_dir)
     days = written_splits(spark, data_dir, out)
     with cached(feature_table(days, BOOSTED_FEATURES)) as rows:
         save_new_boosted(rows, out)
@@ -84,7 +87,7 @@ def train_hybrid_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     (``linear_mw``), and 300 trees learn what weather and recent demand add to it. Train rows are
     returned too, to show how closely the trees fit.
     """
-    out = OutputFolder(spark, out_dir)
+    out = results_of(spark, data_dir, out_dir)
     days = written_splits(spark, data_dir, out)
     with cached(feature_table(days, HYBRID_FEATURES)) as rows:
         save_new_hybrid(rows, out)
@@ -104,7 +107,7 @@ def train_sequence_model(
     It needs no hand-made features and serves any series with one complete train window. Training
     stops when the val samples no longer improve, and the best state is kept.
     """
-    out = OutputFolder(spark, out_dir)
+    out = results_of(spark, data_dir, out_dir)
     with cached(model_days(spark, data_dir, out)) as days:
         store.save_sequence(out, fit_sequence(days))
         scored = store.load_sequence(out).predict(days)
@@ -117,9 +120,9 @@ def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Rank the three trained models and four baselines per series, all on the same test days.
 
     The leaderboard scores each model on the days that it happens to cover; this is the like for
-    like comparison. Models whose predictions the folder lacks are trained first.
+    like comparison. Models without current predictions in the folder are trained first.
     """
-    out = OutputFolder(spark, out_dir)
+    out = results_of(spark, data_dir, out_dir)
     trained = {
         "boosted": (catalog.BOOSTED_PREDICTIONS, train_boosted_model),
         "hybrid": (catalog.HYBRID_PREDICTIONS, train_hybrid_model),
@@ -128,10 +131,19 @@ def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = N
     with cached(written_splits(spark, data_dir, out, REGRESSION_COLUMNS)) as days:
         forecasts = on_target_day(days)
         for name, (table, train) in trained.items():
-            predictions = out.read(table) if out.has(table) else train(spark, data_dir, out.root)
-            by_day = predictions.selectExpr(
+            if not out.is_current(table):
+                train(spark, data_dir, out.root)
+            by_day = out.read(table).selectExpr(
                 SERIES, f"{TARGET_DATE} AS {DATE}", f"{PREDICTED} AS {name}"
             )
             forecasts = forecasts.join(by_day, SERIES_DAY)
         ranking = rank_columns(forecasts, [*DISTINCT_BASELINES, *trained])
         return out.publish(catalog.MODEL_COMPARISON, ranking)
+
+
+def best_trained_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Name each series' model with the lowest MAPE in ``model_comparison``, made if need be."""
+    out = results_of(spark, data_dir, out_dir)
+    if not out.is_current(catalog.MODEL_COMPARISON):
+        model_comparison(spark, data_dir, out.root)
+    return best_model(out.read(catalog.MODEL_COMPARISON))

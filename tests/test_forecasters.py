@@ -5,7 +5,7 @@ The tests share one output folder, as the jobs of a real run do.
 
 import math
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -30,7 +30,7 @@ from gridloom.operators.features import (
     with_features,
 )
 from gridloom.operators.splits import chronological_split
-from gridloom.plans import baselines, climate, explain, forecasts, prepare, training
+from gridloom.plans import baselines, climate, explain, forecasts, planning, prepare, training
 from gridloom.plans.features import boosted_features
 from gridloom.plans.inputs import split_days
 from gridloom.schema import DEMAND, WEATHER, MissingColumnsError
@@ -153,6 +153,80 @@ def test_all_models_are_compared_on_the_same_days(spark, mixed_dir, run, boosted
     assert_same_rows(run(training.model_comparison), scores(table.dropna(), ranked=True))
 
 
+def test_the_best_trained_model_leads_the_comparison(run, folder, boosted, hybrid, sequence):
+    best = run(training.best_trained_model).set_index("series_id").best_mape
+    compared = to_pandas(folder.read(catalog.MODEL_COMPARISON))
+    assert best.to_dict() == compared.groupby("series_id").mape.min().dropna().to_dict()
+
+
+def by_merit_order(demand, solar, wind):
+    """The standard sources filled one by one, as a table with cost and CO2."""
+    ranges = {"hydro": (300, 1200), "solar": (0, solar), "wind": (0, wind)}
+    ranges |= {"nuclear": (1000, 50), "gas": (200, 1800), "coal": (2000, 7000)}
+    mix, left = pd.DataFrame(), demand - 3500
+    for name, (lowest, room) in ranges.items():
+        mix[f"{name}_mw"] = lowest + np.minimum(left, room)
+        left = left - np.minimum(left, room)
+    mix = mix.where((demand >= 3500) & (left == 0)).sort_index(axis="columns")
+    cost, grams = mix @ [3500, 5200, 1200, 2800, 2200, 2400], mix @ [950, 450, 24, 12, 41, 11]
+    return mix.assign(total_cost=24 * cost, total_tonnes=24 * grams / 1000), left
+
+
+def test_test_days_are_dispatched_on_their_forecast(run, folder, hybrid, mixed_dir):
+    supply = defined_rows("renewable_potential", mixed_dir).iloc[:, :4]
+    days = hybrid.query("split_name == 'test'").rename(columns={"predicted_mw": "forecast_mw"})
+    days = days[["series_id", "target_date", "actual_mw", "forecast_mw"]].merge(
+        supply.rename(columns={"obs_date": "target_date"})
+    )
+    mix, _ = by_merit_order(days.forecast_mw, days.solar_potential_mw, days.wind_potential_mw)
+    days["feasible"] = mix.coal_mw.notna()
+    mix["shortfall_mw"] = (days.actual_mw - days.forecast_mw).clip(lower=0).where(days.feasible)
+
+    assert 0 < days.feasible.mean() < 1
+    assert_same_rows(run(planning.dispatch_on_hybrid_forecast), days.join(mix))
+    assert folder.read(catalog.PLANNED_NAIVE_MIX).count() == len(days)
+    savings = to_pandas(folder.read(catalog.PLANNED_SAVINGS))
+    assert savings.optimal_cost.sum() == approx(mix.total_cost.sum())
+
+
+def test_the_long_range_forecast_becomes_a_yearly_plan(run, future):
+    demand, speed = future.predicted_peak_demand_mw, future.wind_speed_10m_ms * 8**0.14
+    solar = 4800 * (future.solar_irradiance_kwh_m2 / 5.5).clip(0, 1.3)
+    wind = (10_000 * ((speed.clip(3, 12) - 3) / 9) ** 3).where(speed <= 25, 0)
+    mix, unserved = by_merit_order(demand, solar, wind)
+    days = mix.assign(demand=demand, unserved=unserved, met=demand.where(unserved == 0))
+    year = future.forecast_date.map(lambda date: date.year).rename("forecast_year")
+    years = days.groupby([future.series_id, year])
+    sums = years.sum(min_count=1)
+    expected = {
+        "n_days": years.size(),
+        "unknown_days": years.size() - years.unserved.count(),
+        "short_days": years.unserved.count() - years.met.count(),
+        "feasible_days": years.met.count(),
+        "mean_demand_mw": years.demand.mean(),
+        "max_demand_mw": years.demand.max(),
+        "max_shortfall_mw": years.unserved.max().fillna(0),
+        "total_cost": sums.total_cost,
+        "total_tonnes": sums.total_tonnes,
+        "solar_wind_pct": 100 * (sums.solar_mw + sums.wind_mw) / sums.met,
+    }
+    assert_same_rows(run(planning.future_generation_plan), pd.DataFrame(expected).reset_index())
+
+
+def test_the_weekly_curve_joins_actuals_and_forecast(run, future, mixed_dir):
+    actuals, weeks = defined_rows("days", mixed_dir), []
+    for series_id, ahead in future.groupby("series_id"):
+        past = actuals[actuals.series_id == series_id].set_index("obs_date")[DEMAND]
+        curves = {"actual": past[past.index >= date(2024, 1, 1)]}
+        curves["forecast"] = ahead.set_index("forecast_date").predicted_peak_demand_mw
+        for name, days in curves.items():
+            means = days.set_axis(pd.to_datetime(days.index)).resample("W").agg(["count", "mean"])
+            start = ahead.forecast_date.min()
+            weeks += [(series_id, name, w.date(), start, n, mw) for w, n, mw in means.itertuples()]
+    found = run(planning.weekly_forecast_curve)
+    assert_same_rows(found, pd.DataFrame(weeks, columns=found.columns))
+
+
 @pytest.mark.parametrize("job", [training.train_boosted_model, training.train_hybrid_model])
 def test_retraining_repeats_predictions_and_replaces_leaderboard_rows(spark, tmp_path, out, job):
     rows = history(1, 700)
@@ -283,6 +357,12 @@ def test_roll_forward_equals_scoring_one_day_at_a_time(spark, folder, hybrid, tm
     assert [row.predicted_peak_demand_mw for row in days] == approx(demands[200:], abs=1e-6)
 
 
+def test_roll_forward_does_not_depend_on_the_blocks(spark, mixed_dir, folder, hybrid):
+    days, model = read_days(spark, mixed_dir), store.load_hybrid(folder)
+    alone, together = (recursive_forecast(days, model, 60, block_series=n) for n in (1, 1000))
+    assert_same_rows(alone, together, {"predicted_peak_demand_mw": 0})
+
+
 def test_a_same_day_model_rolls_forward_as_it_scores_in_batch(spark):
     past = spark.createDataFrame(as_table("grid_daily", history(1, 1200)))
     model = fit_hybrid(
@@ -313,6 +393,15 @@ def test_saved_model_forecasts_like_the_trained_one(spark, small_dir):
     np.testing.assert_allclose(scored.predicted_mw, scored.linear_mw, rtol=0.15)
 
 
+def test_newer_data_is_scored_without_any_fit(spark, folder, hybrid, tmp_path, monkeypatch):
+    monkeypatch.setattr(forecasts, "fit_hybrid", lambda *_: pytest.fail("it fitted a model"))
+    unknown_series = history(-77, 900)
+    newer = write_tables(tmp_path, grid_daily=history(1, 1100) + history(2, 900) + unknown_series)
+    scored = to_pandas(forecasts.score_saved_model(spark, newer, folder.root)).sort_values(DAY)
+    assert list(scored.obs_date) == [*map(day, range(1093, 1100)), *map(day, range(893, 900))]
+    assert (scored.predicted_mw == scored.before_save_mw).all()
+
+
 @pytest.mark.parametrize(
     ("damage", "complaint"),
     [

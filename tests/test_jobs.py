@@ -92,18 +92,23 @@ def test_undated_messages_of_both_feeds_are_quarantined(spark, odd_dir, out):
 def test_corrections_may_come_in_any_batches_twice_and_with_a_stop(spark, odd_dir, tmp_path, out):
     tables = odd_tables()
     feed = tables["load_feed"]
-    first, second = (
-        write_tables(tmp_path / name, **{**tables, "load_feed": part})
-        for name, part in (("first", feed[1::2]), ("second", feed[::-2] + feed[::2]))
-    )
+    first, second = feed[1::2], feed[::-2] + feed[::2]
+    data_dir = write_tables(tmp_path / "data", **{**tables, "load_feed": first})
     with stopped_after_writing(catalog.UNDATED_CORRECTIONS):
-        ingest.upsert_load_corrections(spark, first, out.root)
-    for data_dir in (first, second, first):
+        ingest.upsert_load_corrections(spark, data_dir, out.root)
+    for part in (first, second, first):
+        write_tables(tmp_path / "data", load_feed=part)
         merged = ingest.upsert_load_corrections(spark, data_dir, out.root)
 
     assert_same_rows(merged, run_sql(sql_definition("upsert_load_corrections"), odd_dir))
     assert len(list(Path(out.root).glob("corrected_daily/*/part=2024"))) == 1
 
+    # A new daily table, which lacks whole years, still gets the earlier corrections.
+    tables["grid_daily"] = [row for row in tables["grid_daily"] if row["obs_date"].year > 2024]
+    expected = defined_rows("upsert_load_corrections", write_tables(tmp_path / "new", **tables))
+    new_dir = write_tables(tmp_path / "new", load_feed=[])
+    assert_same_rows(ingest.upsert_load_corrections(spark, new_dir, out.root), expected)
+
 
 def test_restating_twice_equals_a_full_recomputation(spark, odd_dir, out):
     for _ in range(2):
@@ -180,8 +185,7 @@ def test_the_batch_resumes_after_a_stop_without_redoing_finished_jobs(spark, sma
     assert not board.duplicated(["series_id", "model_name"]).any()
     assert board.model_name.nunique() == 7
     served = to_pandas(dashboards.expert_dashboard_kpis(spark, small_dir, out.root))
-    best = served.set_index("series_id").best_mape.dropna()
-    assert best.to_dict() == board.groupby("series_id").mape.min().dropna().to_dict()
+    assert served.best_model.isna().all() and served.latest_demand_mw.notna().any()
 
 
 def test_the_batch_flags_models_that_no_series_is_long_enough_for(spark, tmp_path, out, caplog):
