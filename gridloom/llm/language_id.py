@@ -22,10 +22,12 @@ from gridloom.scratch import temporary_tables
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
-VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "ambiguous": pa.bool_()})
+JUDGEMENT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "ambiguous": pa.bool_()})
 
 LONGEST_NGRAM = 4
 FEATURE_BITS = 17
+# A long text is counted so many characters at a time.
+STRIDE_CHARS = 1 << 19
 
 LEARNING_RATE = 2.0
 EXAMPLES_PER_TASK = 1500
@@ -37,18 +39,27 @@ SNIPPET_CHARS = 100
 Features = tuple[np.ndarray, np.ndarray]
 
 
-def ngram_features(text: str) -> Features:
-    """The hashes of a whole text's n-grams, and the square roots of their shares of all n-grams."""
-    padded = f" {unicodedata.normalize('NFC', text).lower()} "
-    points = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
+def _ngram_counts(text: str, n_starts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of the n-grams that begin in the first so many characters, and counts."""
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     hashes, grams = np.ones(len(points) + 1, np.uint32), []
     for last in range(LONGEST_NGRAM):
         hashes = (hashes[:-1] ^ hashes[:-1] >> 15 ^ points[last:]) * np.uint32(0x9E3779B1)
-        grams.append(hashes)
+        grams.append(hashes[:n_starts])
     grams = np.sort(np.concatenate(grams) >> (32 - FEATURE_BITS))
     starts = run_starts(grams)
-    shares = np.diff(starts, append=len(grams)).astype(np.float32) / len(grams)
-    return grams[starts].astype(np.intp), np.sqrt(shares)
+    return grams[starts].astype(np.intp), np.diff(starts, append=len(grams))
+
+
+def ngram_features(text: str, stride: int = STRIDE_CHARS) -> Features:
+    """The hashes of a whole text's n-grams, and the square roots of their shares of all n-grams."""
+    padded, reach = f" {unicodedata.normalize('NFC', text).lower()} ", stride + LONGEST_NGRAM - 1
+    hashes, counts = _ngram_counts(padded[:reach], stride)
+    for start in range(stride, len(padded), stride):
+        more_hashes, more_counts = _ngram_counts(padded[start : start + reach], stride)
+        totals = np.bincount(np.append(hashes, more_hashes), np.append(counts, more_counts))
+        hashes, counts = np.flatnonzero(totals), totals[totals > 0]
+    return hashes, np.sqrt(counts / counts.sum(), dtype=np.float32)
 
 
 def codewords(n_languages: int) -> np.ndarray:
@@ -169,7 +180,7 @@ def fit_language_model(docs: DataFrame, max_examples: int = 6000) -> LanguageMod
     return replace(model, reliability=right / right.sum(axis=1, keepdims=True))
 
 
-def _verdict(model: LanguageModel, min_lead: float) -> Column:
+def _judgement(model: LanguageModel, min_lead: float) -> Column:
     def judge(text: str) -> tuple[str, float, bool]:
         if not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, True
@@ -180,7 +191,7 @@ def _verdict(model: LanguageModel, min_lead: float) -> Column:
         return model.languages[shares.argmax()], best, best - second < min_lead
 
     return sliced_udf(
-        lambda texts: pa.array(map(judge, texts.to_pylist()), VERDICT),
+        lambda texts: pa.array(map(judge, texts.to_pylist()), JUDGEMENT),
         "lang_pred string, score double, ambiguous boolean",
     )(valid_text())
 
@@ -193,10 +204,10 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_lead: float = 0
     scores 0 and is ambiguous. A model without languages calls all other texts ``und`` too, but
     does not flag them. Every row stays, repeated ones too, and no rows give no rows.
     """
-    verdict = _verdict(model, min_lead)
-    return docs.withColumns({name: verdict[name] for name in VERDICT.names})
+    judgement = _judgement(model, min_lead)
+    return docs.withColumns({name: judgement[name] for name in JUDGEMENT.names})
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_lead: float = 0.05) -> DataFrame:
     """The rows, as they are, that ``identify_language`` does not flag as ambiguous."""
-    return docs.where(~_verdict(model, min_lead)["ambiguous"])
+    return docs.where(~_judgement(model, min_lead)["ambiguous"])

@@ -9,7 +9,8 @@ with the input: two fingerprints within the radius agree on all bits of at least
 masks, and the bits under each mask choose a cell. No link is lost, and the work stays linear.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import combinations, repeat
 
@@ -25,8 +26,8 @@ from gridloom.llm.documents import KEY, MISSING_ID, attach, key_columns, keyed_r
 from gridloom.llm.skew import join_spread, n_parts
 from gridloom.scratch import Store, materialize, temporary_tables
 
-# So many shingles vote at a time that their counts fit 16 bits.
-VOTES_AT_ONCE = 1 << 15
+# A text votes in stretches of whole words, so short that their counts fit 16 bits.
+_STRETCH = re.compile(rb".{1,65536}\S*", re.DOTALL)
 
 
 @dataclass(frozen=True)
@@ -40,16 +41,23 @@ class SimHash:
     cell_size: int = 8192
 
 
+def _shingles(text: bytes, length: int) -> Iterator[Iterable[bytes]]:
+    carried, n_words = [], 0
+    for stretch in _STRETCH.finditer(text):
+        words = carried + stretch[0].lower().split()
+        yield map(b" ".join, zip(*(words[first:] for first in range(length)), strict=False))
+        n_words += len(words) - len(carried)
+        carried = words[max(len(words) - length + 1, 0) :]
+    if 0 < n_words < length:
+        yield [b" ".join(carried)]
+
+
 def _fingerprint(text: bytes, shingle_words: int, seed: int) -> int:
-    words = text.lower().split()
-    length = min(shingle_words, len(words))
-    n_shingles = len(words) - length + 1 if words else 0
-    votes = np.zeros(64, np.int64)
-    for start in range(0, n_shingles, VOTES_AT_ONCE):
-        columns = (words[at : at + VOTES_AT_ONCE] for at in range(start, start + length))
-        shingles = map(b" ".join, zip(*columns, strict=False))
+    votes, n_shingles = np.zeros(64, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(seed)), "<u8")
         votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        n_shingles += len(hashes)
     return int.from_bytes(np.packbits(2 * votes > n_shingles), "little", signed=True)
 
 

@@ -20,7 +20,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +33,7 @@ from gridloom.scratch import Store, materialize, temporary_tables
 
 FRAGMENT = ["anchor", "digest"]
 PLACES = "anchor long, digest long, id long, tag long, start int, size int"
+FRAGMENTS_PER_BATCH = 8192
 
 # Anchors are found for so many windows at a time that the arrays stay in the processor's cache.
 STRIDE = 1 << 15
@@ -73,6 +73,10 @@ def _anchor_changes(data: np.ndarray, length: int, anchor_length: int) -> list[n
     return [starts[changes], anchors[changes], recurrences]
 
 
+def _pieces(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[memoryview]:
+    return map(memoryview(data).__getitem__, map(slice, starts.tolist(), ends.tolist()))
+
+
 def _cut_into_fragments(texts: pa.RecordBatch, length: int, anchor_length: int) -> pa.RecordBatch:
     data, offsets = arrays.as_bytes(texts["text"])
     changes, anchors, recurrences = _anchor_changes(data, length, anchor_length)
@@ -87,7 +91,7 @@ def _cut_into_fragments(texts: pa.RecordBatch, length: int, anchor_length: int)
     ends = np.minimum(cuts[1:] + length - 1, offsets[text + 1])
     whole = ends - cuts[:-1] >= length
     text, starts, ends = text[whole], cuts[:-1][whole], ends[whole]
-    pieces = map(memoryview(data).__getitem__, map(slice, starts.tolist(), ends.tolist()))
+    pieces = _pieces(data, starts, ends)
     columns = {
         "anchor": anchors[np.searchsorted(changes, starts, "right") - 1],
         "digest": np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64).view(np.int64),
@@ -119,14 +123,15 @@ def _distinct_fragments(texts: DataFrame, places: DataFrame) -> DataFrame:
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in arrays.slices(batch["text"], arrays.SLICE_BYTES // 4):
-                data, offsets = arrays.as_bytes(batch["text"][part])
-                wanted = pa.RecordBatch.from_struct_array(batch["wanted"][part].flatten())
-                n_wanted = pc.list_value_length(batch["wanted"][part]).to_numpy()
-                starts = np.repeat(offsets[:-1], n_wanted) + wanted["start"].to_numpy()
-                sizes = wanted["size"].to_numpy()
-                pieces = data[arrays.ranges(starts, sizes)], arrays.offsets_of(sizes)
-                yield wanted.select(described).append_column("text", arrays.as_binary(*pieces))
+            data, offsets = arrays.as_bytes(batch["text"])
+            wanted = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
+            starts = np.repeat(offsets[:-1], batch["wanted"].value_lengths().to_numpy())
+            starts += wanted["start"].to_numpy()
+            ends = starts + wanted["size"].to_numpy()
+            for first in range(0, len(wanted), FRAGMENTS_PER_BATCH):
+                some = slice(first, first + FRAGMENTS_PER_BATCH)
+                pieces = pa.array(_pieces(data, starts[some], ends[some]), pa.binary())
+                yield wanted[some].select(described).append_column("text", pieces)
 
     distinct = places.groupBy(*FRAGMENT, "n_fragments", "size").agg(
         F.count("*").alias("n_copies"), F.min(F.struct(*KEY, "start")).alias("place")

@@ -27,6 +27,12 @@ def test_codewords_lie_far_apart_and_every_bit_tells_something(n_languages, dist
     assert (code.min(axis=0) < code.max(axis=0)).all()
 
 
+@pytest.mark.parametrize("stride", [1, 3, 50])
+def test_counting_in_strides_changes_no_feature(stride):
+    whole, in_strides = (language_id.ngram_features(text_in(0, 0), n) for n in (10_000, stride))
+    np.testing.assert_array_equal(in_strides, whole)
+
+
 def test_decoding_outvotes_wrong_bits_and_discounts_unreliable_ones():
     code = codewords(5)
     even = np.full(code.shape, 1 / code.shape[1])
