@@ -23,10 +23,10 @@ WITH sites AS (
 ), sources AS (
     SELECT series_id, energy_source,
            coalesce(own_cost, cost) AS price, coalesce(own_factor, factor) AS grams,
-           series_id IN (SELECT series_id FROM fleet_units) AND max_mw IS NOT NULL AS is_own,
+           has_units AND max_mw IS NOT NULL AS is_own,
            if(is_own, coalesce(own_min, 0), min_mw) AS low,
            if(is_own, coalesce(own_max, 0), max_mw) AS high
-    FROM (SELECT series_id, standard.*
+    FROM (SELECT series_id, series_id IN (SELECT series_id FROM fleet_units) AS has_units, standard.*
           FROM (SELECT DISTINCT series_id FROM sited), {source_catalog} AS standard)
     LEFT JOIN units USING (series_id, energy_source)
 ), offers AS (

@@ -39,6 +39,7 @@ REJECTED_LINES = Table("quarantine/rejected_lines")
 REJECTED_CSV_LINES = Table("quarantine/rejected_csv_lines")
 MISNAMED_LEADERBOARDS = Table("quarantine/misnamed_leaderboards")
 UNDATED_MESSAGES = Table("quarantine/undated_messages")
+UNDATED_UPDATES = Table("quarantine/undated_updates")
 UNDATED_CORRECTIONS = Table("quarantine/undated_corrections")
 
 # Forecasting
