@@ -58,6 +58,11 @@ def keyed_rows(docs: DataFrame, *also_by: str) -> DataFrame:
 
 
 def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """All rows of ``docs`` with the columns of ``results``, which has at most one row per key."""
+    """All rows of ``docs`` with the columns of ``results``, which has at most one row per key.
+
+    The results grow with the corpus and are many times their stored size in memory, so they are
+    not broadcast even when they look small.
+    """
     added = [name for name in results.columns if name not in KEY]
-    return keyed_rows(docs.drop(*added)).join(results, KEY, "left").select("row.*", *added)
+    joined = keyed_rows(docs.drop(*added)).join(results.hint("merge"), KEY, "left")
+    return joined.select("row.*", *added)

@@ -6,8 +6,8 @@ two exchange packed arrays, which costs about four bytes per word where a row wo
 
 1. Chunks send their blocks to the index, and probe it with the rolling hash at every word. Buckets
    answer with the anchors: blocks that were hit from more than one place.
-2. Chunks extend each hit to the windows around it and send their 128-bit fingerprints. Buckets
-   answer with those that an earlier document has too.
+2. Chunks extend each hit to the windows around it and send their fingerprints, 96 bits beside
+   those that choose the bucket. Buckets answer with those that an earlier document has too.
 3. The confirmed windows are joined into maximal repeats.
 
 Hits are thus extended against all earlier occurrences at once, not pair by pair. A chunk sends any
@@ -30,7 +30,9 @@ from gridloom.llm.skew import n_parts
 from gridloom.scratch import materialize
 
 MESSAGES = "chunk long, bucket long, kind string, content binary"
-WINDOW = np.dtype([("fingerprint", np.uint64, 2), ("id", np.int64), ("position", np.int32)])
+# What a bucket is told of a window. Each field is a message of its own, so that ids compress.
+SENT = {"fingerprint": "V12", "id": np.int64, "position": np.int32}
+WINDOW = np.dtype([*SENT.items(), ("bucket", np.uint32)])
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4D)
 
 # What a row weighs beside its text, so that many empty texts do not all land in one chunk.
@@ -97,7 +99,7 @@ class _Inbox:
     """The messages of one kind, with their contents as one ragged array."""
 
     def __init__(self, messages: pa.Table, kind: str, dtype: np.dtype):
-        self.messages = messages.filter(pc.equal(messages["kind"], kind))
+        self.messages = messages.filter(pc.equal(messages["kind"], kind)).sort_by("chunk")
         data, offsets = arrays.as_bytes(self.messages["content"])
         self.values = data.view(dtype)
         self.offsets = offsets // self.values.itemsize
@@ -109,10 +111,10 @@ class _Inbox:
         return _messages(*addresses, kind, values[chosen], np.searchsorted(chosen, self.offsets))
 
 
-def _least_by_fingerprint(windows: np.ndarray, values: np.ndarray) -> np.ndarray:
+def _least_by_fingerprint(fingerprints: np.ndarray, values: np.ndarray) -> np.ndarray:
     """For each window, the least of the values of all windows with its fingerprint."""
-    flat = np.ascontiguousarray(windows["fingerprint"]).ravel()
-    kinds = arrays.as_binary(flat, np.arange(0, len(flat) + 1, 2)).dictionary_encode()
+    fingerprints = arrays.as_binary(np.ascontiguousarray(fingerprints), np.arange(len(values) + 1))
+    kinds = fingerprints.dictionary_encode()
     least = np.full(len(kinds.dictionary), np.iinfo(np.int64).max)
     np.minimum.at(least, kinds.indices.to_numpy(), np.ascontiguousarray(values))
     return least[kinds.indices.to_numpy()]
@@ -149,9 +151,11 @@ def _windows_around_hits(chunk: _Chunk, answers: pa.Table) -> np.ndarray:
     hits_before, starts = arrays.offsets_of(hits), chunk.starts(window)
     starts = starts[hits_before[starts + window - chunk.settings.block + 1] > hits_before[starts]]
 
+    both = (chunk.rolling, arrays.RollingHash(len(chunk.words), BASES[1]))
+    hashes = np.column_stack([rolling(chunk.words, window)[starts] for rolling in both])
     windows = np.empty(len(starts), WINDOW)
-    for half, rolling in enumerate([chunk.rolling, arrays.RollingHash(len(chunk.words), BASES[1])]):
-        windows["fingerprint"][:, half] = rolling(chunk.words, window)[starts]
+    windows[["fingerprint", "bucket"]] = hashes.ravel().view("V12, u4")
+    windows["bucket"] %= chunk.n_buckets
     windows["id"] = np.repeat(chunk.texts["id"].to_numpy(), chunk.n_words)[starts]
     windows["position"] = starts
     return windows
@@ -160,7 +164,7 @@ def _windows_around_hits(chunk: _Chunk, answers: pa.Table) -> np.ndarray:
 def _extend_hits(chunk: _Chunk, answers: pa.Table) -> pa.Table:
     """Ask about the first of each set of equal windows, and note what follows for the others."""
     windows = _windows_around_hits(chunk, answers)
-    first = windows[_least_by_fingerprint(windows, np.arange(len(windows)))]
+    first = windows[_least_by_fingerprint(windows["fingerprint"], np.arange(len(windows)))]
     is_first, is_later = windows["position"] == first["position"], windows["id"] > first["id"]
     note = arrays.pack(
         offsets=chunk.offsets,
@@ -170,20 +174,19 @@ def _extend_hits(chunk: _Chunk, answers: pa.Table) -> pa.Table:
         **{name: chunk.texts[name].to_numpy() for name in KEY},
     )
     asked = windows[is_first]
-    buckets = (asked["fingerprint"][:, 0] >> 32) % chunk.n_buckets
-    order = np.argsort(buckets, kind="stable")
+    asked = asked[np.argsort(asked["bucket"], kind="stable")]
+    questions = [chunk.messages(name, asked["bucket"], asked[name].copy()) for name in SENT]
     own_bucket, content = [-1 - chunk.number], np.frombuffer(note, np.uint8)
     to_self = _messages(chunk.number, own_bucket, "note", content, np.array([0, len(note)]))
-    return pa.concat_tables([chunk.messages("windows", buckets[order], asked[order]), to_self])
+    return pa.concat_tables([*questions, to_self])
 
 
 def _confirm_windows(messages: pa.Table) -> pa.Table:
     if messages["kind"][0].as_py() == "note":
         return messages
-    asked = _Inbox(messages, "windows", WINDOW)
-    ids = asked.values["id"]
-    is_later = ids > _least_by_fingerprint(asked.values, ids)
-    return asked.answer("repeated", asked.values["position"], is_later)
+    fingerprints, ids, positions = (_Inbox(messages, *field) for field in SENT.items())
+    is_later = ids.values > _least_by_fingerprint(fingerprints.values, ids.values)
+    return positions.answer("repeated", positions.values, is_later)
 
 
 def _maximal_repeats(answers: pa.Table, window: int) -> pa.Table:
