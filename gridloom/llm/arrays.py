@@ -6,6 +6,7 @@ A *ragged* array is a pair of flat ``values`` and ``offsets``: item ``i`` is
 
 import io
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -67,6 +68,37 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+class Ragged:
+    """A ragged array as one object, such as the terms of each query."""
+
+    def __init__(self, values: np.ndarray, offsets: np.ndarray):
+        self.values, self.offsets = values, offsets
+
+    def __len__(self) -> int:
+        return len(self.offsets) - 1
+
+    def __getitem__(self, run: slice) -> "Ragged":
+        offsets = self.offsets[run.start : run.stop + 1]
+        return Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+
+    @cached_property
+    def lengths(self) -> np.ndarray:
+        """The number of values in each item."""
+        return np.diff(self.offsets)
+
+    def take(self, items: np.ndarray) -> "Ragged":
+        """The items with these numbers."""
+        lengths = self.lengths.take(items)
+        values = self.values.take(ranges(self.offsets.take(items), lengths))
+        return Ragged(values, offsets_of(lengths))
+
+    def reduce(self, operation: np.ufunc, numbers: np.ndarray) -> np.ndarray:
+        """Combine, item by item, one number for each value; an empty item gives 0."""
+        results, filled = np.zeros(len(self)), np.flatnonzero(self.lengths)
+        results[filled] = operation.reduceat(numbers, self.offsets[filled])
+        return results
+
+
 def byte_classes(data: np.ndarray, classify: Callable[[str], int]) -> np.ndarray:
     """For each byte of valid UTF-8, the class of the character that it belongs to."""
     table = bytes(classify(chr(point)) for point in range(128)).ljust(256, b"\0")

@@ -1,43 +1,50 @@
-"""One shard of a block-max inverted index, and WAND over it (Ding and Suel 2011).
+"""One shard of an inverted index, and block-max WAND over it (Ding and Suel 2011).
 
-A shard's documents lie in blocks, and every posting list is cut at the same block borders. Each
-*segment*, a term's postings in one block, records its highest frequency; with the block's shortest
-document that bounds the term's score there, whatever the global statistics turn out to be.
+A shard is made of *sections* of like documents, each with its own posting lists. A section's
+documents lie in blocks, longest first, and every list is cut at the same block borders. Scores
+depend on the statistics of the whole corpus, so the maxima of lists and blocks are taken when a
+shard is opened, once for thousands of queries.
 
-The search takes many queries through a block at once, in place of one cursor per term:
+The search takes many queries through a section at once, in place of one cursor per term:
 
-- a query skips a block if its terms' block maxima add up to less than its ``k``-th best score;
+- a query skips a section if the maxima of its lists add up to less than its ``k``-th best score;
 - otherwise its short lists are read, and a document is a *pivot* if these and the block maxima of
-  the long lists can reach that score. Only a query with a pivot goes on to the long lists, first
-  in single precision, and exactly for the few documents that are then still in the running.
+  the long lists can reach that score. The query skips every block without a pivot;
+- in the other blocks the long lists are added, first in single precision, and exactly for the few
+  documents that are then still in the running.
 
-Each query starts with its most promising block, so that the threshold is high from early on.
+For a query of many terms, a sum of maxima is far more than any one document has, so it is cut to
+the highest total of a document there. Each query starts with its most promising section, so that
+the threshold is high from early on.
 """
 
 from collections.abc import Callable
-from typing import NamedTuple
+from itertools import pairwise
 
 import numpy as np
 
 from gridloom.llm import arrays
+from gridloom.llm.arrays import Ragged
 from gridloom.llm.top_k import BestHits, kth_largest
 
-# A document's place in its block fits a byte.
-BLOCK_DOCUMENTS = 256
+BLOCK_DOCUMENTS, SECTION_DOCUMENTS = 256, 4096
 N_CLUSTERS, CLUSTER_TERMS, CLUSTER_PASSES = 6, 256, 4
 
-# A list is long if it joins this share of all pairs of query and document. Those of the longest
-# are read as one matrix product.
-LONG_LIST_SHARE = 1 / 1000
+# Long lists are read as one matrix product, where a pair of query and document costs about this
+# share of a posting that is read alone. So a list is long if it joins that share of all pairs.
+LONG_LIST_SHARE = 1 / 300
 MAX_LONG_LISTS = 1024
 # More than the relative error of a sum of that many positive numbers in single precision.
 ROUNDING = 2e-4
 
-# So many at a time that the working arrays stay in the processor's cache.
-QUERIES_AT_ONCE, PAIRS_AT_ONCE = 64, 4096
+# So many at a time that the working arrays stay small.
+QUERIES_AT_ONCE, PAIRS_AT_ONCE, POSTINGS_AT_ONCE = 512, 1024, 1 << 15
 
 Shard = dict[str, np.ndarray]
 
+# A section's arrays with an entry for each document, for each list and for each posting.
+_LAYOUT = (("ids", "lengths"), ("terms", "n_postings"), ("places", "frequencies"))
+
 # The score of a term in a document, from the term's number, its frequency and the length.
 Impact = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
@@ -68,6 +75,19 @@ def _narrowed(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(values.max()))
 
 
+def _inverted(places: np.ndarray, terms: np.ndarray, frequencies: np.ndarray) -> Shard:
+    """The lists of a section's postings, which come in order of place."""
+    by_term = np.sort(terms.astype(np.int64) << 32 | np.arange(len(terms)))
+    terms, order = by_term >> 32, by_term & 0xFFFFFFFF
+    starts = arrays.run_starts(terms)
+    return {
+        "terms": terms[starts].astype(np.int32),
+        "n_postings": _narrowed(np.diff(starts, append=len(terms))),
+        "places": places.take(order),
+        "frequencies": _narrowed(frequencies).take(order),
+    }
+
+
 def build_shard(
     ids: np.ndarray, offsets: np.ndarray, terms: np.ndarray, frequencies: np.ndarray
 ) -> Shard:
@@ -75,158 +95,178 @@ def build_shard(
     lengths, n_terms = np.add.reduceat(frequencies, offsets[:-1]), np.diff(offsets)
     clusters = _clusters(arrays.owners(offsets), terms, len(ids))
     order = np.lexsort((-lengths, clusters))
-    blocks = []
+    sections = []
     for cluster in np.split(order, arrays.run_starts(clusters[order])[1:]):
-        for members in np.split(cluster, range(BLOCK_DOCUMENTS, len(cluster), BLOCK_DOCUMENTS)):
+        for first in range(0, len(cluster), SECTION_DOCUMENTS):
+            members = cluster[first : first + SECTION_DOCUMENTS]
             postings = arrays.ranges(offsets[members], n_terms[members])
-            places = np.repeat(np.arange(len(members)).astype(np.uint8), n_terms[members])
-            by_term = np.argsort(terms[postings])
-            postings = postings[by_term]
-            segments = arrays.run_starts(terms[postings])
-            block = {
-                "sizes": np.array([[len(members), len(segments), len(postings)]]),
-                "ids": ids[members],
-                "lengths": lengths[members],
-                "terms": terms[postings[segments]],
-                "n_postings": _narrowed(np.diff(segments, append=len(postings))),
-                "max_frequencies": _narrowed(np.maximum.reduceat(frequencies[postings], segments)),
-                "places": places[by_term],
-                "frequencies": _narrowed(frequencies[postings]),
-            }
-            blocks.append(block)
-    return {name: np.concatenate([block[name] for block in blocks]) for name in blocks[0]}
-
-
-def _blocks(shard: Shard) -> list[Shard]:
-    per_segment = ("terms", "n_postings", "max_frequencies")
-    kinds = (("ids", "lengths"), per_segment, ("places", "frequencies"))
+            places = np.repeat(np.arange(len(members), dtype=np.uint16), n_terms[members])
+            section = _inverted(places, terms.take(postings), frequencies.take(postings))
+            section.update(ids=ids[members], lengths=lengths[members])
+            section["sizes"] = np.array([[len(section[name]) for name, _ in _LAYOUT]])
+            sections.append(section)
+    return {name: np.concatenate([one[name] for one in sections]) for name in sections[0]}
+
+
+def _stored_sections(shard: Shard) -> list[Shard]:
     ends = np.cumsum(shard["sizes"], axis=0)[:-1]
     parts = {
         name: np.split(shard[name], ends[:, kind])
-        for kind, names in enumerate(kinds)
+        for kind, names in enumerate(_LAYOUT)
         for name in names
     }
-    return [dict(zip(parts, block, strict=True)) for block in zip(*parts.values(), strict=True)]
+    return [dict(zip(parts, one, strict=True)) for one in zip(*parts.values(), strict=True)]
+
+
+class _Section:
+    """The lists of a section that any query asks for, with their ``sizes`` and ``maxima``."""
+
+    def __init__(self, stored: Shard, is_asked: np.ndarray, impact: Impact):
+        lists = np.flatnonzero(is_asked.take(stored["terms"]))
+        self.ids, self.terms = stored["ids"], stored["terms"].take(lists).astype(np.intp)
+        self.sizes = stored["n_postings"].take(lists).astype(np.intp)
+        self.block_starts = np.arange(0, len(self.ids), BLOCK_DOCUMENTS)
+
+        postings = arrays.ranges(arrays.offsets_of(stored["n_postings"]).take(lists), self.sizes)
+        places, frequencies = stored["places"].take(postings), stored["frequencies"].take(postings)
+        impacts = impact(self.terms.repeat(self.sizes), frequencies, stored["lengths"].take(places))
+        self._offsets, self._places, self._impacts = arrays.offsets_of(self.sizes), places, impacts
+        self.maxima = np.maximum.reduceat(impacts, self._offsets[:-1])
+        self.highest_total = np.bincount(places, impacts, minlength=1).max()
+
+    def scores(self, asked: Ragged) -> np.ndarray:
+        """By query and document, the exact sum over the query's lists, read posting by posting."""
+        scores = np.zeros((len(asked), len(self.ids)))
+        starts, sizes = self._offsets.take(asked.values), self.sizes.take(asked.values)
+        read_before = arrays.offsets_of(sizes)[asked.offsets]
+        rows, n_read = np.arange(len(asked)) * len(self.ids), np.diff(read_before)
+        firsts = arrays.run_starts(read_before[:-1] // POSTINGS_AT_ONCE)
+        for first, end in pairwise([*firsts.tolist(), len(asked)]):
+            lists = slice(asked.offsets[first], asked.offsets[end])
+            postings = arrays.ranges(starts[lists], sizes[lists])
+            cells = np.repeat(rows[first:end], n_read[first:end])
+            cells += self._places.take(postings)
+            np.add.at(scores.ravel(), cells, self._impacts.take(postings))
+        return scores
+
 
+class _LongLists:
+    """Some lists of a section, spread out as a matrix of lists by documents."""
 
-class _Asked(NamedTuple):
-    """The numbers of the lists that each query asks for, as a ragged array."""
+    def __init__(self, section: _Section, lists: np.ndarray):
+        self._exact = section.scores(Ragged(lists, np.arange(len(lists) + 1)))
+        self._rounded = self._exact.astype(np.float32)
+        self._maxima = np.maximum.reduceat(self._rounded, section.block_starts, axis=1)
+        self._totals = np.maximum.reduceat(self._exact.sum(axis=0), section.block_starts)
 
-    lists: np.ndarray
-    offsets: np.ndarray
+    def selectors(self, asked: Ragged) -> np.ndarray:
+        """By query and list, 1 if the query asks for it."""
+        selectors = np.zeros((len(asked), len(self._exact)), np.float32)
+        selectors[arrays.owners(asked.offsets), asked.values] = 1
+        return selectors
 
-    def by(self, queries: np.ndarray) -> "_Asked":
-        starts, ends = self.offsets[queries], self.offsets[queries + 1]
-        own = map(self.lists.__getitem__, map(slice, starts.tolist(), ends.tolist()))
-        return _Asked(np.concatenate(list(own)), arrays.offsets_of(ends - starts))
+    def bounds(self, selectors: np.ndarray) -> np.ndarray:
+        """By query and block, the most that a document can score."""
+        return np.minimum(selectors @ self._maxima * (1 + ROUNDING), self._totals)
 
+    def estimates(self, selectors: np.ndarray, block: slice) -> np.ndarray:
+        """By query and document of a block, the sum in single precision."""
+        return selectors @ self._rounded[:, block]
 
-def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    sums, filled = np.zeros(len(offsets) - 1), np.flatnonzero(np.diff(offsets))
-    sums[filled] = np.add.reduceat(values, offsets[filled])
-    return sums
+    def scores(self, asked: Ragged, places: np.ndarray) -> np.ndarray:
+        """The exact sums, for one document with each query."""
+        cells = asked.values * self._exact.shape[1] + np.repeat(places, asked.lengths)
+        return asked.reduce(np.add, self._exact.take(cells))
 
 
 class Wand:
     """The search of one shard with a block of queries.
 
     ``queries`` and ``terms`` are the pairs of a query's position and a term's number in the shard,
-    in order of query.
+    in order of query. ``n_visits`` counts the pairs of query and block that were not skipped.
     """
 
     def __init__(
         self, best: BestHits, queries: np.ndarray, terms: np.ndarray, shard: Shard, impact: Impact
     ):
-        self._best, self._impact, self._blocks = best, impact, _blocks(shard)
-        n_queries, n_documents = len(best.floors), np.bincount(shard["terms"], shard["n_postings"])
-        n_pairs = np.bincount(terms, minlength=len(n_documents)) * n_documents
-        n_long = np.count_nonzero(n_pairs > LONG_LIST_SHARE * n_queries * len(shard["ids"]))
-        self._n_long, self._n_lists = min(n_long, MAX_LONG_LISTS), np.count_nonzero(n_pairs) + 1
-        # Lists are numbered from the busiest down; those that no query asks for share the last.
-        self._list_of = np.empty(len(n_pairs), np.intp)
-        self._list_of[np.argsort(-n_pairs)] = np.arange(len(n_pairs)).clip(max=self._n_lists - 1)
-
-        lists = self._list_of[terms]
-        is_long = lists < self._n_long
-        self._long_of, self._short_of = (
-            _Asked(lists[own], np.searchsorted(queries[own], np.arange(n_queries + 1)))
-            for own in (is_long, ~is_long)
-        )
-        self._asks_long = np.zeros((n_queries, self._n_long), np.float32)
-        self._asks_long[queries[is_long], lists[is_long]] = 1
-        self.n_visits = 0
-
-    def _bounds(self) -> tuple[np.ndarray, np.ndarray]:
-        """By query and block, the sums of the block maxima of the short and of the long lists."""
-        short_lists, offsets = self._short_of
-        short, long_maxima = [], []
-        for block in self._blocks:
-            maxima = np.zeros(self._n_lists)
-            maxima[self._list_of[block["terms"]]] = self._impact(
-                block["terms"], block["max_frequencies"], block["lengths"].min()
-            )
-            short.append(_sums(maxima.take(short_lists), offsets))
-            long_maxima.append(maxima[: self._n_long].astype(np.float32))
-        return np.transpose(short), self._asks_long @ np.transpose(long_maxima) * (1 + ROUNDING)
-
-    def _short_scores(self, block: Shard, impacts: np.ndarray, queries: np.ndarray) -> np.ndarray:
-        lists, places = self._list_of.take(block["terms"]), block["places"].astype(np.intp)
-        starts, sizes = np.zeros(self._n_lists, np.int32), np.zeros(self._n_lists, np.int16)
-        starts[lists] = arrays.offsets_of(block["n_postings"])[:-1]
-        sizes[lists] = block["n_postings"]
-        scores = np.empty((len(queries), len(block["ids"])))
+        self._best, self._n_terms, self.n_visits = best, shard["terms"].max() + 1, 0
+        offsets = np.searchsorted(queries, np.arange(len(best.floors) + 1))
+        self._asked = Ragged(terms.astype(np.intp), offsets)
+        is_asked = np.bincount(self._asked.values, minlength=self._n_terms) > 0
+        self._sections = [_Section(stored, is_asked, impact) for stored in _stored_sections(shard)]
+        self.n_blocks = sum(len(section.block_starts) for section in self._sections)
+
+        # A first threshold: a term with k postings gives k hits of at least its lowest score.
+        sure = is_asked & (np.bincount(shard["terms"], shard["n_postings"]) >= best.k)
+        lowest = impact(np.flatnonzero(sure), 1, shard["lengths"].max())
+        np.maximum(best.floors, self._per_query(np.maximum, sure, lowest), out=best.floors)
+
+    def _per_query(self, operation: np.ufunc, terms: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        by_term = np.zeros(self._n_terms)
+        by_term[terms] = scores
+        return self._asked.reduce(operation, by_term.take(self._asked.values))
+
+    def _renumbered(self, asked: Ragged, terms: np.ndarray, numbers: np.ndarray) -> Ragged:
+        """Those of each query's terms that are among ``terms``, under their new ``numbers``."""
+        by_term = np.full(self._n_terms, -1, np.int32)
+        by_term[terms] = numbers
+        numbers = by_term.take(asked.values)
+        found = np.flatnonzero(numbers >= 0)
+        return Ragged(numbers.take(found).astype(np.intp), np.searchsorted(found, asked.offsets))
+
+    def _search_section(self, section: _Section, queries: np.ndarray) -> None:
+        asked, terms = self._asked.take(queries), section.terms
+        n_pairs = np.bincount(asked.values, minlength=self._n_terms)[terms] * section.sizes
+        busy = np.flatnonzero(n_pairs > LONG_LIST_SHARE * len(queries) * len(section.ids))
+        long = busy[np.argsort(-n_pairs[busy])[:MAX_LONG_LISTS]]
+        short = np.delete(np.arange(len(terms)), long)
+        asked_short = self._renumbered(asked, terms[short], short)
+        asked_long = self._renumbered(asked, terms[long], np.arange(len(long)))
+        long_lists = _LongLists(section, long)
         for first in range(0, len(queries), QUERIES_AT_ONCE):
             some = slice(first, first + QUERIES_AT_ONCE)
-            asked, offsets = self._short_of.by(queries[some])
-            present = np.flatnonzero(sizes.take(asked) > 0)
-            asked = asked.take(present)
-            n_postings = sizes.take(asked).astype(np.intp)
-            postings = arrays.ranges(starts.take(asked), n_postings)
-            per_query = np.diff(arrays.offsets_of(n_postings)[np.searchsorted(present, offsets)])
-            cells = np.repeat(np.arange(len(per_query)) * scores.shape[1], per_query)
-            cells += places.take(postings)
-            scores[some].ravel()[:] = np.bincount(cells, impacts.take(postings), scores[some].size)
-        return scores
-
-    def _long_scores(
-        self, lists: np.ndarray, queries: np.ndarray, places: np.ndarray
-    ) -> np.ndarray:
-        asked, offsets = self._long_of.by(queries)
-        cells = np.repeat(places * self._n_long, np.diff(offsets)) + asked
-        return _sums(lists.take(cells), offsets)
-
-    def _visit(self, block: Shard, queries: np.ndarray, long_bounds: np.ndarray) -> None:
-        self.n_visits += len(queries)
-        terms = np.repeat(block["terms"], block["n_postings"])
-        impacts = self._impact(terms, block["frequencies"], block["lengths"].take(block["places"]))
-        short = self._short_scores(block, impacts, queries)
-        rows = np.flatnonzero(short.max(axis=1) + long_bounds >= self._best.floors[queries])
-
-        lists, long_lists = self._list_of.take(terms), np.zeros((short.shape[1], self._n_long))
-        in_long = np.flatnonzero(lists < self._n_long)
-        long_lists[block["places"][in_long], lists[in_long]] = impacts[in_long]
-        estimates = self._asks_long[queries[rows]] @ long_lists.astype(np.float32).T
-        estimates += short.astype(np.float32)[rows]
-
-        floors = self._best.floors[queries[rows]]
-        hopeful = estimates.max(axis=1) >= floors * (1 - ROUNDING)
-        rows, estimates = rows[hopeful], estimates[hopeful]
-        floors = np.maximum(floors[hopeful], kth_largest(estimates, self._best.k))
-        running = np.flatnonzero(estimates >= floors[:, None] * (1 - ROUNDING))
-        for first in range(0, len(running), PAIRS_AT_ONCE):
-            at, places = np.divmod(running[first : first + PAIRS_AT_ONCE], short.shape[1])
-            askers = queries[rows[at]]
-            scores = short[rows[at], places] + self._long_scores(long_lists, askers, places)
-            self._best.offer(askers, block["ids"][places], scores)
+            partial = section.scores(asked_short[some])
+            self._complete(section, queries[some], partial, long_lists, asked_long[some])
+
+    def _complete(
+        self,
+        section: _Section,
+        queries: np.ndarray,
+        partial: np.ndarray,
+        long_lists: _LongLists,
+        asked: Ragged,
+    ) -> None:
+        """Add the long lists to the ``partial`` scores, in the blocks that hold a pivot."""
+        best, selectors, starts = self._best, long_lists.selectors(asked), section.block_starts
+        bounds = np.maximum.reduceat(partial, starts, axis=1) + long_lists.bounds(selectors)
+        for number in np.argsort(-bounds.sum(axis=0)):
+            rows = np.flatnonzero(bounds[:, number] >= best.floors[queries])
+            if not len(rows):
+                continue
+            self.n_visits += len(rows)
+            block = slice(starts[number], starts[number] + BLOCK_DOCUMENTS)
+            estimates = long_lists.estimates(selectors[rows], block)
+            estimates += partial[rows, block].astype(np.float32)
+
+            floors = best.floors[queries[rows]]
+            hopeful = estimates.max(axis=1) >= floors * (1 - ROUNDING)
+            rows, estimates = rows[hopeful], estimates[hopeful]
+            floors = np.maximum(floors[hopeful], kth_largest(estimates, best.k))
+            running = np.flatnonzero(estimates >= floors[:, None] * (1 - ROUNDING))
+            for first in range(0, len(running), PAIRS_AT_ONCE):
+                at, places = np.divmod(running[first : first + PAIRS_AT_ONCE], estimates.shape[1])
+                own, places = rows[at], block.start + places
+                scores = partial[own, places] + long_lists.scores(asked.take(own), places)
+                best.offer(queries[own], section.ids[places], scores)
 
     def run(self) -> BestHits:
         """Bring the best hits up to date with this shard."""
-        short_bounds, long_bounds = self._bounds()
-        bounds = short_bounds + long_bounds
-        is_first = bounds.argmax(axis=1)[:, None] == np.arange(len(self._blocks))
+        sums = [self._per_query(np.add, one.terms, one.maxima) for one in self._sections]
+        bounds = np.minimum(np.transpose(sums), [one.highest_total for one in self._sections])
+        is_first = bounds.argmax(axis=1)[:, None] == np.arange(len(self._sections))
         for due in (is_first, ~is_first):
             for number in np.argsort(-bounds.sum(axis=0)):
                 live = np.flatnonzero(due[:, number] & (bounds[:, number] >= self._best.floors))
                 if len(live):
-                    self._visit(self._blocks[number], live, long_bounds[live, number])
+                    self._search_section(self._sections[number], live)
         return self._best

@@ -68,7 +68,32 @@ def test_most_blocks_are_skipped_for_a_selective_query():
     best = BestHits(np.array([1]), 2, floor=1.0)
     wand = Wand(best, np.array([0, 0]), np.array([0, 9]), shard, impact)
     assert wand.run().rows()["ids"].to_pylist() == [[17, 4000]]
-    assert wand.n_visits <= 2 < 20 <= len(shard["sizes"])
+    assert wand.n_visits <= 2 < 20 <= wand.n_blocks
+
+
+@pytest.mark.parametrize("n_documents, n_terms", [(3, 5), (700, 2), (30_000, 1), (30_000, 400)])
+def test_a_shard_of_many_sections_equals_scoring_all(n_documents, n_terms):
+    draw = np.random.default_rng(n_terms)
+    counts = draw.poisson(draw.random((n_documents, 1)) * 5 / np.arange(1, n_terms + 1))
+    counts[:, -1] += ~counts.any(axis=1) | (np.arange(n_documents) == 0)
+    asked = draw.random((600, n_terms)) < draw.random((600, 1)) ** 4
+    weights = draw.integers(1, 50, n_terms)
+
+    def impact(terms, frequencies, lengths):
+        return np.ceil(weights[terms] * frequencies / (frequencies + lengths / 10))
+
+    ids, offsets = draw.permutation(n_documents), arrays.offsets_of((counts > 0).sum(axis=1))
+    shard = build_shard(ids, offsets, counts.nonzero()[1], counts[counts > 0])
+    found = Wand(BestHits(np.arange(600), 5, floor=1.0), *asked.nonzero(), shard, impact).run()
+
+    scores = asked @ impact(np.arange(n_terms), counts, counts.sum(axis=1)[:, None]).T
+    expected = []
+    for query, own in enumerate(scores):
+        near_top = np.flatnonzero(own >= max(1, np.sort(own)[-5:][0]))
+        best = near_top[np.lexsort((ids[near_top], -own[near_top]))[:5]]
+        hits = {"query_id": query, "ids": ids[best].tolist(), "scores": own[best].tolist()}
+        expected += [hits] if len(best) else []
+    assert found.rows().to_pylist() == expected
 
 
 def test_no_rows_or_no_terms(spark):
