@@ -11,7 +11,7 @@ The search takes many queries through a section at once, in place of one cursor
 - otherwise its short lists are read, and a document is a *pivot* if these and the block maxima of
   the long lists can reach that score. The query skips every block without a pivot;
 - in the other blocks the long lists are added, first in single precision, and exactly for the few
-  documents that are then still in the running.
+  documents that are still in the running at the end of the section.
 
 For a query of many terms, a sum of maxima is far more than any one document has, so it is cut to
 the highest total of a document there. Each query starts with its most promising section, so that
@@ -25,14 +25,14 @@ import numpy as np
 
 from gridloom.llm import arrays
 from gridloom.llm.arrays import Ragged
-from gridloom.llm.top_k import BestHits, kth_largest
+from gridloom.llm.top_k import BestHits
 
 BLOCK_DOCUMENTS, SECTION_DOCUMENTS = 256, 4096
 N_CLUSTERS, CLUSTER_TERMS, CLUSTER_PASSES = 6, 256, 4
 
 # Long lists are read as one matrix product, where a pair of query and document costs about this
 # share of a posting that is read alone. So a list is long if it joins that share of all pairs.
-LONG_LIST_SHARE = 1 / 300
+LONG_LIST_SHARE = 1 / 200
 MAX_LONG_LISTS = 1024
 # More than the relative error of a sum of that many positive numbers in single precision.
 ROUNDING = 2e-4
@@ -45,8 +45,10 @@ Shard = dict[str, np.ndarray]
 # A section's arrays with an entry for each document, for each list and for each posting.
 _LAYOUT = (("ids", "lengths"), ("terms", "n_postings"), ("places", "frequencies"))
 
-# The score of a term in a document, from the term's number, its frequency and the length.
+# The score of a term in a document, from the term's number, its frequency and the length. It is a
+# whole number below 2**47, and so fits one word together with the document's place.
 Impact = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+PLACE_BITS = 16
 
 
 def _clusters(documents: np.ndarray, terms: np.ndarray, n_documents: int) -> np.ndarray:
@@ -130,23 +132,25 @@ class _Section:
         postings = arrays.ranges(arrays.offsets_of(stored["n_postings"]).take(lists), self.sizes)
         places, frequencies = stored["places"].take(postings), stored["frequencies"].take(postings)
         impacts = impact(self.terms.repeat(self.sizes), frequencies, stored["lengths"].take(places))
-        self._offsets, self._places, self._impacts = arrays.offsets_of(self.sizes), places, impacts
+        self._offsets = arrays.offsets_of(self.sizes)
+        self._postings = impacts.astype(np.int64) << PLACE_BITS | places
         self.maxima = np.maximum.reduceat(impacts, self._offsets[:-1])
         self.highest_total = np.bincount(places, impacts, minlength=1).max()
 
     def scores(self, asked: Ragged) -> np.ndarray:
         """By query and document, the exact sum over the query's lists, read posting by posting."""
-        scores = np.zeros((len(asked), len(self.ids)))
+        scores = np.zeros((len(asked), len(self.ids)), np.int64)
         starts, sizes = self._offsets.take(asked.values), self.sizes.take(asked.values)
         read_before = arrays.offsets_of(sizes)[asked.offsets]
         rows, n_read = np.arange(len(asked)) * len(self.ids), np.diff(read_before)
         firsts = arrays.run_starts(read_before[:-1] // POSTINGS_AT_ONCE)
         for first, end in pairwise([*firsts.tolist(), len(asked)]):
             lists = slice(asked.offsets[first], asked.offsets[end])
-            postings = arrays.ranges(starts[lists], sizes[lists])
-            cells = np.repeat(rows[first:end], n_read[first:end])
-            cells += self._places.take(postings)
-            np.add.at(scores.ravel(), cells, self._impacts.take(postings))
+            postings = self._postings.take(arrays.ranges(starts[lists], sizes[lists]), mode="wrap")
+            cells = postings & (1 << PLACE_BITS) - 1
+            cells += np.repeat(rows[first:end], n_read[first:end])
+            postings >>= PLACE_BITS
+            np.add.at(scores.ravel(), cells, postings)
         return scores
 
 
@@ -225,39 +229,39 @@ class Wand:
         long_lists = _LongLists(section, long)
         for first in range(0, len(queries), QUERIES_AT_ONCE):
             some = slice(first, first + QUERIES_AT_ONCE)
+            own, own_long = queries[some], asked_long[some]
             partial = section.scores(asked_short[some])
-            self._complete(section, queries[some], partial, long_lists, asked_long[some])
-
-    def _complete(
-        self,
-        section: _Section,
-        queries: np.ndarray,
-        partial: np.ndarray,
-        long_lists: _LongLists,
-        asked: Ragged,
-    ) -> None:
-        """Add the long lists to the ``partial`` scores, in the blocks that hold a pivot."""
-        best, selectors, starts = self._best, long_lists.selectors(asked), section.block_starts
+            contenders = self._contenders(self._best.floors[own], partial, long_lists, own_long)
+            for start in range(0, len(contenders[0]), PAIRS_AT_ONCE):
+                rows, places = (column[start : start + PAIRS_AT_ONCE] for column in contenders)
+                scores = partial[rows, places] + long_lists.scores(own_long.take(rows), places)
+                self._best.offer(own[rows], section.ids[places], scores)
+
+    def _contenders(
+        self, floors: np.ndarray, partial: np.ndarray, long_lists: _LongLists, asked: Ragged
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and places in ``partial`` that can be among the best, long lists included."""
+        selectors, k = long_lists.selectors(asked), self._best.k
+        starts = np.arange(0, partial.shape[1], BLOCK_DOCUMENTS)
         bounds = np.maximum.reduceat(partial, starts, axis=1) + long_lists.bounds(selectors)
+        leaders, found = np.zeros((len(floors), k), np.float32), []
         for number in np.argsort(-bounds.sum(axis=0)):
-            rows = np.flatnonzero(bounds[:, number] >= best.floors[queries])
-            if not len(rows):
-                continue
+            rows = np.flatnonzero(bounds[:, number] >= floors)
             self.n_visits += len(rows)
             block = slice(starts[number], starts[number] + BLOCK_DOCUMENTS)
             estimates = long_lists.estimates(selectors[rows], block)
             estimates += partial[rows, block].astype(np.float32)
 
-            floors = best.floors[queries[rows]]
-            hopeful = estimates.max(axis=1) >= floors * (1 - ROUNDING)
+            hopeful = estimates.max(axis=1) >= floors[rows] * (1 - ROUNDING)
             rows, estimates = rows[hopeful], estimates[hopeful]
-            floors = np.maximum(floors[hopeful], kth_largest(estimates, best.k))
-            running = np.flatnonzero(estimates >= floors[:, None] * (1 - ROUNDING))
-            for first in range(0, len(running), PAIRS_AT_ONCE):
-                at, places = np.divmod(running[first : first + PAIRS_AT_ONCE], estimates.shape[1])
-                own, places = rows[at], block.start + places
-                scores = partial[own, places] + long_lists.scores(asked.take(own), places)
-                best.offer(queries[own], section.ids[places], scores)
+            leaders[rows] = np.partition(np.hstack([leaders[rows], estimates]), -k, axis=1)[:, -k:]
+            floors[rows] = np.maximum(floors[rows], leaders[rows, 0] * (1 - ROUNDING))
+            cells = np.flatnonzero(estimates >= floors[rows, None] * (1 - ROUNDING))
+            at, places = np.divmod(cells, estimates.shape[1])
+            found.append((rows[at], block.start + places, estimates.take(cells)))
+        rows, places, estimates = map(np.concatenate, zip(*found, strict=True))
+        still_in = estimates >= floors[rows] * (1 - ROUNDING)
+        return np.divmod(np.sort((rows * partial.shape[1] + places)[still_in]), partial.shape[1])
 
     def run(self) -> BestHits:
         """Bring the best hits up to date with this shard."""

@@ -173,13 +173,13 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, settings: Bm25 = B
         def impact(terms: np.ndarray, frequencies: np.ndarray, lengths: np.ndarray) -> np.ndarray:
             norms = 1 - settings.b + settings.b * (n_documents / total_length) * lengths
             scores = idfs[terms] * (settings.k1 + 1) / (1 + settings.k1 * norms / frequencies)
-            return np.ceil(scores / RESOLUTION) * RESOLUTION
+            return np.ceil(scores / RESOLUTION)
 
         terms = in_shard[asked["terms"]]
         pairs = arrays.owners(asked["offsets"])[terms >= 0], terms[terms >= 0]
-        best = BestHits(asked["ids"], k, floor=RESOLUTION)
+        best = BestHits(asked["ids"], k, floor=1.0)
         return Wand(best, *pairs, postings, impact).run()
 
     shards = index.select("terms", "postings")
     hits = search_blocks(_query_blocks(queries, index, settings), shards, search_shard, k)
-    return hits.withColumnRenamed("id", "doc_id")
+    return hits.withColumnRenamed("id", "doc_id").withColumn("score", F.col("score") * RESOLUTION)
