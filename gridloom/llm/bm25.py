@@ -75,15 +75,18 @@ def _as_bags(batches: Iterable[pa.RecordBatch], max_bytes: float = np.inf) -> It
             numbers, vocabulary = terms.indices.to_numpy(), terms.dictionary.view(pa.string())
             yield _Bags(ids, arrays.offsets_of(n_terms), numbers, frequencies, vocabulary)
 
-    held, n_bytes = [], 0
+    # Every shard costs each query some work however small it is, so a short rest joins the last.
+    full, held, n_bytes = [], [], 0
     for batch in batches:
         for part in arrays.slices(batch["text"], min(max_bytes, arrays.SLICE_BYTES)):
             held.append(_slice_as_bags(batch[part]))
             n_bytes += batch[part].nbytes
+            if full and n_bytes >= max_bytes / 4:
+                yield from together(full)
+                full = []
             if n_bytes >= max_bytes:
-                yield from together(held)
-                held, n_bytes = [], 0
-    yield from together(held)
+                full, held, n_bytes = held, [], 0
+    yield from together(full + held)
 
 
 def _spaced(vocabulary: pa.Array) -> pa.Array:
