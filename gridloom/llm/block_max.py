@@ -125,6 +125,8 @@ class _Section:
 
     def __init__(self, stored: Shard, is_asked: np.ndarray, impact: Impact):
         lists = np.flatnonzero(is_asked.take(stored["terms"]))
+        # In order of size, the lists that are read most often lie together in memory.
+        lists = lists[np.argsort(stored["n_postings"].take(lists), kind="stable")]
         self.ids, self.terms = stored["ids"], stored["terms"].take(lists).astype(np.intp)
         self.sizes = stored["n_postings"].take(lists).astype(np.intp)
         self.block_starts = np.arange(0, len(self.ids), BLOCK_DOCUMENTS)
@@ -139,17 +141,23 @@ class _Section:
 
     def scores(self, asked: Ragged) -> np.ndarray:
         """By query and document, the exact sum over the query's lists, read posting by posting."""
-        scores = np.zeros((len(asked), len(self.ids)), np.int64)
-        starts, sizes = self._offsets.take(asked.values), self.sizes.take(asked.values)
-        read_before = arrays.offsets_of(sizes)[asked.offsets]
+        scores = np.empty((len(asked), len(self.ids)), np.int64)
+        sizes = self.sizes.take(asked.values)
+        offsets = arrays.offsets_of(sizes)
+        jumps, read_before = self._offsets.take(asked.values) - offsets[:-1], offsets[asked.offsets]
         rows, n_read = np.arange(len(asked)) * len(self.ids), np.diff(read_before)
+        steps = np.arange(POSTINGS_AT_ONCE + n_read.max(initial=0))
         firsts = arrays.run_starts(read_before[:-1] // POSTINGS_AT_ONCE)
         for first, end in pairwise([*firsts.tolist(), len(asked)]):
             lists = slice(asked.offsets[first], asked.offsets[end])
-            postings = self._postings.take(arrays.ranges(starts[lists], sizes[lists]), mode="wrap")
-            cells = postings & (1 << PLACE_BITS) - 1
-            cells += np.repeat(rows[first:end], n_read[first:end])
+            cells = (jumps[lists] + read_before[first]).repeat(sizes[lists])
+            cells += steps[: len(cells)]
+            postings = self._postings.take(cells, mode="wrap")
+            np.bitwise_and(postings, (1 << PLACE_BITS) - 1, out=cells)
+            cells += rows[first:end].repeat(n_read[first:end])
             postings >>= PLACE_BITS
+            # Cleared only now, the rows are in the processor's cache for the sums.
+            scores[first:end] = 0
             np.add.at(scores.ravel(), cells, postings)
         return scores
 
