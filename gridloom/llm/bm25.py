@@ -16,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,6 +94,27 @@ def _spaced(vocabulary: pa.Array) -> pa.Array:
     return pc.binary_join(arrays.as_lists(vocabulary, np.array([0, len(vocabulary)])), " ")
 
 
+def _hashed(vocabulary: pa.Array) -> np.ndarray:
+    """Two rows: the terms' hashes in ascending order, and the number of the term behind each."""
+    terms = vocabulary.view(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, terms), np.uint64)
+    both = np.sort(hashes << 32 | np.arange(len(terms), dtype=np.uint64))
+    return np.stack([both >> 32, both]).astype(np.uint32)
+
+
+def _numbers_in(
+    held: pa.Array, held_hashed: np.ndarray, wanted: pa.Array, wanted_hashed: np.ndarray
+) -> np.ndarray:
+    """Each wanted term's number among the held ones, or -1, by a merge of their hashes."""
+    first, end = (held_hashed[0].searchsorted(wanted_hashed[0], side) for side in ("left", "right"))
+    own = wanted_hashed[1].repeat(end - first)
+    other = held_hashed[1].take(arrays.ranges(first, end - first))
+    same = pc.equal(wanted.take(own), held.take(other)).to_numpy(zero_copy_only=False)
+    numbers = np.full(len(wanted), -1, np.int32)
+    numbers[own[same]] = other[same]
+    return numbers
+
+
 def _texts_by_id(rows: DataFrame, id_column: str) -> DataFrame:
     """One ``text`` per ``id``. Texts move only if a count finds an id repeated."""
     texts = rows.select(F.col(id_column).cast("long").alias("id"), valid_text().alias("text"))
@@ -111,12 +133,13 @@ def build_index(docs: DataFrame, settings: Bm25 = Bm25()) -> DataFrame:
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bags in _as_bags(batches, settings.shard_bytes):
+            postings = arrays.pack(hashed=_hashed(bags.vocabulary), **build_shard(*bags[:4]))
             columns = {
                 "n_documents": [len(bags.ids)],
                 "length": [int(bags.frequencies.sum())],
                 "terms": _spaced(bags.vocabulary),
                 "dfs": [np.bincount(bags.terms)],
-                "postings": [arrays.pack(**build_shard(*bags[:4]))],
+                "postings": [postings],
             }
             yield pa.record_batch(columns)
 
@@ -128,7 +151,12 @@ def _as_query_block(texts: pa.Table) -> pa.Table:
         {
             "block": texts["block"][0].as_py(),
             "terms": _spaced(bags.vocabulary)[0].as_py(),
-            "queries": arrays.pack(ids=bags.ids, offsets=bags.offsets, terms=bags.terms),
+            "queries": arrays.pack(
+                hashed=_hashed(bags.vocabulary),
+                ids=bags.ids,
+                offsets=bags.offsets,
+                terms=bags.terms,
+            ),
         }
         for bags in _as_bags(texts.to_batches())
     ]
@@ -152,7 +180,8 @@ def _query_blocks(queries: DataFrame, index: DataFrame, settings: Bm25) -> DataF
         blocks = store(dealt.applyInArrow(_as_query_block, schema))
         asked = blocks.select("block", F.posexplode(terms).alias("number", "term"))
         known = asked.join(in_corpus, "term").groupBy("block")
-        dfs = known.agg(F.collect_list(F.struct("number", "df")).alias("dfs"))
+        pairs = F.collect_list(F.struct("number", "df"))
+        dfs = known.agg(pairs["number"].alias("numbers"), pairs["df"].alias("dfs"))
         return materialize(blocks.join(dfs.hint("merge"), "block"))
 
 
@@ -168,8 +197,8 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, settings: Bm25 = B
     def search_shard(block: pa.StructScalar, shard: pa.StructScalar) -> BestHits:
         asked, postings = arrays.unpack(block["queries"]), arrays.unpack(shard["postings"])
         wanted, held = (pc.split_pattern(side["terms"], " ").values for side in (block, shard))
-        in_shard = pc.index_in(wanted, value_set=held).fill_null(-1).to_numpy()
-        numbers, dfs = (column.to_numpy() for column in block["dfs"].values.flatten())
+        in_shard = _numbers_in(held, postings["hashed"], wanted, asked["hashed"])
+        numbers, dfs = (block[name].values.to_numpy() for name in ("numbers", "dfs"))
         idfs = np.zeros(len(held) + 1)
         idfs[in_shard[numbers]] = np.log1p((n_documents - dfs + 0.5) / (dfs + 0.5))
 
@@ -178,7 +207,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, settings: Bm25 = B
             scores = idfs[terms] * (settings.k1 + 1) / (1 + settings.k1 * norms / frequencies)
             return np.ceil(scores / RESOLUTION)
 
-        terms = in_shard[asked["terms"]]
+        terms = in_shard.take(asked["terms"])
         pairs = arrays.owners(asked["offsets"])[terms >= 0], terms[terms >= 0]
         best = BestHits(asked["ids"], k, floor=1.0)
         return Wand(best, *pairs, postings, impact).run()

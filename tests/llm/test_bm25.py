@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
 from gridloom.llm import arrays
 from gridloom.llm.block_max import Wand, build_shard
@@ -96,6 +97,17 @@ def test_a_shard_of_many_sections_equals_scoring_all(n_documents, n_terms):
     assert found.rows().to_pylist() == expected
 
 
+def test_terms_with_one_hash_are_told_apart(spark):
+    terms = [f"t{n * n:x}" for n in range(400_000)]
+    last = {xxhash.xxh32_intdigest(term.encode()): term for term in terms}
+    pairs = ((term, last[xxhash.xxh32_intdigest(term.encode())]) for term in terms)
+    (one, its_twin), (other, absent_twin), *_ = (pair for pair in pairs if pair[0] != pair[1])
+    rows = [(1, one), (2, its_twin), (3, other)]
+    queries = documents(spark, [*rows, (4, absent_twin)], QUERIES)
+    found = search(build_index(documents(spark, rows).coalesce(1)), queries).collect()
+    assert sorted((hit.query_id, hit.doc_id) for hit in found) == [(1, 1), (2, 2), (3, 3)]
+
+
 def test_no_rows_or_no_terms(spark):
     queries = documents(spark, [(1, "word")], QUERIES)
     for rows in ([], [(1, None), (2, "...")]):
