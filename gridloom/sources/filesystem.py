@@ -29,6 +29,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def file_stamp(spark: SparkSession, path: str) -> tuple[str, int, int]:
+    """A file's full path, its size and its time of change."""
+    filesystem, location = _locate(spark, path)
+    status = filesystem.getFileStatus(location)
+    return status.getPath().toString(), status.getLen(), status.getModificationTime()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists."""
     filesystem, location = _locate(spark, path)

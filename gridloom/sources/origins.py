@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import SparkSession
 
 from gridloom.settings import DEFAULT_SETTINGS
-from gridloom.sources.filesystem import make_folder, matching_paths
+from gridloom.sources.filesystem import file_stamp, is_file, make_folder, matching_paths
 from gridloom.sources.outputs import OutputFolder
 from gridloom.sources.tables import table_path
 
@@ -23,6 +23,8 @@ def files_fingerprint(spark: SparkSession, path: str) -> str | None:
     """A digest of the files at a path that opens none of them; None if the path is absent."""
     if not matching_paths(spark, path):
         return None
+    if is_file(spark, path):
+        return _digest(file_stamp(spark, path))
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     digest = "hex(zeroifnull(bit_xor(xxhash64(path, length, modificationTime))))"
     return files.coalesce(spark.sparkContext.defaultParallelism).selectExpr(digest).first()[0]
@@ -32,8 +34,8 @@ def _edition(out: OutputFolder) -> int:
     return len(matching_paths(out.spark, f"{out.root}/_editions/*"))
 
 
-def _digest(settings: object) -> str:
-    return hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
+def _digest(value: object) -> str:
+    return hashlib.sha256(repr(value).encode()).hexdigest()[:16]
 
 
 def results_of(
