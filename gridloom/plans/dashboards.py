@@ -13,17 +13,15 @@ from gridloom.operators.renewables import POTENTIAL_INPUTS, renewable_potential
 from gridloom.operators.selection import last_dates
 from gridloom.plans.inputs import archived_leaderboards
 from gridloom.schema import SERIES_DAY
-from gridloom.scratch import cached
 from gridloom.sources import catalog
 from gridloom.sources.outputs import OutputFolder, Table
 from gridloom.sources.tables import read_histories, read_table
 
 
-def _report_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_histories(spark, data_dir, [*POTENTIAL_INPUTS, *EMISSION_INPUTS])
-
-
-def _daily_reports(days: DataFrame) -> dict[Table, DataFrame]:
+def _daily_reports(spark: SparkSession, data_dir: str) -> dict[Table, DataFrame]:
+    # The two have no measure in common, and each scans and shuffles only its own. That is cheaper
+    # than caching the history for both.
+    days = read_histories(spark, data_dir, [*POTENTIAL_INPUTS, *EMISSION_INPUTS])
     return {
         catalog.POTENTIALS: renewable_potential(days),
         catalog.DAILY_EMISSIONS: carbon_emissions(days),
@@ -36,7 +34,7 @@ def _latest_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the latest day's unformatted figures straight from the daily table, without reports."""
-    potentials, emissions = _daily_reports(_report_inputs(spark, data_dir)).values()
+    potentials, emissions = _daily_reports(spark, data_dir).values()
     return kpis.latest_kpis(_latest_dates(spark, data_dir), potentials, emissions)
 
 
@@ -51,8 +49,7 @@ def expert_dashboard_kpis(
     out = OutputFolder(spark, out_dir)
     if not out_dir:
         lines = archived_leaderboards(spark, data_dir)
-        with cached(_report_inputs(spark, data_dir)) as days:
-            out.publish_all({**_daily_reports(days), catalog.LEADERBOARD_LINES: lines})
+        out.publish_all({**_daily_reports(spark, data_dir), catalog.LEADERBOARD_LINES: lines})
     best = best_model(out.read(catalog.LEADERBOARD_LINES), tie_break="line_no")
     potentials, emissions = out.read(catalog.POTENTIALS), out.read(catalog.DAILY_EMISSIONS)
     return kpis.expert_kpis(_latest_dates(spark, data_dir), potentials, emissions, best)
@@ -68,7 +65,6 @@ def public_dashboard_kpis(
     """
     out = OutputFolder(spark, out_dir)
     if not out_dir:
-        with cached(_report_inputs(spark, data_dir)) as days:
-            out.publish_all(_daily_reports(days))
+        out.publish_all(_daily_reports(spark, data_dir))
     potentials, emissions = out.read(catalog.POTENTIALS), out.read(catalog.DAILY_EMISSIONS)
     return kpis.public_kpis(_latest_dates(spark, data_dir), potentials, emissions)
