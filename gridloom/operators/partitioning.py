@@ -1,5 +1,6 @@
 """Keeping tasks even where Spark's size-based planning would not."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,9 @@ from gridloom.schema import SERIES, SERIES_DAY
 BROADCAST_ROWS = 200_000
 SALTS = 32
 
+ROWS_PER_SALT = 1024
+MAX_HOT_KEYS = 100_000
+
 
 def spread(rows: DataFrame, keys: Sequence[str] = (SERIES,)) -> DataFrame:
     """Partition by key over all cores, ahead of steps that multiply rows or compute for long.
@@ -42,3 +46,31 @@ def lookup(
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(*salt_by), F.lit(SALTS)).cast("int"))
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
+
+
+def join_spread(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """An inner join with a large table of one row per key, which copies only the hot keys' rows.
+
+    ``counts``, by default the table itself, says how many ``n_rows`` have each key. A key with more
+    than one ``MAX_HOT_KEYS``-th of all rows is hot, so the list of such keys is short enough to
+    broadcast. Their rows are salted by a hash of ``spread_by``.
+    """
+    keys, counts = list(keys), table if counts is None else counts
+    total, largest = counts.agg(F.sum("n_rows"), F.max("n_rows")).first()
+    per_salt = max(ROWS_PER_SALT, math.ceil((total or 0) / MAX_HOT_KEYS))
+    if (largest or 0) <= per_salt:
+        return rows.join(table, keys)
+    hot = counts.where(F.col("n_rows") > per_salt)
+    hot = F.broadcast(hot.select(*keys, F.ceil(F.col("n_rows") / per_salt).alias("salt")))
+    n_salts = F.coalesce("salt", F.lit(1))
+    own_salt = F.pmod(F.xxhash64(*spread_by), n_salts)
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    salted = rows.join(hot, keys, "left").withColumn("salt", own_salt)
+    copies = table.join(hot, keys, "left").withColumn("salt", every_salt)
+    return salted.join(copies, [*keys, "salt"]).drop("salt")

@@ -12,6 +12,9 @@ from gridloom.functions.windows import in_date_order, whole_series
 from gridloom.schema import DATE, MEASURES, SERIES, SERIES_DAY, SPLIT, SPLITS
 from gridloom.settings import TRAIN_END, VAL_END
 
+# The lines of one day are joined in up to this many parts.
+LINE_SALTS = 4096
+
 
 def chronological_split(
     days: DataFrame, train_end: float = TRAIN_END, val_end: float = VAL_END
@@ -47,11 +50,11 @@ def union_splits(parts: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
-def _split_days(lines: DataFrame) -> DataFrame:
+def _split_days(lines: DataFrame, *also: Column) -> DataFrame:
     """The distinct days in split files, with a flag such as ``in_train`` for each split."""
     role = F.col("file_role")
     flags = (F.bool_or(role == name).alias(f"in_{name}") for name in SPLITS)
-    return lines.where(role.isin(*SPLITS)).groupBy(*SERIES_DAY).agg(*flags)
+    return lines.where(role.isin(*SPLITS)).groupBy(*SERIES_DAY).agg(*flags, *also)
 
 
 def rows_in_splits(rows: DataFrame, lines: DataFrame) -> DataFrame:
@@ -64,14 +67,19 @@ def rows_in_splits(rows: DataFrame, lines: DataFrame) -> DataFrame:
 def relabel_split_lines(lines: DataFrame) -> DataFrame:
     """Give lines of hand-cut split files the split their date implies, and flag leaks.
 
-    A date with both ``in_train`` and ``in_test`` was learned from and is scored on. Lines may
-    repeat; the cutoffs are found on distinct days.
+    A date with both ``in_train`` and ``in_test`` was learned from and is scored on. The cutoffs
+    are found on distinct days. A day may have any number of lines: they are salted by ``file_id``
+    and ``line_no``, and its label is copied only for the salts that occur.
     """
     split = split_by_cutoffs(
         F.col(DATE), last_date_where(F.col("in_train")), last_date_where(F.col("in_val"))
     )
-    labels = _split_days(lines).select(*SERIES_DAY, split.alias(SPLIT), "in_train", "in_test")
-    return lines.where(F.col("file_role").isin(*SPLITS)).join(labels, SERIES_DAY)
+    salt = F.pmod(F.hash("file_id", "line_no"), F.lit(LINE_SALTS))
+    salted = lines.where(F.col("file_role").isin(*SPLITS)).withColumn("salt", salt)
+    days = _split_days(salted, F.collect_set("salt").alias("salts")).withColumn(SPLIT, split)
+    each_salt = F.explode("salts").alias("salt")
+    labels = days.select(*SERIES_DAY, each_salt, SPLIT, "in_train", "in_test")
+    return salted.join(labels, [*SERIES_DAY, "salt"]).drop("salt")
 
 
 def split_spans(days: DataFrame) -> DataFrame:

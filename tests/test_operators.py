@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from gridloom.operators import (
+    climate,
     features,
     imputation,
     metrics,
@@ -191,3 +192,41 @@ def test_a_series_swollen_by_copies_is_merged_before_it_is_shuffled(spark, tmp_p
 
     assert "partial_max" in physical_plan(days).split("Exchange")[-1]
     assert_same_rows(days, rows)
+
+
+def test_a_hot_key_is_spread_over_all_tasks_and_keeps_its_rows(spark):
+    rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, id % 900, -1) AS key")
+    table = rows.groupBy("key").agg(F.count("*").alias("n_rows")).hint("merge")
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        joined = partitioning.join_spread(rows, table, ["key"], ["id"])
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("id")).collect()
+    assert sum(task[2] for task in tasks) == sum(range(90_000))
+    assert max(task[1] for task in tasks) < 25_000
+
+
+def rows_by_task(joined):
+    spark = joined.sparkSession
+    with (
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        return [n_rows for _, n_rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.fixture
+def one_hot_day(spark):
+    """Ninety thousand rows of one series, two thirds of them on one day."""
+    date = "date_add(DATE '2024-01-01', int(if(id % 3 = 0, id % 900, 0))) AS obs_date"
+    return spark.range(90_000).selectExpr("id", "1L AS series_id", date)
+
+
+def test_the_lines_of_a_hot_day_are_relabelled_in_many_tasks(one_hot_day):
+    lines = one_hot_day.selectExpr("*", "1 AS file_id", "id AS line_no", "'train' AS file_role")
+    sizes = rows_by_task(splits.in_split(splits.relabel_split_lines(lines), "train"))
+    assert sum(sizes) == 90_000 and max(sizes) < 25_000
+
+
+def test_the_runs_of_a_hot_day_get_their_normals_in_many_tasks(spark, one_hot_day):
+    normals = spark.range(1, 367).selectExpr("1L AS series_id", f"int(id) AS {climate.DAY_OF_YEAR}")
+    sizes = rows_by_task(climate.on_observed_days(one_hot_day, normals, "obs_date", ["id"]))
+    assert sum(sizes) == 90_000 and max(sizes) < 25_000
