@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.llm.skew import join_spread, n_parts
+from gridloom.llm.skew import n_parts
+from gridloom.operators.partitioning import join_spread
 from gridloom.scratch import Store
 
 LINKS = "node long, root long"

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.llm.documents import KEY, WORD, key_columns, keyed_rows
-from gridloom.llm.skew import join_spread, with_running_totals
+from gridloom.llm.skew import with_running_totals
+from gridloom.operators.partitioning import join_spread
 from gridloom.scratch import Store, materialize, temporary_tables
 
 

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from gridloom.llm.arrays import sliced_udf
 from gridloom.llm.components import LINKS, as_stars, connected_components
 from gridloom.llm.documents import KEY, MISSING_ID, attach, key_columns, keyed_rows
-from gridloom.llm.skew import join_spread, n_parts
+from gridloom.llm.skew import n_parts
+from gridloom.operators.partitioning import join_spread
 from gridloom.scratch import Store, materialize, temporary_tables
 
 # A text votes in stretches of whole words, so short that their counts fit 16 bits.

@@ -1,4 +1,4 @@
-"""Joins, selections and running totals whose tasks stay even when one key holds most rows."""
+"""Selections and running totals whose tasks stay even when one key holds most rows."""
 
 import math
 from collections.abc import Sequence
@@ -8,38 +8,12 @@ from pyspark.sql import functions as F
 
 from gridloom.scratch import Store
 
-ROWS_PER_SALT = 1024
-MAX_HOT_KEYS = 100_000
-
 
 def n_parts(total: float | None, part_size: float) -> int:
     """How many parts of a size hold the total; at least one."""
     return max(1, math.ceil((total or 0) / part_size))
 
 
-def join_spread(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
-) -> DataFrame:
-    """An inner join with a table that has one row per key and says how many ``n_rows`` match it.
-
-    A key with more than one ``MAX_HOT_KEYS``-th of all rows is hot, so the list of such keys is
-    short enough to broadcast. Their rows are salted by a hash of ``spread_by``.
-    """
-    keys = list(keys)
-    total, largest = table.agg(F.sum("n_rows"), F.max("n_rows")).first()
-    per_salt = max(ROWS_PER_SALT, n_parts(total, MAX_HOT_KEYS))
-    if (largest or 0) <= per_salt:
-        return rows.join(table, keys)
-    hot = table.where(F.col("n_rows") > per_salt)
-    hot = F.broadcast(hot.select(*keys, F.ceil(F.col("n_rows") / per_salt).alias("salt")))
-    n_salts = F.coalesce("salt", F.lit(1))
-    own_salt = F.pmod(F.xxhash64(*spread_by), n_salts)
-    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-    salted = rows.join(hot, keys, "left").withColumn("salt", own_salt)
-    copies = table.join(hot, keys, "left").withColumn("salt", every_salt)
-    return salted.join(copies, [*keys, "salt"]).drop("salt")
-
-
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` rows with the highest ``count``; rows that tie stay or go together.
 

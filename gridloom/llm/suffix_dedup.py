@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from gridloom.llm import arrays
 from gridloom.llm.arrays import SPANS
 from gridloom.llm.documents import KEY, at_most_twice, attach, keyed_texts
-from gridloom.llm.skew import join_spread, n_parts
+from gridloom.llm.skew import n_parts
 from gridloom.llm.suffix_order import SuffixSorter
+from gridloom.operators.partitioning import join_spread
 from gridloom.scratch import Store, materialize, temporary_tables
 
 FRAGMENT = ["anchor", "digest"]
