@@ -114,3 +114,4 @@ def test_no_rows_or_no_terms(spark):
         assert search(build_index(documents(spark, rows)), queries).collect() == []
     index = build_index(documents(spark, [(1, "word")]))
     assert search(index, queries.limit(0)).collect() == []
+    assert search(index, documents(spark, [(1, "unheard")], QUERIES)).collect() == []
