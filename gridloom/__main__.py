@@ -1,4 +1,4 @@
-"""The command line: ``python -m gridloom list | run | from-csv | import-csv``."""
+"""The command line: ``python -m gridloom list | run | from-csv | reset | import-csv``."""
 
 import argparse
 import inspect
@@ -13,9 +13,11 @@ from gridloom.plans.reports import reports_from_csv
 from gridloom.schema import MissingColumnsError
 from gridloom.session import build_session
 from gridloom.settings import DEFAULT_SETTINGS, Settings
+from gridloom.sources.catalog import DAYS, PLANNING
 from gridloom.sources.csv_import import import_daily_csv
-from gridloom.sources.origins import results_of
-from gridloom.sources.outputs import OutputFolder, Table
+from gridloom.sources.editions import DailyTable
+from gridloom.sources.outputs import Table
+from gridloom.sources.workspace import open_workspace
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -37,18 +39,23 @@ def _takes(job_name: str, parameter: str) -> bool:
 def _run(args: argparse.Namespace) -> None:
     job, spark = all_jobs()[args.job], build_session()
     spark.sparkContext.setLogLevel("WARN")
-    out = OutputFolder(spark, args.out_dir)
     options = {"settings": args.settings} if args.settings else {}
     if _takes(args.job, "out_dir"):
-        result = job(spark, args.data_dir, out.root, **options)
+        result = job(spark, args.data_dir, args.out_dir, **options)
     else:
-        result = out.publish(Table(f"reports/{args.job}"), job(spark, args.data_dir, **options))
+        work = open_workspace(spark, args.data_dir, args.out_dir, **options)
+        report = Table(f"reports/{args.job}", made_from=(DAYS, PLANNING))
+        result = work.publish(report, job(spark, work.inputs, **options))
     result.show(args.show, truncate=40)
 
 
 def _from_csv(args: argparse.Namespace) -> None:
-    out = results_of(build_session(), None, args.out_dir)
-    reports_from_csv(args.csv, out, args.settings or DEFAULT_SETTINGS).show(args.show, truncate=40)
+    settings = args.settings or DEFAULT_SETTINGS
+    reports_from_csv(build_session(), args.csv, args.out_dir, settings).show(args.show, truncate=40)
+
+
+def _reset(args: argparse.Namespace) -> None:
+    DailyTable(build_session(), None, args.out_dir).reset()
 
 
 def _import_csv(args: argparse.Namespace) -> None:
@@ -74,9 +81,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.add_argument("out_dir", help="the folder to publish in")
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
         command.add_argument(
-            "--settings", type=_settings_file, help="a JSON file of site, sources and objective"
+            "--settings", type=_settings_file, help="JSON of site, sources, objective and training"
         )
 
+    reset = commands.add_parser("reset", help="make a folder's jobs read the input table again")
+    reset.add_argument("out_dir", help="a folder with refreshed or imported days")
+    reset.set_defaults(command=_reset)
+
     load = commands.add_parser("import-csv", help="store a CSV table as the daily input table")
     load.add_argument("csv", help="a CSV file, or a folder of them")
     load.add_argument("data_dir", help="the folder of input tables")

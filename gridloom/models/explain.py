@@ -118,10 +118,10 @@ def sequence_attribution(days: DataFrame, model: SequenceModel) -> DataFrame:
 
     The baseline of a series is its mean train window.
     """
-    inputs = list(MODEL_COLUMNS)
+    inputs, horizon = list(MODEL_COLUMNS), model.horizon
 
     def attribute(series: pa.Table, stored: pa.Table) -> dict | None:
-        samples, weights = cut_samples(series), stored_array(stored, "weights")
+        samples, weights = cut_samples(series, horizon), stored_array(stored, "weights")
         train, test = (samples.windows[samples.splits == name] for name in ("train", "test"))
         if not (len(train) and len(test)):
             return None

@@ -1,7 +1,8 @@
 """Saving fitted models in an output folder and loading them in a later run.
 
 A model is one Parquet table with a row per series. Its ordered feature lists are columns of that
-table, so all stages and lists are published by a single write and cannot drift apart.
+table, so all stages and lists are published by a single write and cannot drift apart. Its origin
+records the version of the days that it learnt from, its horizon and the split fractions.
 """
 
 import logging
@@ -16,16 +17,12 @@ from gridloom.models.linear import LinearModel
 from gridloom.models.sequence import NETWORK_COLUMNS, SequenceModel
 from gridloom.operators.features import BOOSTED_FEATURES, RESIDUAL_FEATURES, SEASONAL_FEATURES
 from gridloom.schema import SERIES
+from gridloom.settings import HORIZON
+from gridloom.sources.catalog import BOOSTED_MODEL, HYBRID_MODEL, SEQUENCE_MODEL
 from gridloom.sources.outputs import OutputFolder, Table
 
 log = logging.getLogger(__name__)
 
-# A row holds tens of kilobytes and Parquet is read thousands of rows at a time, so files are
-# kept short to bound a reader's memory.
-BOOSTED_MODEL = Table("boosted_model", rows_per_file=512)
-HYBRID_MODEL = Table("hybrid_model", rows_per_file=512)
-SEQUENCE_MODEL = Table("sequence_model", rows_per_file=512)
-
 _LINEAR_COLUMNS = ("n_train", "intercept", "slopes", "train_rmse")
 
 
@@ -39,8 +36,8 @@ def _load(
     """A checked model table and its feature lists; the given lists stand in if it has no series."""
     if not out.has(table):
         raise IncompleteModelError(f"{out.root} holds no finished {table.name}")
-    if out.origin and not out.is_current(table):
-        log.warning("%s in %s was trained on other data than this job's", table.name, out.root)
+    if not out.is_current(table):
+        log.warning("%s in %s was trained on other days or settings", table.name, out.root)
     rows, required = out.read(table), [SERIES, *parts, *feature_lists]
     if missing := [name for name in required if name not in rows.columns]:
         raise IncompleteModelError(f"{table.name} lacks {', '.join(missing)}")
@@ -95,5 +92,7 @@ def save_sequence(out: OutputFolder, model: SequenceModel) -> None:
 
 
 def load_sequence(out: OutputFolder) -> SequenceModel:
-    """The sequence model last saved in the folder."""
-    return SequenceModel(_load(out, SEQUENCE_MODEL, NETWORK_COLUMNS)[0])
+    """The sequence model last saved in the folder, with the horizon that it was trained for."""
+    networks, _ = _load(out, SEQUENCE_MODEL, NETWORK_COLUMNS)
+    horizon = out.origin(out.location(SEQUENCE_MODEL)).get("horizon")
+    return SequenceModel(networks, horizon or HORIZON)

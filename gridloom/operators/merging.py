@@ -7,6 +7,7 @@ from gridloom.functions.carbon import normalize_shares
 from gridloom.operators.imputation import fill_measures
 from gridloom.operators.partitioning import lookup
 from gridloom.operators.revisions import MESSAGE_ORDER, latest_messages
+from gridloom.operators.selection import within_span
 from gridloom.operators.timeline import fill_calendar
 from gridloom.schema import (
     AREA,
@@ -141,17 +142,34 @@ def update_history(history: DataFrame, updates: DataFrame) -> DataFrame:
     return days.agg(*(F.max(name).alias(name) for name in (AREA, *INDICATORS, *FEED_MEASURES)))
 
 
-def rebase_history(days: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The history of a daily table, with the messages that won in an earlier history."""
+def winning_updates(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """The last updates of those days on which they would change the history.
+
+    Only the part of the history that lies within the updates' dates is read.
+    """
+    latest = updates.groupBy(*SERIES_DAY).agg(*(F.max(feed).alias(feed) for feed in FEED_MEASURES))
+    held = within_span(history, DATE, updates, DATE).select(
+        *SERIES_DAY, *(F.col(feed).alias(f"held_{feed}") for feed in FEED_MEASURES)
+    )
+    stays = " AND ".join(f"greatest({f}, held_{f}) <=> held_{f}" for f in FEED_MEASURES)
+    return latest.join(held, SERIES_DAY, "left").where(f"NOT ({stays})").select(latest.columns)
+
+
+def as_history(days: DataFrame) -> DataFrame:
+    """A daily table as a history that no message has changed yet."""
     stamps = [F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("bigint")]
     unsent = [stamp.alias(name) for stamp, name in zip(stamps, MESSAGE_ORDER, strict=True)]
     stored = (F.struct(*unsent, *names).alias(feed) for feed, names in FEED_MEASURES.items())
+    return days.select(*SERIES_DAY, AREA, *INDICATORS, *stored)
+
+
+def messages_in_force(history: DataFrame) -> DataFrame:
+    """The messages that won in a history, as updates for another one."""
     sent = (
         F.when(F.col(feed).message_id.isNotNull(), F.col(feed)).alias(feed)
         for feed in FEED_MEASURES
     )
-    winners = earlier.select(*SERIES_DAY, *sent).dropna(how="all", subset=list(FEED_MEASURES))
-    return update_history(days.select(*SERIES_DAY, AREA, *INDICATORS, *stored), winners)
+    return history.select(*SERIES_DAY, *sent).dropna(how="all", subset=list(FEED_MEASURES))
 
 
 def history_as_days(history: DataFrame) -> DataFrame:

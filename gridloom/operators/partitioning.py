@@ -12,6 +12,9 @@ from gridloom.schema import SERIES, SERIES_DAY
 BROADCAST_ROWS = 200_000
 SALTS = 32
 
+# More stored rows of a series than this, over a century of days, do not go to one task as they are.
+MAX_SERIES_ROWS = 40_000
+
 ROWS_PER_SALT = 1024
 MAX_HOT_KEYS = 100_000
 

@@ -10,22 +10,20 @@ from gridloom.functions.numeric import add_up
 from gridloom.functions.text import label_or_all
 from gridloom.functions.windows import in_date_order, whole_series
 from gridloom.schema import DATE, MEASURES, SERIES, SERIES_DAY, SPLIT, SPLITS
-from gridloom.settings import TRAIN_END, VAL_END
+from gridloom.settings import STANDARD_TRAINING, Training
 
 # The lines of one day are joined in up to this many parts.
 LINE_SALTS = 4096
 
 
-def chronological_split(
-    days: DataFrame, train_end: float = TRAIN_END, val_end: float = VAL_END
-) -> DataFrame:
+def chronological_split(days: DataFrame, training: Training = STANDARD_TRAINING) -> DataFrame:
     """Label each series' oldest rows train, the next val and the newest test.
 
-    The fractions say where train and val end. They count rows, not calendar days, and the
-    borders are rounded down.
+    The fractions count rows, not calendar days, and the borders are rounded down.
     """
     position, n_rows = F.row_number().over(in_date_order()), F.count("*").over(whole_series())
-    return days.withColumn(SPLIT, split_by_cutoffs(position, n_rows * train_end, n_rows * val_end))
+    borders = n_rows * training.train_fraction, n_rows * training.val_end
+    return days.withColumn(SPLIT, split_by_cutoffs(position, *borders))
 
 
 def split_by_cutoffs(time: Column, train_cutoff: Column, val_cutoff: Column) -> Column:

@@ -1,5 +1,7 @@
 """Batch jobs. Each takes a session and the folder of input tables, and returns a DataFrame.
 
 Jobs that publish something also take ``out_dir``; without it they use a new folder in the shared
-scratch space. Where SQL can state a job's result, ``sql/`` holds that statement for DuckDB.
+scratch space. They read the days in force in that folder. The others take any ``DataDir``, such as
+the ``inputs`` of a workspace. Where SQL can state a job's result, ``sql/`` holds that statement
+for DuckDB.
 """

@@ -19,16 +19,16 @@ from gridloom.sources.deliveries import (
     restore_leaderboards,
 )
 from gridloom.sources.outputs import OutputFolder
-from gridloom.sources.tables import read_days, read_forecast_runs, read_table
+from gridloom.sources.tables import DataDir, read_days, read_forecast_runs, read_table
 
 
-def _with_actuals(spark: SparkSession, data_dir: str, forecasts: DataFrame) -> DataFrame:
+def _with_actuals(spark: SparkSession, data_dir: DataDir, forecasts: DataFrame) -> DataFrame:
     targets = read_table(spark, data_dir, "forecast_log", [TARGET_DATE])
     days = within_span(read_days(spark, data_dir, [DEMAND]), DATE, targets, TARGET_DATE)
     return metrics.align_predictions(forecasts, days)
 
 
-def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_metrics(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Score every series and model in the forecast log, on its newest forecast of each day.
 
     It shows which outside provider to trust for which grid. Days without an actual are left out,
@@ -38,7 +38,7 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.forecast_metrics(_with_actuals(spark, data_dir, forecasts))
 
 
-def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_error_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give percentage error bands per model and lead time over all runs, for sizing reserves.
 
     Superseded runs count too, since reserves are set on what was known at the time. A positive
@@ -71,7 +71,7 @@ def read_leaderboards(spark: SparkSession, data_dir: str, out_dir: str | None =
     return ingest_leaderboards(read_leaderboard_files(spark, parent), out)
 
 
-def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_model(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Name the model with the lowest MAPE on each delivered leaderboard, the first on a tie."""
     return metrics.best_model(archived_leaderboards(spark, data_dir), tie_break="line_no")
 

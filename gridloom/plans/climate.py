@@ -13,10 +13,10 @@ from gridloom.schema import (
     TEMPERATURE,
     WEATHER,
 )
-from gridloom.sources.tables import read_histories, read_table
+from gridloom.sources.tables import DataDir, read_histories, read_table
 
 
-def climatology(spark: SparkSession, data_dir: str) -> DataFrame:
+def climatology(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compute each series' normal weather: mean and spread per day of year.
 
     Anomalies are measured against these normals and future weather is drawn from them. Nothing is
@@ -25,7 +25,7 @@ def climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.climatology(read_histories(spark, data_dir, WEATHER))
 
 
-def future_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def future_weather(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Extend each series by three years of weather drawn, repeatably, from its normals.
 
     It stands in for a climate forecast in the long-range demand forecast. Values are held to
@@ -37,7 +37,7 @@ def future_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return drawn.select(SERIES, FORECAST_DATE, climate.DAY_OF_YEAR, *WEATHER)
 
 
-def area_climate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_climate_anomalies(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Track per area and month how far temperature and rain were from normal, and the heat.
 
     It tells weather-driven swings in demand from lasting ones. Heat counts the days and degrees

@@ -1,7 +1,8 @@
 """The figures behind the analysts' and the public dashboard.
 
-With ``out_dir`` these jobs serve whatever reports that folder holds, and an absent report gives
-null figures. Without it they first publish the reports in a new folder.
+With ``out_dir`` these jobs serve the reports that the folder holds, whatever their settings, and an
+absent report gives null figures. One that stems from other days than the folder's is first made
+anew under its own settings. Without ``out_dir`` they publish the reports in a new folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,17 @@ from gridloom.operators.emissions import EMISSION_INPUTS, carbon_emissions
 from gridloom.operators.metrics import best_model
 from gridloom.operators.renewables import POTENTIAL_INPUTS, renewable_potential
 from gridloom.operators.selection import last_dates
+from gridloom.plans.carbon import make_emissions
 from gridloom.plans.inputs import archived_leaderboards
+from gridloom.plans.renewables import make_potentials
 from gridloom.schema import SERIES_DAY
 from gridloom.sources import catalog
-from gridloom.sources.outputs import OutputFolder, Table
-from gridloom.sources.tables import read_histories, read_table
+from gridloom.sources.outputs import Table
+from gridloom.sources.tables import DataDir, read_histories, read_table
+from gridloom.sources.workspace import Step, Workspace, open_workspace
 
 
-def _daily_reports(spark: SparkSession, data_dir: str) -> dict[Table, DataFrame]:
+def _daily_reports(spark: SparkSession, data_dir: DataDir) -> dict[Table, DataFrame]:
     # The two have no measure in common, and each scans and shuffles only its own. That is cheaper
     # than caching the history for both.
     days = read_histories(spark, data_dir, [*POTENTIAL_INPUTS, *EMISSION_INPUTS])
@@ -28,11 +32,17 @@ def _daily_reports(spark: SparkSession, data_dir: str) -> dict[Table, DataFrame]
     }
 
 
-def _latest_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def _latest_dates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return last_dates(read_table(spark, data_dir, "grid_daily", SERIES_DAY), kpis.LATEST_DATE)
 
 
-def latest_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def _served(work: Workspace, step: Step) -> DataFrame:
+    report = step.tables[0]
+    days = work.origin(work.location(report)).get(catalog.DAYS) if work.has(report) else None
+    return work.read(report) if days in (None, work.edition.version) else step(work.as_made(report))
+
+
+def latest_kpis(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give the latest day's unformatted figures straight from the daily table, without reports."""
     potentials, emissions = _daily_reports(spark, data_dir).values()
     return kpis.latest_kpis(_latest_dates(spark, data_dir), potentials, emissions)
@@ -46,13 +56,13 @@ def expert_dashboard_kpis(
     The best model comes from the delivered leaderboards; ``best_trained_model`` names the best of
     those trained here. No earlier day stands in for a missing latest figure.
     """
-    out = OutputFolder(spark, out_dir)
+    work = open_workspace(spark, data_dir, out_dir)
     if not out_dir:
         lines = archived_leaderboards(spark, data_dir)
-        out.publish_all({**_daily_reports(spark, data_dir), catalog.LEADERBOARD_LINES: lines})
-    best = best_model(out.read(catalog.LEADERBOARD_LINES), tie_break="line_no")
-    potentials, emissions = out.read(catalog.POTENTIALS), out.read(catalog.DAILY_EMISSIONS)
-    return kpis.expert_kpis(_latest_dates(spark, data_dir), potentials, emissions, best)
+        work.publish_all({**_daily_reports(spark, data_dir), catalog.LEADERBOARD_LINES: lines})
+    best = best_model(work.read(catalog.LEADERBOARD_LINES), tie_break="line_no")
+    potentials, emissions = _served(work, make_potentials), _served(work, make_emissions)
+    return kpis.expert_kpis(_latest_dates(spark, work.inputs), potentials, emissions, best)
 
 
 def public_dashboard_kpis(
@@ -63,8 +73,8 @@ def public_dashboard_kpis(
     The cards are ready to display, such as ``10,964 MW`` and ``57%``, and null where the figure is
     unknown.
     """
-    out = OutputFolder(spark, out_dir)
+    work = open_workspace(spark, data_dir, out_dir)
     if not out_dir:
-        out.publish_all(_daily_reports(spark, data_dir))
-    potentials, emissions = out.read(catalog.POTENTIALS), out.read(catalog.DAILY_EMISSIONS)
-    return kpis.public_kpis(_latest_dates(spark, data_dir), potentials, emissions)
+        work.publish_all(_daily_reports(spark, data_dir))
+    potentials, emissions = _served(work, make_potentials), _served(work, make_emissions)
+    return kpis.public_kpis(_latest_dates(spark, work.inputs), potentials, emissions)

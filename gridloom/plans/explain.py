@@ -1,18 +1,36 @@
-"""What the forecasts rest on. Each job uses the folder's saved model, training it if absent."""
+"""What the forecasts rest on.
+
+Each job uses the folder's saved model, training it if absent, and tests it at the horizon and on
+the splits that it was trained for.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.models import explain, store
 from gridloom.models.hybrid import RESIDUAL, with_residual
-from gridloom.models.sequence import fit_sequence
 from gridloom.operators.features import BOOSTED_FEATURES, HYBRID_FEATURES, feature_table
 from gridloom.operators.splits import in_split
 from gridloom.plans.inputs import model_days
-from gridloom.plans.training import save_new_boosted, save_new_hybrid
+from gridloom.plans.training import save_new_boosted, save_new_hybrid, save_new_sequence
 from gridloom.schema import TARGET
 from gridloom.scratch import cached
 from gridloom.sources import catalog
-from gridloom.sources.origins import results_of
+from gridloom.sources.workspace import Workspace, open_workspace, publishes
+
+
+@publishes(catalog.FEATURE_IMPORTANCE, catalog.TOP_FEATURES)
+def rank_features(work: Workspace) -> DataFrame:
+    """Shuffle each feature of the boosted model on the test rows."""
+    work = work.as_made(catalog.BOOSTED_MODEL)
+    horizon = work.settings.training.horizon
+    with cached(feature_table(model_days(work), BOOSTED_FEATURES, horizon)) as rows:
+        if not work.has(catalog.BOOSTED_MODEL):
+            save_new_boosted(rows, work)
+        model = store.load_boosted(work)
+        importance = explain.permutation_importance(in_split(rows, "test"), model, TARGET)
+        ranking = work.publish(catalog.FEATURE_IMPORTANCE, importance)
+    work.publish(catalog.TOP_FEATURES, explain.top_features(ranking))
+    return ranking
 
 
 def permutation_importance(
@@ -23,23 +41,12 @@ def permutation_importance(
     Importance is the drop in R2 over all series, as mean and deviation of ten shuffles. The ten
     leading features are published as a list of their own.
     """
-    out = results_of(spark, data_dir, out_dir)
-    with cached(feature_table(model_days(spark, data_dir, out), BOOSTED_FEATURES)) as rows:
-        if not out.has(store.BOOSTED_MODEL):
-            save_new_boosted(rows, out)
-        model = store.load_boosted(out)
-        importance = explain.permutation_importance(in_split(rows, "test"), model, TARGET)
-        ranking = out.publish(catalog.FEATURE_IMPORTANCE, importance)
-    out.publish(catalog.TOP_FEATURES, explain.top_features(ranking))
-    return ranking
+    return rank_features(open_workspace(spark, data_dir, out_dir))
 
 
 def top_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the ten features that the boosted model relies on most, ranked first if need be."""
-    out = results_of(spark, data_dir, out_dir)
-    if not out.is_current(catalog.FEATURE_IMPORTANCE):
-        permutation_importance(spark, data_dir, out.root)
-    return explain.top_features(out.read(catalog.FEATURE_IMPORTANCE))
+    return explain.top_features(rank_features.current(open_workspace(spark, data_dir, out_dir)))
 
 
 def residual_importance(
@@ -50,14 +57,15 @@ def residual_importance(
     Each input of the trees is shuffled ten times, and the drop in R2 is measured on what the
     regression left unexplained.
     """
-    out = results_of(spark, data_dir, out_dir)
-    with cached(feature_table(model_days(spark, data_dir, out), HYBRID_FEATURES)) as rows:
-        if not out.has(store.HYBRID_MODEL):
-            save_new_hybrid(rows, out)
-        model = store.load_hybrid(out)
+    work = open_workspace(spark, data_dir, out_dir).as_made(catalog.HYBRID_MODEL)
+    horizon = work.settings.training.horizon
+    with cached(feature_table(model_days(work), HYBRID_FEATURES, horizon)) as rows:
+        if not work.has(catalog.HYBRID_MODEL):
+            save_new_hybrid(rows, work)
+        model = store.load_hybrid(work)
         residuals = with_residual(in_split(rows, "test"), model.linear)
         importance = explain.permutation_importance(residuals, model.trees, RESIDUAL)
-        return out.publish(catalog.RESIDUAL_IMPORTANCE, importance.drop("importance_std"))
+        return work.publish(catalog.RESIDUAL_IMPORTANCE, importance.drop("importance_std"))
 
 
 def sequence_attribution(
@@ -68,9 +76,9 @@ def sequence_attribution(
     One ranked row per input, with the mean size of its effect on a forecast in z-scores and in MW.
     An input's effect is that of its whole 30 days against the series' mean train window.
     """
-    out = results_of(spark, data_dir, out_dir)
-    with cached(model_days(spark, data_dir, out)) as days:
-        if not out.has(store.SEQUENCE_MODEL):
-            store.save_sequence(out, fit_sequence(days))
-        attribution = explain.sequence_attribution(days, store.load_sequence(out))
-        return out.publish(catalog.SEQUENCE_ATTRIBUTION, attribution)
+    work = open_workspace(spark, data_dir, out_dir).as_made(catalog.SEQUENCE_MODEL)
+    with cached(model_days(work)) as days:
+        if not work.has(catalog.SEQUENCE_MODEL):
+            save_new_sequence(days, work)
+        attribution = explain.sequence_attribution(days, store.load_sequence(work))
+        return work.publish(catalog.SEQUENCE_ATTRIBUTION, attribution)

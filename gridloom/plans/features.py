@@ -6,10 +6,10 @@ from gridloom.models.rollout import start_state
 from gridloom.operators import features
 from gridloom.plans.inputs import split_days
 from gridloom.schema import DEMAND, SERIES_DAY, SPLIT, TEMPERATURE
-from gridloom.sources.tables import read_histories
+from gridloom.sources.tables import DataDir, read_histories
 
 
-def boosted_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Build the boosted model's 22 lag, rolling, calendar and weather features and its target.
 
     One row per day on which all of them are known. The newest demand among the inputs is the day
@@ -18,7 +18,7 @@ def boosted_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_table(split_days(spark, data_dir), features.BOOSTED_FEATURES)
 
 
-def hybrid_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def hybrid_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Build the hybrid model's 25 seasonal, trend, lag and weather features and its target.
 
     One row per day on which all of them are known. The waves, the trend and ``lag1`` feed the
@@ -27,7 +27,7 @@ def hybrid_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_table(split_days(spark, data_dir), features.HYBRID_FEATURES)
 
 
-def leak_free_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def leak_free_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Build demand features by calendar day that take nothing from later periods.
 
     This is the strict form of the model features: an absent day gives a null instead of shifting
@@ -36,7 +36,7 @@ def leak_free_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.leak_free_features(split_days(spark, data_dir, [DEMAND, TEMPERATURE]))
 
 
-def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Turn demand and weather into z-scores on the scale of each series' training period.
 
     Networks need inputs of similar size, and taking the scale from train rows alone keeps the later
@@ -46,7 +46,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(*SERIES_DAY, SPLIT, *features.Z_SCORES)
 
 
-def sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def sequence_windows(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Cut each series into 30-row windows of z-scores, labelled with demand seven rows on.
 
     This is the training set for any sequence model, for use outside this package too. A sample
@@ -55,7 +55,7 @@ def sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.sequence_windows(split_days(spark, data_dir))
 
 
-def forecast_start_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_start_state(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Extract what a roll-forward starts from: the last 30 known demands and the trend index.
 
     ``is_ready`` shows which series have enough history to be forecast at all.

@@ -10,9 +10,9 @@ from gridloom.schema import AREA, INDICATORS, SERIES, SERIES_DAY
 from gridloom.scratch import cached
 from gridloom.sources import catalog
 from gridloom.sources.deliveries import delivered_lines, rejected_lines
-from gridloom.sources.origins import across_editions, results_of
 from gridloom.sources.outputs import OutputFolder
-from gridloom.sources.tables import read_days, read_table
+from gridloom.sources.tables import DataDir, read_days, read_table
+from gridloom.sources.workspace import open_before_feeds
 
 
 def build_merged_dataset(
@@ -28,13 +28,9 @@ def build_merged_dataset(
     load = read_table(spark, data_dir, "load_feed")
     registry = read_table(spark, data_dir, "series_registry", [SERIES, AREA])
     annual = read_table(spark, data_dir, "annual_indicators")
-    merged, _ = OutputFolder(spark, out_dir).publish_all(
-        {
-            catalog.MERGED_DAILY: merging.merge_feeds(weather, load, registry, annual),
-            catalog.UNDATED_MESSAGES: undated_in_feeds(weather, load),
-        }
-    )
-    return merged
+    out = OutputFolder(spark, out_dir)
+    out.set_aside(catalog.UNDATED_MESSAGES, undated_in_feeds(weather, load))
+    return out.publish(catalog.MERGED_DAILY, merging.merge_feeds(weather, load, registry, annual))
 
 
 def ingest_files(files: DataFrame, out: OutputFolder) -> DataFrame:
@@ -57,7 +53,7 @@ def ingest_daily_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     return ingest_files(delivered_files(spark, data_dir, out), out)
 
 
-def refresh_annual_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_annual_indicators(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give every day the newest edition of its area's yearly CO2 and population figures.
 
     Yearly figures are revised long after the days are stored. Where the new edition has nothing,
@@ -76,17 +72,18 @@ def upsert_load_corrections(
     Returns the whole table, each day marked inserted, updated or unchanged against the original.
     The first run in a folder stores the table. A merge rewrites only the years that the feed
     touches, and messages may be applied in any order or more than once. If the daily table itself
-    has changed, it is stored anew with the earlier corrections applied.
+    has changed, it is stored anew with the earlier corrections applied. The original is the input
+    or imported table, also in a refreshed folder. Undated messages of all runs stay quarantined.
     """
-    out, table = across_editions(results_of(spark, data_dir, out_dir)), catalog.CORRECTED_DAILY
+    out, table = open_before_feeds(spark, data_dir, out_dir), catalog.CORRECTED_DAILY
     load = read_table(spark, data_dir, "load_feed")
     registry = read_table(spark, data_dir, "series_registry", [SERIES, AREA])
-    beforehand = {catalog.UNDATED_CORRECTIONS: undated_messages(load)}
+    out.set_aside(catalog.UNDATED_CORRECTIONS, undated_messages(load))
     if not out.is_current(table):
-        beforehand[table] = merging.as_correctable(read_days(spark, data_dir))
+        days = merging.as_correctable(read_days(spark, out.inputs))
         if out.has(table):
             earlier = merging.load_corrections(merging.applied_messages(out.read(table)), registry)
-            beforehand[table] = merging.apply_corrections(beforehand[table], earlier)
-    out.publish_all(beforehand)
+            days = merging.apply_corrections(days, earlier)
+        out.publish(table, days)
     out.upsert(table, merging.load_corrections(load, registry), merging.apply_corrections)
     return out.read(table).drop(*merging.CORRECTION_HISTORY)

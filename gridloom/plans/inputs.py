@@ -14,40 +14,43 @@ from gridloom.settings import DEFAULT_SETTINGS, DISPATCH_DAYS, STANDARD_SITE, Se
 from gridloom.sources import catalog
 from gridloom.sources.deliveries import leaderboard_lines, read_daily_files, restore_daily_files
 from gridloom.sources.outputs import OutputFolder
-from gridloom.sources.tables import read_days, read_histories, read_recent_days, read_table
+from gridloom.sources.tables import DataDir, read_days, read_histories, read_recent_days, read_table
+from gridloom.sources.workspace import Workspace
 
 
-def delivered_files(spark: SparkSession, data_dir: str, out: OutputFolder) -> DataFrame:
+def delivered_files(spark: SparkSession, data_dir: DataDir, out: OutputFolder) -> DataFrame:
     """The archived daily files, restored to a folder and read from there."""
     folder = restore_daily_files(read_table(spark, data_dir, "dataset_files"), out)
     return read_daily_files(spark, folder)
 
 
-def archived_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
+def archived_leaderboards(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The lines of each series' delivered leaderboard, straight from the archived texts."""
     return leaderboard_lines(read_table(spark, data_dir, "leaderboard_files"))
 
 
-def daily_potentials(spark: SparkSession, data_dir: str, site: Site = STANDARD_SITE) -> DataFrame:
+def daily_potentials(
+    spark: SparkSession, data_dir: DataDir, site: Site = STANDARD_SITE
+) -> DataFrame:
     """Demand, potentials and gap for every day, series by series."""
     return renewable_potential(read_histories(spark, data_dir, POTENTIAL_INPUTS), site)
 
 
-def area_potentials(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
+def area_potentials(spark: SparkSession, data_dir: DataDir, *also: str) -> DataFrame:
     """The same for jobs that work by area, with the area and any further daily columns."""
     days = read_days(spark, data_dir, [*POTENTIAL_INPUTS, AREA, *also])
     return renewable_potential(days, keep=[AREA, *also])
 
 
 def recent_potentials(
-    spark: SparkSession, data_dir: str, n_days: int = DISPATCH_DAYS, site: Site = STANDARD_SITE
+    spark: SparkSession, data_dir: DataDir, n_days: int = DISPATCH_DAYS, site: Site = STANDARD_SITE
 ) -> DataFrame:
     """The same for each series' last date and the ``n_days`` before it."""
     return renewable_potential(read_recent_days(spark, data_dir, POTENTIAL_INPUTS, n_days), site)
 
 
 def daily_carbon(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Tonnes, intensity and scenario tonnes for every day of the daily table."""
     days = read_histories(spark, data_dir, EMISSION_INPUTS)
@@ -55,23 +58,25 @@ def daily_carbon(
 
 
 def split_days(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] = MODEL_COLUMNS
+    spark: SparkSession, data_dir: DataDir, columns: Sequence[str] = MODEL_COLUMNS
 ) -> DataFrame:
     """Model inputs from the daily table, each row labelled with its split."""
     return chronological_split(read_histories(spark, data_dir, columns))
 
 
-def written_splits(
-    spark: SparkSession, data_dir: str, out: OutputFolder, columns: Sequence[str] = MODEL_COLUMNS
-) -> DataFrame:
+def labelled_days(work: Workspace) -> DataFrame:
+    """All columns of a folder's days, each row labelled with its split."""
+    return chronological_split(read_histories(work.spark, work.inputs), work.settings.training)
+
+
+def written_splits(work: Workspace, columns: Sequence[str] = MODEL_COLUMNS) -> DataFrame:
     """Model inputs from a folder's three CSV sets, written first if absent or outdated."""
-    if not out.is_current(catalog.SPLIT_DAYS):
-        out.publish(catalog.SPLIT_DAYS, chronological_split(read_histories(spark, data_dir)))
-    return spread(out.read(catalog.SPLIT_DAYS).select(*SERIES_DAY, SPLIT, *columns))
+    if not work.is_current(catalog.SPLIT_DAYS):
+        work.publish(catalog.SPLIT_DAYS, labelled_days(work))
+    return spread(work.read(catalog.SPLIT_DAYS).select(*SERIES_DAY, SPLIT, *columns))
 
 
-def model_days(spark: SparkSession, data_dir: str, out: OutputFolder) -> DataFrame:
-    """The days that a folder's models go with: its current splits, or else the daily table's."""
-    if out.is_current(catalog.SPLIT_DAYS):
-        return written_splits(spark, data_dir, out)
-    return chronological_split(read_histories(spark, data_dir, MODEL_COLUMNS, on_all_cores=True))
+def model_days(work: Workspace) -> DataFrame:
+    """The same rows straight from the folder's daily table, which is quicker to read than CSV."""
+    days = read_histories(work.spark, work.inputs, MODEL_COLUMNS, on_all_cores=True)
+    return chronological_split(days, work.settings.training)

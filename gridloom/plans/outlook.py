@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.operators import forecast_runs
 from gridloom.schema import DEMAND, IRRADIANCE, WIND_SPEED
-from gridloom.sources.tables import read_days, read_forecast_runs, read_histories, read_table
+from gridloom.sources.tables import (
+    DataDir,
+    read_days,
+    read_forecast_runs,
+    read_histories,
+    read_table,
+)
 
 OUTLOOK_START = datetime.date(2024, 1, 1)
 
 
-def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Summarize every forecast run per calendar year and overall.
 
     Span, days and lowest, highest and mean demand let runs be compared at a glance, and expose
@@ -20,7 +26,7 @@ def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_runs.forecast_summary(read_forecast_runs(spark, data_dir))
 
 
-def demand_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_growth(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """State the growth in mean demand that each run implies from its first to its last year.
 
     Yearly means are taken in whole MW, and an incomplete year counts as a whole one.
@@ -28,7 +34,7 @@ def demand_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_runs.demand_growth(read_forecast_runs(spark, data_dir))
 
 
-def weekly_demand_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_demand_outlook(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give each series' weekly demand curve: actuals since 2024, then its newest forecasts.
 
     It is the data of the past-and-future chart. Forecasts start after the series' last day,
@@ -38,7 +44,7 @@ def weekly_demand_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_runs.weekly_demand_outlook(days, log, OUTLOOK_START)
 
 
-def future_supply_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def future_supply_gap(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Test each run, year by year, against normal-weather renewables and firm capacity.
 
     ``short_days`` counts the days on which even all coal, gas, hydro and nuclear would not close

@@ -17,8 +17,15 @@ from gridloom.schema import (
 )
 from gridloom.settings import DEFAULT_SETTINGS, Settings
 from gridloom.sources import catalog
-from gridloom.sources.origins import results_of
-from gridloom.sources.tables import read_histories, read_table
+from gridloom.sources.tables import DataDir, read_histories, read_table
+from gridloom.sources.workspace import Workspace, open_workspace, publishes
+
+
+@publishes(catalog.POTENTIALS)
+def make_potentials(work: Workspace) -> DataFrame:
+    """Write the potentials of the folder's days at the workspace's site."""
+    potentials = daily_potentials(work.spark, work.inputs, work.settings.site)
+    return work.publish(catalog.POTENTIALS, potentials)
 
 
 def renewable_potential(
@@ -32,12 +39,11 @@ def renewable_potential(
     The standard site has 6,000 MW of solar and 10,000 MW of wind. Dispatch and the dashboards start
     from this table. A negative gap is a surplus.
     """
-    potentials = daily_potentials(spark, data_dir, settings.site)
-    return results_of(spark, data_dir, out_dir, settings).publish(catalog.POTENTIALS, potentials)
+    return make_potentials(open_workspace(spark, data_dir, out_dir, settings))
 
 
 def renewable_summary(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Describe each series' potentials and demand gap over its whole history.
 
@@ -50,18 +56,18 @@ def renewable_summary(
 
 
 def renewable_coverage(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Give each series' mean daily coverage of demand and its number of fully covered days."""
     return renewables.renewable_coverage(daily_potentials(spark, data_dir, settings.site))
 
 
-def recent_renewable_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_renewable_potential(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give the daily curves of potential and demand for each series' last two years."""
     return recent_potentials(spark, data_dir, 730)
 
 
-def weekly_renewable_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_renewable_gap(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compare demand and renewable potential week by week over each series' last year.
 
     It is the data of the need-and-supply chart: Monday-to-Sunday means, with empty weeks kept and
@@ -70,7 +76,7 @@ def weekly_renewable_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return renewables.weekly_renewable_gap(recent_potentials(spark, data_dir, 365))
 
 
-def weekly_renewable_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_renewable_coverage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give the last year's coverage on weekly means, in which calm and windy days even out."""
     weeks = weekly_renewable_gap(spark, data_dir).withColumnsRenamed(
         {"mean_demand_mw": DEMAND, "mean_renewable_mw": RENEWABLE_POTENTIAL}
@@ -78,7 +84,7 @@ def weekly_renewable_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return renewables.renewable_coverage(weeks).withColumnRenamed("surplus_days", "surplus_weeks")
 
 
-def site_capacity_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_capacity_factors(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate yearly solar and wind yield with each series' registered plants and hub height.
 
     ``wind_factor_10m`` is the yield without the wind-shear correction, and shows how much measuring
@@ -88,7 +94,7 @@ def site_capacity_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return renewables.site_capacity_factors(days, read_table(spark, data_dir, "series_registry"))
 
 
-def area_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_daily_balance(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Add up each area's demand and potential per day, and the surplus it could share.
 
     ``shareable_mw`` is the smaller of the series' summed gaps and summed surpluses: the most that
@@ -97,7 +103,7 @@ def area_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return renewables.area_daily_balance(area_potentials(spark, data_dir))
 
 
-def capacity_for_coverage_target(spark: SparkSession, data_dir: str) -> DataFrame:
+def capacity_for_coverage_target(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find how far each area's solar and wind must grow to serve 80% of its peak demand.
 
     Surplus is lost, so every added MW serves less than the one before. The factor is below 1 where
@@ -106,7 +112,7 @@ def capacity_for_coverage_target(spark: SparkSession, data_dir: str) -> DataFram
     return targets.capacity_for_coverage_target(area_potentials(spark, data_dir))
 
 
-def approx_area_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_area_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give planning quantiles of demand, temperature and the demand gap per area and year.
 
     Grids are sized for their hard days and not for the mean. Each quantile is an observed value

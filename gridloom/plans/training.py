@@ -1,9 +1,6 @@
 """Training the forecasters. Each job publishes its model, predictions, metrics and ranking."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridloom.models import store
 from gridloom.models.baselines import DISTINCT_BASELINES, on_target_day
@@ -16,134 +13,164 @@ from gridloom.operators.features import (
     REGRESSION_COLUMNS,
     feature_table,
 )
-from gridloom.operators.metrics import best_model, forecast_metrics, rank_columns, replace_models
+from gridloom.operators.metrics import best_model, forecast_metrics, rank_columns
 from gridloom.operators.splits import in_split
 from gridloom.plans.inputs import model_days, written_splits
-from gridloom.schema import (
-    ACTUAL,
-    DATE,
-    MODEL,
-    PREDICTED,
-    SERIES,
-    SERIES_DAY,
-    SPLIT,
-    TARGET,
-    TARGET_DATE,
-)
+from gridloom.plans.leaderboard import METRICS, as_scores, post_scores
+from gridloom.schema import ACTUAL, DATE, PREDICTED, SERIES, SERIES_DAY, SPLIT, TARGET, TARGET_DATE
 from gridloom.scratch import cached
-from gridloom.settings import DEMAND_BOOSTING
+from gridloom.settings import DEFAULT_SETTINGS, DEMAND_BOOSTING, Settings
 from gridloom.sources import catalog
-from gridloom.sources.origins import results_of
-from gridloom.sources.outputs import OutputFolder, Table
+from gridloom.sources.workspace import Workspace, open_workspace, publishes
 
 _LABELS = (SPLIT, TARGET_DATE, TARGET)
 
 
-def save_new_boosted(rows: DataFrame, out: OutputFolder) -> None:
+def save_new_boosted(rows: DataFrame, work: Workspace) -> None:
     """Fit the boosted model to the train rows of its feature table and save it."""
     model = fit_boosted(in_split(rows, "train"), BOOSTED_FEATURES, TARGET, DEMAND_BOOSTING)
-    store.save_boosted(out, model)
+    store.save_boosted(work, model)
 
 
-def save_new_hybrid(rows: DataFrame, out: OutputFolder) -> None:
+def save_new_hybrid(rows: DataFrame, work: Workspace) -> None:
     """Fit the hybrid model to the train rows of its feature table and save it."""
     model = fit_hybrid(in_split(rows, "train"))
     with cached(model.linear.coefficients):
-        store.save_hybrid(out, model)
+        store.save_hybrid(work, model)
+
 
+def save_new_sequence(days: DataFrame, work: Workspace) -> None:
+    """Fit the sequence model to labelled days and save it."""
+    store.save_sequence(work, fit_sequence(days, horizon=work.settings.training.horizon))
 
-def _publish_scores(predictions: DataFrame, name: str, table: Table, out: OutputFolder) -> None:
+
+def _publish_scores(predictions: DataFrame, name: str, work: Workspace) -> None:
     held_out = in_split(predictions, "val", "test")
-    metrics = out.publish(table, forecast_metrics(held_out, [SERIES, SPLIT]))
-    test_scores = in_split(metrics, "test").withColumn(MODEL, F.lit(name))
-    out.upsert(catalog.LEADERBOARD, test_scores, partial(replace_models, models=[name]))
+    metrics = forecast_metrics(held_out, [SERIES, SPLIT])
+    post_scores(work, as_scores(metrics, name), [name])
+    work.publish(METRICS[name], metrics)
+
+
+@publishes(
+    catalog.BOOSTED_PREDICTIONS, catalog.BOOSTED_MODEL, catalog.LEADERBOARD, METRICS["boosted"]
+)
+def train_boosted(work: Workspace) -> DataFrame:
+    """Fit, save and score the boosted model on the written splits."""
+    horizon = work.settings.training.horizon
+    with cached(feature_table(written_splits(work), BOOSTED_FEATURES, horizon)) as rows:
+        save_new_boosted(rows, work)
+        scored = store.load_boosted(work).predict(in_split(rows, "val", "test"), _LABELS)
+        predictions = work.publish(
+            catalog.BOOSTED_PREDICTIONS, scored.withColumnRenamed(TARGET, ACTUAL)
+        )
+    _publish_scores(predictions, "boosted", work)
+    return predictions
+
+
+@publishes(catalog.HYBRID_PREDICTIONS, catalog.HYBRID_MODEL, catalog.LEADERBOARD, METRICS["hybrid"])
+def train_hybrid(work: Workspace) -> DataFrame:
+    """Fit, save and score the hybrid model on the written splits."""
+    horizon = work.settings.training.horizon
+    with cached(feature_table(written_splits(work), HYBRID_FEATURES, horizon)) as rows:
+        save_new_hybrid(rows, work)
+        scored = store.load_hybrid(work).predict(rows, _LABELS)
+        predictions = work.publish(
+            catalog.HYBRID_PREDICTIONS, scored.withColumnRenamed(TARGET, ACTUAL)
+        )
+    _publish_scores(predictions, "hybrid", work)
+    return predictions
+
+
+@publishes(
+    catalog.SEQUENCE_PREDICTIONS, catalog.SEQUENCE_MODEL, catalog.LEADERBOARD, METRICS["sequence"]
+)
+def train_sequence(work: Workspace) -> DataFrame:
+    """Fit, save and score the sequence model."""
+    with cached(model_days(work)) as days:
+        save_new_sequence(days, work)
+        scored = store.load_sequence(work).predict(days)
+        predictions = work.publish(catalog.SEQUENCE_PREDICTIONS, scored)
+    _publish_scores(predictions, "sequence", work)
+    return predictions
+
+
+@publishes(catalog.MODEL_COMPARISON)
+def compare_models(work: Workspace) -> DataFrame:
+    """Rank all models on common test days, first training those that are absent or outdated."""
+    steps = {"boosted": train_boosted, "hybrid": train_hybrid, "sequence": train_sequence}
+    predictions = {name: step.current(work) for name, step in steps.items()}
+    with cached(written_splits(work, REGRESSION_COLUMNS)) as days:
+        forecasts = on_target_day(days, horizon=work.settings.training.horizon)
+        for name, rows in predictions.items():
+            by_day = rows.selectExpr(SERIES, f"{TARGET_DATE} AS {DATE}", f"{PREDICTED} AS {name}")
+            forecasts = forecasts.join(by_day, SERIES_DAY)
+        ranking = rank_columns(forecasts, [*DISTINCT_BASELINES, *steps])
+        return work.publish(catalog.MODEL_COMPARISON, ranking)
 
 
 def train_boosted_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Train boosted trees to forecast demand seven rows ahead; returns val and test forecasts.
 
     Every series with at least 365 train rows gets up to 400 trees, fewer once a held-out part of
     its train rows stops improving. Trees cannot follow a trend out of the range they have seen,
-    which is what the hybrid model remedies.
+    which is what the hybrid model remedies. ``settings.training`` gives another horizon or splits.
     """
-    out = results_of(spark, data_dir, out_dir)
-    days = written_splits(spark, data_dir, out)
-    with cached(feature_table(days, BOOSTED_FEATURES)) as rows:
-        save_new_boosted(rows, out)
-        scored = store.load_boosted(out).predict(in_split(rows, "val", "test"), _LABELS)
-        predictions = out.publish(
-            catalog.BOOSTED_PREDICTIONS, scored.withColumnRenamed(TARGET, ACTUAL)
-        )
-    _publish_scores(predictions, "boosted", catalog.BOOSTED_METRICS, out)
-    return predictions
+    return train_boosted(open_workspace(spark, data_dir, out_dir, settings))
 
 
-def train_hybrid_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_hybrid_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """Train the main forecaster, a regression plus trees; returns both stages' value per row.
 
     For every series with at least 365 train rows, a regression takes season and trend
     (``linear_mw``), and 300 trees learn what weather and recent demand add to it. Train rows are
     returned too, to show how closely the trees fit.
     """
-    out = results_of(spark, data_dir, out_dir)
-    days = written_splits(spark, data_dir, out)
-    with cached(feature_table(days, HYBRID_FEATURES)) as rows:
-        save_new_hybrid(rows, out)
-        scored = store.load_hybrid(out).predict(rows, _LABELS)
-        predictions = out.publish(
-            catalog.HYBRID_PREDICTIONS, scored.withColumnRenamed(TARGET, ACTUAL)
-        )
-    _publish_scores(predictions, "hybrid", catalog.HYBRID_METRICS, out)
-    return predictions
+    return train_hybrid(open_workspace(spark, data_dir, out_dir, settings))
 
 
 def train_sequence_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Train a network on 30-day windows of demand and weather; returns val and test forecasts.
 
     It needs no hand-made features and serves any series with one complete train window. Training
     stops when the val samples no longer improve, and the best state is kept.
     """
-    out = results_of(spark, data_dir, out_dir)
-    with cached(model_days(spark, data_dir, out)) as days:
-        store.save_sequence(out, fit_sequence(days))
-        scored = store.load_sequence(out).predict(days)
-        predictions = out.publish(catalog.SEQUENCE_PREDICTIONS, scored)
-    _publish_scores(predictions, "sequence", catalog.SEQUENCE_METRICS, out)
-    return predictions
+    return train_sequence(open_workspace(spark, data_dir, out_dir, settings))
 
 
-def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def model_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """Rank the three trained models and four baselines per series, all on the same test days.
 
     The leaderboard scores each model on the days that it happens to cover; this is the like for
     like comparison. Models without current predictions in the folder are trained first.
     """
-    out = results_of(spark, data_dir, out_dir)
-    trained = {
-        "boosted": (catalog.BOOSTED_PREDICTIONS, train_boosted_model),
-        "hybrid": (catalog.HYBRID_PREDICTIONS, train_hybrid_model),
-        "sequence": (catalog.SEQUENCE_PREDICTIONS, train_sequence_model),
-    }
-    with cached(written_splits(spark, data_dir, out, REGRESSION_COLUMNS)) as days:
-        forecasts = on_target_day(days)
-        for name, (table, train) in trained.items():
-            if not out.is_current(table):
-                train(spark, data_dir, out.root)
-            by_day = out.read(table).selectExpr(
-                SERIES, f"{TARGET_DATE} AS {DATE}", f"{PREDICTED} AS {name}"
-            )
-            forecasts = forecasts.join(by_day, SERIES_DAY)
-        ranking = rank_columns(forecasts, [*DISTINCT_BASELINES, *trained])
-        return out.publish(catalog.MODEL_COMPARISON, ranking)
+    return compare_models(open_workspace(spark, data_dir, out_dir, settings))
 
 
-def best_trained_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def best_trained_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """Name each series' model with the lowest MAPE in ``model_comparison``, made if need be."""
-    out = results_of(spark, data_dir, out_dir)
-    if not out.is_current(catalog.MODEL_COMPARISON):
-        model_comparison(spark, data_dir, out.root)
-    return best_model(out.read(catalog.MODEL_COMPARISON))
+    return best_model(compare_models.current(open_workspace(spark, data_dir, out_dir, settings)))

@@ -1,7 +1,7 @@
 """Planning assumptions and model settings. Operators take them as overridable defaults."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from fractions import Fraction
 
 from gridloom.schema import (
@@ -13,10 +13,7 @@ from gridloom.schema import (
     WIND_SPEED,
 )
 
-# Forecasting: where the train and validation splits end, how far ahead the target lies,
-# and how much history a fit needs.
-TRAIN_END = 0.70
-VAL_END = 0.85
+# Forecasting: how far ahead the target lies, and how much history a fit needs.
 HORIZON = 7
 LOOKBACK = 30
 DEMAND_LAGS = (1, 2, 3, 7, 14, 30)
@@ -93,13 +90,37 @@ class Site:
     shear_alpha: float = 0.14
 
 
+@dataclass(frozen=True)
+class Training:
+    """How many rows ahead models forecast, and the shares of a series' days that they learn from.
+
+    The oldest ``train_fraction`` is fitted, the next ``val_fraction`` validates and the rest tests.
+    """
+
+    horizon: int = HORIZON
+    train_fraction: float = 0.70
+    val_fraction: float = 0.15
+
+    def __post_init__(self):
+        if not isinstance(self.horizon, int) or self.horizon < 1:
+            raise ValueError("the horizon must be a whole number of rows, at least 1")
+        if not 0 < self.train_fraction <= self.val_end < 1:
+            raise ValueError("the train and val fractions must leave days to train and to test on")
+
+    @property
+    def val_end(self) -> float:
+        """The share of a series' days that precedes its test period."""
+        return self.train_fraction + self.val_fraction
+
+
 @dataclass(frozen=True)
 class Settings:
-    """The planning assumptions that the potential, carbon and dispatch jobs take."""
+    """What jobs take from the user: planning assumptions, and how forecasters are trained."""
 
     site: Site = Site()
     catalog: tuple[Source, ...] = CATALOG
     objective: Objective = Objective()
+    training: Training = Training()
 
     def __post_init__(self):
         if tuple(source.name for source in self.catalog) != ENERGY_SOURCES:
@@ -113,11 +134,18 @@ class Settings:
         """Grams of CO2 per kWh by source."""
         return {source.name: source.g_per_kwh for source in self.catalog}
 
+    @property
+    def planning(self) -> dict[str, dict]:
+        """Site, sources and objective as plain values, in the form that ``changed`` takes."""
+        sources = {source.name: asdict(source) for source in self.catalog}
+        return {"site": asdict(self.site), "sources": sources, "objective": asdict(self.objective)}
+
     def changed(
         self,
         site: Mapping[str, float] | None = None,
         sources: Mapping[str, Mapping[str, float]] | None = None,
         objective: Mapping[str, float] | None = None,
+        training: Mapping[str, float] | None = None,
     ) -> "Settings":
         """These settings with some fields replaced, as in ``sources={"coal": {"max_mw": 0}}``."""
         sources = sources or {}
@@ -127,6 +155,7 @@ class Settings:
             replace(self.site, **site or {}),
             tuple(replace(source, **sources.get(source.name, {})) for source in self.catalog),
             replace(self.objective, **objective or {}),
+            replace(self.training, **training or {}),
         )
 
 
@@ -158,6 +187,7 @@ class NetworkTraining:
 
 OBJECTIVE = Objective()
 STANDARD_SITE = Site()
+STANDARD_TRAINING = Training()
 DEFAULT_SETTINGS = Settings()
 DEMAND_BOOSTING = Boosting(max_trees=400, holdout=0.15)
 RESIDUAL_BOOSTING = Boosting(max_trees=300)

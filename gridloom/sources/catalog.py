@@ -1,12 +1,23 @@
-"""The tables that batch jobs publish in an output folder."""
+"""The tables that batch jobs publish in an output folder, and what each is made from."""
 
 from dataclasses import replace
 
-from gridloom.operators.merging import CORRECTION_HISTORY, HISTORY_SCHEMA
+from gridloom.operators.merging import CORRECTION_HISTORY
 from gridloom.operators.metrics import SCORES
-from gridloom.schema import AREA, GENERATION, MEASURES, SERIES_DAY, SHARES, SPLIT, double_columns
+from gridloom.schema import GENERATION, MEASURES, SHARES, double_columns
 from gridloom.sources.outputs import Table
 
+# The facts that a table can depend on: the version of the folder's daily table, its version before
+# any refresh, the planning assumptions, and the fields of the training settings.
+DAYS = "days"
+BASE_DAYS = "base_days"
+PLANNING = "planning"
+FRACTIONS = ("train_fraction", "val_fraction")
+TRAINING = ("horizon", *FRACTIONS)
+
+_PLANNED = (DAYS, PLANNING)
+_TRAINED = (DAYS, *TRAINING)
+
 _DAY = "series_id bigint, obs_date date"
 _MEASURES = double_columns(MEASURES)
 _SCORES = double_columns(SCORES)
@@ -19,8 +30,8 @@ CORRECTED_DAILY = Table(
     f"{_DAY}, area_id bigint, change_type string, {_MEASURES}, "
     + ", ".join(f"{name} {kind}" for name, kind in CORRECTION_HISTORY.items()),
     part="year(obs_date)",
+    made_from=(BASE_DAYS,),
 )
-CURRENT_HISTORY = Table("current_history", HISTORY_SCHEMA, part="year(obs_date)")
 CSV_FILES = Table("csv_files")
 INGESTED_DAILY = Table(
     "ingested_daily",
@@ -28,11 +39,14 @@ INGESTED_DAILY = Table(
     divided_by="file_role",
 )
 SPLIT_DAYS = Table(
-    "splits", f"{_DAY}, area_id bigint, split_name string, {_MEASURES}", "csv", "split_name"
+    "splits",
+    f"{_DAY}, area_id bigint, split_name string, {_MEASURES}",
+    "csv",
+    divided_by="split_name",
+    made_from=(DAYS, *FRACTIONS),
 )
-SPLIT_COLUMNS = (*SERIES_DAY, AREA, SPLIT, *MEASURES)
-SPLIT_SPANS = Table("split_spans")
-QUALITY_REPORT = Table("quality_report")
+SPLIT_SPANS = Table("split_spans", made_from=SPLIT_DAYS.made_from)
+QUALITY_REPORT = Table("quality_report", made_from=(DAYS,))
 
 # Rows set aside, each with its reason
 REJECTED_LINES = Table("quarantine/rejected_lines")
@@ -42,60 +56,80 @@ UNDATED_MESSAGES = Table("quarantine/undated_messages")
 UNDATED_UPDATES = Table("quarantine/undated_updates")
 UNDATED_CORRECTIONS = Table("quarantine/undated_corrections")
 
+# Models. A row holds tens of kilobytes and Parquet is read thousands of rows at a time, so files
+# are kept short to bound a reader's memory.
+BOOSTED_MODEL = Table("boosted_model", rows_per_file=512, made_from=_TRAINED)
+HYBRID_MODEL = Table("hybrid_model", rows_per_file=512, made_from=_TRAINED)
+SEQUENCE_MODEL = Table("sequence_model", rows_per_file=512, made_from=_TRAINED)
+
+_BY_BOOSTED = (DAYS, BOOSTED_MODEL)
+_BY_HYBRID = (DAYS, HYBRID_MODEL)
+_BY_SEQUENCE = (DAYS, SEQUENCE_MODEL)
+
 # Forecasting
-BASELINE_COMPARISON = Table("baseline_comparison")
+BASELINE_COMPARISON = Table("baseline_comparison", made_from=_TRAINED)
 BASELINE_COMPARISON_CSV = Table(
     "baseline_comparison_csv",
     f"series_id bigint, model_name string, n_pairs bigint, {_SCORES}",
     "csv",
+    made_from=_TRAINED,
 )
 LEADERBOARD = Table(
     "leaderboard",
     f"series_id bigint, model_name string, change_type string, {_SCORES}",
     "csv",
     free_text=True,
+    made_from=_TRAINED,
 )
-UPDATED_LEADERBOARD = replace(LEADERBOARD, name="updated_leaderboard")
+UPDATED_LEADERBOARD = replace(LEADERBOARD, name="updated_leaderboard", made_from=())
 LEADERBOARD_LINES = Table(
     "leaderboard_lines",
     f"series_id bigint, line_no int, folder string, model_name string, {_SCORES}",
 )
-SEASONAL_COEFFICIENTS = Table("seasonal_coefficients")
-BOOSTED_PREDICTIONS = Table("boosted_predictions")
-BOOSTED_METRICS = Table("boosted_metrics")
-HYBRID_PREDICTIONS = Table("hybrid_predictions")
-HYBRID_METRICS = Table("hybrid_metrics")
-SEQUENCE_PREDICTIONS = Table("sequence_predictions")
-SEQUENCE_METRICS = Table("sequence_metrics")
-MODEL_COMPARISON = Table("model_comparison")
-FEATURE_IMPORTANCE = Table("feature_importance")
-TOP_FEATURES = Table("top_features")
-RESIDUAL_IMPORTANCE = Table("residual_importance")
-SEQUENCE_ATTRIBUTION = Table("sequence_attribution")
-WEEK_AHEAD = Table("week_ahead")
-RELOAD_CHECK = Table("reload_check")
-FUTURE_DEMAND = Table("future_demand")
-FUTURE_DEMAND_SUMMARY = Table("future_demand_summary")
+SEASONAL_COEFFICIENTS = Table("seasonal_coefficients", made_from=_TRAINED)
+BOOSTED_PREDICTIONS = Table("boosted_predictions", made_from=_BY_BOOSTED)
+BOOSTED_METRICS = Table("boosted_metrics", made_from=(*_TRAINED, BOOSTED_MODEL))
+HYBRID_PREDICTIONS = Table("hybrid_predictions", made_from=_BY_HYBRID)
+HYBRID_METRICS = Table("hybrid_metrics", made_from=(*_TRAINED, HYBRID_MODEL))
+SEQUENCE_PREDICTIONS = Table("sequence_predictions", made_from=_BY_SEQUENCE)
+SEQUENCE_METRICS = Table("sequence_metrics", made_from=(*_TRAINED, SEQUENCE_MODEL))
+MODEL_COMPARISON = Table(
+    "model_comparison", made_from=(*_TRAINED, BOOSTED_MODEL, HYBRID_MODEL, SEQUENCE_MODEL)
+)
+FEATURE_IMPORTANCE = Table("feature_importance", made_from=_BY_BOOSTED)
+TOP_FEATURES = Table("top_features", made_from=_BY_BOOSTED)
+RESIDUAL_IMPORTANCE = Table("residual_importance", made_from=_BY_HYBRID)
+SEQUENCE_ATTRIBUTION = Table("sequence_attribution", made_from=_BY_SEQUENCE)
+WEEK_AHEAD = Table("week_ahead", made_from=_BY_HYBRID)
+RELOAD_CHECK = Table("reload_check", made_from=_BY_HYBRID)
+FUTURE_DEMAND = Table("future_demand", made_from=(BASE_DAYS, *_BY_HYBRID))
+FUTURE_DEMAND_SUMMARY = Table("future_demand_summary", made_from=_BY_HYBRID)
 
 # Renewables, carbon and dispatch
 POTENTIALS = Table(
     "renewable_potential",
     f"{_DAY}, solar_potential_mw double, wind_potential_mw double, renewable_potential_mw double,"
     " peak_demand_mw double, demand_gap_mw double",
+    made_from=_PLANNED,
 )
 DAILY_EMISSIONS = Table(
     "daily_emissions",
     f"{_DAY}, grid_emissions_tonnes double, emissions_intensity_g_per_kwh double,"
     " emissions_scenario_plus10pp_re double, emissions_scenario_plus20pp_re double",
+    made_from=_PLANNED,
 )
 ANNUAL_EMISSIONS = Table(
     "annual_emissions",
     "series_id bigint, obs_year int, n_days bigint, current_emissions_mt double,"
     " scenario_plus10pp_mt double, scenario_plus20pp_mt double, mean_intensity_g_per_kwh double",
     "csv",
+    made_from=_PLANNED,
 )
 YEARLY_TONNES = Table(
-    "yearly_tonnes", "series_id bigint, obs_year int, emissions_tonnes double", part="obs_year"
+    "yearly_tonnes",
+    "series_id bigint, obs_year int, emissions_tonnes double",
+    part="obs_year",
+    made_from=(BASE_DAYS,),
 )
 RESTATING_MESSAGES = Table(
     "restating_messages",
@@ -103,14 +137,15 @@ RESTATING_MESSAGES = Table(
     + double_columns([GENERATION, *SHARES]),
     part="year(obs_date)",
 )
-RESTATEMENTS = Table("restatements")
-OPTIMAL_MIX = Table("optimal_mix")
-NAIVE_MIX = Table("naive_mix")
-DISPATCH_SAVINGS = Table("dispatch_savings")
+RESTATEMENTS = Table("restatements", made_from=(BASE_DAYS,))
+OPTIMAL_MIX = Table("optimal_mix", made_from=_PLANNED)
+NAIVE_MIX = Table("naive_mix", made_from=_PLANNED)
+DISPATCH_SAVINGS = Table("dispatch_savings", made_from=_PLANNED)
 
 # Plans on the hybrid model's forecasts
-PLANNED_MIX = Table("planned_mix")
-PLANNED_NAIVE_MIX = Table("planned_naive_mix")
-PLANNED_SAVINGS = Table("planned_savings")
-FUTURE_MIX = Table("future_mix")
-FUTURE_PLAN = Table("future_generation_plan")
+_PLANNED_BY_HYBRID = (*_PLANNED, HYBRID_MODEL)
+PLANNED_MIX = Table("planned_mix", made_from=_PLANNED_BY_HYBRID)
+PLANNED_NAIVE_MIX = Table("planned_naive_mix", made_from=_PLANNED_BY_HYBRID)
+PLANNED_SAVINGS = Table("planned_savings", made_from=_PLANNED_BY_HYBRID)
+FUTURE_MIX = Table("future_mix", made_from=_PLANNED_BY_HYBRID)
+FUTURE_PLAN = Table("future_generation_plan", made_from=_PLANNED_BY_HYBRID)

@@ -50,6 +50,13 @@ def write_new_file(spark: SparkSession, path: str, content: bytes) -> str:
     return full_uri(spark, path)
 
 
+def read_small_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a file that ``write_new_file`` wrote."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller itself wrote earlier in this run."""
     filesystem, location = _locate(spark, path)

@@ -4,12 +4,20 @@ A write never touches what is already there. It goes to the table's next numbere
 ``quality_report/v00000002``, and replaces the earlier content at the moment Spark marks it with
 ``_SUCCESS``. A job that stops halfway therefore leaves the previous table in force, and a job
 can read the table it is about to replace.
+
+Beside its rows, a version holds its *origin*: the days, settings and other tables that it was made
+from. That is how a later job knows whether it may build on it.
 """
 
+import hashlib
+import json
 import posixpath
+import random
 import threading
+import time
+import uuid
 from collections import defaultdict, deque
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import takewhile
@@ -20,7 +28,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridloom.scratch import new_scratch_folder
-from gridloom.sources.filesystem import make_folder, matching_paths, remove_own_folder
+from gridloom.sources.filesystem import (
+    make_folder,
+    matching_paths,
+    read_small_file,
+    remove_own_folder,
+    write_new_file,
+)
 
 # Standard quoting, and no trimming, so that any name survives being written and read.
 CSV_OPTIONS = {
@@ -34,6 +48,7 @@ CSV_OPTIONS = {
 _ORIGIN_PREFIX = "_origin"
 _VERSION_DIGITS = 8
 _VERSION_PATTERN = "v" + "[0-9]" * _VERSION_DIGITS
+_MAX_CLAIM_PAUSE_SECONDS = 0.2
 
 
 @dataclass(frozen=True)
@@ -45,6 +60,7 @@ class Table:
     ``part``           SQL for a row's part, such as its year; a write replaces only its own parts
     ``free_text``      whether CSV fields may be empty strings or hold line breaks
     ``rows_per_file``  an upper limit, or 0 for none
+    ``made_from``      the facts, by name, and the other tables whose change outdates it
     """
 
     name: str
@@ -54,56 +70,98 @@ class Table:
     part: str | None = None
     free_text: bool = False
     rows_per_file: int = 0
+    made_from: tuple["str | Table", ...] = ()
 
 
 class OutputFolder:
     """Published tables under ``root``; without one, in a new folder of the shared scratch space.
 
-    Streams may share the object, but each table expects one writer at a time. Every write is
-    marked with the ``origin``, which says what it was made from; a part of None is unknown.
+    ``facts`` describe the job that uses the object, such as its days and settings, as values that
+    JSON can hold. Threads may share it, each writing tables of its own. Several jobs may write one
+    table at once: the later version wins, and upserts build on each other.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str | None = None, origin: Sequence[str | None] = ()
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        facts: Mapping[str, object] | None = None,
     ):
-        self.spark, self.origin = spark, tuple(origin)
+        self.spark, self.facts = spark, dict(facts or {})
         self.root = str(root).rstrip("/") if root else new_scratch_folder(spark)
         if set(self.root) & set("*?[]{}"):
             raise ValueError(f"Spark would read the folder name {self.root} as a pattern")
+        # The version of each table that this object last read or wrote.
+        self._used: dict[Table, str] = {}
         # This object's own writes per table: the latest ones, and the last older one per part.
         self._recent: dict[Table, deque[str]] = defaultdict(deque)
         self._settled: dict[Table, dict[str, str]] = defaultdict(dict)
         self._lock = threading.Lock()
 
+    def versions(self, table: Table) -> list[str]:
+        """The folders of the table's finished writes, oldest first."""
+        marks = self._in_versions(table, "/_SUCCESS")
+        return [f"{self.root}/{table.name}/{mark.split('/')[-2]}" for mark in marks]
+
     def has(self, table: Table) -> bool:
         """Whether a write of the table has ever finished."""
-        return bool(self._finished_versions(table))
-
-    def is_current(self, table: Table) -> bool:
-        """Whether the table's newest write has this origin, as far as the origin is known."""
-        mark, newest = self._origin_mark(unknown="*"), self._finished_versions(table)[-1:]
-        return any(matching_paths(self.spark, f"{version}/{mark}") for version in newest)
+        return bool(self.versions(table))
 
     def location(self, table: Table) -> str:
         """The folder of the table's newest finished write."""
-        versions = self._finished_versions(table)
+        versions = self.versions(table)
         if not versions:
             raise FileNotFoundError(f"{self.root} holds no finished {table.name}")
-        return f"{self.root}/{table.name}/{posixpath.basename(versions[-1])}"
+        return versions[-1]
+
+    def origin(self, version: str) -> dict[str, object]:
+        """What the version in a folder was made from."""
+        marks = matching_paths(self.spark, f"{version}/{_ORIGIN_PREFIX}-*.json")
+        return json.loads(read_small_file(self.spark, marks[0])) if marks else {}
+
+    def is_current(self, table: Table) -> bool:
+        """Whether the table stems from the newest tables and from these facts, as far as known."""
+        if not self.has(table):
+            return False
+        recorded = self.origin(self.location(table))
+        expected = self._origin_now(table, used={})
+        return all(value in (None, recorded.get(name)) for name, value in expected.items())
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's current rows. An absent table is empty if its schema is declared."""
-        folders = self._current_folders(table)
+    def read(self, table: Table, version: str | None = None) -> DataFrame:
+        """The table's current rows, or those of one write.
+
+        An absent table is empty if its schema is declared.
+        """
+        folders = [version] if version else self._current_folders(table, self.versions(table))
         if not (folders or table.schema):
             raise FileNotFoundError(f"{self.root} holds no finished {table.name}")
+        if folders and not table.part:
+            self._used[table] = folders[0]
         return self._load(table, folders, table.schema)
 
+    def begin_version(self, table: Table) -> str:
+        """Claim the table's next folder and record its origin. It counts once it has ``_SUCCESS``.
+
+        A writer leaves its claim in the folder and then looks for others. Of two that race, at
+        least one sees both claims and tries the next number, so this needs no atomic operation and
+        holds on object stores too.
+        """
+        while True:
+            taken = (int(folder.rpartition("v")[2]) for folder in self._in_versions(table))
+            folder = f"{self.root}/{table.name}/v{max(taken, default=0) + 1:0{_VERSION_DIGITS}}"
+            make_folder(self.spark, f"{folder}/_claim-{uuid.uuid4().hex}")
+            if len(matching_paths(self.spark, f"{folder}/_claim-*")) == 1:
+                break
+            time.sleep(random.uniform(0, _MAX_CLAIM_PAUSE_SECONDS))
+        if table.made_from:
+            record = json.dumps(self._origin_now(table, self._used), indent=1).encode()
+            digest = hashlib.sha256(record).hexdigest()[:16]
+            write_new_file(self.spark, f"{folder}/{_ORIGIN_PREFIX}-{digest}.json", record)
+        return folder
+
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table, or the parts that ``rows`` hold. Returns the rows as read back."""
-        taken = (int(folder.rpartition("v")[2]) for folder in self._in_versions(table))
-        folder = f"{self.root}/{table.name}/v{max(taken, default=0) + 1:0{_VERSION_DIGITS}}"
-        if self.origin:
-            make_folder(self.spark, f"{folder}/{self._origin_mark(unknown='unknown')}")
+        folder = self.begin_version(table)
         if table.part:
             writer = rows.withColumn("part", F.expr(table.part)).write.partitionBy("part")
         else:
@@ -112,8 +170,9 @@ class OutputFolder:
             **(CSV_OPTIONS if table.format == "csv" else {}),
             **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"},
             maxRecordsPerFile=table.rows_per_file,
-        ).save(folder, table.format, "append" if self.origin else "error")
+        ).save(folder, table.format, "append")
         with self._lock:
+            self._used[table] = folder
             self._recent[table].append(folder)
         return self._load(table, [folder], table.schema or rows.schema)
 
@@ -132,14 +191,25 @@ class OutputFolder:
         """Publish ``merge(stored, changes)`` and return it as read back.
 
         Of a table with parts, only those that ``changes`` touch are read and written, so the
-        cost follows the reach of the changes and not the length of the history.
+        cost follows the reach of the changes and not the length of the history. If another job
+        has written the table meanwhile, this write is withdrawn and the merge is done again.
         """
         touched = None
         if table.part:
             (touched,) = changes.agg(F.collect_set(F.expr(table.part).cast("string"))).first()
-        folders = self._current_folders(table, touched)
-        stored = self._load(table, folders, table.schema or changes.schema)
-        return self.publish(table, merge(stored, changes))
+        while True:
+            basis = self.versions(table)
+            folders = self._current_folders(table, basis, touched)
+            stored = self._load(table, folders, table.schema or changes.schema)
+            merged = self.publish(table, merge(stored, changes))
+            if self.versions(table) == [*basis, self._used[table]]:
+                return merged
+            with self._lock:
+                remove_own_folder(self.spark, self._recent[table].pop())
+
+    def set_aside(self, quarantine: Table, rows: DataFrame) -> DataFrame:
+        """Add rows to a quarantine, which keeps what it holds and has each row once."""
+        return self.upsert(quarantine, rows, lambda held, new: held.unionByName(new).distinct())
 
     def discard_superseded(self, keep: int = 3) -> None:
         """Delete what this object wrote and had replaced at least ``keep`` writes ago.
@@ -165,28 +235,34 @@ class OutputFolder:
                 still_used = earlier in settled.values()
                 remove_own_folder(self.spark, f"{earlier}/{part}" if still_used else earlier)
 
-    def _origin_mark(self, unknown: str) -> str:
-        return "-".join([_ORIGIN_PREFIX, *(part or unknown for part in self.origin)])
+    def _origin_now(self, table: Table, used: Mapping[Table, str]) -> dict[str, object]:
+        """The origin of a write that builds on the ``used`` versions, and else on the newest."""
+        origin = {}
+        for source in table.made_from:
+            if isinstance(source, Table):
+                version = used.get(source) or max(self.versions(source), default="")
+                origin[source.name] = posixpath.basename(version)
+            else:
+                origin[source] = self.facts.get(source)
+        return origin
 
     def _in_versions(self, table: Table, inner: str = "") -> list[str]:
         return matching_paths(self.spark, f"{self.root}/{table.name}/{_VERSION_PATTERN}{inner}")
 
-    def _finished_versions(self, table: Table) -> list[str]:
-        return [posixpath.dirname(mark) for mark in self._in_versions(table, "/_SUCCESS")]
-
-    def _current_folders(self, table: Table, parts: Collection[str] | None = None) -> list[str]:
-        versions = self._finished_versions(table)
+    def _current_folders(
+        self, table: Table, versions: list[str], parts: Collection[str] | None = None
+    ) -> list[str]:
         if not table.part:
             return versions[-1:]
         # A write from another origin replaces all parts, also those that it does not hold.
-        origins = dict(map(posixpath.split, self._in_versions(table, f"/{_ORIGIN_PREFIX}-*")))
-        finished = set(
-            takewhile(lambda one: origins.get(one) == origins.get(versions[-1]), versions[::-1])
-        )
+        marks = self._in_versions(table, f"/{_ORIGIN_PREFIX}-*")
+        origins = dict(mark.split("/")[-2:] for mark in marks)
+        names = [posixpath.basename(version) for version in reversed(versions)]
+        in_force = set(takewhile(lambda name: origins.get(name) == origins.get(names[0]), names))
         newest = {
             folder.rpartition("=")[2]: folder
             for folder in self._in_versions(table, "/part=*")
-            if posixpath.dirname(folder) in finished
+            if folder.split("/")[-2] in in_force
         }
         return [folder for part, folder in newest.items() if parts is None or part in parts]
 

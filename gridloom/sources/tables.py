@@ -1,11 +1,12 @@
 """The input tables, read with their declared schemas and with missing values as nulls."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.operators.partitioning import spread
+from gridloom.operators.partitioning import MAX_SERIES_ROWS, spread
 from gridloom.operators.revisions import drop_copies, drop_copies_in_series
 from gridloom.operators.selection import trailing_days
 from gridloom.schema import (
@@ -22,8 +23,16 @@ from gridloom.schema import (
 # The value that the weather provider sends for a missing reading.
 WEATHER_MISSING = -999
 
-# More stored rows than this, over a century of days, are not sent to one task as they are.
-MAX_SERIES_ROWS = 40_000
+
+@dataclass(frozen=True)
+class Inputs:
+    """The input tables of a ``folder``, with other ``days`` in place of its daily table."""
+
+    folder: str | None
+    days: DataFrame
+
+
+DataDir = str | Inputs
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -55,18 +64,22 @@ def missing_as_null(rows: DataFrame, name: str) -> DataFrame:
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None
+    spark: SparkSession, data_dir: DataDir, name: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
     """An input table as stored, repeats included. Fails by name if a wanted column is absent."""
-    path = table_path(data_dir, name)
-    columns = list(columns or INPUT_TABLES[name])
-    # Under a declared schema an absent column would silently read as null.
-    require_columns(spark.read.parquet(path), columns, name)
-    rows = spark.read.schema(declared_schema(name, columns)).parquet(path)
+    columns, is_replaced = list(columns or INPUT_TABLES[name]), isinstance(data_dir, Inputs)
+    if is_replaced and name == "grid_daily":
+        rows = data_dir.days
+        require_columns(rows, columns, name)
+    else:
+        path = table_path(data_dir.folder if is_replaced else data_dir, name)
+        # Under a declared schema an absent column would silently read as null.
+        require_columns(spark.read.parquet(path), columns, name)
+        rows = spark.read.schema(declared_schema(name, columns)).parquet(path)
     return missing_as_null(rows.selectExpr(*columns), name)
 
 
-def _stored_days(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+def _stored_days(spark: SparkSession, data_dir: DataDir, columns: Sequence[str]) -> DataFrame:
     stored = read_table(spark, data_dir, "grid_daily", [*SERIES_DAY, *columns])
     # Joins would add these null checks to some branches of a plan only, and branches that differ
     # cannot share the scan and its shuffle.
@@ -74,7 +87,7 @@ def _stored_days(spark: SparkSession, data_dir: str, columns: Sequence[str]) ->
 
 
 def read_days(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] = (AREA, *MEASURES)
+    spark: SparkSession, data_dir: DataDir, columns: Sequence[str] = (AREA, *MEASURES)
 ) -> DataFrame:
     """The daily table with one row per series and day, and only the given columns beside them.
 
@@ -85,8 +98,9 @@ def read_days(
 
 def read_histories(
     spark: SparkSession,
-    data_dir: str,
-    columns: Sequence[str] = (AREA, *MEASURES),
+    data_dir: DataDir,
+    columns: Sequence[str] = (AREA,
+    *MEASURES),
     on_all_cores: bool = False,
 ) -> DataFrame:
     """The same rows partitioned and sorted by series, for jobs that go on series by series.
@@ -102,12 +116,17 @@ def read_histories(
 
 
 def read_recent_days(
-    spark: SparkSession, data_dir: str, columns: Sequence[str], n_days: int
+    spark: SparkSession, data_dir: DataDir, columns: Sequence[str], n_days: int
 ) -> DataFrame:
     """The rows of ``read_days`` for each series' last date and the ``n_days`` before it."""
     return trailing_days(_stored_days(spark, data_dir, columns), n_days)
 
 
-def read_forecast_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_forecast_runs(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The forecast log with one row per run and target day."""
     return drop_copies(read_table(spark, data_dir, "forecast_log"), ["run_id", TARGET_DATE])
+
+
+def read_feeds(spark: SparkSession, data_dir: DataDir) -> tuple[DataFrame, DataFrame]:
+    """The archived messages of the weather feed and of the load feed."""
+    return read_table(spark, data_dir, "weather_feed"), read_table(spark, data_dir, "load_feed")

@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from gridloom.definitions import sql_definition
@@ -98,3 +99,15 @@ def scores(forecasts: pd.DataFrame, ranked: bool = False) -> pd.DataFrame:
         ordered = table.assign(key=table.mape.round(3)).sort_values(["key", "model_name"])
         table["model_rank"] = ordered.groupby("series_id").cumcount() + 1
     return table
+
+
+def assert_as_defined(rows, name: str, data_dir: str) -> None:
+    """The rows are those of one of the library's SQL definitions."""
+    assert_same_rows(rows, run_sql(sql_definition(name), data_dir))
+
+
+def as_daily_table(statement: str, source_dir: str, folder: Path) -> str:
+    """A data folder whose daily table is the result of a statement."""
+    folder.mkdir()
+    pq.write_table(run_sql(statement, source_dir), folder / "grid_daily.parquet")
+    return str(folder)

@@ -1,5 +1,7 @@
 """Publishing, replacing and upserting tables, and what survives a stop."""
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridloom.operators.revisions import keep_latest
 from gridloom.scratch import new_scratch_folder
+from gridloom.sources import outputs
 from gridloom.sources.outputs import OutputFolder, Table
 
 SCHEMA = "year int, name string, revision int"
@@ -72,6 +75,58 @@ def test_a_failure_among_simultaneous_writes_is_not_swallowed(spark, out):
     assert out.has(WHOLE) and not out.has(YEARLY)
 
 
+def test_writers_that_pick_the_same_number_never_share_a_version(spark, out, monkeypatch):
+    n_writers, make_folder = 4, outputs.make_folder
+    all_have_picked = threading.Barrier(n_writers, timeout=60)
+
+    def claim_together(session, path):
+        if "/v00000001/" in path:
+            all_have_picked.wait()
+        make_folder(session, path)
+
+    def write(number):
+        rows = spark.createDataFrame([(2024, "a", number)], SCHEMA)
+        return OutputFolder(spark, out.root).publish(WHOLE, rows)
+
+    monkeypatch.setattr(outputs, "make_folder", claim_together)
+    with ThreadPoolExecutor(n_writers) as pool:
+        written = list(pool.map(write, range(n_writers)))
+
+    assert [rows.collect() for rows in written] == [[(2024, "a", n)] for n in range(n_writers)]
+    assert [out.read(WHOLE, version).count() for version in out.versions(WHOLE)] == [1] * n_writers
+
+
+@pytest.mark.parametrize("table", [WHOLE, YEARLY])
+def test_an_upsert_that_is_overtaken_keeps_the_other_writers_rows(spark, out, table):
+    rivals = [OutputFolder(spark, out.root)]
+
+    def merge(stored, new):
+        if rivals:
+            put(rivals.pop(), table, (2024, "theirs", 1))
+        return stored.unionByName(new)
+
+    out.upsert(table, spark.createDataFrame([(2024, "ours", 1)], SCHEMA), merge)
+
+    assert content(out, table) == [(2024, "ours", 1), (2024, "theirs", 1)]
+    assert len(out.versions(table)) == 2
+
+
+def test_a_result_is_marked_with_the_version_that_was_really_read(spark, out):
+    result = Table("result", SCHEMA, made_from=("setting", WHOLE))
+    job = OutputFolder(spark, out.root, {"setting": [1, 2]})
+    put(out, WHOLE, (2024, "a", 1))
+    rows = job.read(WHOLE)
+    put(out, WHOLE, (2024, "a", 2))
+
+    job.publish(result, rows)
+    assert job.origin(job.location(result)) == {"setting": [1, 2], "whole": "v00000001"}
+    assert not job.is_current(result)
+
+    job.publish(result, job.read(WHOLE))
+    assert job.is_current(result)
+    assert not OutputFolder(spark, out.root, {"setting": [1, 3]}).is_current(result)
+
+
 def test_an_upsert_rewrites_only_the_parts_it_touches(out):
     put(out, YEARLY, (2023, "a", 1), (2024, "a", 5), (2024, "b", 1))
     rewritten = put(out, YEARLY, (2024, "a", 2), (2024, "b", 2), (2025, "a", 1))
