@@ -3,7 +3,8 @@
 The messages in force are a streaming aggregate in Spark's own state, without a watermark, because
 a revision counts however late it comes. In update mode a batch gives only the keys that it
 touched, and only their rows are written, to a ``ChangeLog``. Totals over several series are summed
-afresh for the days or weeks that a batch touched, which takes revised figures back.
+afresh for the days or weeks that a batch touched, which takes revised figures back; a total that
+nothing is left of is retracted.
 
 A batch that is replayed after a stop replaces its own rows, so nothing is doubled.
 

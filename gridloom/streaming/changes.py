@@ -11,6 +11,7 @@ from gridloom.schema import DATE
 from gridloom.sources.outputs import OutputFolder, Table
 
 BATCH = "batch_id"
+RETRACTED = "retracted"
 
 
 def by_month(date: str = DATE) -> str:
@@ -30,6 +31,8 @@ class ChangeLog:
     Batches write their rows to ``n_slots`` slots in turn, so a replayed batch replaces its own.
     Before the first slot is used again, all are merged into a compacted table, of which only the
     touched parts are rewritten. A folder must keep the number of slots that it began with.
+
+    A change whose ``retracted`` is true takes its key out of the table until the key comes again.
     """
 
     name: str
@@ -41,7 +44,8 @@ class ChangeLog:
 
     @property
     def _recent(self) -> Table:
-        return Table(self.name, f"{self.schema}, {BATCH} bigint", part=f"{BATCH} % {self.n_slots}")
+        schema = f"{self.schema}, {RETRACTED} boolean, {BATCH} bigint"
+        return Table(self.name, schema, part=f"{BATCH} % {self.n_slots}")
 
     @property
     def _compacted(self) -> Table:
@@ -56,10 +60,10 @@ class ChangeLog:
         sides = [out.read(self._compacted), out.read(self._recent)]
         if among is not None:
             sides = [one.join(among, among.columns, "semi").select(*one.columns) for one in sides]
-        return self._merged(*sides).drop(BATCH)
+        return self._merged(*sides).where(f"{RETRACTED} IS NOT TRUE").drop(RETRACTED, BATCH)
 
     def write(self, out: OutputFolder, changes: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's new and changed rows, and return them as read back."""
+        """Store a batch's new, changed and retracted rows, and return them as read back."""
         if batch_id and batch_id % self.n_slots == 0:
             out.upsert(self._compacted, out.read(self._recent), self._merged)
-        return out.publish(self._recent, with_batch(changes, batch_id)).drop(BATCH)
+        return out.publish(self._recent, with_batch(changes, batch_id)).drop(RETRACTED, BATCH)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gridloom.operators.revisions import MESSAGE_ORDER, RUN_ORDER
 from gridloom.scratch import cached, temporary_tables
 from gridloom.sources.filesystem import file_watcher, make_folder
 from gridloom.sources.outputs import OutputFolder, Table
@@ -16,6 +17,9 @@ from gridloom.streaming.changes import BATCH, ChangeLog, with_batch
 
 REPLAY_BATCHES = 3
 
+# When each archive's rows were sent, and the id that tells deliveries apart.
+STAMPS = {"weather_feed": MESSAGE_ORDER, "load_feed": MESSAGE_ORDER, "forecast_log": RUN_ORDER}
+
 
 def quarantine_of(table: ChangeLog, schema: str) -> Table:
     """Where a live table's stream sets rows aside, each with its reason and batch."""
@@ -83,13 +87,13 @@ def watch_feed(spark: SparkSession, folder: str, name: str, max_files: int) -> D
     return missing_as_null(reader.parquet(folder), name)
 
 
-def _not_yet_staged(archive: DataFrame, staged: DataFrame) -> DataFrame:
+def _not_yet_staged(archive: DataFrame, staged: DataFrame, time: str, number: str) -> DataFrame:
     """The archive's deliveries beyond the staged ones, however its files were cut or rewritten.
 
     Only the days of receipt on which the two differ are compared message by message.
     """
-    day = F.to_date("received_at").alias("day")
-    summary = F.count("*"), F.sum(F.hash("message_id"))
+    day = F.to_date(time).alias("day")
+    summary = F.count("*"), F.sum(F.hash(number))
     differing = archive.groupBy(day).agg(*summary).subtract(staged.groupBy(day).agg(*summary))
     is_open = day.isin([row.day for row in differing.collect()])
     return archive.where(is_open).exceptAll(staged.where(is_open))
@@ -98,7 +102,7 @@ def _not_yet_staged(archive: DataFrame, staged: DataFrame) -> DataFrame:
 def replay_feed(
     out: OutputFolder, data_dir: str, name: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """An archived feed as a stream of several batches.
+    """An archived feed, or the forecast log, as a stream of several batches.
 
     The stream always watches one inbox in the output folder. Each run adds to it the deliveries
     that it lacks, so a resumed stream finds the same files and a grown archive is taken in.
@@ -109,7 +113,7 @@ def replay_feed(
     def staged() -> DataFrame:
         return out.spark.read.schema(archive.schema).parquet(inbox)
 
-    new = _not_yet_staged(archive, staged()) if staged().inputFiles() else archive
+    new = _not_yet_staged(archive, staged(), *STAMPS[name]) if staged().inputFiles() else archive
     if n_new := new.count():
         new.write.option("maxRecordsPerFile", math.ceil(n_new / batches)).parquet(inbox, "append")
     return watch_feed(out.spark, inbox, name, files_per_batch(len(staged().inputFiles()), batches))

@@ -9,10 +9,11 @@ from gridloom.functions.carbon import daily_emissions, emissions_intensity
 from gridloom.functions.dates import week_end
 from gridloom.functions.numeric import sum_or_zero
 from gridloom.operators.features import RECENT_DEMAND
-from gridloom.operators.metrics import align_predictions, error_aggregates
+from gridloom.operators.metrics import error_aggregates
 from gridloom.operators.revisions import (
     MESSAGE_ORDER,
-    latest_forecasts,
+    RUN_ORDER,
+    keep_latest,
     latest_messages,
     undated_messages,
 )
@@ -37,10 +38,16 @@ from gridloom.schema import (
 from gridloom.settings import DEMAND_LAGS, LOOKBACK
 from gridloom.sources.outputs import OutputFolder
 from gridloom.sources.tables import declared_schema, read_table
-from gridloom.streaming.changes import ChangeLog, by_month
+from gridloom.streaming.changes import RETRACTED, ChangeLog, by_month
 from gridloom.streaming.live import LiveTable, quarantine_of, replay_feed
-
-UNREGISTERED_AREA = -1
+from gridloom.streaming.registry import (
+    FORMER_AREA,
+    MOVES,
+    REVISION,
+    UNREGISTERED_AREA,
+    announce_registry,
+    watch_moves,
+)
 
 CURRENT_LOAD = ChangeLog(
     "current_load",
@@ -69,6 +76,7 @@ SERIES_EMISSIONS = ChangeLog(
     [DATE, SERIES],
     by_month(),
 )
+SERIES_AREAS = ChangeLog("series_areas", MOVES, [SERIES], order=[REVISION])
 AREA_EMISSIONS = ChangeLog(
     "area_emissions",
     "area_id bigint, obs_date date, n_series bigint, n_complete bigint, emissions_tonnes double,"
@@ -77,11 +85,12 @@ AREA_EMISSIONS = ChangeLog(
     by_month(),
 )
 
-FORECAST_PAIRS = ChangeLog(
-    "forecast_pairs",
-    f"target_date date, series_id bigint, model_name string, {double_columns([ACTUAL, PREDICTED])}",
-    [TARGET_DATE, SERIES, MODEL],
-    by_month(TARGET_DATE),
+# Each model's forecast in force for a series and day, and without a model that day's actual.
+DEMAND_VALUES = ChangeLog(
+    "demand_values",
+    "obs_date date, series_id bigint, model_name string, mw double",
+    [DATE, SERIES, MODEL],
+    by_month(),
 )
 FORECAST_ERRORS = ChangeLog(
     "forecast_errors",
@@ -146,8 +155,12 @@ def track_demand_features(load: DataFrame, out: OutputFolder) -> LiveTable:
 
 
 def track_area_emissions(load: DataFrame, registry: DataFrame, out: OutputFolder) -> LiveTable:
-    """Each area's daily CO2. Touched days are summed afresh, which takes revised figures back."""
-    areas, emitted = registry.select(SERIES, AREA), daily_emissions().alias("tonnes")
+    """Each area's daily CO2. Touched days are summed afresh, which takes revised figures back.
+
+    A series that changes area takes all its days along, and an area's day that is left without a
+    series is retracted. ``announce_registry`` gives a running stream a newer registry.
+    """
+    emitted = daily_emissions().alias("tonnes")
     tonnes = sum_or_zero("tonnes")
     generation = sum_or_zero(F.when(F.col("tonnes").isNotNull(), F.col(GENERATION)))
     totals = [
@@ -159,40 +172,53 @@ def track_area_emissions(load: DataFrame, registry: DataFrame, out: OutputFolder
     ]
 
     def located(days: DataFrame) -> DataFrame:
+        areas = SERIES_AREAS.read(out).select(SERIES, AREA)
         return days.join(areas, SERIES, "left").fillna(UNREGISTERED_AREA, [AREA])
 
-    def derive(changed: DataFrame, batch_id: int) -> DataFrame:
-        changed = SERIES_EMISSIONS.write(out, changed, batch_id)
-        days = located(on_dates_of(SERIES_EMISSIONS.read(out), DATE, changed.select(DATE)))
-        touched = located(changed).select(AREA, DATE).distinct()
-        return days.groupBy(AREA, DATE).agg(*totals).join(touched, [AREA, DATE], "semi")
-
+    def derive(batch: DataFrame, batch_id: int) -> DataFrame:
+        is_move = F.col(REVISION).isNotNull()
+        changed = SERIES_EMISSIONS.write(out, batch.where(~is_move).select(sent.columns), batch_id)
+        days, moved = SERIES_EMISSIONS.read(out), batch.where(is_move).select(moves.columns)
+        moved = moved.limit(0) if moved.isEmpty() else SERIES_AREAS.write(out, moved, batch_id)
+        both_areas = moved.select(SERIES, F.explode(F.array(AREA, FORMER_AREA)).alias(AREA))
+        of_moves = days.join(both_areas, SERIES).select(AREA, DATE)
+        touched = located(changed).select(AREA, DATE).union(of_moves).distinct()
+        dates = changed.select(DATE).union(of_moves.select(DATE))
+        summed = located(on_dates_of(days, DATE, dates)).groupBy(AREA, DATE).agg(*totals)
+        changes = touched.join(summed, [AREA, DATE], "left")
+        return changes.withColumn(RETRACTED, F.isnull("n_series"))
+
+    announce_registry(registry, out)
     in_force = latest_messages(load.select(*SERIES_DAY, *MESSAGE_ORDER, GENERATION, emitted))
-    return LiveTable(out, AREA_EMISSIONS, in_force.drop(*MESSAGE_ORDER), derive)
+    sent, moves = in_force.drop(*MESSAGE_ORDER), watch_moves(out)
+    return LiveTable(out, AREA_EMISSIONS, sent.unionByName(moves, allowMissingColumns=True), derive)
 
 
 def track_forecast_errors(load: DataFrame, log: DataFrame, out: OutputFolder) -> LiveTable:
-    """Each logged model's weekly error over all series, as actual demand arrives.
+    """Each logged model's weekly error over all series, from streams of actuals and forecasts.
 
-    An actual is paired with the forecasts that the log holds when it arrives or is revised. A week
-    whose actuals are all revised to null keeps a row with ``n_pairs`` 0, which replaces its earlier
-    figures.
+    Both are kept in one state, so a pair is scored whichever side comes last, and again when either
+    is revised. A week that is left without a pair is retracted.
     """
+    columns = [*DEMAND_VALUES.keys, *MESSAGE_ORDER, "mw"]
+    actuals = load.select(DATE, SERIES, F.lit(None).cast("string"), *MESSAGE_ORDER, DEMAND)
+    forecasts = log.dropna(subset=MODEL).select(TARGET_DATE, SERIES, MODEL, *RUN_ORDER, FORECAST)
+    dated = actuals.union(forecasts).toDF(*columns).dropna(subset=DATE)
 
     def derive(changed: DataFrame, batch_id: int) -> DataFrame:
-        days = changed.select(SERIES, F.col(DATE).alias(TARGET_DATE))
-        due = on_dates_of(log, TARGET_DATE, days.select(TARGET_DATE))
-        forecasts = latest_forecasts(due.join(days, days.columns, "semi"))
-        pairs = align_predictions(forecasts.where(F.col(FORECAST).isNotNull()), changed)
-        pairs = pairs.select(*FORECAST_PAIRS.keys, ACTUAL, PREDICTED)
-        sunday = week_end(TARGET_DATE)
-        whole_weeks = FORECAST_PAIRS.write(out, pairs, batch_id).select(
+        sunday = week_end(DATE)
+        whole_weeks = DEMAND_VALUES.write(out, changed, batch_id).select(
             F.explode(F.sequence(F.date_sub(sunday, 6), sunday))
         )
-        weeks = on_dates_of(FORECAST_PAIRS.read(out), TARGET_DATE, whole_weeks)
-        return weeks.groupBy(MODEL, sunday.alias(WEEK)).agg(*error_aggregates()).drop("r2")
+        values = on_dates_of(DEMAND_VALUES.read(out), DATE, whole_weeks)
+        measured = values.where(F.isnull(MODEL)).select(*SERIES_DAY, F.col("mw").alias(ACTUAL))
+        predicted = values.dropna(subset=MODEL).withColumnRenamed("mw", PREDICTED)
+        pairs = predicted.join(measured, SERIES_DAY, "left")
+        weeks = pairs.groupBy(MODEL, sunday.alias(WEEK)).agg(*error_aggregates()).drop("r2")
+        return weeks.withColumn(RETRACTED, F.col("n_pairs") == 0)
 
-    return LiveTable(out, FORECAST_ERRORS, _demand_in_force(load), derive)
+    in_force = keep_latest(dated, DEMAND_VALUES.keys, MESSAGE_ORDER).drop(*MESSAGE_ORDER)
+    return LiveTable(out, FORECAST_ERRORS, in_force, derive)
 
 
 def stream_current_load(
@@ -224,7 +250,8 @@ def stream_area_emissions(
 ) -> DataFrame:
     """Keep each area's daily CO2 and intensity current; unregistered series count as area -1.
 
-    ``n_complete`` says how many of the day's series reported enough to be counted.
+    ``n_complete`` says how many of the day's series reported enough to be counted. If the registry
+    has changed since the folder's last run, the days of the series concerned change area too.
     """
     out = OutputFolder(spark, out_dir)
     registry = read_table(spark, data_dir, "series_registry", [SERIES, AREA])
@@ -237,9 +264,8 @@ def stream_forecast_errors(
     """Track each logged model's weekly bias and error as the actuals come in.
 
     One row per model and week over all series, to notice early when a provider drifts. A revised
-    actual replaces the one it was scored on before.
+    actual or a reissued forecast replaces the earlier one, and either may come first.
     """
     out = OutputFolder(spark, out_dir)
-    log = read_table(spark, data_dir, "forecast_log")
-    weeks = track_forecast_errors(replay_feed(out, data_dir, "load_feed"), log, out).catch_up()
-    return weeks.where("n_pairs > 0")
+    load, log = (replay_feed(out, data_dir, name) for name in ("load_feed", "forecast_log"))
+    return track_forecast_errors(load, log, out).catch_up()
