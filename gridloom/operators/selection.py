@@ -1,14 +1,22 @@
 """Choosing rows and columns of a series."""
 
 import datetime
+import heapq
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
+from itertools import accumulate, pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from gridloom.functions.text import parse_decimal
+from gridloom.operators.partitioning import BROADCAST_ROWS, MAX_SERIES_ROWS
+from gridloom.operators.revisions import drop_copies
 from gridloom.schema import DATE, SERIES, SERIES_DAY
 
+# A scan is given at most so many date ranges to check.
+MAX_SCAN_RANGES = 32
+
 
 def slice_series(days: DataFrame, start: datetime.date, columns: Mapping[str, str]) -> DataFrame:
     """The days from ``start`` on, with the given columns under their new names."""
@@ -35,25 +43,62 @@ def last_dates(rows: DataFrame, name: str = "last_date") -> DataFrame:
     return rows.groupBy(SERIES).agg(F.max(DATE).alias(name))
 
 
-def _latest_days(rows: DataFrame, n_days: int, keys: Sequence[str]) -> DataFrame:
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc(DATE))
-    # A bound on a rank is the form that Spark also applies in each task, before the shuffle.
-    ranked = rows.withColumn("recency", F.dense_rank().over(newest_first))
-    is_copy = F.lag(DATE).over(newest_first).eqNullSafe(F.col(DATE))
-    is_recent = F.datediff(F.first(DATE).over(newest_first), DATE) <= n_days
-    kept = ranked.where(F.col("recency") <= n_days + 1).withColumn("stays", is_recent & ~is_copy)
-    return kept.where("stays").drop("recency", "stays")
-
+def _near_endings(endings: Sequence[Row], n_days: int) -> str:
+    """A condition of literals that holds for the last days of all series, and for few other rows.
 
-def trailing_days(rows: DataFrame, n_days: int) -> DataFrame:
+    ``endings`` are the dates on which series end, in order. They are cut into runs at the widest
+    gaps, and each run gives a range of dates and a range of series.
+    """
+    gaps = {at: b.day - a.day for at, (a, b) in enumerate(pairwise(endings), 1)}
+    widest = heapq.nlargest(MAX_SCAN_RANGES - 1, gaps, key=gaps.get)
+    cuts = sorted(at for at in widest if gaps[at] > n_days + 1)
+    runs = (endings[start:end] for start, end in pairwise([0, *cuts, len(endings)]))
+    return " OR ".join(
+        f"{DATE} >= date_from_unix_date({run[0].day - n_days})"
+        f" AND {DATE} <= date_from_unix_date({run[-1].day})"
+        f" AND {SERIES} >= {min(ending.first_series for ending in run)}"
+        f" AND {SERIES} <= {max(ending.last_series for ending in run)}"
+        for run in runs
+    )
+
+
+def trailing_days(rows: DataFrame, n_days: int, max_listed: int = BROADCAST_ROWS) -> DataFrame:
     """One row for each series' last date and each of the ``n_days`` calendar days before it.
 
-    Each input partition keeps only its own latest days, so years of older rows never move. Its
-    copies of a day are merged before the partitions' days meet, so they pile up in no task.
+    A pass over ids and dates alone finds the dates on which series end; the calendar bounds their
+    number. They become ranges in the scan, so files and row groups of other times are not read.
+    Up to ``max_listed`` series that ended first are broadcast with their last dates, and all others
+    are held to the date on which the next one ends. So old rows are neither sorted nor shuffled.
     """
-    placed = rows.withColumn("input_partition", F.spark_partition_id())
-    candidates = _latest_days(placed, n_days, [SERIES, "input_partition"]).drop("input_partition")
-    return _latest_days(candidates, n_days, [SERIES])
+    last_day = F.unix_date(F.max(DATE)).alias("day")
+    series = rows.groupBy(SERIES).agg(last_day, F.count("*").alias("n_rows"))
+    by_last_day = series.groupBy("day").agg(
+        F.count("*").alias("n_series"),
+        F.max("n_rows").alias("most_rows"),
+        F.min(SERIES).alias("first_series"),
+        F.max(SERIES).alias("last_series"),
+    )
+    endings = sorted(by_last_day.collect())
+    if not endings:
+        return rows.limit(0)
+
+    n_ended = list(accumulate(ending.n_series for ending in endings[:-1]))
+    unlisted_end = endings[bisect_right(n_ended, max_listed)].day
+    near = rows.where(_near_endings(endings, n_days))
+    if endings[0].day < unlisted_end - n_days:
+        listed = series.where(F.col("day") < unlisted_end).selectExpr(SERIES, "day AS listed_end")
+        is_late = F.unix_date(DATE) >= F.coalesce("listed_end", F.lit(unlisted_end)) - n_days
+        near = near.join(F.broadcast(listed), SERIES, "left").where(is_late).select(rows.columns)
+    if max(ending.most_rows for ending in endings) > MAX_SERIES_ROWS:
+        near = drop_copies(near, SERIES_DAY)
+
+    newest_first = Window.partitionBy(SERIES).orderBy(F.desc(DATE))
+    # A bound on a rank is the form that Spark also applies in each task, before the shuffle.
+    ranked = near.withColumn("recency", F.dense_rank().over(newest_first))
+    is_copy = F.lag(DATE).over(newest_first).eqNullSafe(F.col(DATE))
+    is_recent = F.datediff(F.first(DATE).over(newest_first), DATE) <= n_days
+    kept = ranked.where(F.col("recency") <= n_days + 1).withColumn("stays", is_recent & ~is_copy)
+    return kept.where("stays").select(rows.columns)
 
 
 def last_rows(rows: DataFrame, n_rows: int, time: str = DATE) -> DataFrame:
