@@ -6,6 +6,7 @@ A file's name says what it is, so a folder can be read or watched without any ot
     leaderboards   <series_id>_<file_id>.csv, under reports/ or root/
 
 Files may lie in any subfolders. Restored ones are spread over many, so that none grows too long.
+The readers give a row per file, or several for a large one: its pieces, as ``text_files`` has them.
 """
 
 import posixpath
@@ -13,12 +14,17 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.operators.csv_text import SCORE_HEADERS, parse_daily_lines, parse_report_lines
+from gridloom.operators.csv_text import (
+    LINES_BEFORE,
+    SCORE_HEADERS,
+    parse_daily_lines,
+    parse_report_lines,
+)
 from gridloom.operators.partitioning import spread
 from gridloom.schema import MODEL, SERIES
-from gridloom.sources.filesystem import file_watcher, is_file, make_folder, matching_paths
+from gridloom.sources.filesystem import file_watcher, is_file, matching_paths
 from gridloom.sources.outputs import OutputFolder, Table
-from gridloom.sources.text_files import list_files, read_texts, write_texts
+from gridloom.sources.text_files import read_pieces, write_texts
 
 # A series' leaderboard is looked for in these folders, in this order.
 LEADERBOARD_FOLDERS = ("reports", "root")
@@ -43,16 +49,14 @@ def _series_folder() -> Column:
 def _restore(archive: DataFrame, out: OutputFolder, name: str, *path: Column) -> str:
     """Write the texts that are new or changed since the last run, and list all current ones."""
     folder = f"{out.root}/{name}"
-    make_folder(out.spark, folder)
     files = archive.select(
         F.concat_ws("/", *path).alias("path"),
         F.xxhash64("csv_text").alias("digest"),
         F.col("csv_text").alias("text"),
     )
     before = out.read(_listing(name))
-    written = write_texts(spread(files.join(before, before.columns, "anti"), ["path"]), folder)
-    unchanged = before.join(files, before.columns, "semi")
-    out.publish(_listing(name), written.unionByName(unchanged))
+    write_texts(spread(files.join(before, before.columns, "anti"), ["path"]), folder)
+    out.publish(_listing(name), files.select(before.columns))
     return folder
 
 
@@ -84,15 +88,15 @@ def restore_leaderboards(archive: DataFrame, out: OutputFolder) -> str:
 
 
 def _csv_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` and ``csv_text`` of a folder's files, empty ones included.
+    """``path``, ``lines_before`` and ``csv_text`` of a folder's files, empty ones included.
 
     Nothing is ever deleted from a restored folder, so its listing says which files are current.
     """
     parent, name = posixpath.split(folder.rstrip("/"))
     beside = OutputFolder(spark, parent or ".")
+    pieces = read_pieces(spark, folder, ".csv").toDF("path", LINES_BEFORE, "csv_text")
     is_restored = beside.has(_listing(name))
-    paths = beside.read(_listing(name)) if is_restored else list_files(spark, folder, ".csv")
-    return read_texts(paths, folder).toDF("path", "csv_text")
+    return pieces.join(beside.read(_listing(name)), "path", "semi") if is_restored else pieces
 
 
 def _describe_daily(texts: DataFrame) -> DataFrame:
@@ -103,18 +107,19 @@ def _describe_daily(texts: DataFrame) -> DataFrame:
         series.try_cast("bigint").alias(SERIES),
         F.try_url_decode(F.translate(role, "~", "%")).alias("file_role"),
         received_at.alias("received_at"),
+        LINES_BEFORE,
         "csv_text",
         F.col("path").alias("file_name"),
     )
 
 
 def read_daily_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per daily file in a folder: what its name says, and its whole text."""
+    """The daily files in a folder: what their names say, and their text."""
     return _describe_daily(_csv_texts(spark, folder))
 
 
 def watch_daily_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The same rows as a stream of arriving files. Each name is taken only once.
+    """The same rows as a stream of arriving files. Each is read whole, and only once.
 
     The binary source opens a small file in a third of the time that the text source needs.
     """
@@ -123,6 +128,7 @@ def watch_daily_files(spark: SparkSession, folder: str, files_per_batch: int) ->
     )
     texts = files.select(
         F.substring_index("path", "/", -1).alias("path"),
+        F.lit(0).alias(LINES_BEFORE),
         F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
     )
     return _describe_daily(texts)
@@ -136,15 +142,10 @@ def read_plain_files(spark: SparkSession, path: str) -> DataFrame:
     """
     if not matching_paths(spark, path):
         raise FileNotFoundError(f"there is no file or folder {path}")
-    if is_file(spark, path):
-        parent, name = posixpath.split(path)
-        texts = read_texts(spark.range(1).select(F.lit(name).alias("path")), parent or ".")
-        unnumbered = F.lit(1)
-    else:
-        texts, unnumbered = _csv_texts(spark, path), F.shiftrightunsigned(F.xxhash64("path"), 1)
+    unnumbered = F.lit(1) if is_file(spark, path) else F.shiftrightunsigned(F.xxhash64("path"), 1)
     number = F.regexp_extract("path", _PLAIN_NAME, 1).try_cast("bigint")
-    numbered = texts.select(F.coalesce(number, unnumbered), "*")
-    return numbered.toDF(SERIES, "file_name", "csv_text")
+    numbered = _csv_texts(spark, path).select(F.coalesce(number, unnumbered), "*")
+    return numbered.toDF(SERIES, "file_name", LINES_BEFORE, "csv_text")
 
 
 def delivered_lines(files: DataFrame) -> DataFrame:
@@ -160,7 +161,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_leaderboard_files(spark: SparkSession, parent: str) -> DataFrame:
-    """One row per file in the two folders under ``parent``; either may be absent.
+    """The files in the two folders under ``parent``; either may be absent.
 
     A misnamed file has no series.
     """
@@ -169,6 +170,7 @@ def read_leaderboard_files(spark: SparkSession, parent: str) -> DataFrame:
         file_id.try_cast("bigint").alias("file_id"),
         series.try_cast("bigint").alias(SERIES),
         F.substring_index("path", "/", 1).alias("folder"),
+        LINES_BEFORE,
         "csv_text",
         F.col("path").alias("file_name"),
     )
@@ -185,10 +187,11 @@ def leaderboard_lines(files: DataFrame) -> DataFrame:
     """The lines of each series' leaderboard: the first folder's even if empty, else the other's."""
     folder = F.col("folder")
     preference = F.struct(folder == LEADERBOARD_FOLDERS[0], "file_id")
-    preferred = (
+    chosen = (
         files.where(folder.isin(*LEADERBOARD_FOLDERS) & F.col(SERIES).isNotNull())
         .groupBy(SERIES)
-        .agg(F.max_by(F.struct(folder, "csv_text"), preference).alias("file"))
+        .agg(F.max_by(F.struct(folder, "file_id"), preference).alias("file"))
         .select(SERIES, "file.*")
     )
+    preferred = files.join(chosen, chosen.columns, "semi")
     return parse_report_lines(preferred).select(SERIES, "line_no", "folder", MODEL, *SCORE_HEADERS)

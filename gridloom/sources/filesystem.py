@@ -2,7 +2,7 @@
 
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 
@@ -57,6 +57,26 @@ def read_small_file(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
+def move_own_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file that the caller wrote its final name, in place of any file of that name."""
+    (filesystem, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    modes = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(modes, 1)
+    overwrite[0] = modes.OVERWRITE
+    filesystem.mkdirs(new.getParent())
+    getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").rename(filesystem, old, new, overwrite)
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file behind a scan, also of the empty ones that it passes over."""
+    spark = scan.sparkSession
+    # The list stays in the JVM, since fetching it would take one call for each file.
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    uris = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller itself wrote earlier in this run."""
     filesystem, location = _locate(spark, path)

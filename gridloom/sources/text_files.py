@@ -1,97 +1,181 @@
-"""Listing, reading and writing very many small text files, all on the executors.
+"""Reading and writing named text files with a header line, on any file system that Spark reaches.
 
-Spark's own sources list every file in one process and pass over empty ones, and its writers choose
-the names. So PyArrow does this work, and has to be able to reach the folder too.
+Files are read as *pieces*. A small file is one piece, read without any shuffle. A large one is
+split among tasks, and becomes many pieces that each repeat its header, so they parse like files of
+their own. ``lines_before`` says how many lines lie between the header and a piece's other lines.
 """
 
+import codecs
 import posixpath
 import uuid
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem, FileType
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from gridloom.operators.partitioning import spread
-from gridloom.sources.filesystem import full_uri
+from gridloom.scratch import materialize
+from gridloom.session import setting
+from gridloom.sources.filesystem import (
+    full_uri,
+    is_file,
+    listed_files,
+    make_folder,
+    matching_paths,
+    move_own_file,
+    remove_own_folder,
+    write_new_file,
+)
 
-# The folders of this many levels are dealt out anew; each task then lists its own to the bottom.
-SPREAD_LEVELS = 2
-FILES_PER_BATCH = 64
+PIECES = "path string, lines_before bigint, text string"
+WHOLE_FILE_BYTES = 4 << 20
+LINES_PER_PIECE = 2048
 
+_BYTE_ORDER_MARK = "\ufeff"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-def _open(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri.replace("s3a:", "s3:", 1))
+
+def listing_on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
+    """By default Spark lists with a task for each path, which takes longer than the reading."""
+    return setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
 
 
-def _inside(root: str, path: str) -> str:
-    return posixpath.normpath(posixpath.join(root, path))
+def _without_host(uri: Column) -> Column:
+    path = F.regexp_replace(uri, r"\A[^/]*(//[^/]*)?|/\z", "")
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
-def list_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """The ``path`` within a folder of each file with the suffix, at any depth.
+def _in_pieces(lines: DataFrame) -> DataFrame:
+    """Pieces from each ``line`` with its file's ``path`` and ``size`` and its ``split``'s offset.
 
-    An absent folder has none. As in Spark, names that begin with a dot or an underscore are hidden.
+    A task reads a split in order, so the offset and a running number order all lines of a file.
+    Only the pieces' sizes, not the lines, are summed per file.
     """
-    uri = full_uri(spark, folder)
-
-    def descend(entries: DataFrame, recursive: bool) -> DataFrame:
-        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filesystem, root = _open(uri)
-            for batch in batches:
-                yield batch.filter(batch["is_file"])
-                for path in (row["path"] for row in batch.to_pylist() if not row["is_file"]):
-                    within = FileSelector(_inside(root, path), True, recursive)
-                    rows = [
-                        {"path": posixpath.relpath(one.path, root), "is_file": one.is_file}
-                        for one in filesystem.get_file_info(within)
-                        if one.is_file or one.type == FileType.Directory
-                    ]
-                    yield pa.RecordBatch.from_pylist(rows, batch.schema)
-
-        return entries.mapInArrow(listed, entries.schema).where("path NOT RLIKE '(^|/)[._]'")
-
-    entries = spark.sql("SELECT '' AS path, false AS is_file")
-    for _ in range(SPREAD_LEVELS):
-        entries = spread(descend(entries, recursive=False), ["path"])
-    files = descend(entries, recursive=True).where("is_file")
-    return files.where(files.path.endswith(suffix)).select("path")
-
-
-def read_texts(paths: DataFrame, folder: str) -> DataFrame:
-    """Each ``path`` in a folder with its whole ``text``; bytes that are not UTF-8 give U+FFFD."""
-    uri = full_uri(paths.sparkSession, folder)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = _open(uri)
+    numbered = lines.withColumn("number", F.monotonically_increasing_id())
+    run, key = F.expr(f"number DIV {LINES_PER_PIECE}").alias("run"), ["path", "split", "run"]
+    runs = numbered.groupBy("path", "size", "split", run).agg(
+        F.sort_array(F.collect_list(F.struct("number", "line")))["line"].alias("lines"),
+        F.count("*").alias("n_lines"),
+        F.sum(F.octet_length("line") + 1).alias("n_bytes"),
+    )
+    # Stored once, because another scan could cut the files at other offsets.
+    runs = materialize(runs.withColumn("first_line", F.col("lines")[0]))
+    in_file = Window.partitionBy("path").orderBy("split", "run")
+    # A file without a last line feed is one byte shorter than its lines, beside any order mark.
+    unread = F.col("size") + 1 - F.sum("n_bytes").over(in_file)
+    ends_open = F.lead("run").over(in_file).isNull() & unread.isin(0, len(codecs.BOM_UTF8))
+    places = runs.select(
+        *key,
+        (F.sum("n_lines").over(in_file) - F.col("n_lines")).alias("start"),
+        F.first("first_line").over(in_file).alias("header"),
+        F.when(~ends_open, "").alias("ending"),
+    )
+    return runs.join(places, key).selectExpr(
+        "path",
+        "greatest(start - 1, 0) AS lines_before",
+        r"concat_ws('\n', if(start > 0, header, null), lines, ending) AS text",
+    )
+
+
+def read_pieces(
+    spark: SparkSession, path: str, suffix: str, whole_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The ``PIECES`` of a file, or of a folder's files with the suffix at any depth.
+
+    ``path`` is relative to the folder. An empty file is an empty piece, and an absent folder has no
+    files. Names that begin with a dot or an underscore are hidden. A byte order mark is dropped,
+    and bytes that are not UTF-8 give U+FFFD.
+    """
+    if not matching_paths(spark, path):
+        return spark.createDataFrame([], PIECES).limit(0)
+    root, options = full_uri(spark, path), {}
+    if is_file(spark, path):
+        root = posixpath.dirname(root)
+    else:
+        options = {"pathGlobFilter": f"*{suffix}", "recursiveFileLookup": True}
+
+    def relative(uri: str) -> Column:
+        start = F.length(_without_host(F.lit(root))) + 2
+        return F.substr(_without_host(F.col(uri)), start).alias("path")
+
+    with listing_on_all_cores(spark):
+        files = spark.read.load(path, "binaryFile", **options)
+    own_path, content = relative("_metadata.file_path"), F.col("content").cast("string")
+    text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2)))
+    whole = [own_path, F.lit(0).cast("bigint"), text.otherwise(content)]
+    pieces = files.where(F.col("length") <= whole_bytes).select(whole)
+
+    is_large = F.col("_metadata.file_size") > whole_bytes
+    if not files.where(is_large).isEmpty():
+        with listing_on_all_cores(spark):
+            lines = spark.read.text(path, lineSep="\n", **options).where(is_large)
+        lines = lines.select(own_path, "_metadata.file_size", "_metadata.file_block_start", "value")
+        pieces = pieces.union(_in_pieces(lines.toDF("path", "size", "split", "line")))
+
+    empty = listed_files(files).select(relative("uri")).join(files.select(own_path), "path", "anti")
+    pieces = pieces.union(empty.selectExpr("path", "0L", "''")).toDF("path", "lines_before", "text")
+    return pieces.withColumn("text", F.make_valid_utf8("text"))
 
-        def text_of(path: str) -> str:
-            with filesystem.open_input_stream(_inside(root, path)) as source:
-                return source.readall().decode(errors="replace")
 
-        for batch in batches:
-            for start in range(0, len(batch), FILES_PER_BATCH):
-                some = batch["path"][start : start + FILES_PER_BATCH]
-                yield pa.record_batch({"path": some, "text": list(map(text_of, some.to_pylist()))})
+def _open(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(uri.replace("s3a:", "s3:", 1))
 
-    return spread(paths.select("path"), ["path"]).mapInArrow(read, "path string, text string")
 
+def _arrow_reaches(uri: str) -> bool:
+    try:
+        filesystem, folder = _open(uri)
+        return filesystem.get_file_info(folder).type == FileType.Directory
+    except (pa.ArrowException, OSError):
+        return False
 
-def write_texts(files: DataFrame, folder: str) -> DataFrame:
-    """Write each ``text`` to its ``path`` within a folder; gives the other columns once it has."""
-    uri, kept = full_uri(files.sparkSession, folder), files.drop("text").schema
 
+def _write_with_arrow(files: DataFrame, uri: str) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = _open(uri)
         for batch in batches:
-            for path, text in map(dict.values, batch.select(["path", "text"]).to_pylist()):
-                parent = posixpath.dirname(_inside(root, path))
-                filesystem.create_dir(parent)
-                # Readers skip hidden names, so a lost task never leaves half a file in sight.
-                hidden = posixpath.join(parent, f".{uuid.uuid4().hex}")
+            for path, text in zip(*batch.columns, strict=True):
+                target = posixpath.join(root, path.as_py())
+                filesystem.create_dir(posixpath.dirname(target))
+                hidden = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}")
                 with filesystem.open_output_stream(hidden) as sink:
-                    sink.write((text or "").encode())
-                filesystem.move(hidden, _inside(root, path))
-            yield batch.select(kept.names)
-
-    return files.mapInArrow(write, kept)
+                    sink.write(text.as_buffer())
+                filesystem.move(hidden, target)
+            yield batch.select(["path"])
+
+    files.mapInArrow(write, "path string").write.save(format="noop", mode="append")
+
+
+def _write_with_spark(files: DataFrame, folder: str) -> None:
+    spark, staging = files.sparkSession, f"{folder}/.{uuid.uuid4().hex}"
+    named = files.withColumn("name", F.sha2("path", 256))
+    unended = F.regexp_replace("text", r"\n\z", "")
+    try:
+        named.select("name", unended).write.partitionBy("name").text(staging, lineSep="\n")
+        for path, name, is_empty in named.selectExpr("path", "name", "text = ''").toLocalIterator():
+            if is_empty:
+                write_new_file(spark, staged := f"{staging}/{name}", b"")
+            else:
+                (staged,) = matching_paths(spark, f"{staging}/name={name}/part-*")
+            move_own_file(spark, staged, f"{folder}/{path}")
+    finally:
+        remove_own_folder(spark, staging)
+
+
+def write_texts(files: DataFrame, folder: str) -> None:
+    """Write each ``text`` to its ``path`` within a folder; a null text gives an empty file.
+
+    The executors write under hidden names, so no file is ever seen half written. Spark's writers
+    cannot name files, so they use PyArrow where it reaches the folder. Elsewhere Spark writes,
+    which ends each file with a line feed, and the driver renames the files one by one.
+    """
+    make_folder(files.sparkSession, folder)
+    text, uri = F.coalesce("text", F.lit("")), full_uri(files.sparkSession, folder)
+    # Reading drops one byte order mark, so a text that begins with one is given another.
+    mark = F.when(text.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
+    files = files.select("path", F.concat(mark, text).alias("text"))
+    if _arrow_reaches(uri):
+        _write_with_arrow(files, uri)
+    else:
+        _write_with_spark(files, folder)

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from gridloom.operators.csv_text import accepted_lines
 from gridloom.operators.revisions import keep_latest
 from gridloom.schema import MEASURES, SERIES_DAY, double_columns
-from gridloom.session import setting
 from gridloom.sources.deliveries import (
     delivered_lines,
     rejected_lines,
@@ -14,14 +13,13 @@ from gridloom.sources.deliveries import (
 )
 from gridloom.sources.outputs import OutputFolder
 from gridloom.sources.tables import read_table
+from gridloom.sources.text_files import listing_on_all_cores
 from gridloom.streaming.changes import ChangeLog
 from gridloom.streaming.live import LiveTable, files_per_batch, quarantine_of
 
 # Later values win, compared from left to right.
 LINE_ORDER = ("received_at", "file_id", "line_no")
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 CURRENT_DAILY = ChangeLog(
     "current_daily",
     "series_id bigint, obs_date date, received_at timestamp_ntz, file_id bigint, line_no int, "
@@ -53,7 +51,5 @@ def stream_ingest_files(
     archive = read_table(spark, data_dir, "dataset_files")
     folder = restore_daily_files(archive, out)
     files = watch_daily_files(spark, folder, files_per_batch(archive.count()))
-    # By default Spark looks a batch's files up with one task each, which takes longer than
-    # reading them.
-    with setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+    with listing_on_all_cores(spark):
         return track_daily_files(files, out).catch_up().drop("received_at")

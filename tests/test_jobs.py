@@ -47,7 +47,7 @@ def test_missing_columns_are_named_before_anything_is_written(spark, tmp_path, o
 def test_archived_files_come_back_unchanged_from_their_folder(spark, odd_dir, out):
     archive = read_table(spark, odd_dir, "dataset_files")
     restored = read_daily_files(spark, restore_daily_files(archive, out))
-    assert_same_rows(restored.drop("file_name"), archive.fillna("", ["csv_text"]))
+    assert_same_rows(restored.drop("file_name", "lines_before"), archive.fillna("", ["csv_text"]))
 
 
 def test_every_line_is_ingested_or_quarantined_once_also_after_a_rerun(spark, odd_dir, out):
