@@ -56,10 +56,14 @@ def _split_days(lines: DataFrame, *also: Column) -> DataFrame:
 
 
 def rows_in_splits(rows: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each row once for every split file that has its day; repeats there multiply nothing."""
+    """Each row once for every split file that has its day; repeats there multiply nothing.
+
+    A day may have any number of rows: they are salted, and its splits copied for each salt in use.
+    """
     names = F.array_compact(F.array(*(F.when(F.col(f"in_{name}"), name) for name in SPLITS)))
-    matched = rows.join(_split_days(lines), SERIES_DAY)
-    return matched.select(*rows.columns, F.explode(names).alias(SPLIT))
+    salted, keys = rows.withColumn("salt", F.pmod(F.hash("*"), LINE_SALTS)), [*SERIES_DAY, "salt"]
+    each_salt = salted.select(keys).distinct().join(_split_days(lines), SERIES_DAY)
+    return salted.join(each_salt, keys).select(*rows.columns, F.explode(names).alias(SPLIT))
 
 
 def relabel_split_lines(lines: DataFrame) -> DataFrame:
