@@ -48,6 +48,12 @@ SPLIT_DAYS = Table(
 SPLIT_SPANS = Table("split_spans", made_from=SPLIT_DAYS.made_from)
 QUALITY_REPORT = Table("quality_report", made_from=(DAYS,))
 
+
+def history_audit(table_origin: str) -> Table:
+    """The last audit of an input, a refreshed or an imported daily table."""
+    return Table(f"history_audit/{table_origin}", made_from=(DAYS,))
+
+
 # Rows set aside, each with its reason
 REJECTED_LINES = Table("quarantine/rejected_lines")
 REJECTED_CSV_LINES = Table("quarantine/rejected_csv_lines")
@@ -104,6 +110,8 @@ WEEK_AHEAD = Table("week_ahead", made_from=_BY_HYBRID)
 RELOAD_CHECK = Table("reload_check", made_from=_BY_HYBRID)
 FUTURE_DEMAND = Table("future_demand", made_from=(BASE_DAYS, *_BY_HYBRID))
 FUTURE_DEMAND_SUMMARY = Table("future_demand_summary", made_from=_BY_HYBRID)
+WEATHER_FORECAST = Table("forecast_on_weather", made_from=_BY_HYBRID)
+WEATHER_FORECAST_METRICS = Table("forecast_on_weather_metrics", made_from=(WEATHER_FORECAST,))
 
 # Renewables, carbon and dispatch
 POTENTIALS = Table(
