@@ -1,6 +1,11 @@
 """Training the forecasters. Each job publishes its model, predictions, metrics and ranking."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridloom.models import store
 from gridloom.models.baselines import DISTINCT_BASELINES, on_target_day
@@ -13,16 +18,30 @@ from gridloom.operators.features import (
     REGRESSION_COLUMNS,
     feature_table,
 )
-from gridloom.operators.metrics import best_model, forecast_metrics, rank_columns
+from gridloom.operators.metrics import SCORES, best_model, forecast_metrics, rank_columns
 from gridloom.operators.splits import in_split
 from gridloom.plans.inputs import model_days, written_splits
 from gridloom.plans.leaderboard import METRICS, as_scores, post_scores
-from gridloom.schema import ACTUAL, DATE, PREDICTED, SERIES, SERIES_DAY, SPLIT, TARGET, TARGET_DATE
+from gridloom.plans.prepare import make_splits
+from gridloom.schema import (
+    ACTUAL,
+    DATE,
+    MODEL,
+    PREDICTED,
+    SERIES,
+    SERIES_DAY,
+    SPLIT,
+    TARGET,
+    TARGET_DATE,
+)
 from gridloom.scratch import cached
-from gridloom.settings import DEFAULT_SETTINGS, DEMAND_BOOSTING, Settings
+from gridloom.settings import DEFAULT_SETTINGS, DEMAND_BOOSTING, Settings, Training
 from gridloom.sources import catalog
 from gridloom.sources.workspace import Workspace, open_workspace, publishes
 
+# Tomorrow's dispatch wants much training; a fortnight's planning wants a long test period.
+OWN_TRAININGS = (Training(1, 0.80, 0.10), Training(14, 0.60, 0.20))
+
 _LABELS = (SPLIT, TARGET_DATE, TARGET)
 
 
@@ -174,3 +193,49 @@ def best_trained_model(
 ) -> DataFrame:
     """Name each series' model with the lowest MAPE in ``model_comparison``, made if need be."""
     return best_model(compare_models.current(open_workspace(spark, data_dir, out_dir, settings)))
+
+
+def _comparison_with_borders(work: Workspace) -> DataFrame:
+    make_splits.current(work)
+    ends = {f"{name}_end": F.col(SPLIT) == name for name in ("train", "val")}
+    last_dates = (F.max(F.when(of, F.col("last_date"))).alias(name) for name, of in ends.items())
+    borders = work.read(catalog.SPLIT_SPANS).groupBy(SERIES).agg(*last_dates)
+    horizon = F.lit(work.settings.training.horizon).alias("horizon")
+    ranking = compare_models.current(work).join(borders, SERIES)
+    return ranking.select(horizon, SERIES, MODEL, *ends, "n_pairs", *SCORES, "model_rank")
+
+
+def train_with_settings(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Split, train and rank all seven forecasters under one horizon and pair of split fractions.
+
+    Gives the rows of ``model_comparison`` with the horizon and each series' last train and val
+    date. The splits and models become the folder's own; those that other settings gave are made
+    anew, and those that these gave are reused.
+    """
+    return _comparison_with_borders(open_workspace(spark, data_dir, out_dir, settings))
+
+
+def train_with_own_horizon(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    trainings: Sequence[Training] = OWN_TRAININGS,
+) -> DataFrame:
+    """Rank all forecasters for several horizons and splits, by default a day and two weeks ahead.
+
+    The best model for tomorrow is seldom the best for next fortnight. This is
+    ``train_with_settings`` for each of the ``trainings`` on the folder's days. Each keeps its
+    splits, models and scores in a subfolder, so none replaces another or the folder's own model.
+    """
+    work, rankings = open_workspace(spark, data_dir, out_dir), []
+    for one in trainings:
+        name = f"horizon{one.horizon}_train{one.train_fraction}_val{one.val_fraction}"
+        settings = replace(work.settings, training=one)
+        own = Workspace(spark, f"{work.root}/trainings/{name}", work.edition, settings)
+        rankings.append(_comparison_with_borders(own))
+    return reduce(DataFrame.unionByName, rankings)
