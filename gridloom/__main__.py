@@ -1,4 +1,4 @@
-"""The command line: ``python -m gridloom list | run | from-csv | reset | import-csv``."""
+"""The command line; ``python -m gridloom --help`` lists the commands."""
 
 import argparse
 import inspect
@@ -9,12 +9,13 @@ from pathlib import Path
 
 from gridloom.jobs import all_jobs
 from gridloom.models.store import IncompleteModelError
+from gridloom.plans.forecasts import forecast_on_weather
 from gridloom.plans.reports import reports_from_csv
 from gridloom.schema import MissingColumnsError
 from gridloom.session import build_session
 from gridloom.settings import DEFAULT_SETTINGS, Settings
 from gridloom.sources.catalog import DAYS, PLANNING
-from gridloom.sources.csv_import import import_daily_csv
+from gridloom.sources.csv_import import import_daily_csv, read_daily_csv
 from gridloom.sources.editions import DailyTable
 from gridloom.sources.outputs import Table
 from gridloom.sources.workspace import open_workspace
@@ -54,6 +55,12 @@ def _from_csv(args: argparse.Namespace) -> None:
     reports_from_csv(build_session(), args.csv, args.out_dir, settings).show(args.show, truncate=40)
 
 
+def _forecast(args: argparse.Namespace) -> None:
+    work = open_workspace(build_session(), args.data_dir, args.out_dir)
+    ahead = read_daily_csv(work.spark, args.csv)
+    forecast_on_weather(work, ahead, actuals=ahead).show(args.show, truncate=40)
+
+
 def _reset(args: argparse.Namespace) -> None:
     DailyTable(build_session(), None, args.out_dir).reset()
 
@@ -77,9 +84,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     from_csv.add_argument("csv", help="one grid's CSV file, or a folder with one for each grid")
     from_csv.set_defaults(command=_from_csv)
 
-    for command in (run, from_csv):
+    forecast = commands.add_parser("forecast", help="forecast demand under your own weather")
+    forecast.add_argument("csv", help="daily weather for the days ahead, and any known demand")
+    forecast.add_argument("data_dir", help="the folder of input tables")
+    forecast.set_defaults(command=_forecast)
+
+    for command in (run, from_csv, forecast):
         command.add_argument("out_dir", help="the folder to publish in")
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
+    for command in (run, from_csv):
         command.add_argument(
             "--settings", type=_settings_file, help="JSON of site, sources, objective and training"
         )
