@@ -35,6 +35,7 @@ from gridloom.sources.filesystem import (
     remove_own_folder,
     write_new_file,
 )
+from gridloom.sources.text_files import read_pieces, write_texts
 
 # Standard quoting, and no trimming, so that any name survives being written and read.
 CSV_OPTIONS = {
@@ -176,6 +177,13 @@ class OutputFolder:
             self._recent[table].append(folder)
         return self._load(table, [folder], table.schema or rows.schema)
 
+    def publish_files(self, table: Table, files: DataFrame) -> DataFrame:
+        """Replace the table by files, each ``text`` at its ``path``. Returns them as read back."""
+        folder = self.begin_version(table)
+        write_texts(files, folder)
+        write_new_file(self.spark, f"{folder}/_SUCCESS", b"")
+        return read_pieces(self.spark, folder, suffix="")
+
     def publish_all(self, tables: Mapping[Table, DataFrame]) -> list[DataFrame]:
         """Publish tables that do not depend on each other at the same time, to keep cores busy."""
         with ThreadPoolExecutor(len(tables)) as pool:
