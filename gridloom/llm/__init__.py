@@ -1,5 +1,6 @@
 """Operators that prepare a text corpus for training language models.
 
+``main_text``      the article of a web page, by tag-path ratios
 ``language_id``    which language a text is in, by error-correcting output codes
 ``simhash``        groups of near copies
 ``suffix_dedup``   cutting every byte string that occurs twice
@@ -10,7 +11,9 @@
 ``chat``           conversations as training text with a loss mask
 ``neighbours``     nearest embeddings by cosine
 ``bm25``           keyword search
-``queries``        each of these over a whole input table
+``ranked_search``  the same with whole-number scores, pruned by bounds on pairs of terms
+``spelling``       rare spellings of a word, grouped under its usual form
+``queries``        these operators over a whole input table
 
 Operators on documents need the columns ``doc_id`` and ``text``. They return the input's columns
 and their own, which replace any of the same name. The rest of gridloom does not depend on this

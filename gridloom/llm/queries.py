@@ -6,8 +6,9 @@ The results hold counts and digests in place of texts and ids, so that runs are
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.llm import bm25, bpe
+from gridloom.llm import bm25, bpe, ranked_search
 from gridloom.llm.language_id import fit_language_model, identify_language
+from gridloom.llm.main_text import extract_main_text
 from gridloom.llm.mixing import Recipe, mix_shares
 from gridloom.llm.neighbours import nearest_neighbours
 from gridloom.llm.passage_dedup import remove_repeated_passages
@@ -110,3 +111,17 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     grouped = near_duplicate_groups(read_documents(spark, data_dir))
     as_hex = F.format_string("%016x", "fingerprint").alias("fingerprint")
     return grouped.select("doc_id", as_hex, "component_id")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item, to look for leaked items."""
+    items = spark.read.parquet(table_path(data_dir, "benchmark"))
+    queries = items.selectExpr("item_id AS query_id", "text")
+    index = ranked_search.build_index(read_documents(spark, data_dir), query_log=queries)
+    return ranked_search.search(index, queries, k=10).withColumnRenamed("query_id", "item_id")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = extract_main_text(spark.read.parquet(table_path(data_dir, "pages")))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

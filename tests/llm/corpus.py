@@ -80,6 +80,6 @@ def assert_keeps_other_columns(result: DataFrame, *replaced: str) -> None:
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a statement over the corpus tables in a folder."""
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
+        for name in ("documents", "embeddings", "benchmark"):
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return pa.table(connection.sql(statement))

@@ -32,7 +32,9 @@ def sha256(text: str | bytes) -> str:
     return hashlib.sha256(text.encode() if isinstance(text, str) else text).hexdigest()
 
 
-@pytest.mark.parametrize("name", ["nearest_embeddings", "repeated_words", "similar_documents"])
+@pytest.mark.parametrize(
+    "name", ["nearest_embeddings", "repeated_words", "similar_documents", "benchmark_matches"]
+)
 def test_queries_match_their_sql(spark, sample_dir, name):
     expected = corpus.run_sql(sql_definition(name), sample_dir)
     assert expected.num_rows > 0
