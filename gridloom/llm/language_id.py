@@ -9,6 +9,7 @@ bits are outvoted; if two are about equally near, the text is flagged as ambiguo
 import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,9 @@ from gridloom.llm.skew import n_parts
 from gridloom.scratch import temporary_tables
 
 UNDETERMINED = "und"
+# Choosing the codewords compares all pairs of them, and the labels are listed on the driver.
 MAX_LANGUAGES = 1000
+MIN_EXAMPLES_PER_LANGUAGE = 10
 JUDGEMENT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "ambiguous": pa.bool_()})
 
 LONGEST_NGRAM = 4
@@ -128,9 +131,13 @@ def _count_right_bits(sample: pa.Table, model: LanguageModel) -> np.ndarray:
     return right
 
 
-def _sum_over_tasks(sample: DataFrame, compute: Callable[[pa.Table], np.ndarray]) -> np.ndarray:
-    """The flat sum of the arrays that are computed from each ``task``'s share of the sample."""
-    results = sample.groupBy("task").applyInArrow(
+def _sum_over_tasks(
+    sample: DataFrame, n_tasks: int, compute: Callable[[pa.Table], np.ndarray]
+) -> np.ndarray:
+    """The flat sum of the arrays that are computed from each task's share of the sample."""
+    # A hash would put several of the few shares into one task.
+    shares = sample.withColumn("task", F.col("place") % n_tasks).repartitionByRange(n_tasks, "task")
+    results = shares.groupBy("task").applyInArrow(
         lambda share: pa.table({"array": [compute(share).tobytes()]}), "array binary"
     )
     return sum(np.frombuffer(array, np.float32) for (array,) in sorted(results.collect()))
@@ -151,16 +158,16 @@ def _draw_sample(labelled: DataFrame, sizes: dict[str, int], per_language: int)
 def fit_language_model(docs: DataFrame, max_examples: int = 6000) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of rows that have a letter and a label.
 
-    The sample holds at most ``max_examples`` whole texts, shared equally among the languages.
-    Tasks each learn from a part of it, and their weights are averaged. Without any such row, the
-    model knows no language.
+    The sample holds at most ``max_examples`` whole texts, shared equally among the languages, or
+    ten of each language if that is more. Tasks each learn from a part of it, and their weights are
+    averaged. Without any such row, the model knows no language; over 1,000 labels are an error.
     """
     labelled = docs.select(F.col("lang").cast("string"), valid_text().alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = labelled.groupBy("lang").agg(F.approx_count_distinct("text"))
     sizes = dict(counts.orderBy("lang").take(MAX_LANGUAGES + 1))
-    if len(sizes) > min(MAX_LANGUAGES, max_examples // 10):
-        raise ValueError(f"there can be {MAX_LANGUAGES} languages, with room for ten examples each")
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct labels")
 
     code = codewords(len(sizes))
     blank = LanguageModel(
@@ -169,13 +176,14 @@ def fit_language_model(docs: DataFrame, max_examples: int = 6000) -> LanguageMod
     if len(sizes) < 2:
         return blank
     with temporary_tables(docs.sparkSession) as store:
-        sample = store(_draw_sample(labelled, sizes, max_examples // len(sizes)))
+        per_language = max(MIN_EXAMPLES_PER_LANGUAGE, max_examples // len(sizes))
+        sample = store(_draw_sample(labelled, sizes, per_language))
         n_examples = sample.count()
         n_tasks, n_passes = n_parts(n_examples, EXAMPLES_PER_TASK), n_parts(MIN_STEPS, n_examples)
-        sample = sample.withColumn("task", F.col("place") % n_tasks)
-        weights = _sum_over_tasks(sample, lambda share: _learn_weights(share, blank, n_passes))
+        summed = partial(_sum_over_tasks, sample, n_tasks)
+        weights = summed(lambda share: _learn_weights(share, blank, n_passes))
         model = replace(blank, weights=weights.reshape(blank.weights.shape) / n_tasks)
-        right = 1 + _sum_over_tasks(sample, lambda share: _count_right_bits(share, model))
+        right = 1 + summed(lambda share: _count_right_bits(share, model))
     right = right.reshape(code.shape)
     return replace(model, reliability=right / right.sum(axis=1, keepdims=True))
 

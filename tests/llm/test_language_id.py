@@ -1,6 +1,8 @@
 """Codes, decoding and held-out accuracy. The languages here are made up."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -79,3 +81,44 @@ def test_fewer_than_two_languages(spark, rows, expected):
     found = identify_language(documents(spark, [(1, "xyz"), (2, "1")]), model)
     assert rows_of(found, "doc_id", "lang_pred") == [(1, expected), (2, "und")]
     assert identify_language(documents(spark, []), model).collect() == []
+
+
+def test_the_sample_grows_with_the_number_of_labels(spark):
+    rows = [(n, text_in(n % 601, n), f"l{n % 601}") for n in range(3 * 601)]
+    model = fit_language_model(documents(spark, rows[50:], LABELLED))
+    found = identify_language(documents(spark, rows[:50], LABELLED), model)
+    assert len(model.languages) == 601 and found.where("lang = lang_pred").count() >= 45
+
+
+def by_counting_and_decoding(model: LanguageModel, text: str) -> tuple[str, float]:
+    padded, counts = f" {text.lower()} ", Counter()
+    for start in range(len(padded)):
+        value = 1
+        for letter in padded[start : start + language_id.LONGEST_NGRAM]:
+            value = (value ^ value >> 15 ^ ord(letter)) * 0x9E3779B1 % 2**32
+            counts[value >> 32 - language_id.FEATURE_BITS] += 1
+    margins = sum(math.sqrt(n / counts.total()) * model.weights[at] for at, n in counts.items())
+    odds = {}
+    for name, word, trust in zip(model.languages, model.code, model.reliability, strict=True):
+        loss = sum(w * math.log1p(math.exp(-bit * m)) for w, bit, m in zip(trust, word, margins))
+        odds[name] = math.exp(-2 * loss)
+    best = max(odds, key=odds.get)
+    return best, odds[best] / sum(odds.values())
+
+
+def test_predictions_equal_plain_counting_and_decoding(spark):
+    draw, code = np.random.default_rng(0), codewords(5)
+    weights = draw.normal(size=(1 << language_id.FEATURE_BITS, code.shape[1])).astype(np.float32)
+    model = LanguageModel(tuple("abcde"), code, weights, draw.dirichlet(np.ones(code.shape[1]), 5))
+    rows = list(enumerate(["a", "Ab", *(corpus.prose(n, n) for n in range(1, 40))]))
+    found = rows_of(identify_language(documents(spark, rows), model), "text", "lang_pred", "score")
+    assert len({predicted for _, predicted, _ in found}) > 1
+    for text, *judgement in found:
+        assert judgement == pytest.approx(by_counting_and_decoding(model, text), abs=1e-4)
+
+
+def test_an_exact_tie_goes_to_the_first_language_and_is_flagged(spark):
+    code = codewords(2)
+    model = LanguageModel(("de", "en"), code, np.zeros((1 << language_id.FEATURE_BITS, 1)), code**2)
+    found = identify_language(documents(spark, [(1, "abc")]), model)
+    assert rows_of(found, "lang_pred", "score", "ambiguous") == [("de", 0.5, True)]
