@@ -181,9 +181,10 @@ class _Parser:
                 return call(_OPERATORS[type(op)], left, right)
             case ast.UnaryOp(op, operand) if type(op) in _OPERATORS:
                 return call(_OPERATORS[type(op)], operand)
-            case ast.BoolOp(op, operands):
-                holds = all if isinstance(op, ast.And) else any
-                return call(lambda *values: holds(values), *operands)
+            case ast.BoolOp(op, [first, *others]):
+                value = self._allowed(first)
+                rest = self._allowed(ast.BoolOp(op, others) if others[1:] else others[0])
+                return Choice(value, *((rest, value) if isinstance(op, ast.And) else (value, rest)))
             case ast.IfExp(condition, then, otherwise):
                 return Choice(*map(self._allowed, (condition, then, otherwise)))
         raise TemplateError(f"not allowed here: {ast.unparse(node)}")

@@ -44,6 +44,20 @@ def test_constants_fold_into_single_pieces_and_dead_branches_go():
     assert fold(turn) == Block(tuple(map(Write, pieces, [False, True, True])))
 
 
+@pytest.mark.parametrize(
+    ("expression", "of_text", "of_empty"),
+    [
+        ("message.content or '(empty)'", "hi", "(empty)"),
+        ("message.content and message.role and 'both'", "both", ""),
+        ("'' or 0 or message.content or loop.length", "hi", "1"),
+        ("loop.index0 and 5 % loop.index0 or 'first'", "first", "first"),
+    ],
+)
+def test_and_and_or_give_an_operand_and_stop_early(expression, of_text, of_empty):
+    render = compile_template(looped(f"{{{{ {expression} }}}}"))
+    assert [render("user", content, 0, 1)[0][0] for content in ("hi", "")] == [of_text, of_empty]
+
+
 def test_branches_loop_variables_and_white_space_control():
     source = """{{ bos -}}
         {% for message in messages -%}
