@@ -128,7 +128,7 @@ def build_index(docs: DataFrame, settings: Bm25 = Bm25()) -> DataFrame:
     """The stored index, one row per shard. It can be saved as Parquet and searched many times.
 
     Rows without a ``doc_id`` or without a term are not in it. A repeated id counts once, with the
-    greatest of its texts.
+    greatest of its texts. A very long text is indexed whole, in one task.
     """
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

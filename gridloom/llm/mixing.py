@@ -88,7 +88,8 @@ def fair_queue(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> D
     """A row for every row of ``docs`` and ``epoch``, with its ``position`` if the mix takes it.
 
     The position is the total size of what comes before it in the mix. ``size`` defaults to the
-    number of words; a column of token counts serves as well.
+    number of words; a column of token counts serves as well. Equal finish times go by source, in
+    code point order with null last, and then in the order of that source's queue.
     """
     size = word_count(F.col("text")) if size is None else size
     with temporary_tables(docs.sparkSession) as store:
@@ -132,7 +133,8 @@ def mix_shares(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> D
 
     ``target`` is the source's, and ``taken`` the size that the mix takes of the row, repeats
     counted. A null source is a source, a null text has size 0, and nothing is taken of a row of
-    size 0. Repeated rows each count. Other columns are ignored, and no rows give no rows.
+    size 0. Repeated rows each count, and even a very long text is taken whole or not at all.
+    ``fair_queue`` says how ties go. Other columns are ignored, and no rows give no rows.
     """
     columns = ["doc_id", "size", "source_size", "target"]
     by_row = fair_queue(docs, recipe, size).groupBy("serial", "source", *columns)

@@ -246,7 +246,8 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageDedup = PassageDe
     Words lie between ASCII white space, and go with the white space after them. Adds
     ``removed_spans``, maximal and in words of the input, and the input's ``n_words``. Null, empty
     and short texts stay as they are. Rows with one ``doc_id``, repeated or not, cut nothing from
-    each other, and a null id comes after all others. No rows give no rows.
+    each other, and a null id comes after all others. A very long text is worked through whole, in
+    one task. No rows give no rows.
     """
     removed = F.coalesce("removed_spans", F.array())
     cut = arrays.sliced_udf(_cut_words, "text binary, n_words long")(

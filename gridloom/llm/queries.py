@@ -76,7 +76,7 @@ def document_token_counts(
 def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all runs of 50 words that an earlier one holds are cut."""
     not_one_space = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
-    kept_words = F.trim(F.regexp_replace("text", not_one_space, " "))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), not_one_space, " "))
     return remove_repeated_passages(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_words",

@@ -158,6 +158,7 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 
     Null and empty texts share the fingerprint zero and link like any other. Every row stays,
     repeated ones too, and no rows give no rows. A group without any ``doc_id`` has a null id.
+    All shingles of a text vote, however long it is, and a tied bit is 0.
     """
     with temporary_tables(docs.sparkSession) as store:
         fingerprinted = store(_fingerprinted(docs, settings).distinct())
@@ -176,7 +177,7 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     """One row of each of the ``near_duplicate_groups``, with the input's columns.
 
     It is the one with the smallest ``doc_id``, null last. A hash of the text settles a tie, and
-    of rows that are equal in both any one stays.
+    of rows that are equal in both any one stays. All texts without a word are one group.
     """
     with temporary_tables(docs.sparkSession) as store:
         rooted = _rooted(store(_fingerprinted(docs, settings)), settings, store)

@@ -220,7 +220,8 @@ def remove_repeated_bytes(docs: DataFrame, settings: SuffixDedup = SuffixDedup()
     No occurrence is spared, and windows never cross documents. Adds ``removed_spans``, maximal and
     in bytes of the input, and ``kept_bytes``, exactly what is left; ``text`` also loses the rest
     of any character that a cut went through. Null, empty and short texts stay as they are. Each row
-    is a document, with or without a ``doc_id``, so a repeated row is a copy. No rows give no rows.
+    is a document, with or without a ``doc_id``, so a repeated row is a copy. A very long text is
+    searched and cut whole. No rows give no rows.
     """
     with temporary_tables(docs.sparkSession) as store:
         spans = _repeated_spans(keyed_texts(docs), max(1, settings.length // 4), settings, store)

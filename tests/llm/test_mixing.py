@@ -1,10 +1,13 @@
 """Targets worked out by hand, and the queue against a plain sort."""
 
 from collections import Counter
+from itertools import accumulate
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
+from gridloom.llm.documents import MISSING_ID
 from gridloom.llm.mixing import Recipe, fair_queue, mix_shares, mixed_in_order
 from gridloom.session import setting
 from tests.comparison import to_pandas
@@ -57,6 +60,44 @@ def test_the_mix_holds_the_rows_in_the_order_of_the_queue_under_any_partitioning
     assert Counter(ids)[None] == 4
 
 
+def spark_hash(*values) -> int:
+    """Spark's ``xxhash64`` of byte strings, which passes over nulls."""
+    state = 42
+    for value in values:
+        state = state if value is None else xxhash.xxh64_intdigest(value, state)
+    return (state + 2**63) % 2**64 - 2**63
+
+
+def by_serving_one_at_a_time(rows, targets, budget) -> list:
+    def as_bytes(number, width=8):
+        return number.to_bytes(width, "little", signed=True)
+
+    def draw(doc_id, text, source, epoch):
+        key = MISSING_ID if doc_id is None else doc_id
+        tag = spark_hash(text.encode(), source and source.encode())
+        return spark_hash(as_bytes(key), as_bytes(tag), as_bytes(epoch, 4), as_bytes(0, 4))
+
+    queues, mix = [], []
+    for source, target in targets.items():
+        own = [row for row in rows if row[2] == source and row[1].split()]
+        queue = [row for epoch in (0, 1) for row in sorted(own, key=lambda r: draw(*r, epoch))]
+        sizes = [len(text.split()) for _, text, _ in queue]
+        finishes = [total / target for total in accumulate(sizes)]
+        queues.append(list(zip(finishes, sizes, (row[0] for row in queue), strict=True)))
+    while True:
+        _, size, doc_id = min(filter(None, queues), key=lambda queue: queue[0][0]).pop(0)
+        if (budget := budget - size) < 0:
+            return mix
+        mix.append(doc_id)
+
+
+def test_the_mix_equals_serving_the_queues_one_document_at_a_time(spark, rows):
+    mixed = mixed_in_order(documents(spark, rows, SOURCED), RECIPE)
+    targets = {"B": 400, "a": 8000, "é": 2000, None: 1600}
+    served = by_serving_one_at_a_time(rows, targets, budget=12_000)
+    assert [row.doc_id for row in mixed.collect()] == served
+
+
 def test_a_long_text_and_a_size_of_ones_own(spark):
     docs = documents(spark, [(1, "w " * 200_000, "a"), (2, None, "a")], SOURCED)
     shares = mix_shares(docs, Recipe([1]), size=F.length("text"))
