@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return the columns that they were given, so every intermediate result is a
-corpus in its own right. No documents give no documents.
+corpus in its own right. That holds for further columns too, whatever their names; the last stage
+ignores them. Every stage works through very long texts whole, and no documents give no documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +23,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Drop documents that have no letter, or lie between two of the corpus's languages.
 
     The model is learnt from the documents' own labels. Those without a label are judged like the
-    others; if none has one, only texts without a letter go. What stays is unchanged.
+    others; if none has one, only texts without a letter go. What stays is unchanged, repeated rows
+    included, and an exact tie between two languages goes.
     """
     return drop_unidentified(docs, fit_language_model(docs))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of copies, near copies and repeated rows, keep the smallest ``doc_id``."""
+    """Of each group of copies, near copies and repeated rows, keep the smallest ``doc_id``.
+
+    Null, empty and blank texts are one group, so one of them stays. A null id comes last.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -36,7 +41,7 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Cut every string of 200 bytes that occurs twice, and bring ``n_chars`` up to date.
 
     A document goes if all of it is cut. One without cuts stays as it is, even if its text is null
-    or empty.
+    or empty. A repeated row is a copy, so both go unless they are shorter than that.
     """
     others = F.struct("*").withField("text", F.lit("")).alias("row")
     n_bytes = F.octet_length("text").alias("n_bytes")
@@ -53,6 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """Interleave the sources to their weights: a document comes twice, once or not at all.
 
     A null source is a source like any other, and documents without a word are never taken.
+    Repeated rows each count, and equal finish times go by source.
     """
     return mixed_in_order(docs, MIX)
 
