@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from gridloom.llm.arrays import slices
 from gridloom.llm.documents import valid_text
 from gridloom.llm.templates import Pieces, compile_template
+from gridloom.scratch import materialize
 
 CHATML = """
 {%- for message in messages -%}
@@ -189,12 +190,20 @@ def read_back(parts: DataFrame) -> DataFrame:
     """Audit text in the ``CHATML`` template: per conversation, what it holds once unescaped.
 
     Gives the ``DIGESTS``: of each turn's role and text with a line feed after each, and of all
-    text under the loss mask. Only conversations in several parts are shuffled, and these stream
-    through the hashes part by part.
+    text under the loss mask. ``parts`` are read once. Only conversations in several parts are
+    stored and shuffled, and these stream through the hashes part by part.
     """
-    in_parts = parts.where("NOT is_whole").repartition("conv_id")
-    in_order = parts.where("is_whole").union(in_parts.sortWithinPartitions("conv_id", "first_turn"))
-    return in_order.mapInArrow(
-        lambda batches: _batches(_digests(_rows(batches, "formatted")), DIGESTS),
-        from_arrow_schema(DIGESTS),
-    )
+    either = pa.unify_schemas([DIGESTS, PARTS])
+
+    def digest_whole_ones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = _rows(batches, "formatted")
+        return _batches((next(_digests([one])) if one["is_whole"] else one for one in rows), either)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batches(_digests(_rows(batches, "formatted")), DIGESTS)
+
+    stored = materialize(parts.mapInArrow(digest_whole_ones, from_arrow_schema(either)))
+    in_parts = stored.where("formatted IS NOT NULL").repartition("conv_id")
+    in_order = in_parts.sortWithinPartitions("conv_id", "first_turn")
+    whole = stored.where("formatted IS NULL").select(DIGESTS.names)
+    return whole.union(in_order.mapInArrow(digest, from_arrow_schema(DIGESTS)))
