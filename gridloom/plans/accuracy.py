@@ -20,6 +20,7 @@ from gridloom.sources.deliveries import (
 )
 from gridloom.sources.outputs import OutputFolder
 from gridloom.sources.tables import DataDir, read_days, read_forecast_runs, read_table
+from gridloom.sources.workspace import open_workspace
 
 
 def _with_actuals(spark: SparkSession, data_dir: DataDir, forecasts: DataFrame) -> DataFrame:
@@ -84,5 +85,6 @@ def update_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     lines = archived_leaderboards(spark, data_dir).where(F.col(MODEL).isNotNull())
     board = keep_latest(lines, [SERIES, MODEL], ["line_no"])
-    updated = metrics.update_leaderboard(board, forecast_metrics(spark, data_dir))
-    return OutputFolder(spark, out_dir).publish(catalog.UPDATED_LEADERBOARD, updated)
+    work = open_workspace(spark, data_dir, out_dir)
+    updated = metrics.update_leaderboard(board, forecast_metrics(spark, work.inputs))
+    return work.publish(catalog.UPDATED_LEADERBOARD, updated)

@@ -11,7 +11,7 @@ from gridloom.definitions import sql_definition
 from gridloom.jobs import all_jobs
 from gridloom.plans import batch, dashboards, dispatch, ingest, prepare, renewables, reports
 from gridloom.schema import DEMAND, MEASURES
-from gridloom.settings import DEFAULT_SETTINGS
+from gridloom.settings import DEFAULT_SETTINGS, Training
 from gridloom.sources import catalog
 from gridloom.sources.editions import HISTORY, DailyTable
 from gridloom.sources.outputs import Table
@@ -21,6 +21,12 @@ from tests.odd_rows import as_table, day, history, moment, odd_tables, write_tab
 
 MORE_SOLAR = DEFAULT_SETTINGS.changed({"solar_installed_mw": 6001})
 REPORT_STEPS = ("split_dataset", "quality_report", "carbon_emissions", "optimize_generation_mix")
+CHANGE_THE_DAYS = (
+    "reports_from_daily_csv",
+    "refresh_reports_from_feeds",
+    "retrain_after_refresh",
+    "audit_current_history",
+)
 
 
 def message(message_id, offset, demand, series_id=1):
@@ -86,14 +92,14 @@ def test_every_publishing_job_runs_on_imported_days_alone(spark, tmp_path, out):
     data_dir = write_tables(tmp_path / "data", **tables)
     reports.reports_from_csv(spark, f"{tmp_path}/grid.csv", out.root)
 
-    replace_the_days = {"reports_from_daily_csv", "audit_current_history"}
+    options = {"train_with_own_horizon": {"trainings": [Training(horizon=1)]}}
     for name, job in all_jobs().items():
         publishes = "out_dir" in inspect.signature(job).parameters
-        if publishes and not name.startswith("stream_") and name not in replace_the_days:
-            job(spark, data_dir, out.root).collect()
+        if publishes and not name.startswith("stream_") and name not in CHANGE_THE_DAYS:
+            job(spark, data_dir, out.root, **options.get(name, {})).collect()
 
     main(["run", "date_coverage", data_dir, out.root])
-    assert out.read(Table("reports/date_coverage")).where("series_id = 1").first().n_days >= 600
+    assert out.read(Table("reports/date_coverage")).first().n_days == 600
 
 
 def test_feeds_that_change_nothing_outdate_and_rewrite_nothing(spark, tmp_path, out):
