@@ -9,7 +9,6 @@ import hashlib
 import posixpath
 import uuid
 from dataclasses import dataclass
-from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -142,10 +141,8 @@ class DailyTable:
 
     def _stored(self) -> tuple[dict, list[str]]:
         """The stored table's origin, and its writes since it was last written whole."""
-        versions = self.out.versions(HISTORY)
-        origin = self.out.origin(versions[-1]) if versions else {}
-        line = takewhile(lambda version: self.out.origin(version) == origin, reversed(versions))
-        return origin, sorted(line)
+        writes = self.out.of_last_origin(HISTORY, self.out.versions(HISTORY))
+        return self.out.origin(writes[-1]) if writes else {}, writes
 
     def _store_input_with(self, updates: DataFrame) -> None:
         fingerprint, days = self._fingerprint(), read_days(self.spark, self.data_dir)

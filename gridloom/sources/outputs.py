@@ -120,6 +120,13 @@ class OutputFolder:
         marks = matching_paths(self.spark, f"{version}/{_ORIGIN_PREFIX}-*.json")
         return json.loads(read_small_file(self.spark, marks[0])) if marks else {}
 
+    def of_last_origin(self, table: Table, versions: list[str]) -> list[str]:
+        """The versions since the origin last changed. No part of an earlier one is in force."""
+        marks = self._in_versions(table, f"/{_ORIGIN_PREFIX}-*")
+        by_name = dict(mark.split("/")[-2:] for mark in marks)
+        origins = {version: by_name.get(posixpath.basename(version)) for version in versions}
+        return sorted(takewhile(lambda one: origins[one] == origins[versions[-1]], versions[::-1]))
+
     def is_current(self, table: Table) -> bool:
         """Whether the table stems from the newest tables and from these facts, as far as known."""
         if not self.has(table):
@@ -262,11 +269,7 @@ class OutputFolder:
     ) -> list[str]:
         if not table.part:
             return versions[-1:]
-        # A write from another origin replaces all parts, also those that it does not hold.
-        marks = self._in_versions(table, f"/{_ORIGIN_PREFIX}-*")
-        origins = dict(mark.split("/")[-2:] for mark in marks)
-        names = [posixpath.basename(version) for version in reversed(versions)]
-        in_force = set(takewhile(lambda name: origins.get(name) == origins.get(names[0]), names))
+        in_force = set(map(posixpath.basename, self.of_last_origin(table, versions)))
         newest = {
             folder.rpartition("=")[2]: folder
             for folder in self._in_versions(table, "/part=*")
