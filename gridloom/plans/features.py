@@ -1,4 +1,4 @@
-"""Feature tables for the forecasters."""
+"""Feature tables for the forecasters. ``settings.training`` gives another horizon or splits."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,53 +6,68 @@ from gridloom.models.rollout import start_state
 from gridloom.operators import features
 from gridloom.plans.inputs import split_days
 from gridloom.schema import DEMAND, SERIES_DAY, SPLIT, TEMPERATURE
+from gridloom.settings import DEFAULT_SETTINGS, Settings
 from gridloom.sources.tables import DataDir, read_histories
 
 
-def boosted_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def boosted_features(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Build the boosted model's 22 lag, rolling, calendar and weather features and its target.
 
     One row per day on which all of them are known. The newest demand among the inputs is the day
     before, and the target is the demand seven rows ahead.
     """
-    return features.feature_table(split_days(spark, data_dir), features.BOOSTED_FEATURES)
+    days = split_days(spark, data_dir, settings=settings)
+    return features.feature_table(days, features.BOOSTED_FEATURES, settings.training.horizon)
 
 
-def hybrid_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def hybrid_features(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Build the hybrid model's 25 seasonal, trend, lag and weather features and its target.
 
     One row per day on which all of them are known. The waves, the trend and ``lag1`` feed the
     regression, and all but the waves and the trend feed the trees.
     """
-    return features.feature_table(split_days(spark, data_dir), features.HYBRID_FEATURES)
+    days = split_days(spark, data_dir, settings=settings)
+    return features.feature_table(days, features.HYBRID_FEATURES, settings.training.horizon)
 
 
-def leak_free_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def leak_free_features(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Build demand features by calendar day that take nothing from later periods.
 
     This is the strict form of the model features: an absent day gives a null instead of shifting
     the lags, a row is split by its target's date, and normals cover train days only.
     """
-    return features.leak_free_features(split_days(spark, data_dir, [DEMAND, TEMPERATURE]))
+    days = split_days(spark, data_dir, [DEMAND, TEMPERATURE], settings)
+    return features.leak_free_features(days, settings.training.horizon)
 
 
-def standardize_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def standardize_features(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Turn demand and weather into z-scores on the scale of each series' training period.
 
     Networks need inputs of similar size, and taking the scale from train rows alone keeps the later
     periods unseen.
     """
-    scores = features.standardize(split_days(spark, data_dir))
+    scores = features.standardize(split_days(spark, data_dir, settings=settings))
     return scores.select(*SERIES_DAY, SPLIT, *features.Z_SCORES)
 
 
-def sequence_windows(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def sequence_windows(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Cut each series into 30-row windows of z-scores, labelled with demand seven rows on.
 
     This is the training set for any sequence model, for use outside this package too. A sample
     belongs to the split of its label, and nulls stay in place.
     """
-    return features.sequence_windows(split_days(spark, data_dir))
+    days = split_days(spark, data_dir, settings=settings)
+    return features.sequence_windows(days, horizon=settings.training.horizon)
 
 
 def forecast_start_state(spark: SparkSession, data_dir: DataDir) -> DataFrame:

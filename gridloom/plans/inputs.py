@@ -58,10 +58,13 @@ def daily_carbon(
 
 
 def split_days(
-    spark: SparkSession, data_dir: DataDir, columns: Sequence[str] = MODEL_COLUMNS
+    spark: SparkSession,
+    data_dir: DataDir,
+    columns: Sequence[str] = MODEL_COLUMNS,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Model inputs from the daily table, each row labelled with its split."""
-    return chronological_split(read_histories(spark, data_dir, columns))
+    return chronological_split(read_histories(spark, data_dir, columns), settings.training)
 
 
 def labelled_days(work: Workspace) -> DataFrame:

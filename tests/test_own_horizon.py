@@ -2,14 +2,15 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 
-from gridloom.plans import training
+from gridloom.plans import baselines, features, training
 from gridloom.schema import DEMAND, HUMIDITY, TEMPERATURE
 from gridloom.settings import DEFAULT_SETTINGS
 from gridloom.sources import catalog
 from gridloom.sources.outputs import OutputFolder
 from tests.comparison import assert_same_rows, scores, to_pandas
-from tests.odd_rows import history, write_tables
+from tests.odd_rows import day, history, write_tables
 
 PREDICTIONS = {
     "boosted": catalog.BOOSTED_PREDICTIONS,
@@ -90,3 +91,28 @@ def test_a_changed_setting_redoes_just_what_it_affects(spark, tmp_path, out):
     assert run(horizon=20) == [1, 2, 2, 2]
     # The test period is now shorter than the horizon.
     assert run(horizon=20, val_fraction=0.28) == [2, 3, 3, 3]
+
+
+@pytest.mark.parametrize(
+    ("job", "first", "last"),
+    [
+        (baselines.naive_forecasts, 540, 599),
+        (baselines.baseline_forecasts, 540, 599),
+        (baselines.lag_regression, 540, 596),
+        (baselines.fourier_regression, 540, 596),
+        (baselines.area_pooled_regression, 540, 596),
+        (features.boosted_features, 540, 596),
+        (features.hybrid_features, 540, 596),
+        (features.leak_free_features, 537, 599),
+        (features.sequence_windows, 537, 596),
+    ],
+)
+def test_baselines_and_features_take_the_settings(spark, tmp_path, job, first, last):
+    own = {"horizon": 3, "train_fraction": 0.8, "val_fraction": 0.1}
+    data_dir = write_tables(tmp_path, grid_daily=history(1, 600))
+    rows = to_pandas(job(spark, data_dir, DEFAULT_SETTINGS.changed(training=own)))
+    tested = rows[rows.split_name == "test"] if "split_name" in rows else rows
+    assert (tested.obs_date.min(), tested.obs_date.max()) == (day(first), day(last))
+    for naive in rows.columns.intersection(["naive", "naive_mw"]):
+        in_order = rows.sort_values("obs_date")
+        assert list(in_order[naive][3:]) == list(in_order.actual_mw[:-3])
