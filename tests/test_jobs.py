@@ -162,7 +162,7 @@ def test_the_batch_resumes_after_a_stop_without_redoing_finished_jobs(spark, sma
     def writes():
         return sorted(path.parts[-3] for path in Path(out.root).glob("*/v*/_SUCCESS"))
 
-    with stopped_after_writing(catalog.HYBRID_METRICS):
+    with stopped_after_writing(catalog.HYBRID_PREDICTIONS):
         batch.run_all_jobs(spark, small_dir, out.root)
     assert batch.flagged_outputs(out)["future_demand"] == "absent"
 

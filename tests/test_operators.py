@@ -22,7 +22,13 @@ from gridloom.operators import (
 )
 from gridloom.schema import DEMAND, MEASURES, TEMPERATURE, MissingColumnsError
 from gridloom.session import setting
-from gridloom.sources.tables import MAX_SERIES_ROWS, read_days, read_histories, read_recent_days
+from gridloom.sources.tables import (
+    MAX_SERIES_ROWS,
+    read_days,
+    read_histories,
+    read_recent_days,
+    read_table,
+)
 from tests.comparison import assert_same_rows, physical_plan, to_pandas
 from tests.odd_rows import as_table, day, history, write_tables
 
@@ -137,11 +143,12 @@ def test_old_days_and_copies_are_dropped_before_they_can_pile_up(spark, tmp_path
     data_dir = write_tables(tmp_path, grid_daily=days + [days[-2]] * 20_000 + history(2, 700)[::9])
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         recent = read_recent_days(spark, data_dir, [DEMAND], 90)
-        by_series, by_partition, before_shuffles = physical_plan(recent).split("Exchange")
+        by_series, before_shuffle, *_ = physical_plan(recent).split("Exchange")
         assert dict(recent.groupBy("series_id").count().collect()) == {1: 91, 2: 11}
-    assert re.search(r"WindowGroupLimit .* 91, Partial", before_shuffles)
-    assert "input_partition" in before_shuffles.splitlines()[0] and "lag(" in by_partition
-    assert "Broadcast" not in by_series + by_partition + before_shuffles
+    assert re.search(r"WindowGroupLimit .* 91, Partial", before_shuffle) and "lag(" in by_series
+    assert re.search(f"FileScan .*{DEMAND}", before_shuffle)
+    unlisted = selection.trailing_days(read_table(spark, data_dir, "grid_daily"), 90, max_listed=0)
+    assert "Broadcast" not in physical_plan(unlisted)
 
 
 def test_coercion_trims_names_and_drops_rows_without_a_required_number(spark):
