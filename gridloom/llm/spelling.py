@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from gridloom.llm.arrays import run_starts
 from gridloom.llm.documents import valid_text
 from gridloom.llm.grams import LONGEST, PADDING, SHORTEST, GramDictionary, GramIndex
-from gridloom.llm.skew import most_frequent
-from gridloom.operators.partitioning import lookup, spread
+from gridloom.llm.skew import most_frequent, n_parts
+from gridloom.operators.partitioning import lookup
 from gridloom.schema import require_columns
 from gridloom.scratch import Store, materialize, temporary_tables
 
@@ -34,6 +34,7 @@ MIN_LENGTH = 7
 WORDS_PER_FREQUENT_GRAM = 2000
 MAX_FREQUENT_GRAMS = 1 << 16
 MAX_CELL_WORDS = 4096
+WORDS_PER_TASK = 50_000
 
 _TALLIES = "word string, n_near long, nearest string, nearest_n long"
 
@@ -122,7 +123,9 @@ def _with_nearest(words: DataFrame, max_cell_words: int, store: Store) -> DataFr
         dictionary = GramDictionary(frequent)
         return (_tally(members, dictionary) for members in _whole_cells(batches))
 
-    members = spread(_in_cells(words, max_cell_words, store), ["cell"])
+    n_cores = words.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, n_parts(words.count(), WORDS_PER_TASK))
+    members = _in_cells(words, max_cell_words, store).repartition(n_tasks, "cell")
     tallies = members.sortWithinPartitions("size", "cell").mapInArrow(tally, _TALLIES)
     rank = F.struct((-F.col("nearest_n")).alias("negated_n"), "nearest")
     per_word = words.unionByName(tallies, allowMissingColumns=True).groupBy("word")
