@@ -12,27 +12,31 @@ two exchange packed arrays, which costs about four bytes per word where a row wo
 
 Hits are thus extended against all earlier occurrences at once, not pair by pair. A chunk sends any
 hash at most twice, so even a passage that a third of all documents share makes no bucket large.
+The arrays go by ``Post``, which keeps them in large rows however many buckets there are.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gridloom.llm import arrays
 from gridloom.llm.arrays import SPANS
 from gridloom.llm.documents import KEY, attach, keyed_texts
+from gridloom.llm.post import ENVELOPES, MAX_DIRECT_RECEIVERS, Post
 from gridloom.llm.skew import n_parts
 from gridloom.scratch import materialize
 
-MESSAGES = "chunk long, bucket long, kind string, content binary"
+HEADER = np.dtype([("chunk", np.int32), ("bucket", np.int32), ("kind", np.int8)])
 # What a bucket is told of a window. Each field is a message of its own, so that ids compress.
 SENT = {"fingerprint": "V12", "id": np.int64, "position": np.int32}
 WINDOW = np.dtype([*SENT.items(), ("bucket", np.uint32)])
+KINDS = ("blocks", "probes", "anchors", *SENT, "note", "repeated")
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4D)
 
 # What a row weighs beside its text, so that many empty texts do not all land in one chunk.
@@ -41,11 +45,12 @@ ROW_BYTES = 32
 
 @dataclass(frozen=True)
 class PassageDedup:
-    """The words in a ``window``; the sizes, in bytes of text, only divide the work."""
+    """The words in a ``window``; the rest only divides the work, with sizes in bytes of text."""
 
     window: int = 50
     chunk_bytes: int = 4 << 20
     bucket_bytes: int = 12 << 20
+    max_direct_receivers: int = MAX_DIRECT_RECEIVERS
 
     @property
     def block(self) -> int:
@@ -91,7 +96,7 @@ class _Chunk:
 def _messages(chunks, buckets, kind: str, values: np.ndarray, offsets: np.ndarray) -> pa.Table:
     chunks, buckets = (one.astype(np.int64) for one in np.broadcast_arrays(chunks, buckets))
     content = arrays.as_binary(values, offsets)
-    columns = [chunks, buckets, pa.repeat(kind, len(content)), content]
+    columns = [chunks, buckets, pa.repeat(KINDS.index(kind), len(content)), content]
     return pa.table(columns, ["chunk", "bucket", "kind", "content"]).filter(np.diff(offsets) > 0)
 
 
@@ -99,7 +104,8 @@ class _Inbox:
     """The messages of one kind, with their contents as one ragged array."""
 
     def __init__(self, messages: pa.Table, kind: str, dtype: np.dtype):
-        self.messages = messages.filter(pc.equal(messages["kind"], kind)).sort_by("chunk")
+        of_kind = pc.equal(messages["kind"], KINDS.index(kind))
+        self.messages = messages.filter(of_kind).sort_by("chunk")
         data, offsets = arrays.as_bytes(self.messages["content"])
         self.values = data.view(dtype)
         self.offsets = offsets // self.values.itemsize
@@ -182,7 +188,7 @@ def _extend_hits(chunk: _Chunk, answers: pa.Table) -> pa.Table:
 
 
 def _confirm_windows(messages: pa.Table) -> pa.Table:
-    if messages["kind"][0].as_py() == "note":
+    if KINDS[messages["kind"][0].as_py()] == "note":
         return messages
     fingerprints, ids, positions = (_Inbox(messages, *field) for field in SENT.items())
     is_later = ids.values > _least_by_fingerprint(fingerprints.values, ids.values)
@@ -190,7 +196,7 @@ def _confirm_windows(messages: pa.Table) -> pa.Table:
 
 
 def _maximal_repeats(answers: pa.Table, window: int) -> pa.Table:
-    note = arrays.unpack(answers["content"].filter(pc.equal(answers["kind"], "note"))[0])
+    note = arrays.unpack(_Inbox(answers, "note", np.uint8).messages["content"][0])
     repeated = np.zeros(note["offsets"][-1], bool)
     repeated[note["repeated"]] = True
     repeated[_Inbox(answers, "repeated", np.int32).values] = True
@@ -207,21 +213,29 @@ def repeated_passages(docs: DataFrame, settings: PassageDedup = PassageDedup())
     n_bytes = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + ROW_BYTES)).first()[0]
     n_chunks = n_parts(n_bytes, settings.chunk_bytes)
     n_buckets = n_parts(n_bytes, settings.bucket_bytes)
+    ends = ("chunk", n_chunks), ("bucket", n_buckets)
+    there, back = (Post(HEADER, *way, settings.max_direct_receivers) for way in (ends, ends[::-1]))
 
     def probe(chunk: pa.Table) -> pa.Table:
-        return _index_and_probe(_Chunk(chunk, settings, n_buckets))
+        return there.send(_index_and_probe(_Chunk(chunk, settings, n_buckets)))
 
     def extend(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        return _extend_hits(_Chunk(chunk, settings, n_buckets), answers) if answers else answers
+        if not answers:
+            return answers
+        return there.send(_extend_hits(_Chunk(chunk, settings, n_buckets), back.open(answers)))
+
+    def answered(questions: DataFrame, answer: Callable[[pa.Table], pa.Table]) -> GroupedData:
+        def reply(envelopes: pa.Table) -> pa.Table:
+            return back.send(answer(there.open(envelopes)))
+
+        return back.deliver(there.deliver(questions).applyInArrow(reply, ENVELOPES))
 
     # Both passes over the chunks read the same shuffle.
     chunks = texts.withColumn("chunk", F.pmod(F.xxhash64(*KEY), F.lit(n_chunks))).groupBy("chunk")
-    probes = chunks.applyInArrow(probe, MESSAGES)
-    anchors = probes.groupBy("bucket").applyInArrow(_find_anchors, MESSAGES)
-    windows = chunks.cogroup(anchors.groupBy("chunk")).applyInArrow(extend, MESSAGES)
-    answers = windows.groupBy("bucket").applyInArrow(_confirm_windows, MESSAGES)
-    return answers.groupBy("chunk").applyInArrow(
-        lambda chunk: _maximal_repeats(chunk, settings.window),
+    anchors = answered(chunks.applyInArrow(probe, ENVELOPES), _find_anchors)
+    repeats = answered(chunks.cogroup(anchors).applyInArrow(extend, ENVELOPES), _confirm_windows)
+    return repeats.applyInArrow(
+        lambda answers: _maximal_repeats(back.open(answers), settings.window),
         f"id long, tag long, removed_spans {SPANS}",
     )
 

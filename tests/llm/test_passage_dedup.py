@@ -3,9 +3,12 @@
 import math
 import random
 
+import pyarrow as pa
 import pytest
 
+from gridloom.llm import passage_dedup
 from gridloom.llm.passage_dedup import PassageDedup, remove_repeated_passages, repeated_passages
+from gridloom.llm.post import Post
 from tests.comparison import physical_plan
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose, rows_of
@@ -43,15 +46,30 @@ def test_odd_rows_and_every_alignment(spark, settings):
     corpus.assert_keeps_other_columns(result)
 
 
-@pytest.mark.parametrize("window", [1, 7, 10])
-def test_blocks_that_recur_in_other_surroundings(spark, window):
+@pytest.mark.parametrize(("window", "max_direct"), [(1, 100), (7, 100), (10, 100), (10, 1)])
+def test_blocks_that_recur_in_other_surroundings(spark, window, max_direct):
     draw = random.Random(window)
     rows = [(n, " ".join(draw.choices("abc", [5, 2, 1], k=draw.randrange(60)))) for n in range(120)]
     rows += [(50, "a b a a c one row stored a hundred times")] * 100
-    result = remove_repeated_passages(documents(spark, rows), PassageDedup(window, 900, 3000))
+    settings = PassageDedup(window, 900, 3000, max_direct)
+    result = remove_repeated_passages(documents(spark, rows), settings)
     assert as_words(result) == by_table_of_windows(rows, window)
 
 
+def test_a_chunk_fills_few_envelopes_even_with_the_buckets_of_100_terabytes():
+    settings = PassageDedup()
+    n_chunks, n_buckets = 10**14 // settings.chunk_bytes, 10**14 // settings.bucket_bytes
+    texts = pa.table({"chunk": [n_chunks - 1], "id": [1], "tag": [1], "text": [prose(0, 400_000)]})
+    messages = passage_dedup._index_and_probe(passage_dedup._Chunk(texts, settings, n_buckets))
+    post = Post(passage_dedup.HEADER, ("chunk", n_chunks), ("bucket", n_buckets))
+
+    envelopes = post.send(messages)
+
+    assert len(envelopes) < 3000 and len(messages) > 400_000
+    order = [("kind", "ascending"), ("bucket", "ascending")]
+    assert post.open(envelopes).cast(messages.schema).sort_by(order) == messages.sort_by(order)
+
+
 def test_both_passes_share_one_shuffle_of_the_texts(spark, small_dir):
     found = repeated_passages(spark.read.parquet(f"{small_dir}/documents.parquet"))
     assert found.collect()
