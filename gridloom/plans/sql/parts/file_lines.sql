@@ -1,4 +1,4 @@
--- Every non-empty line after a header, with its date, its fields as numbers and its verdict.
+-- Every non-empty line after a header, with its date, its numbers and whether it is accepted.
 WITH numbered AS (
     SELECT * EXCLUDE (lines), generate_subscripts(lines, 1)::INT AS line_no, unnest(lines) AS line
     FROM {file_headers}
