@@ -135,8 +135,7 @@ def _sum_over_tasks(
     sample: DataFrame, n_tasks: int, compute: Callable[[pa.Table], np.ndarray]
 ) -> np.ndarray:
     """The flat sum of the arrays that are computed from each task's share of the sample."""
-    # A hash would put several of the few shares into one task.
-    shares = sample.withColumn("task", F.col("place") % n_tasks).repartitionByRange(n_tasks, "task")
+    shares = sample.withColumn("task", F.col("place") % n_tasks)
     results = shares.groupBy("task").applyInArrow(
         lambda share: pa.table({"array": [compute(share).tobytes()]}), "array binary"
     )
