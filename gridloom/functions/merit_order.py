@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gridloom.functions.carbon import KG_PER_TONNE
-from gridloom.functions.numeric import add_up, clip, excess
+from gridloom.functions.numeric import add_up, excess
 from gridloom.settings import HOURS_AT_PEAK, PRIORITY_ORDER, SLACK_SOURCE, Objective, Source
 
 Allocation = Mapping[Source, Column]
@@ -71,12 +71,11 @@ def fill_in_order(demand: Column, order: Sequence[Source]) -> Allocation:
 
 def fill_minimums(demand: Column, order: Sequence[Source], slack: str = SLACK_SOURCE) -> Allocation:
     """Give each source in turn at most its minimum, and all the rest to ``slack``, uncapped."""
-    allocation = {}
+    allocation, spare = {}, _above_minimums(demand, order)
     for position, source in enumerate(order):
-        output = clip(_above_minimums(demand, order[:position]), 0.0, source.min_mw)
-        if source.name == slack:
-            output = output + excess(_above_minimums(demand, order))
-        allocation[source] = output
+        lowest, left = source.min_mw, _above_minimums(demand, order[:position])
+        output = F.when((spare >= 0) | (left > lowest), lowest).otherwise(excess(left))
+        allocation[source] = output + excess(spare) if source.name == slack else output
     return allocation
 
 

@@ -11,12 +11,10 @@ from dataclasses import asdict, fields
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.functions.carbon import KG_PER_TONNE
-from gridloom.functions.merit_order import by_priority, potential
+from gridloom.functions.merit_order import potential
 from gridloom.functions.numeric import add_up, excess
-from gridloom.operators.dispatch import savings_from
 from gridloom.schema import DEMAND, SERIES
-from gridloom.settings import HOURS_AT_PEAK, SLACK_SOURCE, Objective, Settings, Site, Source
+from gridloom.settings import Objective, Settings, Site, Source
 
 # Costs are weighted means, whose last bits must not decide between sources of equal merit.
 _MERIT_DECIMALS = 6
@@ -27,6 +25,24 @@ def own_site() -> Site:
     return Site(*(F.col(field.name) for field in fields(Site)))
 
 
+class _OwnSource(Source):
+    """Columns can be neither compared nor hashed, so such a source equals only itself."""
+
+    __eq__ = object.__eq__
+    __hash__ = object.__hash__
+
+
+def own_catalog(catalog: Sequence[Source]) -> list[Source]:
+    """The sources whose figures are each row's columns, for the baseline mix and the totals."""
+
+    def on_rows(source: Source) -> Source:
+        own = _own(source)
+        highest = None if source.max_mw is None else own.max_mw
+        return _OwnSource(source.name, own.cost_per_mwh, own.g_per_kwh, own.min_mw, highest)
+
+    return list(map(on_rows, catalog))
+
+
 def own_factors(catalog: Sequence[Source]) -> dict[str, Column]:
     """Each source's CO2 factor on each row."""
     return {source.name: _own(source).g_per_kwh for source in catalog}
@@ -86,10 +102,6 @@ def with_own_settings(
     )
 
 
-def _above_minimums(sources: Sequence[Source]) -> Column:
-    return F.col(DEMAND) - add_up([F.lit(0.0), *(_own(source).min_mw for source in sources)])
-
-
 def optimal_dispatch(days: DataFrame, catalog: Sequence[Source], objective: Objective) -> DataFrame:
     """Add ``feasible`` and the mix: a source takes what the headroom of better ones leaves over."""
 
@@ -108,38 +120,15 @@ def optimal_dispatch(days: DataFrame, catalog: Sequence[Source], objective: Obje
 
     def output(source: Source) -> Column:
         place = F.array_position(offers["name"], source.name).cast("int") - 1
-        unmet = _above_minimums(catalog) - room_of(F.slice(offers, 1, place))
+        unmet = above_minimums - room_of(F.slice(offers, 1, place))
         return _own(source).min_mw + F.least(excess(unmet), offers[place].room)
 
     offers = F.col("offers")
-    fits = _above_minimums(catalog).between(0.0, room_of(offers))
+    above_minimums = F.col(DEMAND) - add_up(_own(source).min_mw for source in catalog)
+    fits = above_minimums.between(0.0, room_of(offers))
     return (
         days.withColumn("offers", F.sort_array(F.array(*map(offer, catalog))))
         .withColumn("feasible", F.coalesce(fits, F.lit(False)))
         .withColumns({f"{s.name}_mw": F.when(F.col("feasible"), output(s)) for s in catalog})
         .drop("offers")
     )
-
-
-def baseline_outputs(catalog: Sequence[Source]) -> dict[str, Column]:
-    """The columns of the baseline mix: minimums in priority order, and coal for all the rest."""
-    order, spare, outputs = by_priority(catalog), _above_minimums(catalog), {}
-    for source in catalog:
-        lowest, left = _own(source).min_mw, _above_minimums(order[: order.index(source)])
-        output = F.when((spare >= 0) | (left > lowest), lowest).otherwise(excess(left))
-        outputs[f"{source.name}_mw"] = output
-    outputs[f"{SLACK_SOURCE}_mw"] += excess(spare)
-    return outputs
-
-
-def dispatch_savings(mix: DataFrame, catalog: Sequence[Source]) -> DataFrame:
-    """Per series, cost and CO2 of a mix against the baseline's, at the series' own prices."""
-    baseline = baseline_outputs(catalog)
-    policies = {"optimal": {name: F.col(name) for name in baseline}, "naive": baseline}
-    rates = {"cost": ("cost_per_mwh", 1.0), "tonnes": ("g_per_kwh", KG_PER_TONNE)}
-
-    def daily(outputs: dict[str, Column], rate: str, unit: float) -> Column:
-        hourly = add_up(outputs[f"{source.name}_mw"] * _own(source)[rate] for source in catalog)
-        return hourly * HOURS_AT_PEAK / unit
-
-    return savings_from(mix, lambda policy, quantity: daily(policies[policy], *rates[quantity]))
