@@ -10,6 +10,7 @@ The readers give a row per file, or several for a large one: its pieces, as ``te
 """
 
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +23,22 @@ from gridloom.operators.csv_text import (
 )
 from gridloom.operators.partitioning import spread
 from gridloom.schema import MODEL, SERIES
+from gridloom.scratch import Store
 from gridloom.sources.filesystem import file_watcher, is_file, matching_paths
 from gridloom.sources.outputs import OutputFolder, Table
-from gridloom.sources.text_files import read_pieces, write_texts
+from gridloom.sources.text_files import (
+    WHOLE_FILE_BYTES,
+    as_text,
+    read_large_files,
+    read_pieces,
+    write_texts,
+)
 
 # A series' leaderboard is looked for in these folders, in this order.
 LEADERBOARD_FOLDERS = ("reports", "root")
 SERIES_FOLDERS = 256
 MISNAMED = "file name not understood"
+LARGE_FILE = "large_file"
 
 _DAILY_NAME = r"(?:\A|/)(-?\d+)_(-?\d+)_(-?\d+)_([^/]*)\.csv\z"
 _PLAIN_NAME = r"(?:\A|/)(-?\d+)\.csv\z"
@@ -118,20 +127,32 @@ def read_daily_files(spark: SparkSession, folder: str) -> DataFrame:
     return _describe_daily(_csv_texts(spark, folder))
 
 
-def watch_daily_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The same rows as a stream of arriving files. Each is read whole, and only once.
+def watch_daily_files(
+    spark: SparkSession, folder: str, files_per_batch: int, whole_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The same rows as a stream of arriving files, each of which comes only once.
 
-    The binary source opens a small file in a third of the time that the text source needs.
+    A file of more than ``whole_bytes`` is not opened. Its row has only its path, as ``large_file``,
+    for ``read_large_daily_files``. The binary source opens a small file in a third of the time that
+    the text source needs.
     """
     files = file_watcher(spark, files_per_batch).load(
         folder, "binaryFile", _BINARY_FILE, pathGlobFilter="*.csv", recursiveFileLookup=True
     )
-    texts = files.select(
-        F.substring_index("path", "/", -1).alias("path"),
-        F.lit(0).alias(LINES_BEFORE),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
-    )
-    return _describe_daily(texts)
+    small = files.where(F.col("length") <= whole_bytes)
+    large = files.where(F.col("length") > whole_bytes).select(F.col("path").alias(LARGE_FILE))
+    whole = _describe_watched(small.select("path", F.lit(0), as_text(F.col("content"))))
+    return whole.unionByName(large, allowMissingColumns=True)
+
+
+def read_large_daily_files(spark: SparkSession, paths: Sequence[str], store: Store) -> DataFrame:
+    """The rows of watched files that came by their paths, each file split among tasks."""
+    return _describe_watched(read_large_files(spark, paths, store))
+
+
+def _describe_watched(pieces: DataFrame) -> DataFrame:
+    texts = pieces.toDF("path", LINES_BEFORE, "csv_text")
+    return _describe_daily(texts.withColumn("path", F.substring_index("path", "/", -1)))
 
 
 def read_plain_files(spark: SparkSession, path: str) -> DataFrame:

@@ -7,8 +7,9 @@ their own. ``lines_before`` says how many lines lie between the header and a pie
 
 import codecs
 import posixpath
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridloom.scratch import materialize
+from gridloom.scratch import Store, materialize
 from gridloom.session import setting
 from gridloom.sources.filesystem import (
     full_uri,
@@ -47,7 +48,18 @@ def _without_host(uri: Column) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
-def _in_pieces(lines: DataFrame) -> DataFrame:
+def as_text(content: Column) -> Column:
+    """A whole file's bytes without a byte order mark, and with U+FFFD where they are not UTF-8."""
+    text = F.make_valid_utf8(content.cast("string"))
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def _placed_lines(scan: DataFrame, path: Column) -> DataFrame:
+    lines = scan.select(path, "_metadata.file_size", "_metadata.file_block_start", "value")
+    return lines.toDF("path", "size", "split", "line")
+
+
+def _in_pieces(lines: DataFrame, store: Store = materialize) -> DataFrame:
     """Pieces from each ``line`` with its file's ``path`` and ``size`` and its ``split``'s offset.
 
     A task reads a split in order, so the offset and a running number order all lines of a file.
@@ -61,7 +73,7 @@ def _in_pieces(lines: DataFrame) -> DataFrame:
         F.sum(F.octet_length("line") + 1).alias("n_bytes"),
     )
     # Stored once, because another scan could cut the files at other offsets.
-    runs = materialize(runs.withColumn("first_line", F.col("lines")[0]))
+    runs = store(runs.withColumn("first_line", F.col("lines")[0]))
     in_file = Window.partitionBy("path").orderBy("split", "run")
     # A file without a last line feed is one byte shorter than its lines, beside any order mark.
     unread = F.col("size") + 1 - F.sum("n_bytes").over(in_file)
@@ -75,10 +87,17 @@ def _in_pieces(lines: DataFrame) -> DataFrame:
     return runs.join(places, key).selectExpr(
         "path",
         "greatest(start - 1, 0) AS lines_before",
-        r"concat_ws('\n', if(start > 0, header, null), lines, ending) AS text",
+        r"make_valid_utf8(concat_ws('\n', if(start > 0, header, null), lines, ending)) AS text",
     )
 
 
+def read_large_files(spark: SparkSession, paths: Sequence[str], store: Store) -> DataFrame:
+    """The ``PIECES`` of exactly these files, each split among tasks; no path is a pattern."""
+    literal = [re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path) for path in paths]
+    scan = spark.read.text(literal, lineSep="\n")
+    return _in_pieces(_placed_lines(scan, _without_host(F.col("_metadata.file_path"))), store)
+
+
 def read_pieces(
     spark: SparkSession, path: str, suffix: str, whole_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
@@ -102,21 +121,18 @@ def read_pieces(
 
     with listing_on_all_cores(spark):
         files = spark.read.load(path, "binaryFile", **options)
-    own_path, content = relative("_metadata.file_path"), F.col("content").cast("string")
-    text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2)))
-    whole = [own_path, F.lit(0).cast("bigint"), text.otherwise(content)]
+    own_path = relative("_metadata.file_path")
+    whole = [own_path, F.lit(0).cast("bigint"), as_text(F.col("content"))]
     pieces = files.where(F.col("length") <= whole_bytes).select(whole)
 
     is_large = F.col("_metadata.file_size") > whole_bytes
     if not files.where(is_large).isEmpty():
         with listing_on_all_cores(spark):
             lines = spark.read.text(path, lineSep="\n", **options).where(is_large)
-        lines = lines.select(own_path, "_metadata.file_size", "_metadata.file_block_start", "value")
-        pieces = pieces.union(_in_pieces(lines.toDF("path", "size", "split", "line")))
+        pieces = pieces.union(_in_pieces(_placed_lines(lines, own_path)))
 
     empty = listed_files(files).select(relative("uri")).join(files.select(own_path), "path", "anti")
-    pieces = pieces.union(empty.selectExpr("path", "0L", "''")).toDF("path", "lines_before", "text")
-    return pieces.withColumn("text", F.make_valid_utf8("text"))
+    return pieces.union(empty.selectExpr("path", "0L", "''")).toDF("path", "lines_before", "text")
 
 
 def _open(uri: str) -> tuple[FileSystem, str]:

@@ -1,12 +1,17 @@
 """The live table fed by a folder of delivered daily files."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.operators.csv_text import accepted_lines
 from gridloom.operators.revisions import keep_latest
 from gridloom.schema import MEASURES, SERIES_DAY, double_columns
+from gridloom.scratch import cached, temporary_tables
 from gridloom.sources.deliveries import (
+    LARGE_FILE,
     delivered_lines,
+    read_large_daily_files,
     rejected_lines,
     restore_daily_files,
     watch_daily_files,
@@ -26,19 +31,52 @@ CURRENT_DAILY = ChangeLog(
     + double_columns(MEASURES),
     SERIES_DAY,
     part="year(obs_date)",
+    order=LINE_ORDER,
 )
 REJECTED_LINES = quarantine_of(
     CURRENT_DAILY, "file_name string, file_id bigint, line_no int, line string"
 )
 
 
-def track_daily_files(files: DataFrame, out: OutputFolder) -> LiveTable:
-    """One row per series and day, from the last line of the last file received that has it."""
+def _from_texts(files: DataFrame, out: OutputFolder) -> LiveTable:
     lines = delivered_lines(files.drop("file_role"))
     days = keep_latest(accepted_lines(lines.drop("file_name")), SERIES_DAY, LINE_ORDER)
     return LiveTable(out, CURRENT_DAILY, days, set_aside=(REJECTED_LINES, rejected_lines(lines)))
 
 
+@dataclass(frozen=True, kw_only=True)
+class _WithLargeFiles(LiveTable):
+    """A live table whose batches also read the files that a stream of ``paths`` names.
+
+    Their days bypass Spark's state, so the table's own order decides between them and the others.
+    A batch has at most as many paths as it takes files, and a replayed one has the same.
+    """
+
+    paths: DataFrame
+
+    def _all_rows(self) -> DataFrame:
+        return super()._all_rows().unionByName(self.paths, allowMissingColumns=True)
+
+    def _sort_out_and_write(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        with cached(batch), temporary_tables(spark) as store:
+            rows = batch.where(f"{LARGE_FILE} IS NULL").drop(LARGE_FILE)
+            if paths := [path for (path,) in batch.select(LARGE_FILE).dropna().collect()]:
+                pieces = read_large_daily_files(spark, paths, store)
+                rows = rows.unionByName(_from_texts(pieces, self.out)._all_rows())
+            super()._sort_out_and_write(rows, batch_id)
+
+
+def track_daily_files(files: DataFrame, out: OutputFolder) -> LiveTable:
+    """One row per series and day, from the last line of the last file received that has it.
+
+    ``files`` is a stream from ``watch_daily_files``. Large files are split among tasks, and give
+    the same rows and line numbers as if they had been read whole.
+    """
+    small = _from_texts(files.where(f"{LARGE_FILE} IS NULL").drop(LARGE_FILE), out)
+    return _WithLargeFiles(**vars(small), paths=files.select(LARGE_FILE).dropna())
+
+
 def stream_ingest_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -55,14 +55,17 @@ class LiveTable:
             self.out.publish(self.set_aside[0], with_batch(unusable, batch_id))
             self._write(batch.where("unusable IS NULL").drop("unusable"), batch_id)
 
+    def _all_rows(self) -> DataFrame:
+        """The updates together with the unusable rows, so that one batch settles both."""
+        if not self.set_aside:
+            return self.updates
+        unusable = self.set_aside[1].select(F.struct("*").alias("unusable"))
+        return self.updates.unionByName(unusable, allowMissingColumns=True)
+
     def start(self, **trigger) -> StreamingQuery:
         """Start, or resume from the folder's checkpoint. Takes the options of Spark's trigger."""
-        stream, apply_batch = self.updates, self._write
-        if self.set_aside:
-            unusable = self.set_aside[1].select(F.struct("*").alias("unusable"))
-            stream = stream.unionByName(unusable, allowMissingColumns=True)
-            apply_batch = self._sort_out_and_write
-        writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch)
+        apply_batch = self._sort_out_and_write if self.set_aside else self._write
+        writer = self._all_rows().writeStream.outputMode("update").foreachBatch(apply_batch)
         writer.option("checkpointLocation", f"{self.out.root}/_checkpoints/{self.table.name}")
         return (writer.trigger(**trigger) if trigger else writer).start()
 

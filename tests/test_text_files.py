@@ -10,11 +10,17 @@ from gridloom.operators.csv_text import parse_daily_lines
 from gridloom.plans import accuracy, audit, reports
 from gridloom.session import setting
 from gridloom.sources import catalog, text_files
+from gridloom.sources.deliveries import restore_daily_files, watch_daily_files
+from gridloom.sources.outputs import OutputFolder
+from gridloom.sources.tables import read_table
 from gridloom.sources.text_files import WHOLE_FILE_BYTES, read_pieces, write_texts
+from gridloom.streaming.files import REJECTED_LINES, track_daily_files
 from tests.comparison import assert_as_defined, assert_same_rows
+from tests.interruption import stopped_after_writing
 from tests.odd_rows import day, odd_tables
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+LONGEST_WHOLE_FILE = "spark.sql.sources.binaryFile.maxLength"
 
 
 @pytest.fixture
@@ -63,6 +69,38 @@ def test_damaged_files_parse_alike_whole_and_cut_at_any_byte(spark, tmp_path):
     assert whole.num_rows > 20
 
 
+def test_a_watched_large_file_is_never_read_whole_and_ranks_by_receipt(spark, tmp_path, out):
+    inbox = tmp_path / "inbox" / "a [b]"
+    inbox.mkdir(parents=True)
+    lines = [f"{day(number % 3)},{number}" for number in range(2, 6001)]
+    lines[5000 - 2] = "no date,1"
+    (inbox / "1_1_5_m*.csv").write_text("\n".join(["date,peak_demand_mw", *lines]))
+
+    def demands():
+        live = track_daily_files(watch_daily_files(spark, str(inbox.parent), 10, 1000), out)
+        return [row.peak_demand_mw for row in live.catch_up().orderBy("obs_date").collect()]
+
+    with setting(spark, LONGEST_WHOLE_FILE, "1000"), setting(spark, SPLIT_BYTES, "20000"):
+        with stopped_after_writing(REJECTED_LINES):
+            demands()
+        (inbox / "1_2_4_older.csv").write_text(f"date,peak_demand_mw\n{day(0)},1\n{day(3)},2")
+        (inbox / "1_3_6_newer.csv").write_text(f"\ufeffdate,peak_demand_mw\n{day(1)},3")
+        assert demands() == [6000, 3, 5999, 2]
+    (rejected,) = out.read(REJECTED_LINES).collect()
+    assert rejected[:4] == ("1_1_5_m*.csv", 1, 5000, "no date,1")
+
+
+def test_watched_files_give_the_same_rows_whichever_count_as_large(spark, odd_dir, tmp_path, out):
+    folder = restore_daily_files(read_table(spark, odd_dir, "dataset_files"), out)
+    rejected = []
+    for whole_bytes in (0, WHOLE_FILE_BYTES):
+        target = OutputFolder(spark, tmp_path / str(whole_bytes))
+        live = track_daily_files(watch_daily_files(spark, folder, 1000, whole_bytes), target)
+        assert_as_defined(live.catch_up().drop("received_at"), "stream_ingest_files", odd_dir)
+        rejected.append(target.read(REJECTED_LINES))
+    assert_same_rows(*rejected)
+
+
 @pytest.mark.parametrize("only_spark_reaches_it", [False, True])
 def test_any_name_and_text_comes_back(spark, tmp_path, mounted, only_spark_reaches_it):
     folder = f"{mounted if only_spark_reaches_it else tmp_path}/a folder+é"
