@@ -57,6 +57,13 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # Names that tell of an element's neighbours or topic, or that mark the article's own heading.
 _MISLEADING = re.compile(r"\b(?:has|no|with|tag|category)-\S+|(?:article|entry|post)[-_]*header")
+# Headings with which a box says that it holds reader comments or pointers to other pages.
+_FURNITURE_TITLE = re.compile(
+    r"(?:(?:\d+ |reader |user )?comments|\d+ (?:comment|reply|replies|responses?)"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)|you m(?:ay|ight) also like)"
+    r"(?: ?\(\d+\))?:?",
+    re.IGNORECASE,
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _PUNCTUATION = re.compile("[.,;:!?…،؟।、。，！？]")
@@ -97,13 +104,15 @@ class _Element(NamedTuple):
     block: int
     in_link: bool = False
     is_muted: bool = False
+    n_blocks_before: int = 0
 
 
 class Page:
     """``blocks`` are pairs of a path and a text in page order; ``paths`` follow their parents.
 
-    Scripts, styles, comments and inline furniture, such as buttons, leave no text. A line break is
-    white space, and two in a row end a block.
+    Scripts, styles, comments and inline furniture, such as buttons, leave no text. Nor does a box
+    that begins with a subheading like "3 Comments", which may share its path with the article's. A
+    line break is white space, and two in a row end a block.
     """
 
     def __init__(self, html: str):
@@ -128,8 +137,22 @@ class Page:
             if element.in_link:
                 element.path.n_link_chars += len(" ".join(text.split()))
 
+    def _titled_box(self) -> int:
+        """The depth of the plain box whose first text is the open subheading, or else 0."""
+        heading = self._open[self._open[-1].block]
+        if heading.tag == "h1" or heading.tag not in _HEADINGS:
+            return 0
+        box = self._open[self._open[heading.block - 1].block]
+        is_first = box.n_blocks_before == len(self.blocks) > 0
+        return box.block if is_first and box.tag in ("div", "section", "td") else 0
+
     def _end_block(self) -> None:
-        if self._pieces and (text := " ".join("".join(self._pieces).split())):
+        if not self._pieces:
+            return
+        text = " ".join("".join(self._pieces).split())
+        if _FURNITURE_TITLE.fullmatch(text) and (box := self._titled_box()):
+            self._open[box:] = [element._replace(is_muted=True) for element in self._open[box:]]
+        elif text:
             path = self._open[-1].path
             self.blocks.append((path, text))
             path.n_blocks += 1
@@ -156,7 +179,7 @@ class Page:
         elif is_block:
             self._open_block(tag, _naming_words(attributes))
         elif not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
-            _, path, block, in_link, is_muted = self._open[-1]
+            _, path, block, in_link, is_muted, _ = self._open[-1]
             in_link |= tag == "a" and "href" in attributes.lower()
             is_muted |= is_furniture(tag, _naming_words(attributes))
             self._push(_Element(tag, path, block, in_link, is_muted))
@@ -169,7 +192,8 @@ class Page:
         if step not in self._steps:
             self.paths.append(self._steps.setdefault(step, TagPath(*step)))
         self._steps[step].n_elements += 1
-        self._push(around._replace(tag=tag, path=self._steps[step], block=len(self._open)))
+        place = {"block": len(self._open), "n_blocks_before": len(self.blocks)}
+        self._push(around._replace(tag=tag, path=self._steps[step], **place))
 
     def _push(self, element: _Element) -> None:
         self._depths[element.tag].append(len(self._open))

@@ -58,6 +58,28 @@ def test_the_whole_article_and_nothing_else(layout):
         assert main_text(source).split("\n") == lines
 
 
+@pytest.mark.parametrize("title", ["Comments", "12 replies", "Reader <b>comments</b> (40):"])
+@pytest.mark.parametrize("box", ["<div>", "<div class=e>"])
+def test_a_box_titled_as_comments_goes_however_long_it_is(title, box):
+    draw = random.Random(0)
+    story, comments = sentences(draw, 3), f"<p>{sentences(draw, 5)}</p>" * 40
+    source = f"<div><h1>News</h1><p>{story}</div>{box}<h3>{title}</h3>{comments}</div><div><p>End."
+    assert main_text(source).split("\n") == ["News", story, "End."]
+
+
+@pytest.mark.parametrize(
+    "source",
+    [
+        "<div><p>First, this.<h2>Comments</h2><p>They begin with a hash.</div>",
+        "<div><p>First, this.</div><div><h1>Comments</h1><p>They begin with a hash.</div>",
+        "<div><p>First, this.</div><div><h2>Comments in code</h2><p>They begin with a hash.</div>",
+        "<div><h2>Comments</h2><p>They begin with a hash.</div>",
+    ],
+)
+def test_an_article_about_comments_stays(source):
+    assert main_text(source) == re.sub("(<[^>]*>)+", "\n", source).strip()
+
+
 def test_punctuation_tells_prose_from_a_list_of_the_same_length():
     text = sentences(random.Random(0), 12)
     keywords = re.sub("[.,]", "", text)
