@@ -4,9 +4,11 @@ A *ragged* array is a pair of flat ``values`` and ``offsets``: item ``i`` is
 ``values[offsets[i]:offsets[i + 1]]``.
 """
 
+import ctypes
 import io
+import sys
 from collections.abc import Callable, Iterator
-from functools import cached_property
+from functools import cached_property, wraps
 from itertools import pairwise
 
 import numpy as np
@@ -181,11 +183,30 @@ def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         yield slice(start, end)
 
 
+def releases_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a function over a task's batches end by handing freed memory back to the system.
+
+    Spark reuses its Python workers, and their allocators keep what is freed. A worker would
+    otherwise stay as large as the largest task that it ever ran, through all later steps.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        # NumPy's arrays lie on the C library's heap, which only glibc offers to trim.
+        if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+            libc.malloc_trim(0)
+
+    return run
+
+
 def sliced_udf(
     compute: Callable[[pa.Array], pa.Array], returns: str, max_bytes: int = SLICE_BYTES // 4
 ) -> Callable[[Column], Column]:
     """An Arrow UDF of one column that ``compute`` sees in ``slices``."""
 
+    @releases_memory
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
             for part in slices(values, max_bytes):

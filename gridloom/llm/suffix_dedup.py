@@ -106,6 +106,7 @@ def _cut_into_fragments(texts: pa.RecordBatch, length: int, anchor_length: int)
 def _shared_places(texts: DataFrame, length: int, anchor_length: int, store: Store) -> DataFrame:
     """Where the fragments stand whose anchor is that of ``n_fragments`` of them, two at least."""
 
+    @arrays.releases_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in arrays.slices(batch["text"]):
@@ -122,6 +123,7 @@ def _distinct_fragments(texts: DataFrame, places: DataFrame) -> DataFrame:
     """Each fragment's bytes, fetched from one of its ``n_copies`` places."""
     described = [*FRAGMENT, "n_fragments", "n_copies"]
 
+    @arrays.releases_memory
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = arrays.as_bytes(batch["text"])

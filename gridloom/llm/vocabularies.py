@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.llm.arrays import slices
+from gridloom.llm.arrays import releases_memory, slices
 from gridloom.llm.documents import valid_text
 
 
@@ -42,6 +42,7 @@ def any_of(strings: dict[str, int]) -> str:
 def pre_token_counts(docs: DataFrame, split: Callable[[pa.Array], pa.Array]) -> DataFrame:
     """Each distinct ``pre_token`` that ``split`` finds in the texts, with its ``count``."""
 
+    @releases_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
