@@ -12,6 +12,11 @@ from gridloom.sources.filesystem import remove_own_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
+# A small working table gets a file for every so many bytes of the tables that it is made from.
+SOURCE_BYTES_PER_FILE = 4 << 20
+
+_MERGE_PARTITIONS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+
 
 def new_scratch_folder(spark: SparkSession) -> str:
     """An unused path in the shared folder that ``spark.checkpoint.dir`` names.
@@ -29,6 +34,27 @@ def new_scratch_folder(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/gridloom-{uuid.uuid4().hex}"
 
 
+def _source_bytes(rows: DataFrame) -> int:
+    """The size of all that a plan reads; Spark counts a source of unknown size as huge."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+
+
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather a small result for writing, in any order, unless adaptive execution sees to that.
+
+    Opening and committing a file costs far more than a few rows do. They are gathered by a shuffle
+    of their own, so the joins and aggregations that make them keep all their partitions.
+    """
+    spark = rows.sparkSession
+    if all(spark.conf.get(key).lower() == "true" for key in _MERGE_PARTITIONS):
+        return rows
+    n_cores = spark.sparkContext.defaultParallelism
+    n_files = max(n_cores, _source_bytes(rows) // SOURCE_BYTES_PER_FILE)
+    saves_most = 2 * n_files < int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n_files) if saves_most else rows
+
+
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
     # Once the table stands, nothing needs the shuffles that led to it.
@@ -44,10 +70,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Store]:
-    """A function like ``materialize`` whose tables are removed at the end of the block."""
+    """A function like ``materialize`` whose tables keep no order and last until the block ends."""
     folder = new_scratch_folder(spark)
     try:
-        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda rows: _written(in_few_files(rows), f"{folder}/{uuid.uuid4().hex}")
     finally:
         remove_own_folder(spark, folder)
 
