@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gridloom.llm.documents import KEY, WORD, key_columns, keyed_rows
 from gridloom.llm.skew import with_running_totals
 from gridloom.operators.partitioning import join_spread
-from gridloom.scratch import Store, materialize, temporary_tables
+from gridloom.scratch import Store, in_few_files, materialize, temporary_tables
 
 
 @dataclass(frozen=True)
@@ -125,7 +125,7 @@ def fair_queue(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> D
         )
         taken = (F.col("target") > 0) & (F.col("size") > 0) & (F.col("served") <= budget)
         placed = served.withColumn("position", F.when(taken, F.col("served") - F.col("size")))
-        return materialize(placed.drop("queue", "draw", "served"))
+        return materialize(in_few_files(placed.drop("queue", "draw", "served")))
 
 
 def mix_shares(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> DataFrame:

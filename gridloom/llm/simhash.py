@@ -25,7 +25,7 @@ from gridloom.llm.components import LINKS, as_stars, connected_components
 from gridloom.llm.documents import KEY, MISSING_ID, attach, key_columns, keyed_rows
 from gridloom.llm.skew import n_parts
 from gridloom.operators.partitioning import join_spread
-from gridloom.scratch import Store, materialize, temporary_tables
+from gridloom.scratch import Store, in_few_files, materialize, temporary_tables
 
 # A text votes in stretches of whole words, so short that their counts fit 16 bits.
 _STRETCH = re.compile(rb".{1,65536}\S*", re.DOTALL)
@@ -182,5 +182,5 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     with temporary_tables(docs.sparkSession) as store:
         rooted = _rooted(store(_fingerprinted(docs, settings)), settings, store)
         firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
-        kept = materialize(firsts.select("first.*"))
+        kept = materialize(in_few_files(firsts.select("first.*")))
     return keyed_rows(docs).join(kept, KEY, "semi").dropDuplicates(KEY).select("row.*")

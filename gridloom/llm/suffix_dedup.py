@@ -30,7 +30,7 @@ from gridloom.llm.documents import KEY, at_most_twice, attach, keyed_texts
 from gridloom.llm.skew import n_parts
 from gridloom.llm.suffix_order import SuffixSorter
 from gridloom.operators.partitioning import join_spread
-from gridloom.scratch import Store, materialize, temporary_tables
+from gridloom.scratch import Store, in_few_files, materialize, temporary_tables
 
 FRAGMENT = ["anchor", "digest"]
 PLACES = "anchor long, digest long, id long, tag long, start int, size int"
@@ -227,7 +227,7 @@ def remove_repeated_bytes(docs: DataFrame, settings: SuffixDedup = SuffixDedup()
     """
     with temporary_tables(docs.sparkSession) as store:
         spans = _repeated_spans(keyed_texts(docs), max(1, settings.length // 4), settings, store)
-        spans = materialize(spans.withColumnRenamed("spans", "removed_spans"))
+        spans = materialize(in_few_files(spans.withColumnRenamed("spans", "removed_spans")))
     removed = F.coalesce("removed_spans", F.array())
     cut = arrays.sliced_udf(_cut_spans, "text binary, kept_bytes binary")(
         F.struct(F.col("text").cast("string").alias("text"), removed.alias("spans"))
