@@ -44,8 +44,9 @@ SPLIT_DAYS = Table(
     "csv",
     divided_by="split_name",
     made_from=(DAYS, *FRACTIONS),
+    amendable=True,
 )
-SPLIT_SPANS = Table("split_spans", made_from=SPLIT_DAYS.made_from)
+SPLIT_SPANS = Table("split_spans", made_from=SPLIT_DAYS.made_from, amendable=True)
 QUALITY_REPORT = Table("quality_report", made_from=(DAYS,))
 
 
@@ -119,12 +120,14 @@ POTENTIALS = Table(
     f"{_DAY}, solar_potential_mw double, wind_potential_mw double, renewable_potential_mw double,"
     " peak_demand_mw double, demand_gap_mw double",
     made_from=_PLANNED,
+    amendable=True,
 )
 DAILY_EMISSIONS = Table(
     "daily_emissions",
     f"{_DAY}, grid_emissions_tonnes double, emissions_intensity_g_per_kwh double,"
     " emissions_scenario_plus10pp_re double, emissions_scenario_plus20pp_re double",
     made_from=_PLANNED,
+    amendable=True,
 )
 ANNUAL_EMISSIONS = Table(
     "annual_emissions",
@@ -132,6 +135,7 @@ ANNUAL_EMISSIONS = Table(
     " scenario_plus10pp_mt double, scenario_plus20pp_mt double, mean_intensity_g_per_kwh double",
     "csv",
     made_from=_PLANNED,
+    amendable=True,
 )
 YEARLY_TONNES = Table(
     "yearly_tonnes",

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.operators import merging
 from gridloom.operators.revisions import undated_in_feeds
+from gridloom.schema import SERIES
 from gridloom.scratch import temporary_tables
 from gridloom.sources import catalog
 from gridloom.sources.filesystem import file_stamp, is_file, matching_paths
@@ -109,6 +110,20 @@ class DailyTable:
                 same_line.upsert(HISTORY, winners, merging.update_history)
         return self.current()
 
+    def changed_series(self, since: str | None, edition: Edition) -> DataFrame | None:
+        """The series on which a message has won between an earlier version and an edition.
+
+        Only the years that were rewritten in between are read. None if refreshes alone do not lead
+        from the one to the other.
+        """
+        writes = {f"{edition.base}+{posixpath.basename(one)}": one for one in self._stored()[1]}
+        first, last = (writes | {edition.base: ""}).get(since), writes.get(edition.version)
+        if first is None or last is None or first > last:
+            return None
+        parts = self.out.rewritten_parts(HISTORY, first, last)
+        before, after = map(merging.messages_in_force, parts)
+        return after.subtract(before).select(SERIES).distinct()
+
     def replace(self, days: DataFrame, fingerprint: str) -> Edition:
         """Put other days, one row for each series and date, in place of all that the table held.
 

@@ -47,6 +47,7 @@ CSV_OPTIONS = {
 }
 
 _ORIGIN_PREFIX = "_origin"
+_AMENDS = "amends"
 _VERSION_DIGITS = 8
 _VERSION_PATTERN = "v" + "[0-9]" * _VERSION_DIGITS
 _MAX_CLAIM_PAUSE_SECONDS = 0.2
@@ -62,6 +63,7 @@ class Table:
     ``free_text``      whether CSV fields may be empty strings or hold line breaks
     ``rows_per_file``  an upper limit, or 0 for none
     ``made_from``      the facts, by name, and the other tables whose change outdates it
+    ``amendable``      whether a series' rows stem from its own days, and so can be replaced alone
     """
 
     name: str
@@ -72,6 +74,7 @@ class Table:
     free_text: bool = False
     rows_per_file: int = 0
     made_from: tuple["str | Table", ...] = ()
+    amendable: bool = False
 
 
 class OutputFolder:
@@ -97,6 +100,7 @@ class OutputFolder:
         # This object's own writes per table: the latest ones, and the last older one per part.
         self._recent: dict[Table, deque[str]] = defaultdict(deque)
         self._settled: dict[Table, dict[str, str]] = defaultdict(dict)
+        self._amending: dict[Table, dict[str, object]] = {}
         self._lock = threading.Lock()
 
     def versions(self, table: Table) -> list[str]:
@@ -115,6 +119,12 @@ class OutputFolder:
             raise FileNotFoundError(f"{self.root} holds no finished {table.name}")
         return versions[-1]
 
+    def last_whole(self, table: Table) -> str:
+        """The folder of the table's newest write, or of the one that this amends."""
+        newest = self.location(table)
+        amended = self.origin(newest).get(_AMENDS)
+        return f"{self.root}/{table.name}/{amended['version']}" if amended else newest
+
     def origin(self, version: str) -> dict[str, object]:
         """What the version in a folder was made from."""
         marks = matching_paths(self.spark, f"{version}/{_ORIGIN_PREFIX}-*.json")
@@ -145,7 +155,30 @@ class OutputFolder:
             raise FileNotFoundError(f"{self.root} holds no finished {table.name}")
         if folders and not table.part:
             self._used[table] = folders[0]
-        return self._load(table, folders, table.schema)
+        rows = self._load(table, folders, table.schema)
+        if table.amendable and folders and (amended := self.origin(folders[0]).get(_AMENDS)):
+            whole = f"{self.root}/{table.name}/{amended['version']}"
+            kept = self._load(table, [whole], table.schema).where(f"NOT ({amended['where']})")
+            return kept.unionByName(rows)
+        return rows
+
+    def rewritten_parts(self, table: Table, since: str, until: str) -> list[DataFrame]:
+        """The parts that differ between two versions: as they were, and as they became."""
+        versions = self.versions(table)
+        before, after = (
+            set(self._current_folders(table, [one for one in versions if one <= last]))
+            for last in (since, until)
+        )
+        sides = (before - after, after - before)
+        return [self._load(table, sorted(folders), table.schema) for folders in sides]
+
+    def amend(self, table: Table, whole: str, where: str) -> None:
+        """Let this object's writes of a table stand only for the rows that meet an SQL condition.
+
+        The other rows are read from the version ``whole``, which must not be an amendment itself.
+        So a read never spans more than two folders, whatever other jobs write in between.
+        """
+        self._amending[table] = {_AMENDS: {"version": posixpath.basename(whole), "where": where}}
 
     def begin_version(self, table: Table) -> str:
         """Claim the table's next folder and record its origin. It counts once it has ``_SUCCESS``.
@@ -162,7 +195,8 @@ class OutputFolder:
                 break
             time.sleep(random.uniform(0, _MAX_CLAIM_PAUSE_SECONDS))
         if table.made_from:
-            record = json.dumps(self._origin_now(table, self._used), indent=1).encode()
+            origin = self._origin_now(table, self._used) | self._amending.get(table, {})
+            record = json.dumps(origin, indent=1).encode()
             digest = hashlib.sha256(record).hexdigest()[:16]
             write_new_file(self.spark, f"{folder}/{_ORIGIN_PREFIX}-{digest}.json", record)
         return folder

@@ -4,16 +4,20 @@ A job opens its workspace once and hands it to all its steps, so they cannot dis
 and each table is marked with the days and settings that were really used.
 """
 
-from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridloom.schema import SERIES
 from gridloom.settings import DEFAULT_SETTINGS, Settings
 from gridloom.sources.catalog import BASE_DAYS, DAYS, PLANNING, TRAINING
-from gridloom.sources.editions import DailyTable, Edition
+from gridloom.sources.editions import REFRESHED, DailyTable, Edition
 from gridloom.sources.outputs import OutputFolder, Table
 
+# The ids of amended series are listed in the version's origin. With more, a table is written whole.
+MAX_AMENDED_SERIES = 10_000
+
 
 class Workspace(OutputFolder):
     """``inputs`` are the input tables with the days of the ``edition``."""
@@ -29,6 +33,7 @@ class Workspace(OutputFolder):
         chosen = {PLANNING: settings.planning, **asdict(settings.training)}
         super().__init__(spark, out_dir, days | chosen)
         self.edition, self.inputs, self.settings = edition, edition.inputs, settings
+        self._changes: dict[str | None, str | None] = {}
 
     def with_settings(self, settings: Settings) -> "Workspace":
         """The same folder and days under other settings."""
@@ -42,6 +47,41 @@ class Workspace(OutputFolder):
         planning = {name: recorded.get(name) for name in self.settings.planning}
         return self.with_settings(self.settings.changed(**planning, training=training))
 
+    def narrowed_to_changes(self, tables: Sequence[Table]) -> "Workspace":
+        """The same with only the series that have changed since the tables were last written whole.
+
+        What it publishes amends those writes. It is this workspace itself if anything but refreshes
+        has outdated them, or if so many series have changed that writing all is the better way.
+        """
+        if self.edition.kind != REFRESHED or not all(t.amendable and self.has(t) for t in tables):
+            return self
+        wholes = {table: self.last_whole(table) for table in tables}
+        origins = {table: self.origin(folder) for table, folder in wholes.items()}
+        since = origins[tables[0]].get(DAYS)
+        then = self.facts | {DAYS: since}
+        if any(origins[t].get(fact) != then[fact] for t in tables for fact in t.made_from):
+            return self
+        if since not in self._changes:
+            self._changes[since] = self._few_changed(since)
+        if (where := self._changes[since]) is None:
+            return self
+        inputs = replace(self.inputs, days=self.inputs.days.where(where))
+        work = Workspace(self.spark, self.root, replace(self.edition, inputs=inputs), self.settings)
+        for table, folder in wholes.items():
+            work.amend(table, folder, where)
+        return work
+
+    def _few_changed(self, since: str | None) -> str | None:
+        """SQL for the series that refreshes changed after a version, if under half of all did."""
+        changed = DailyTable(self.spark, None, self.root).changed_series(since, self.edition)
+        if changed is None:
+            return None
+        ids = sorted(series_id for (series_id,) in changed.take(MAX_AMENDED_SERIES + 1))
+        all_series = self.inputs.days.select(SERIES).distinct()
+        if len(ids) > MAX_AMENDED_SERIES or 2 * len(ids) >= all_series.count():
+            return None
+        return f"{SERIES} IN ({', '.join(map(str, ids))})" if ids else "false"
+
 
 def open_workspace(
     spark: SparkSession,
@@ -78,9 +118,9 @@ class Step:
         return all(map(work.is_current, self.tables))
 
     def current(self, work: Workspace) -> DataFrame:
-        """Its result as stored, made first if anything of it is absent or outdated."""
+        """Its result as stored, made first as far as anything of it is absent or outdated."""
         if not self.is_done(work):
-            self.run(work)
+            self.run(work.narrowed_to_changes(self.tables))
         return work.read(self.tables[0])
 
 
