@@ -10,7 +10,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
@@ -36,6 +36,8 @@ LINES_PER_PIECE = 2048
 
 _BYTE_ORDER_MARK = "\ufeff"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+_SMALL_FILE_COST = 32 << 10
 
 
 def listing_on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
@@ -43,6 +45,17 @@ def listing_on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
     return setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
 
 
+@contextmanager
+def packing_small_files(spark: SparkSession) -> Iterator[None]:
+    """Let the scans that run in a block, or in a stream started there, take many files per task.
+
+    By default Spark counts 4 MB for opening a file, so a task gets a few kilobytes of small ones,
+    and starting it and reporting on it to the driver outweigh its work.
+    """
+    with setting(spark, _OPEN_COST, str(_SMALL_FILE_COST)), listing_on_all_cores(spark):
+        yield
+
+
 def _without_host(uri: Column) -> Column:
     path = F.regexp_replace(uri, r"\A[^/]*(//[^/]*)?|/\z", "")
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -18,7 +18,7 @@ from gridloom.sources.deliveries import (
 )
 from gridloom.sources.outputs import OutputFolder
 from gridloom.sources.tables import read_table
-from gridloom.sources.text_files import listing_on_all_cores
+from gridloom.sources.text_files import packing_small_files
 from gridloom.streaming.changes import ChangeLog
 from gridloom.streaming.live import LiveTable, files_per_batch, quarantine_of
 
@@ -89,5 +89,5 @@ def stream_ingest_files(
     archive = read_table(spark, data_dir, "dataset_files")
     folder = restore_daily_files(archive, out)
     files = watch_daily_files(spark, folder, files_per_batch(archive.count()))
-    with listing_on_all_cores(spark):
+    with packing_small_files(spark):
         return track_daily_files(files, out).catch_up().drop("received_at")
