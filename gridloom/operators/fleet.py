@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.carbon import KG_PER_TONNE
 from gridloom.functions.numeric import excess
-from gridloom.operators.partitioning import lookup, spread
+from gridloom.operators.partitioning import SALTS, spread
 from gridloom.operators.renewables import is_measured
 from gridloom.schema import AREA, DATE, DEMAND, SERIES, SERIES_DAY, SOLAR_POTENTIAL, WIND_POTENTIAL
 from gridloom.scratch import materialize
+from gridloom.session import setting
 from gridloom.settings import HOURS_AT_PEAK, OBJECTIVE, STANDARD_SITE, Objective
 
 UNITS_PER_BAND = 250_000
@@ -27,7 +28,10 @@ MARGINAL_MW = 0.001
 # Summed limits are off in their last bits, which must not decide whether a day is feasible.
 _SUM_TOLERANCE = 1e-13
 
-_POOL = [AREA, DATE]
+# A slice is some of an area's dates. It holds whole pools, and slices divide even the largest area.
+_SLICE = "slice"
+_POOL = [_SLICE, AREA, DATE]
+_JOIN_ON_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 _RATES = ("cost_per_mwh", "g_per_kwh")
 
 
@@ -142,11 +146,28 @@ def _with_first_unit_flag(units: DataFrame) -> DataFrame:
     return units.join(firsts.select("unit_id", F.lit(True).alias("is_first")), "unit_id", "left")
 
 
-def _pooled_band_totals(days: DataFrame, banded: DataFrame) -> DataFrame:
+def _slice_of(salt: Column) -> Column:
+    return F.xxhash64(AREA, salt.cast("bigint"))
+
+
+def _by_slice(rows: DataFrame) -> DataFrame:
+    """Spark would shuffle again for a join if there were fewer partitions than it is set to."""
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return spread(rows, [_SLICE], at_least=configured)
+
+
+def _units_of_slices(days: DataFrame, banded: DataFrame) -> DataFrame:
+    """Each unit once in every slice of the areas that its series has days in."""
+    located = materialize(banded.join(days.select(SERIES, AREA).distinct(), SERIES))
+    salted = located.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return _by_slice(salted.withColumn(_SLICE, _slice_of(F.col("salt"))).drop("salt", AREA))
+
+
+def _pooled_band_totals(days: DataFrame, units: DataFrame) -> DataFrame:
     """Per area, day and band: limits, and the bill at minimum and for the rest; and area demand."""
     minimum, room = F.col("min_mw"), F.col("room_mw")
     totals = (
-        _with_room(lookup(days, banded, [SERIES]))
+        _with_room(days.join(units.hint("merge"), [_SLICE, SERIES]))
         .groupBy(*_POOL, "band")
         .agg(
             F.count("*").alias("n_units"),
@@ -161,13 +182,13 @@ def _pooled_band_totals(days: DataFrame, banded: DataFrame) -> DataFrame:
     return totals.withColumn("demand_mw", F.sum("demand_mw").over(_all_bands(_POOL)))
 
 
-def _part_loaded_bands(days: DataFrame, banded: DataFrame, requests: DataFrame) -> DataFrame:
+def _part_loaded_bands(days: DataFrame, units: DataFrame, requests: DataFrame) -> DataFrame:
     """The bill above minimum and the last unit called, for the bands that run in part."""
     in_part = requests.where("feasible AND wanted_mw > 0 AND wanted_mw < room_mw")
-    asked = days.join(in_part.select(*_POOL, "band", "wanted_mw"), _POOL)
+    asked = days.join(_by_slice(in_part.select(*_POOL, "band", "wanted_mw")), _POOL)
     extra = F.col("extra_mw")
     return (
-        _with_room(lookup(asked, banded, [SERIES, "band"]))
+        _with_room(asked.join(units.hint("merge"), [_SLICE, SERIES, "band"]))
         .withColumn("extra_mw", _extra_output(_POOL))
         .groupBy(*_POOL, "band")
         .agg(*_bill(extra, "extra"), _last_called(extra))
@@ -184,14 +205,17 @@ def area_pooled_dispatch(
     """Cost, CO2 and marginal unit per area and day when all its units serve its summed demand.
 
     Bands that run in full or not at all are settled from their totals. Only the one band per
-    area and day that runs in part is dispatched unit by unit.
+    area and day that runs in part is dispatched unit by unit. Days and units meet in their slice,
+    so the row of each unit and day is made and summed in one task and never shuffled.
     """
     banded = _merit_bands(_with_first_unit_flag(units), objective, units_per_band)
     measured = potentials.where(is_measured())
-    # Dates divide even the largest area, and days are far fewer to move than their units' rows.
-    days = spread(measured.select(*_POOL, SERIES, DEMAND, SOLAR_POTENTIAL, WIND_POTENTIAL), _POOL)
-    requests = materialize(_with_requests(_pooled_band_totals(days, banded), _POOL))
-    in_part = _part_loaded_bands(days, banded, requests)
+    sliced = measured.withColumn(_SLICE, _slice_of(F.pmod(F.xxhash64(DATE), F.lit(SALTS))))
+    stored = materialize(sliced.select(*_POOL, SERIES, DEMAND, SOLAR_POTENTIAL, WIND_POTENTIAL))
+    days, own_units = _by_slice(stored), _units_of_slices(stored, banded)
+    with setting(units.sparkSession, _JOIN_ON_ALL_KEYS, "false"):
+        requests = materialize(_with_requests(_pooled_band_totals(days, own_units), _POOL))
+        in_part = materialize(_part_loaded_bands(days, own_units, requests))
     in_full = F.col("wanted_mw") >= F.col("room_mw")
     extras = [name for name in in_part.columns if name not in (*_POOL, "band")]
     settled = requests.withColumns({name: F.when(in_full, F.col(name)) for name in extras})
@@ -203,7 +227,7 @@ def area_pooled_dispatch(
     marginal = F.max_by("last_unit", F.when(F.col("last_unit").isNotNull(), F.col("band")))
     return (
         settled.unionByName(in_part, allowMissingColumns=True)
-        .groupBy(*_POOL)
+        .groupBy(AREA, DATE)
         .agg(
             F.sum("n_units").alias("n_units"),
             F.max("demand_mw").alias("demand_mw"),
