@@ -15,18 +15,21 @@ SALTS = 32
 # More stored rows of a series than this, over a century of days, do not go to one task as they are.
 MAX_SERIES_ROWS = 40_000
 
+# Each window sorts a task's rows again, at some hundreds of bytes a row however well they compress.
+ROWS_PER_TASK = 500_000
+
 ROWS_PER_SALT = 1024
 MAX_HOT_KEYS = 100_000
 
 
-def spread(rows: DataFrame, keys: Sequence[str] = (SERIES,)) -> DataFrame:
+def spread(rows: DataFrame, keys: Sequence[str] = (SERIES,), at_least: int = 1) -> DataFrame:
     """Partition by key over all cores, ahead of steps that multiply rows or compute for long.
 
     Adaptive execution sizes partitions by their bytes and would pack such work into a few tasks.
     A cluster may grow, so there the configured number of shuffle partitions is the minimum.
     """
     spark = rows.sparkSession
-    n_partitions = spark.sparkContext.defaultParallelism
+    n_partitions = max(at_least, spark.sparkContext.defaultParallelism)
     if not spark.sparkContext.master.startswith("local"):
         n_partitions = max(n_partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(n_partitions, *keys)

@@ -1,12 +1,13 @@
 """The input tables, read with their declared schemas and with missing values as nulls."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.operators.partitioning import MAX_SERIES_ROWS, spread
+from gridloom.operators.partitioning import MAX_SERIES_ROWS, ROWS_PER_TASK, spread
 from gridloom.operators.revisions import drop_copies, drop_copies_in_series
 from gridloom.operators.selection import trailing_days
 from gridloom.schema import (
@@ -107,12 +108,18 @@ def read_histories(
 
     That takes one shuffle, which the job's windows and aggregations then share. But if a count
     finds a series swollen by copies, they are merged on the map side first, at the price of a
-    second shuffle, and a task receives only its distinct days.
+    second shuffle, and a task receives only its distinct days. The same count gives a large table
+    enough partitions to keep each near ``ROWS_PER_TASK`` rows.
     """
     rows = _stored_days(spark, data_dir, columns)
-    if not rows.groupBy(SERIES).count().where(F.col("count") > MAX_SERIES_ROWS).isEmpty():
+    kept = F.sum(F.least("count", F.lit(MAX_SERIES_ROWS)))
+    largest, n_rows = rows.groupBy(SERIES).count().agg(F.max("count"), kept).first()
+    if (largest or 0) > MAX_SERIES_ROWS:
         rows = drop_copies(rows, SERIES_DAY)
-    return drop_copies_in_series(spread(rows) if on_all_cores else rows)
+    n_tasks = math.ceil((n_rows or 0) / ROWS_PER_TASK)
+    if on_all_cores or n_tasks > spark.sparkContext.defaultParallelism:
+        rows = spread(rows, at_least=n_tasks)
+    return drop_copies_in_series(rows)
 
 
 def read_recent_days(
