@@ -12,6 +12,7 @@ from gridloom.sources import catalog
 from gridloom.sources.deliveries import delivered_lines, rejected_lines
 from gridloom.sources.outputs import OutputFolder
 from gridloom.sources.tables import DataDir, read_days, read_table
+from gridloom.sources.text_files import packing_small_files
 from gridloom.sources.workspace import open_before_feeds
 
 
@@ -35,7 +36,8 @@ def build_merged_dataset(
 
 def ingest_files(files: DataFrame, out: OutputFolder) -> DataFrame:
     """Publish the accepted lines of a folder's files by role, and quarantine the others."""
-    with cached(delivered_lines(files.drop("received_at"))) as lines:
+    lines = delivered_lines(files.drop("received_at"))
+    with packing_small_files(out.spark), cached(lines):
         # Deliveries are small and many; without rebalancing, the output files would be too.
         out.publish(catalog.REJECTED_LINES, rejected_lines(lines).hint("rebalance"))
         accepted = accepted_lines(lines.drop("file_name"))
