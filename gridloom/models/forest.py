@@ -33,16 +33,30 @@ class Forest(NamedTuple):
         trees = (self.feature == feature).any(axis=0)
         return Forest(0.0, self.feature[:, trees], self.threshold[:, trees], self.leaf[:, trees])
 
+    def distinct_splits(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The feature and threshold of each distinct split, and which of them each node has."""
+        thresholds, rank = np.unique(self.threshold, return_inverse=True)
+        n_features = int(self.feature.max(initial=0)) + 1
+        splits, split_of = np.unique(rank * n_features + self.feature, return_inverse=True)
+        return splits % n_features, thresholds[splits // n_features], split_of
+
     def predict(self, x: np.ndarray) -> np.ndarray:
-        """The output for each row, found by letting the nodes choose among leaves bottom-up."""
-        output = np.empty(len(x))
+        """The output for each row, found by letting the nodes choose among leaves bottom-up.
+
+        Many nodes share a split, which is tested once, and they pass up only a leaf's number.
+        """
+        (n_leaves, n_trees), output = self.leaf.shape, np.empty(len(x))
+        feature, threshold, split_of = self.distinct_splits()
+        numbers = np.arange(n_leaves, dtype=np.min_scalar_type(n_leaves))[:, None, None]
+        leaves, first_leaf = self.leaf.T.ravel(), np.arange(n_trees)[:, None] * n_leaves
         for start in range(0, len(x), _ROWS_PER_CHUNK):
             chunk = slice(start, start + _ROWS_PER_CHUNK)
-            goes_right = x[chunk].T.take(self.feature, axis=0) > self.threshold[..., None]
-            values = self.leaf[..., None]
-            while (width := len(values) // 2) > 0:
-                values = np.where(goes_right[width - 1 : 2 * width - 1], values[1::2], values[::2])
-            output[chunk] = values[0].sum(axis=0)
+            exceeds = x[chunk].T.take(feature, axis=0) > threshold[:, None]
+            goes_right, chosen = exceeds.view(np.uint8).take(split_of, axis=0), numbers
+            while (width := len(chosen) // 2) > 0:
+                left, right = chosen[::2], chosen[1::2]
+                chosen = left + goes_right[width - 1 : 2 * width - 1] * (right - left)
+            output[chunk] = leaves.take(first_leaf + chosen[0]).sum(axis=0)
         return output + self.base
 
 
