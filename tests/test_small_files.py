@@ -3,8 +3,10 @@
 import pytest
 
 from gridloom.plans.ingest import ingest_files
+from gridloom.plans.reports import import_plain_csv
 from gridloom.session import setting
 from gridloom.sources.deliveries import read_daily_files
+from gridloom.sources.editions import DailyTable
 
 
 @pytest.fixture
@@ -36,3 +38,10 @@ def few_tasks(spark):
 def test_ingesting_packs_the_files(spark, folder, out):
     files = read_daily_files(spark, folder)
     assert widest_stage(spark, "ingest", lambda: ingest_files(files, out)) < few_tasks(spark)
+
+
+def test_importing_packs_the_files(spark, folder, out):
+    table = DailyTable(spark, None, out.root)
+    widest = widest_stage(spark, "import", lambda: import_plain_csv(folder, table))
+    assert widest < few_tasks(spark)
+    assert table.current().inputs.days.count() == 300
