@@ -88,6 +88,7 @@ def stream_ingest_files(
     out = OutputFolder(spark, out_dir)
     archive = read_table(spark, data_dir, "dataset_files")
     folder = restore_daily_files(archive, out)
-    files = watch_daily_files(spark, folder, files_per_batch(archive.count()))
+    per_batch = files_per_batch(archive.count())
     with packing_small_files(spark):
+        files = watch_daily_files(spark, folder, per_batch)
         return track_daily_files(files, out).catch_up().drop("received_at")

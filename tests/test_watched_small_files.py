@@ -22,5 +22,14 @@ def test_a_batch_of_small_files_takes_far_fewer_tasks_than_files(spark, tmp_path
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "8m")
     session.conf.set("spark.sql.files.minPartitionNum", "2")
+    listing_tasks, watch = [], files.watch_daily_files
+
+    def watched(own, *arguments):
+        key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+        listing_tasks.append(int(own.conf.get(key)))
+        return watch(own, *arguments)
+
+    monkeypatch.setattr(files, "watch_daily_files", watched)
     assert files.stream_ingest_files(session, "", str(tmp_path)).count() == 600
+    assert listing_tasks == [spark.sparkContext.defaultParallelism]
     assert len(tasks) == 3 and max(tasks) < 30
