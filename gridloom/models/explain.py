@@ -5,7 +5,7 @@ per input, which Spark adds up over all series.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.numeric import percent
 from gridloom.models.boosted import BoostedModel, stored_forest
+from gridloom.models.forest import Forest
 from gridloom.models.network import network_output
 from gridloom.models.per_series import for_each_model, matrix, stored_array
 from gridloom.models.sequence import SequenceModel, cut_samples
@@ -23,6 +24,8 @@ from gridloom.schema import SERIES, SERIES_DAY
 FEATURE = "feature_name"
 RANK = "importance_rank"
 
+_ROWS_PER_PRODUCT = 256
+
 
 def _exact_sum(column: str) -> Column:
     """A sum that is the same in any order, so that reruns rank near-ties alike."""
@@ -36,6 +39,38 @@ def _ranked(features: DataFrame, by: str) -> DataFrame:
     return numbered.select("col.*", (F.col("pos") + 1).alias(RANK)).drop("order")
 
 
+def _responses(forest: Forest, x: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each feature in use, its thresholds, and each row's output by how many of them are exceeded.
+
+    Outputs are relative to exceeding none. At a threshold a row enters or quits those leaves that
+    its other features allow, so one product gives its response to every value of the feature.
+    """
+    n_leaves = len(forest.leaf)
+    # Counted from 1, a node's ancestors are the leading bits of its number.
+    lineage = np.arange(n_leaves, 2 * n_leaves) >> np.arange(n_leaves.bit_length())[:, None]
+    feature, threshold, split_of = forest.distinct_splits()
+    split = split_of[lineage[1:] - 1].reshape(len(lineage) - 1, -1)
+    is_right = (lineage[:-1] % 2 == 1).repeat(forest.leaf.shape[1], axis=1)
+    exceeds = x.T.take(feature, axis=0) > threshold[:, None]
+    passes = np.vstack([~exceeds, exceeds, np.ones(len(x), bool)])
+    for position in np.unique(feature).tolist():
+        is_own = feature == position
+        leaves = np.flatnonzero(is_own[split].any(axis=0))
+        path, right = split[:, leaves], is_right[:, leaves]
+        own, rank = is_own[path], is_own.cumsum()[path]
+        others = np.where(own, -1, path + right * len(feature))
+        counts = np.arange(is_own.sum() + 1)[:, None]
+        first = np.where(own & right, rank, 0).max(axis=0)
+        end = np.where(own & ~right, rank, len(counts)).min(axis=0)
+        jumps = np.diff(((first <= counts) & (counts < end)) * forest.leaf.take(leaves), axis=0)
+        outputs = np.zeros((len(counts), len(x)))
+        for start in range(0, len(x), _ROWS_PER_PRODUCT):
+            rows = slice(start, start + _ROWS_PER_PRODUCT)
+            allowed = passes[:, rows][others].all(axis=0)
+            outputs[1:, rows] = (jumps @ allowed.astype(float)).cumsum(axis=0)
+        yield position, threshold[is_own], outputs
+
+
 def permutation_importance(
     rows: DataFrame, model: BoostedModel, label: str, repeats: int = 10, seed: int = 42
 ) -> DataFrame:
@@ -50,13 +85,14 @@ def permutation_importance(
         forest, x, y = stored_forest(stored), matrix(days, features), days[label].to_numpy()
         random = np.random.default_rng([seed, days[SERIES][0].as_py() % 2**64])
         error = y - forest.predict(x)
-        added_error = np.empty((len(features), repeats))
-        for position in range(len(features)):
-            # The first copy stays as it is; trees that ignore the feature cannot move.
-            copies = np.tile(x, (repeats + 1, 1, 1))
-            copies[1:, :, position] = random.permuted(copies[1:, :, position], axis=1)
-            outputs = forest.using(position).predict(copies.reshape(-1, len(features)))
-            outputs = outputs.reshape(repeats + 1, len(x))
+        # The first copy stays as it is; a feature that no tree uses cannot move an output.
+        copies = np.tile(x.T[:, None], (1, repeats + 1, 1))
+        for values in copies:
+            values[1:] = random.permuted(values[1:], axis=1)
+        added_error = np.zeros((len(features), repeats))
+        for position, thresholds, response in _responses(forest, x):
+            n_exceeded = (copies[position] > thresholds[:, None, None]).sum(axis=0)
+            outputs = np.take_along_axis(response, n_exceeded, axis=0)
             moved = outputs[1:] - outputs[0]
             added_error[position] = (moved * (moved - 2 * error)).sum(axis=1)
         return {
