@@ -89,6 +89,11 @@ def with_history(days: DataFrame, names: Sequence[str] = HISTORY_FEATURES) -> Da
     """
     absent = set(names) - set(days.columns)
     added = {name: column for name, column in _history_features().items() if name in absent}
+    if "temp_anomaly" in added:
+        # Its window orders rows by day of year. Going first, it sorts them while they are narrow,
+        # and the date order that the other windows leave serves all later steps.
+        days = days.withColumn("temp_anomaly", added.pop("temp_anomaly"))
+        days = days.sortWithinPartitions(*SERIES_DAY)
     return days.withColumns(added)
 
 
