@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from gridloom.plans import training
+from gridloom.plans import planning, training
 from gridloom.session import setting
 from gridloom.sources import catalog
 from gridloom.sources.outputs import OutputFolder
@@ -35,3 +35,10 @@ def test_a_comparison_joins_forecasts_where_they_lie(spark, small_dir, tmp_path,
     assert training.model_comparison(spark, small_dir, str(tmp_path)).count() > 0
     assert ("series_id", "obs_date") not in shuffle_keys(plans[catalog.MODEL_COMPARISON])
     assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
+
+
+def test_future_days_are_shuffled_once_and_before_their_features(spark, small_dir, tmp_path, plans):
+    assert planning.weekly_forecast_curve(spark, small_dir, str(tmp_path)).count() > 0
+    plan = plans[catalog.FUTURE_DEMAND]
+    assert shuffle_keys(plan) == {("series_id",), ("block",)}
+    assert "sin365" not in plan[plan.index("Exchange hashpartitioning(block") :]
