@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from gridloom.plans import planning, training
+from gridloom.plans import forecasts, planning, training
 from gridloom.session import setting
 from gridloom.sources import catalog
 from gridloom.sources.outputs import OutputFolder
@@ -25,6 +25,21 @@ def plans(spark, monkeypatch):
         yield found
 
 
+@pytest.fixture
+def kept_splits(monkeypatch):
+    """The splits in each feature table that a forecasting job keeps for training."""
+    found = []
+
+    def recording(rows, work):
+        assert rows.is_cached
+        found.append({name for (name,) in rows.select("split_name").distinct().collect()})
+        training.save_new_hybrid(rows, work)
+
+    for module in (forecasts, planning):
+        monkeypatch.setattr(module, "save_new_hybrid", recording)
+    return found
+
+
 def shuffle_keys(plan):
     """The sets of columns by which a plan shuffles."""
     keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
@@ -42,3 +57,11 @@ def test_future_days_are_shuffled_once_and_before_their_features(spark, small_di
     plan = plans[catalog.FUTURE_DEMAND]
     assert shuffle_keys(plan) == {("series_id",), ("block",)}
     assert "sin365" not in plan[plan.index("Exchange hashpartitioning(block") :]
+
+
+def test_delivered_weather_keeps_train_rows_and_leaves_normals_in_place(
+    spark, small_dir, tmp_path, plans, kept_splits
+):
+    assert forecasts.forecast_on_delivered_weather(spark, small_dir, str(tmp_path)).count() > 0
+    assert kept_splits == [{"train"}]
+    assert ("series_id", "doy") not in shuffle_keys(plans[catalog.WEATHER_FORECAST])
