@@ -65,3 +65,11 @@ def test_delivered_weather_keeps_train_rows_and_leaves_normals_in_place(
     assert forecasts.forecast_on_delivered_weather(spark, small_dir, str(tmp_path)).count() > 0
     assert kept_splits == [{"train"}]
     assert ("series_id", "doy") not in shuffle_keys(plans[catalog.WEATHER_FORECAST])
+
+
+def test_a_plan_keeps_no_val_rows_and_leaves_the_weather_in_place(
+    spark, small_dir, tmp_path, plans, kept_splits
+):
+    assert planning.dispatch_on_hybrid_forecast(spark, small_dir, str(tmp_path)).count() > 0
+    assert kept_splits == [{"train", "test"}]
+    assert ("series_id", "obs_date") not in shuffle_keys(plans[catalog.PLANNED_MIX])
